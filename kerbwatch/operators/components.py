@@ -1,0 +1,61 @@
+"""Connected components of a graph whose edges join nearby nodes.
+
+Edges are grouped by region and contracted within each. Only the links between regions survive,
+and they are contracted in ever wider regions. The number of passes therefore depends on the
+number of region sizes, not on the length of the longest chain.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbwatch.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# When this few links between regions remain, one more pass joins them all.
+LAST_PASS_EDGES = 200_000
+
+
+def _contract(edges: pa.Table) -> pa.Table:
+    """Each node of one region's edges, with the smallest node that they connect it to."""
+    ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    sources, targets = numbers.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (sources != targets).any():
+        np.minimum.at(roots, np.maximum(sources, targets), np.minimum(sources, targets))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        sources, targets = roots[sources], roots[targets]
+    return pa.table({"node": nodes, "root": nodes[roots]})
+
+
+def connected_components(
+    edges: DataFrame, region: Callable[[Column, int], Column], level: int = 0
+) -> DataFrame:
+    """Each ``node`` of the edges ``source``-``target``, with its smallest connected ``component``.
+
+    ``region(node, level)`` must hold a bounded number of nodes at level 0, and widen with the
+    level until one region holds all.
+    """
+    local = (
+        edges.withColumn("region", region(F.col("source"), level))
+        .groupBy("region")
+        .applyInArrow(_contract, "node bigint, root bigint")
+    )
+    roots = materialize(local.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
+    labels = roots.where("root = component").drop("root")
+    # A node that has different roots in two regions links those roots.
+    links = roots.where("root <> component").selectExpr("component AS source", "root AS target")
+    n_links = links.count()
+    if n_links == 0:
+        return labels
+    wider = region if n_links > LAST_PASS_EDGES else lambda node, level: F.lit(0)
+    merged = connected_components(links, wider, level + 1).toDF("component", "merged")
+    return labels.join(merged, "component", "left").select(
+        "node", F.coalesce("merged", "component").alias("component")
+    )

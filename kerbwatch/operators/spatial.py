@@ -1,0 +1,248 @@
+"""An exact within-radius self-join on the globe that stays affordable in very dense places.
+
+Rows at one point are merged into a weighted *site*. Sites lie in the cubic *cells* of a 3-D grid,
+sized so that all sites of a cell are within the radius of each other. The join pairs *blocks* of
+sites by their bounding boxes. A block is a whole cell or, if the cell is crowded, a piece of it.
+Pairs of blocks that are out of reach, or that the caller can settle from their summaries, are
+never opened. Only the rest are split further, down to blocks of at most ``BLOCK_SITES`` sites.
+"""
+
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from kerbwatch.functions.geo import EARTH_RADIUS_KM, is_located, unit_vector
+from kerbwatch.functions.numbers import clip
+from kerbwatch.operators.joins import look_up
+from kerbwatch.operators.ordering import union_all
+from kerbwatch.session import materialize
+
+POINT = ("latitude", "longitude")
+AXES = ("x", "y", "z")
+
+# Lengths are measured in cell sides, in which the radius is a hair over the cell's diagonal.
+REACH = math.sqrt(3) * (1 + 1e-9)
+REACH_SQUARED = REACH * REACH
+
+# A cell's three grid numbers share one 64-bit integer, which limits how small the radius can be.
+AXIS_BITS = 21
+RADIUS_RANGE_KM = (0.011, math.pi * EARTH_RADIUS_KM)
+
+TILE_CELLS = 8
+BLOCK_SITES = 128
+MAX_CUTS = 6
+PIECES = (MAX_CUTS + 1) ** 3
+
+
+def _squared_length(component: Callable[[str], Column]) -> Column:
+    x, y, z = map(component, AXES)
+    return x * x + y * y + z * z
+
+
+def squared_distance(first: str, second: str) -> Column:
+    """Between two sites, named by their struct columns."""
+    return _squared_length(lambda axis: F.expr(f"{first}.{axis} - {second}.{axis}"))
+
+
+def _squared_gap(low: str, high: str, block: str) -> Column:
+    return _squared_length(
+        lambda axis: F.expr(
+            f"greatest({low}.{axis} - {block}.high.{axis}, {block}.low.{axis} - {high}.{axis}, 0D)"
+        )
+    )
+
+
+def squared_gap() -> Column:
+    """No site of block ``a`` is nearer than this to a site of block ``b``."""
+    return _squared_gap("a.low", "a.high", "b")
+
+
+def squared_span() -> Column:
+    """No site of block ``a`` is further than this from a site of block ``b``."""
+    return _squared_length(
+        lambda axis: F.expr(f"greatest(a.high.{axis} - b.low.{axis}, b.high.{axis} - a.low.{axis})")
+    )
+
+
+def region_of_cell(cell: Column, bits: int) -> Column:
+    """Identify the cube of 2^bits cells a side that holds a cell."""
+    axis_mask = (2**AXIS_BITS - 1) >> bits << bits
+    return cell.bitwiseAND(sum(axis_mask << (AXIS_BITS * place) for place in range(3)))
+
+
+def _packed(number: Callable[[str], Column], radix: int) -> Column:
+    x, y, z = map(number, AXES)
+    return (x * radix + y) * radix + z
+
+
+def _as(name: str, blocks: DataFrame) -> DataFrame:
+    return blocks.select(F.struct("*").alias(name))
+
+
+def site_pairs(pairs: DataFrame, sites_a: Column, sites_b: Column) -> DataFrame:
+    """Open block pairs: one row for each site ``u`` of ``a`` and ``v`` of ``b`` within the radius."""
+    return (
+        pairs.withColumn("u", F.explode(sites_a))
+        .where(_squared_gap("u", "u", "b") <= REACH_SQUARED)
+        .withColumn("v", F.explode(sites_b))
+        .where(squared_distance("u", "v") <= REACH_SQUARED)
+    )
+
+
+class SiteIndex:
+    """The located rows of a table, merged into sites and arranged in levels of blocks.
+
+    A site has a ``weight``, its number of rows; the number of those that are ``marked``; and their
+    ``first_key``. A block has the sums of those, its box from ``low`` to ``high``, the ``anchor``
+    site with its first key, the weight of its whole cell, and ``members`` unless it is crowded.
+    """
+
+    def __init__(self, df: DataFrame, radius_km: float, key: Column, marked: Column):
+        if not RADIUS_RANGE_KM[0] <= radius_km <= RADIUS_RANGE_KM[1]:
+            raise ValueError("The radius must be between 11 metres and half the globe.")
+        self._scale = REACH / (2 * math.sin(radius_km / EARTH_RADIUS_KM / 2))
+        self._tasks = df.sparkSession.sparkContext.defaultParallelism
+        self.sites = materialize(self._merge_sites(df, key, marked))
+        self._levels: list[DataFrame] = []
+        self._placements: list[DataFrame] = []
+        self._build_levels()
+
+    @property
+    def has_crowds(self) -> bool:
+        """Whether any cell had to be split."""
+        return len(self._levels) > 1
+
+    def kilometres(self, squared_length: Column) -> Column:
+        """The great-circle distance that a squared straight distance in the grid stands for."""
+        return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(squared_length) / (2 * self._scale))
+
+    def placements(self) -> DataFrame:
+        """Each ``site`` with the ``depth`` and ``block`` of every block that contains it."""
+        return union_all(rows.select("site", "depth", "block") for rows in self._placements)
+
+    def block_pairs(self, wanted: Column, settled: Column, settles_cells: bool) -> DataFrame:
+        """Ordered pairs of blocks ``a`` and ``b`` that cover every pair of sites within the radius.
+
+        Each pair is either ``settled`` or has members on both sides, and no two overlap. Pairs of
+        cells that are not ``wanted`` are left out. With ``settles_cells``, one settled pair ends
+        the splitting of all other pairs between the same two cells.
+        """
+        has_members = F.col("a.members").isNotNull() & F.col("b.members").isNotNull()
+        finished = settled | has_members
+        cells = {"cell_a": F.col("a.cell"), "cell_b": F.col("b.cell")}
+        pairs, results = self._cell_pairs().where(wanted), []
+        for pieces in self._levels[1:]:
+            results.append(pairs.where(finished))
+            unfinished = pairs.where(~finished)
+            if settles_cells:
+                done = pairs.where(settled).withColumns(cells).selectExpr(*cells, "true AS done")
+                checked = look_up(unfinished.withColumns(cells), materialize(done.distinct()), [*cells])
+                unfinished = checked.where(F.isnull("done")).select("a", "b")
+            pairs = self._split(materialize(unfinished), pieces)
+        return union_all([*results, pairs]).withColumn("settled", settled)
+
+    def _merge_sites(self, df: DataFrame, key: Column, marked: Column) -> DataFrame:
+        point = [F.col(name) for name in POINT]
+        position = {axis: part * self._scale for axis, part in zip(AXES, unit_vector(*point))}
+        cell = _packed(lambda axis: F.floor(axis) + 2 ** (AXIS_BITS - 1), 2**AXIS_BITS)
+        merged = df.where(is_located(*point)).groupBy(*POINT).agg(
+            F.count("*").alias("weight"),
+            F.count_if(marked).alias("marked"),
+            F.min(key).alias("first_key"),
+        )
+        return merged.withColumns(position).withColumns(
+            {"cell": cell, "site": F.monotonically_increasing_id()}
+        )
+
+    def _build_levels(self) -> None:
+        site = F.struct("first_key", "site", *AXES, "weight", "marked")
+        diagonal = _squared_length(lambda axis: F.expr(f"high.{axis} - low.{axis}"))
+
+        def summarise(rows: DataFrame, members: Column) -> DataFrame:
+            blocks = rows.groupBy("depth", "block", "cell").agg(
+                F.min("site").alias("id"),
+                F.count("*").alias("size"),
+                F.sum("weight").alias("weight"),
+                F.sum("marked").alias("marked"),
+                F.coalesce(F.max("cell_weight"), F.sum("weight")).alias("cell_weight"),
+                F.max("nearest_within").alias("nearest_within"),
+                F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
+                F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
+                F.min(site).alias("anchor"),
+                members.alias("members"),
+            )
+            # Every site of a block has another within the diagonal of the block or of its parent.
+            nearest_within = F.when(F.col("size") > 1, diagonal).otherwise(F.col("nearest_within"))
+            return blocks.withColumn("nearest_within", nearest_within)
+
+        rows = self.sites.withColumns(
+            {
+                "depth": F.lit(0),
+                "block": F.col("cell"),
+                "cell_weight": F.lit(None).cast("bigint"),
+                "nearest_within": F.lit(REACH_SQUARED),
+            }
+        )
+        while True:
+            crowds = summarise(rows, F.lit(None)).where((F.col("size") > BLOCK_SITES) & (diagonal > 0))
+            self._placements.append(rows)
+            if crowds.count() == 0:
+                self._levels.append(materialize(summarise(rows, F.collect_list(site))))
+                return
+            crowds = materialize(crowds)
+            tagged = look_up(rows, self._cutting_plans(crowds), ["block"])
+            leaves = summarise(tagged.where(F.isnull("crowd_id")), F.collect_list(site))
+            self._levels.append(materialize(leaves.unionByName(crowds)))
+            rows = materialize(self._cut(tagged.where(F.isnotnull("crowd_id"))).select(rows.columns))
+
+    @staticmethod
+    def _cutting_plans(crowds: DataFrame) -> DataFrame:
+        """For each crowded block, a grid whose pieces should come out about half full."""
+        extent = F.greatest(*(F.expr(f"high.{axis} - low.{axis}") for axis in AXES))
+        cuts = clip(F.ceil(F.sqrt(F.col("size") * 2 / BLOCK_SITES)), 2, MAX_CUTS)
+        inherited = ("id", "cell_weight", "nearest_within")
+        return crowds.select(
+            "block",
+            *(F.col(name).alias(f"crowd_{name}") for name in inherited),
+            *(F.col(f"low.{axis}").alias(f"crowd_{axis}") for axis in AXES),
+            (extent / (cuts - 0.001)).alias("step"),
+        )
+
+    @staticmethod
+    def _cut(rows: DataFrame) -> DataFrame:
+        piece = _packed(lambda axis: F.expr(f"floor(({axis} - crowd_{axis}) / step)"), MAX_CUTS + 1)
+        return rows.withColumns(
+            {
+                "depth": F.col("depth") + 1,
+                "block": F.col("crowd_id") * PIECES + piece,
+                "cell_weight": F.col("crowd_cell_weight"),
+                "nearest_within": F.col("crowd_nearest_within"),
+            }
+        )
+
+    def _cell_pairs(self) -> DataFrame:
+        """Join cells through tiles, which hold a bounded number of cells at any density."""
+        seekers, residents = _as("a", self._levels[0]), _as("b", self._levels[0])
+        for axis in AXES:
+            first = F.floor((F.col(f"a.low.{axis}") - REACH) / TILE_CELLS)
+            last = F.floor((F.col(f"a.high.{axis}") + REACH) / TILE_CELLS)
+            seekers = seekers.withColumn(axis, F.explode(F.sequence(first, last)))
+        homes = {axis: F.floor(F.col(f"b.low.{axis}") / TILE_CELLS) for axis in AXES}
+        candidates = seekers.join(residents.withColumns(homes).hint("merge"), list(AXES))
+        return candidates.where(squared_gap() <= REACH_SQUARED).select("a", "b")
+
+    def _split(self, pairs: DataFrame, pieces: DataFrame) -> DataFrame:
+        """Replace the crowded blocks of each pair by their pieces."""
+        for side in ("a", "b"):
+            children = pieces.select(
+                F.expr(f"block DIV {PIECES}").alias("parent"), F.struct("*").alias("piece")
+            )
+            # Few bytes go in and much work comes out, so the task count must not follow the bytes.
+            parents = pairs.withColumn("parent", F.col(f"{side}.id")).repartition(
+                4 * self._tasks, "parent"
+            )
+            pairs = parents.join(children, "parent", "left").withColumn(side, F.coalesce("piece", side))
+            pairs = pairs.select("a", "b").where(squared_gap() <= REACH_SQUARED)
+        return pairs
