@@ -107,11 +107,9 @@ def fit_inputs(rows: DataFrame) -> InputSpec:
         rows.sparkSession,
         [rows.count, lambda: describe_numbers(numbers).collect(), lambda: _categories(usable, texts)],
     )
-    if n_rows == 0:
-        raise ValueError("No collision has a severity from 1 to 3, so there is nothing to learn.")
 
     def is_filled(n_values: int) -> bool:
-        return (n_rows - n_values) * 100 <= n_rows * UNUSABLE_PERCENT
+        return n_values > 0 and (n_rows - n_values) * 100 <= n_rows * UNUSABLE_PERCENT
 
     medians = {
         column.feature: column.median

@@ -24,9 +24,14 @@ class Records(NamedTuple):
         return Records(*map(step, self))
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the declared schema of the table ``name``."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    return read_parquet(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_records(spark: SparkSession, folder: str) -> Records:

@@ -11,10 +11,29 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from kerbwatch.operators.cleaning import clean
+from kerbwatch.operators.features import feature_matrix
+from kerbwatch.settings import (
+    BoostingSettings,
+    ForestSettings,
+    LogisticSettings,
+    SearchSettings,
+    TrainingSettings,
+)
+from kerbwatch.sources.readers import read_records
 from kerbwatch.sources.schemas import TABLES
 
 NOON = datetime(2025, 1, 6, 12)
 
+# Model sizes for tests of the jobs around the models.
+SMALL_MODELS = TrainingSettings(
+    folds=3,
+    logistic=LogisticSettings(max_iterations=15),
+    forest=ForestSettings(n_trees=12, max_depth=8),
+    boosted=BoostingSettings(n_rounds=12, max_depth=4),
+    search=SearchSettings(n_trials=4, rounds=(3, 6)),
+)
+
 
 def data_folder(scale: str) -> str:
     """The folder of the shared tables at one scale, such as ``sf0.01``."""
@@ -43,6 +62,11 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def matrix_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature matrix of a folder's records."""
+    return feature_matrix(read_records(spark, folder).map(clean))
+
+
 def rows_of(df: DataFrame) -> list[dict]:
     """A result as plain rows."""
     return df.toArrow().to_pylist()
@@ -65,7 +89,8 @@ def run_sql(sql: str, folder: str) -> list[dict]:
     """The rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            source = f"read_parquet('{folder}/{name}.parquet', can_have_nan = true)"
+            connection.sql(f"CREATE VIEW {name} AS FROM {source}")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
