@@ -39,9 +39,9 @@ def clock_hour(text: Column) -> Column:
 
 
 def at_clock_time(day: Column, text: Column) -> Column:
-    """The local timestamp of an ``H:M`` text on a day; null unless both are valid."""
-    minute = F.when(text.rlike(CLOCK_TIME), F.substring_index(text, ":", -1).try_cast("int"))
-    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), clock_hour(text), minute)
+    """The local timestamp of a valid ``H:M`` text on a day."""
+    hour, minute = (F.substring_index(text, ":", side).try_cast("int") for side in (1, -1))
+    return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, minute, F.lit(0))
 
 
 def week_start(moment: Column) -> Column:

@@ -1,5 +1,6 @@
 """Flags, ratios, rounding and bins, each with a defined answer for null and zero."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -53,6 +54,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def literal(values: Sequence, kind: str) -> Column:
+    """A constant array of the SQL type ``kind``, sent to the JVM in one piece, not item by item."""
+    return F.from_json(F.lit(json.dumps(list(values))), kind)
+
+
 def translate(key: Column, table: Mapping) -> Column:
     """The entry of a small, non-empty literal table for ``key``; null if it has none."""
     return F.try_element_at(

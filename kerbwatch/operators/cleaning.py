@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
-from kerbwatch.functions.dates import at_clock_time, parse_date
+from kerbwatch.functions.dates import at_clock_time, clock_hour, parse_date
 from kerbwatch.functions.numbers import clip, finite, translate
 from kerbwatch.operators.joins import look_up
 from kerbwatch.settings import DATE_FORMAT, MISSING_CODE
@@ -111,9 +111,10 @@ def parse_dates(df: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
         df = df.withColumn("date", parse_date(F.col("date"), date_format))
     if "time" not in df.columns:
         return df
-    return df.withColumn("datetime", at_clock_time(F.col("date"), F.col("time"))).withColumns(
-        {"hour": F.hour("datetime"), "month": F.month("datetime"), "week": F.weekofyear("datetime")}
-    )
+    day, time = F.col("date"), F.col("time")
+    timed = df.withColumn("hour", F.when(day.isNotNull(), clock_hour(time)))
+    parts = {"datetime": at_clock_time(day, time), "month": F.month(day), "week": F.weekofyear(day)}
+    return timed.withColumns({name: F.when(F.isnotnull("hour"), part) for name, part in parts.items()})
 
 
 class CodeList:
@@ -140,13 +141,7 @@ class CodeList:
         return df.withColumns(labels)
 
 
-def clean(
-    df: DataFrame,
-    codes: CodeList | None = None,
-    missing_code: int = MISSING_CODE,
-    date_format: str = DATE_FORMAT,
-) -> DataFrame:
-    """All row-wise cleaning of a collision, vehicle or casualty table. No row is dropped."""
+def clean(df: DataFrame, missing_code: int = MISSING_CODE, date_format: str = DATE_FORMAT) -> DataFrame:
+    """Missing codes, dates and ranges of a collision, vehicle or casualty table; no row is lost."""
     known = null_missing_codes(df, missing_code, exclude=["update_id"])
-    cleaned = clip_implausible(parse_dates(known, date_format))
-    return codes.add_labels(cleaned) if codes else cleaned
+    return clip_implausible(parse_dates(known, date_format))

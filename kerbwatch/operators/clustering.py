@@ -1,78 +1,135 @@
 """Exact density-based clustering (DBSCAN) of collision locations.
 
-This is the grid method of Gan and Tao, "DBSCAN Revisited" (2015). A *full* cell holds enough rows
-to make all of them cores, so it acts as one *unit* and its sites are never compared with each
-other. Every site of any other cell is a unit of its own. A unit touches a bounded number of
-others, so the graph grows with the area covered and not with the square of the density.
+Each tile is clustered on its own, and clusters that share a cell across a tile's edge are merged
+afterwards. Within a tile this is the grid method of Gan and Tao, "DBSCAN Revisited" (2015): all
+cores of a cell belong together, and a *full* cell, one with enough rows, holds only cores.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbwatch.functions.geo import is_located
 from kerbwatch.functions.numbers import percent
-from kerbwatch.operators import spatial
-from kerbwatch.operators.components import connected_components
 from kerbwatch.operators.joins import look_up
 from kerbwatch.operators.ordering import with_position
-from kerbwatch.operators.spatial import POINT, REACH_SQUARED, SiteIndex
-from kerbwatch.session import materialize
+from kerbwatch.session import materialize, ship_with_tasks
 from kerbwatch.settings import HotspotSettings
-from kerbwatch.sources.schemas import KEY
+from kerbwatch.sources.schemas import BOOLEAN, KEY, LONG, record
+from kerbwatch.spatial import crowds
+from kerbwatch.spatial.components import connected_components, smallest_connected
+from kerbwatch.spatial.sites import AXES, POINT, REACH, REACH_SQUARED, Sites
+from kerbwatch.spatial.tiles import Tiles, search_tiles
+
+ship_with_tasks(__name__)
 
 CLUSTER = "hotspot_cluster"
 NO_CLUSTER = -1
 
-# Components are found in cubes of 2^7 cells a side, then in cubes 2^5 times wider at each pass.
-FIRST_REGION_BITS = 7
-REGION_GROWTH_BITS = 5
-
+# A tile must know which sites up to one radius outside it are cores, so it needs two radii.
+KNOWN_MARGIN = REACH + 1e-6
+CARRIED = (*POINT, "first_key", "cell")
 
-def _cell_unit(cell: Column) -> Column:
-    """Units that are whole cells have negative numbers, which keeps them apart from sites."""
-    return -1 - cell
 
+def _cluster_tiles(tiles: Tiles, min_rows: int) -> pa.Table:
+    """A row for each clustered site and local cluster that it touches, named by a ``root`` cell.
 
-def _contacts(index: SiteIndex, min_rows: int) -> DataFrame:
-    """Pairs of units within the radius, saying whether the first ``is_core``.
-
-    A site has a row for every unit that it touches. Two full cells have one row between them,
-    which a single close pair of sites proves; their anchors are tried first.
+    Cores near a tile's edge are ``shared``: other tiles report their cell too, though only in one
+    is the site ``owned``. A site's ``bonus`` counts neighbours that the tile does not hold.
+    """
+    weight, bonus, cell = tiles["weight"], tiles["bonus"], tiles.cell_of
+    a, b = tiles.cell_pairs()
+    is_full = np.bincount(cell, weight) >= min_rows
+    u, v, _ = map(np.concatenate, zip(*tiles.site_pairs(a[~is_full[a]], b[~is_full[a]])))
+    is_core = is_full[cell] | (np.bincount(u, weight[v], len(cell)) + bonus >= min_rows)
+    u, v = u[is_core[v]], v[is_core[v]]
+
+    # Most full cells are joined by their first sites. Only the rest need a closer look.
+    both_full = is_full[a] & is_full[b] & (a < b)
+    a, b = a[both_full], b[both_full]
+    firsts_touch = tiles.squared_distance(tiles.first[a], tiles.first[b]) <= REACH_SQUARED
+    links = np.hstack([cell[[u, v]][:, is_core[u]], [a[firsts_touch], b[firsts_touch]]])
+    root = smallest_connected(len(is_full), *links)
+    apart = root[a] != root[b]
+    for one, other, _ in tiles.site_pairs(a[apart], b[apart]):
+        root = smallest_connected(len(root), root[cell[one]], root[cell[other]])[root]
+
+    cores = np.flatnonzero(is_core & (tiles.inset >= -KNOWN_MARGIN))
+    borders = np.array([u, root[cell[v]]])[:, ~is_core[u] & tiles.owned[u]]
+    site, own_root = np.hstack([[cores, root[cell[cores]]], np.unique(borders, axis=1)])
+    found = {
+        "root": tiles["cell"][tiles.first[own_root]],
+        "is_core": is_core[site],
+        "owned": tiles.owned[site],
+        "shared": is_core[site] & (tiles.inset[site] <= KNOWN_MARGIN),
+    }
+    return pa.table({name: tiles.sites[name].take(site) for name in CARRIED} | found)
+
+
+def _thinned(sites: Sites, min_rows: int) -> DataFrame:
+    """Say which sites are ``needed`` to cluster the tiles although most of each crowd is left out.
+
+    A heavy cell keeps the site with its first key, and one witness for each full cell and each
+    other site that it reaches. Witnesses weigh nothing; the weight that a site has within reach
+    in heavy cells becomes its ``bonus``.
     """
-    a_full, b_full = F.col("a.cell_weight") >= min_rows, F.col("b.cell_weight") >= min_rows
-    wanted = ~a_full | (b_full & (F.col("a.cell") <= F.col("b.cell")))
-    anchors_touch = spatial.squared_distance("a.anchor", "b.anchor") <= REACH_SQUARED
-    pairs = index.block_pairs(wanted, a_full & b_full & anchors_touch, settles_cells=True)
-    sites = [F.expr(f"if(settled, array({side}.anchor), {side}.members)") for side in "ab"]
-    first_key = F.when(~a_full, F.col("u.first_key")).when(
-        F.col("a.depth") == 0, F.col("a.anchor.first_key")
+    blocks = crowds.Blocks(sites, max(sites.cell_limit, min_rows))
+    a_full = F.col("a.cell_weight") >= min_rows
+    anchors_touch = crowds.squared_distance("a.anchor", "b.anchor") <= REACH_SQUARED
+    pairs = blocks.pairs(both_ways=False, settled=a_full & anchors_touch, settles_cells=True)
+    close = crowds.site_pairs(
+        pairs, lambda side: F.expr(f"if(settled, array({side}.anchor), {side}.members)")
+    )
+    contacts = close.groupBy("a.cell", "b.cell", F.when(~a_full, F.col("u.site"))).agg(
+        F.min(F.array("u.site", "v.site")).alias("witnesses"), F.sum("v.weight").alias("bonus")
     )
-    contacts = spatial.site_pairs(pairs, *sites).groupBy(
-        F.when(a_full, _cell_unit(F.col("a.cell"))).otherwise(F.col("u.site")).alias("unit"),
-        F.when(b_full, _cell_unit(F.col("b.cell"))).otherwise(F.col("v.site")).alias("other_unit"),
-        F.col("a.cell").alias("cell"),
-        F.col("b.cell").alias("other_cell"),
-        first_key.alias("first_key"),
+    evidence = contacts.select(F.explode("witnesses").alias("site"), "bonus")
+    bonuses = evidence.groupBy("site").agg(F.sum("bonus").alias("bonus"))
+    return blocks.mark_heavy(sites.table).join(bonuses, "site", "left").withColumns(
+        {
+            "needed": F.expr("NOT heavy OR bonus IS NOT NULL"),
+            "weight": F.expr("if(heavy, 0, weight)"),
+            "bonus": F.expr(f"if(heavy, {min_rows:d}, ifnull(bonus, 0))"),
+        }
     )
-    is_core = (F.col("unit") < 0) | (F.sum("weight").over(Window.partitionBy("unit")) >= min_rows)
-    return contacts.agg(F.sum("v.weight").alias("weight")).withColumn("is_core", is_core)
 
 
-def _numbered_cells(links: DataFrame) -> DataFrame:
-    """The cluster of every cell that holds a core, from the contacts between cores."""
-    components = connected_components(
-        links.selectExpr("cell AS source", "other_cell AS target"),
-        lambda cell, level: spatial.region_of_cell(
-            cell, FIRST_REGION_BITS + REGION_GROWTH_BITS * level
-        ),
+def _label_sites(sites: DataFrame, n_sites: int, min_rows: int) -> DataFrame:
+    """Point, cell, cluster and ``is_core`` of each site that belongs to a cluster."""
+    found = record(root=LONG, is_core=BOOLEAN, owned=BOOLEAN, shared=BOOLEAN)
+    local = materialize(
+        search_tiles(
+            sites.select(*CARRIED, *AXES, "weight", "bonus"),
+            n_sites,
+            KNOWN_MARGIN * 2,
+            partial(_cluster_tiles, min_rows=min_rows),
+            StructType([*sites.select(*CARRIED).schema, *found]),
+        )
     )
-    own_keys = links.where("unit = other_unit").groupBy("cell").agg(F.min("first_key").alias("key"))
-    cells = materialize(components.withColumnRenamed("node", "cell").join(own_keys, "cell"))
-    first_keys = cells.groupBy("component").agg(F.min("key").alias("key"))
-    numbers = with_position(first_keys, ["key", "component"], CLUSTER).select(
-        "component", F.col(CLUSTER).cast("int")
+    seams = local.where("shared").selectExpr("cell AS source", "root AS target")
+    merged = connected_components(seams).toDF("root", "component")
+    keyed = local.where("is_core").groupBy("root").agg(F.min("first_key").alias("key"))
+    roots = materialize(
+        keyed.join(merged, "root", "left").withColumn("component", F.coalesce("component", "root"))
     )
-    return look_up(cells, materialize(numbers), ["component"]).select("cell", CLUSTER)
+    first_keys = roots.groupBy("component").agg(F.min("key").alias("key"))
+    numbers = with_position(first_keys, ["key", "component"], CLUSTER).drop("key")
+    numbered = look_up(roots, numbers, ["component"]).select("root", CLUSTER)
+    return local.where("owned").join(numbered, "root").groupBy(*POINT, "cell").agg(
+        F.min(CLUSTER).cast("int").alias(CLUSTER), F.max("is_core").alias("is_core")
+    )
+
+
+def _label_with_crowds(sites: Sites, min_rows: int) -> DataFrame:
+    thinned = materialize(_thinned(sites, min_rows))
+    labels = materialize(_label_sites(thinned.where("needed"), sites.count, min_rows))
+    cells = materialize(labels.where("is_core").drop(*POINT).distinct())
+    left_out = thinned.where("NOT needed").select(*POINT, "cell")
+    return labels.unionByName(look_up(left_out, cells, ["cell"]))
 
 
 def add_clusters(
@@ -84,26 +141,18 @@ def add_clusters(
     neighbouring cores form clusters, numbered from 0 by their smallest core ``key``. A 'border'
     row takes the lowest cluster among its core neighbours. 'noise' and 'unlocated' rows get -1.
     """
-    index = SiteIndex(df, settings.radius_km, F.col(key), F.lit(False))
-    contacts = materialize(_contacts(index, settings.min_collisions))
-    cores = contacts.where("is_core AND unit = other_unit").select("other_unit")
-    near_core = materialize(contacts.join(cores, "other_unit", "left_semi"))
-
-    cells = _numbered_cells(near_core.where("is_core")).withColumnRenamed("cell", "other_cell")
-    units = near_core.join(cells, "other_cell").groupBy("unit").agg(
-        F.min(CLUSTER).alias(CLUSTER), F.max("is_core").alias("is_core")
-    )
-    unit = F.explode(F.array("site", _cell_unit(F.col("cell")))).alias("unit")
-    sites = look_up(index.sites.select(*POINT, unit), materialize(units), ["unit"])
-    clustered_sites = materialize(sites.where(F.isnotnull(CLUSTER)).drop("unit"))
-
+    sites, min_rows = Sites(df, settings.radius_km, F.col(key), F.lit(False)), settings.min_collisions
+    if sites.has_crowds:
+        labels = _label_with_crowds(sites, min_rows)
+    else:
+        labels = _label_sites(sites.table.withColumn("bonus", F.lit(0)), sites.count, min_rows)
     role = (
         F.when(F.col("is_core"), "core")
         .when(~F.col("is_core"), "border")
         .when(is_located(*map(F.col, POINT)), "noise")
         .otherwise("unlocated")
     )
-    return look_up(df, clustered_sites, POINT).select(
+    return look_up(df, materialize(labels.drop("cell")), POINT).select(
         *df.columns, F.coalesce(CLUSTER, F.lit(NO_CLUSTER)).alias(CLUSTER), role.alias("point_role")
     )
 

@@ -4,7 +4,6 @@ Values are counted before anything is sorted, so a heavily repeated value is one
 distribution functions are running sums over range slices, so no column goes to one task.
 """
 
-import json
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -13,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.numbers import percent, ratio, round_half_even, total
+from kerbwatch.functions.numbers import literal, percent, ratio, round_half_even, total
 from kerbwatch.functions.statistics import kolmogorov_p_value
 from kerbwatch.operators.cleaning import numeric_columns
 from kerbwatch.operators.ordering import union_all, with_running_sums
@@ -166,7 +165,7 @@ def estimate_drift_by_group(
     buckets = [f"{name}_bucket" for name in columns]
     bucketizer = Bucketizer(splitsArray=borders, inputCols=list(columns), outputCols=buckets)
     counts = melt(bucketizer.transform(current), buckets, "int", group).groupBy(*group, "place", "value")
-    curves = F.from_json(F.lit(json.dumps(below)), "array<array<double>>")
+    curves = literal(below, "array<array<double>>")
     own_curve = F.get(curves, F.col("place"))
     column = Window.partitionBy(*group, "place")
     so_far, size = F.sum("n").over(column.orderBy("value")), F.sum("n").over(column)
@@ -176,7 +175,7 @@ def estimate_drift_by_group(
     )
     steps = counts.agg(F.count("value").alias("n")).withColumn("gap", gap)
     gaps = steps.groupBy(*group, "place").agg(F.sum("n").alias("n_current"), F.max("gap").alias("gap"))
-    n_reference = F.get(F.lit(list(sizes)), F.col("place")).cast("bigint")
+    n_reference = literal(sizes, "array<bigint>")[F.col("place")]
     return gaps.withColumn("n_reference", n_reference).select(
         *group,
         name_at(columns).alias("feature"),

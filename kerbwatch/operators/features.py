@@ -16,6 +16,7 @@ from kerbwatch.functions.dates import clock_hour, cycle_cos, cycle_sin
 from kerbwatch.functions.geo import km_from_centre
 from kerbwatch.functions.numbers import equal_width_bin, finite, flag, named_bin
 from kerbwatch.functions.severity import FATAL, SERIOUS
+from kerbwatch.operators.cleaning import CodeList
 from kerbwatch.sources.readers import Records
 from kerbwatch.sources.schemas import KEY
 
@@ -197,11 +198,15 @@ def add_child_summary(
     aggregates = [value.alias(name) for name, value in _expressions(children, features).items()]
     if not aggregates:
         return collisions
-    return collisions.join(children.groupBy(KEY).agg(*aggregates), KEY, "left")
+    # The summary has about as many rows as the collisions, so it is never one to broadcast.
+    return collisions.join(children.groupBy(KEY).agg(*aggregates).hint("merge"), KEY, "left")
 
 
-def feature_matrix(cleaned: Records) -> DataFrame:
-    """The cleaned collisions with all their features."""
-    matrix = add_grid_bins(add_row_features(cleaned.collisions))
-    matrix = add_child_summary(matrix, cleaned.vehicles, VEHICLE_SUMMARY)
-    return add_child_summary(matrix, cleaned.casualties, CASUALTY_SUMMARY)
+def feature_matrix(cleaned: Records, codes: CodeList | None = None) -> DataFrame:
+    """The cleaned collisions with all their features and, given ``codes``, their labels.
+
+    Row features and labels come after the joins, so that the one shuffle moves narrow rows.
+    """
+    joined = add_child_summary(add_grid_bins(cleaned.collisions), cleaned.vehicles, VEHICLE_SUMMARY)
+    matrix = add_row_features(add_child_summary(joined, cleaned.casualties, CASUALTY_SUMMARY))
+    return codes.add_labels(matrix) if codes else matrix

@@ -1,52 +1,85 @@
 """Exact neighbour counts and nearest distances for every located collision."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.geo import is_located
 from kerbwatch.functions.severity import FATAL
-from kerbwatch.operators import spatial
 from kerbwatch.operators.joins import look_up
-from kerbwatch.operators.spatial import POINT, REACH_SQUARED, SiteIndex
-from kerbwatch.session import materialize
+from kerbwatch.session import materialize, ship_with_tasks
+from kerbwatch.spatial import crowds
+from kerbwatch.spatial.sites import POINT, REACH, Sites
+from kerbwatch.spatial.tiles import Tiles, search_tiles
 
+ship_with_tasks(__name__)
 
-def add_neighbour_counts(collisions: DataFrame, radius_km: float) -> DataFrame:
-    """The located collisions, with ``neighbours``, ``fatal_neighbours`` and ``nearest_km``.
+COUNT_SCHEMA = (
+    "site bigint, latitude double, longitude double, weight bigint, marked bigint, distance double"
+)
 
-    A collision is its own neighbour. ``nearest_km`` is the distance to the closest other one: 0 if
-    they share a point, null if none is within the radius.
 
-    In crowded places, a block that lies wholly within the radius of another is counted in one
-    step. Sites are compared one by one only on the rim of the circle and near its centre.
+def _count_in_tiles(tiles: Tiles) -> pa.Table:
+    """Each owned site with the ``weight`` and ``marked`` around it and the nearest ``distance``."""
+    given = {name: tiles[name] for name in ("weight", "marked")}
+    sums = {name: np.zeros_like(amounts) for name, amounts in given.items()}
+    nearest = np.where(given["weight"] > 1, 0, np.inf)
+    for u, v, distance in tiles.site_pairs(*tiles.cell_pairs()):
+        for name, amounts in given.items():
+            np.add.at(sums[name], u, amounts[v])
+        np.minimum.at(nearest, u, np.where(u == v, np.inf, distance))
+    identity = {name: tiles[name] for name in ("site", *POINT)}
+    counts = pa.table(identity | sums | {"distance": pa.array(nearest, mask=np.isinf(nearest))})
+    return counts.filter(tiles.owned)
+
+
+def _count_with_crowds(sites: Sites) -> DataFrame:
+    """Count the pairs that involve a heavy cell by blocks, and only the others in tiles.
+
+    A block that lies wholly within the radius of another is counted in one step, so sites are
+    compared one by one only on the rim of the circle and near its centre.
     """
-    index = SiteIndex(collisions, radius_km, F.lit(0), F.col("collision_severity") == FATAL)
-    wholly_inside = spatial.squared_span() <= REACH_SQUARED
-    never_nearest = spatial.squared_gap() > F.col("a.nearest_within")
-    settled = wholly_inside & never_nearest & index.has_crowds
-    pairs = index.block_pairs(F.lit(True), settled, settles_cells=False)
+    blocks = crowds.Blocks(sites, sites.cell_limit)
+    wholly_inside = crowds.squared_span() <= REACH * REACH
+    never_nearest = crowds.squared_gap() > F.col("a.nearest_within")
+    pairs = blocks.pairs(both_ways=True, settled=wholly_inside & never_nearest, settles_cells=False)
 
     has_company = (F.col("u.site") != F.col("v.site")) | (F.col("u.weight") > 1)
-    opened = spatial.site_pairs(pairs.where("NOT settled"), F.col("a.members"), F.col("b.members"))
-    counts = opened.select(
-        "u.site",
-        "v.weight",
-        "v.marked",
-        F.when(has_company, spatial.squared_distance("u", "v")).alias("distance"),
+    distance = F.when(has_company, crowds.squared_distance("u", "v")).alias("distance")
+    opened = crowds.site_pairs(pairs.where("NOT settled"), lambda side: F.col(f"{side}.members"))
+    in_bulk = pairs.where("settled").groupBy("a.depth", "a.block").agg(
+        F.sum("b.weight").alias("weight"), F.sum("b.marked").alias("marked")
+    )
+    marked = blocks.mark_heavy(sites.table)
+    counts = search_tiles(marked.where("NOT heavy"), sites.count, REACH, _count_in_tiles, COUNT_SCHEMA)
+    for part in (
+        marked.where("heavy").select("site", *POINT),
+        opened.select("u.site", "v.weight", "v.marked", distance),
+        look_up(blocks.placements(), materialize(in_bulk), ["depth", "block"]),
+    ):
+        counts = counts.unionByName(part, allowMissingColumns=True)
+    return counts.groupBy("site").agg(
+        *(F.min(name).alias(name) for name in (*POINT, "distance")),
+        *(F.sum(name).alias(name) for name in ("weight", "marked")),
     )
-    if index.has_crowds:
-        in_bulk = pairs.where("settled").groupBy("a.depth", "a.block").agg(
-            F.sum("b.weight").alias("weight"), F.sum("b.marked").alias("marked")
-        )
-        shares = look_up(index.placements(), materialize(in_bulk), ["depth", "block"])
-        counts = counts.unionByName(shares.drop("depth", "block"), allowMissingColumns=True)
-
-    located = counts.unionByName(index.sites.select("site", *POINT), allowMissingColumns=True)
-    per_site = located.groupBy("site").agg(
-        *(F.max(name).alias(name) for name in POINT),
-        F.sum("weight").alias("neighbours"),
-        F.sum("marked").alias("fatal_neighbours"),
-        index.kilometres(F.min("distance")).alias("nearest_km"),
+
+
+def add_neighbour_counts(collisions: DataFrame, radius_km: float) -> DataFrame:
+    """The located collisions, with ``neighbours``, ``fatal_neighbours`` and ``nearest_km``.
+
+    A collision is its own neighbour. ``nearest_km`` is the distance to the closest other one: 0 if
+    they share a point, null if none is within the radius.
+    """
+    sites = Sites(collisions, radius_km, F.lit(0), F.col("collision_severity") == FATAL)
+    if sites.has_crowds:
+        counts = _count_with_crowds(sites)
+    else:
+        counts = search_tiles(sites.table, sites.count, REACH, _count_in_tiles, COUNT_SCHEMA)
+    per_point = counts.select(
+        *POINT,
+        F.col("weight").alias("neighbours"),
+        F.col("marked").alias("fatal_neighbours"),
+        sites.kilometres(F.col("distance")).alias("nearest_km"),
     )
-    on_globe = collisions.where(is_located(*map(F.col, POINT)))
-    return look_up(on_globe, materialize(per_site.drop("site")), POINT)
+    return look_up(collisions.where(is_located(*map(F.col, POINT))), materialize(per_point), POINT)

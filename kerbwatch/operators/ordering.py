@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.numbers import literal
 from kerbwatch.session import materialize
 
 
@@ -42,12 +43,12 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    sizes = slices.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
-    # One row per shuffle partition, whatever the size of the table.
-    shifts = F.broadcast(sizes.select("_slice", (rows_before - F.col("first")).alias("_shift")))
-    position = F.col("_row") + F.col("_shift")
-    return slices.join(shifts, "_slice").select(*df.columns, position.alias(name))
+    shifts, rows_before = {}, 0
+    for number, size, first in sorted(slices.groupBy("_slice").agg(F.count("*"), F.min("_row")).collect()):
+        shifts[number] = rows_before - first
+        rows_before += size
+    shift = literal([shifts.get(number) for number in range(max(shifts, default=0) + 1)], "array<bigint>")
+    return slices.select(*df.columns, (F.col("_row") + shift[F.col("_slice")]).alias(name))
 
 
 def with_running_sums(
@@ -70,7 +71,8 @@ def with_running_sums(
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
     up_to_row = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return slices.join(shifts, part).select(
+    # The join shares the window's shuffle. Unhinted, Spark may underrate and broadcast the slices.
+    return slices.join(shifts.hint("shuffle_hash"), part).select(
         *df.columns,
         *(
             (F.col(f"_{name}") + F.sum(name).over(up_to_row)).alias(f"{name}_so_far")

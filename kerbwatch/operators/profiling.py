@@ -1,20 +1,29 @@
 """Statistics with one row per column of a table, and the schema changes that follow from them."""
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kerbwatch.functions.numbers import percent
-from kerbwatch.operators.cleaning import floating_columns, numeric_columns, quoted
+from kerbwatch.functions.numbers import literal, percent
+from kerbwatch.operators.cleaning import (
+    floating_columns,
+    null_missing_codes,
+    numeric_columns,
+    quoted,
+)
 from kerbwatch.operators.ordering import union_all, with_running_sums
+from kerbwatch.settings import MISSING_CODE
 from kerbwatch.sources.schemas import KEY
 
 # Null shares above which a column is reported as sparse, and is left out of models.
 SPARSE_PERCENT = 50
 UNUSABLE_PERCENT = 60
 
+PROBE_ROWS = 200
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 # 2^14 registers give distinct counts a standard error under 1%; ranks are within 1 / 1000.
@@ -34,7 +43,7 @@ def melt(df: DataFrame, columns: Sequence[str], kind: str, keep: Sequence[str] =
 
 def name_at(columns: Sequence[str]) -> Column:
     """The name of the column at the ``place`` of a melted row."""
-    return F.get(F.lit(list(columns)).cast("array<string>"), F.col("place"))
+    return F.get(literal(columns, "array<string>"), F.col("place"))
 
 
 def _for_every_place(stats: DataFrame, count: int, zero: Sequence[str]) -> DataFrame:
@@ -110,13 +119,12 @@ def sketch_columns(df: DataFrame) -> DataFrame:
 def value_ranks(cells: DataFrame) -> DataFrame:
     """Each distinct non-null ``value`` of each melted column, with its count ``n``.
 
-    ``n_so_far`` of the column's ``n_total`` values are at most this one, and the column has
-    ``distinct_total`` different values.
+    ``n_so_far`` of the column's ``n_total`` values are at most this one. The column has
+    ``distinct_total`` different values and adds up to ``sum_total``.
     """
-    counts = cells.dropna().groupBy("place", "value").agg(
-        F.count("*").alias("n"), F.lit(1).alias("distinct")
-    )
-    return with_running_sums(counts, ["place"], ["value"], ["n", "distinct"])
+    counts = cells.dropna().groupBy("place", "value").agg(F.count("*").alias("n"))
+    amounts = counts.withColumns({"distinct": F.lit(1), "sum": F.col("n") * F.col("value")})
+    return with_running_sums(amounts, ["place"], ["value"], ["n", "distinct", "sum"])
 
 
 def _exact_quantile(share: float) -> Column:
@@ -132,17 +140,13 @@ def _exact_quantile(share: float) -> Column:
 def describe_numbers(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation and exact quartiles of every numeric column."""
     columns = numeric_columns(df)
-    ranks = value_ranks(melt(df, columns, "double"))
-    quartiles = ranks.groupBy("place").agg(
-        *(_exact_quantile(share).alias(name) for name, share in QUARTILES.items())
-    )
-    # The median is within one deviation of the mean, so sums taken around it lose no precision.
-    offset = F.col("value") - F.col("median")
-    n, first, second = (F.sum(F.col("n") * term) for term in (1, offset, offset * offset))
-    stats = ranks.join(F.broadcast(quartiles), "place").groupBy("place", *QUARTILES).agg(
+    n, mean = F.max("n_total"), F.col("sum_total") / F.col("n_total")
+    squares = F.sum(F.col("n") * (F.col("value") - mean) * (F.col("value") - mean))
+    stats = value_ranks(melt(df, columns, "double")).groupBy("place").agg(
         n.alias("n_values"),
-        (F.col("median") + first / n).alias("mean"),
-        F.sqrt(F.try_divide(second - first * first / n, n - 1)).alias("std"),
+        F.max(mean).alias("mean"),
+        F.sqrt(F.try_divide(F.when(F.count("*") > 1, squares).otherwise(0), n - 1)).alias("std"),
+        *(_exact_quantile(share).alias(name) for name, share in QUARTILES.items()),
     )
     return _for_every_place(stats, len(columns), ["n_values"]).select(
         name_at(columns).alias("feature"), "n_values", "mean", "std", *QUARTILES
@@ -167,65 +171,65 @@ def sketch_quartiles(df: DataFrame) -> DataFrame:
     )
 
 
-def audit_columns(df: DataFrame, missing_code: int | None = None) -> DataFrame:
-    """Say of every column whether it is sparse, constant, or whole numbers stored as doubles.
+def constant_columns(df: DataFrame) -> list[str]:
+    """The columns that hold one value throughout. Null is a value like any other.
 
-    NaN and the ``missing_code`` count as null. Null is a value: a column of nulls is constant,
-    one value among nulls is not. One scan without a shuffle of rows answers all of it.
+    A few rows show nearly every column to vary, so the full scan reads only the others.
     """
-    numbers, floating = set(numeric_columns(df)), set(floating_columns(df))
-
-    def facts(name: str) -> Column:
-        value, coded, whole = quoted(name), "false", "boolean(NULL)"
-        if name in numbers and missing_code is not None:
-            value, coded = f"nullif({value}, {missing_code:d})", f"{value} = {missing_code:d}"
-        if name in floating:
-            value = f"nanvl({value}, NULL)"
-            whole = f"count_if({value} - rint({value}) <> 0) = 0"
-        return F.expr(
-            f"struct(count(*) AS n_rows, count_if({coded}) AS missing_codes,"
-            f" count(*) - count({value}) AS null_count,"
-            f" min({value}) <=> max({value}) AS one_value, {whole} AS is_whole)"
-        )
+    head = df.limit(PROBE_ROWS).toArrow()
+    suspects = [name for name in df.columns if _looks_constant(head[name].to_pylist())]
+    if not suspects:
+        return []
+    proofs = [f"min({c}) <=> max({c}) AND count({c}) IN (0, count(*))" for c in map(quoted, suspects)]
+    return list(compress(suspects, df.selectExpr(*proofs).first()))
 
-    rows, nulls = F.col("n_rows"), F.col("null_count")
-    return (
-        df.agg(F.array(*map(facts, df.columns)).alias("facts"))
-        .select(F.posexplode("facts").alias("place", "column"))
-        .select("place", "column.*")
-        .select(
-            name_at(df.columns).alias("column_name"),
-            "missing_codes",
-            "null_count",
-            (nulls * 100 > rows * SPARSE_PERCENT).alias("is_sparse"),
-            (nulls * 100 > rows * UNUSABLE_PERCENT).alias("too_sparse_to_model"),
-            (F.col("one_value") & ((nulls == 0) | (nulls == rows))).alias("is_constant"),
-            "is_whole",
-        )
-    )
 
+def _looks_constant(values: list) -> bool:
+    return len({value for value in values if value == value}) <= 1
 
-def columns_where(audit: DataFrame, finding: str) -> list[str]:
-    """Names of the audited columns of which a finding is true."""
-    return [row.column_name for row in audit.collect() if row[finding]]
 
+def audit_columns(df: DataFrame, missing_code: int = MISSING_CODE) -> DataFrame:
+    """Say of every column whether it is sparse, constant, or whole numbers stored as doubles.
 
-def drop_constant_columns(df: DataFrame, audit: DataFrame | None = None) -> DataFrame:
+    The ``missing_code`` is counted, and then treated as null, as NaN is.
+    """
+    numbers, value = numeric_columns(df), F.col("value")
+    # Of a text, only its presence matters here.
+    as_numbers = df.withColumns(
+        {name: F.when(F.isnotnull(quoted(name)), math.inf) for name in df.columns if name not in numbers}
+    )
+    coded = F.count_if(value == missing_code)
+    counts = melt(as_numbers, df.columns, "double").groupBy("place").agg(
+        F.count("*").alias("n_rows"),
+        coded.alias("missing_codes"),
+        (coded + F.count_if(F.isnull(value) | F.isnan(value))).alias("null_count"),
+        F.count_if(~F.isnan(value) & (value - F.rint(value) != 0)).alias("fractions"),
+    )
+    name, rows, nulls = name_at(df.columns), F.col("n_rows"), F.col("null_count")
+    return _for_every_place(counts, len(df.columns), counts.columns).select(
+        name.alias("column_name"),
+        "missing_codes",
+        "null_count",
+        (nulls * 100 > rows * SPARSE_PERCENT).alias("is_sparse"),
+        (nulls * 100 > rows * UNUSABLE_PERCENT).alias("too_sparse_to_model"),
+        name.isin(constant_columns(null_missing_codes(df, missing_code))).alias("is_constant"),
+        F.when(name.isin(floating_columns(df)), F.col("fractions") == 0).alias("is_whole"),
+    )
+
+
+def drop_constant_columns(df: DataFrame) -> DataFrame:
     """Drop the columns that hold one value throughout. The key always stays."""
-    constant = columns_where(audit_columns(df) if audit is None else audit, "is_constant")
-    return df.drop(*(name for name in constant if name != KEY))
+    return df.drop(*constant_columns(df.drop(KEY)))
 
 
-def cast_whole_numbers(df: DataFrame, audit: DataFrame | None = None) -> DataFrame:
+def cast_whole_numbers(df: DataFrame) -> DataFrame:
     """Store double columns that hold only whole numbers as nullable integers, if they fit."""
-    found = columns_where(audit_columns(df) if audit is None else audit, "is_whole")
-    whole = {name: F.col(quoted(name)) for name in found if name in df.columns}
-    if not whole:
+    values = {name: F.col(quoted(name)) for name in floating_columns(df)}
+    if not values:
         return df
-    too_large = df.agg(*(F.count_if(F.abs(value) >= 2.0**63) for value in whole.values())).first()
-    return df.withColumns(
-        {name: whole[name].cast("bigint") for name, count in zip(whole, too_large) if not count}
-    )
+    misfits = (F.count_if((v != F.rint(v)) | (F.abs(v) >= 2.0**63)) for v in values.values())
+    counts = zip(values, df.agg(*misfits).first())
+    return df.withColumns({name: values[name].cast("bigint") for name, count in counts if not count})
 
 
 def by_table(results: Mapping[str, DataFrame]) -> DataFrame:

@@ -37,7 +37,9 @@ def measures(*names: str) -> list[Column]:
 
 def measure_by(collisions: DataFrame, key: str, *names: str) -> DataFrame:
     """The named measures for each known value of one column."""
-    return collisions.where(F.isnotnull(key)).groupBy(key).agg(*measures(*names))
+    # A filter on the key would be pushed below the grouping, and compute a derived key twice.
+    groups = collisions.groupBy(key).agg(*measures(*names), F.count(key).alias("known"))
+    return groups.where(F.col("known") > 0).drop("known")
 
 
 def _fatal_among(group: Column) -> Column:

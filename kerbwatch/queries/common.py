@@ -37,7 +37,6 @@ def featured_collisions(spark: SparkSession, folder: str, *sources: str) -> Data
 
 def workspace_with_matrix(spark: SparkSession, folder: str) -> Workspace:
     """A new workspace that holds the folder's feature matrix, built without the validation gate."""
-    workspace, codes = Workspace.scratch(spark), code_list(spark, folder)
-    cleaned = read_records(spark, folder).map(lambda table: clean(table, codes))
-    workspace[MATRIX].publish(feature_matrix(cleaned))
+    workspace, cleaned = Workspace.scratch(spark), read_records(spark, folder).map(clean)
+    workspace[MATRIX].publish(feature_matrix(cleaned, code_list(spark, folder)))
     return workspace

@@ -10,7 +10,7 @@ from kerbwatch.operators import profiling, validation
 from kerbwatch.operators.cleaning import clean, null_infinities, null_missing_codes
 from kerbwatch.plans.matrix import publish_cleaned
 from kerbwatch.queries.common import code_list
-from kerbwatch.session import in_parallel, materialize
+from kerbwatch.session import in_parallel, spread
 from kerbwatch.settings import MISSING_CODE
 from kerbwatch.sources.readers import Records, read_records, read_table
 from kerbwatch.sources.workspace import Workspace
@@ -70,7 +70,7 @@ def validation_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    cleaned = clean(read_table(spark, folder, table), code_list(spark, folder))
+    cleaned = code_list(spark, folder).add_labels(clean(read_table(spark, folder, table)))
     publish_cleaned(Workspace.scratch(spark), table, cleaned)
     return cleaned
 
@@ -94,14 +94,13 @@ def column_cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find constant, sparse and whole-number columns, and publish the tables tidied accordingly."""
     workspace, records = Workspace.scratch(spark), read_records(spark, folder)
 
-    def audit_and_tidy(name: str, table: DataFrame) -> DataFrame:
-        audit = materialize(profiling.audit_columns(table, MISSING_CODE))
-        varying = profiling.drop_constant_columns(null_missing_codes(table), audit)
-        workspace[f"tidied/{name}"].publish(profiling.cast_whole_numbers(varying, audit))
-        return audit
+    def tidy(name: str, table: DataFrame) -> None:
+        varying = profiling.drop_constant_columns(null_missing_codes(table))
+        workspace[f"tidied/{name}"].publish(profiling.cast_whole_numbers(varying))
 
-    audits = in_parallel(spark, [partial(audit_and_tidy, *table) for table in records.items()])
-    return profiling.by_table(Records(*audits)._asdict())
+    audits = [partial(profiling.audit_columns, table) for table in records]
+    results = in_parallel(spark, [*audits, *(partial(tidy, *table) for table in records.items())])
+    return profiling.by_table(dict(zip(Records._fields, results)))
 
 
 def _measurable(table: DataFrame) -> DataFrame:
@@ -116,7 +115,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Exact null counts and estimated distinct counts for all three tables."""
-    records = read_records(spark, folder).map(null_missing_codes)
+    records = read_records(spark, folder).map(spread).map(null_missing_codes)
     return profiling.by_table(records.map(profiling.sketch_columns)._asdict())
 
 
@@ -127,5 +126,5 @@ def baseline_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartiles of every numeric column of all three tables."""
-    records = read_records(spark, folder).map(_measurable)
+    records = read_records(spark, folder).map(spread).map(_measurable)
     return profiling.by_table(records.map(profiling.sketch_quartiles)._asdict())

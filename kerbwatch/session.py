@@ -14,6 +14,11 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so wide rows are faster in several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One job here generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every expression is slow on tables of 100 columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -49,6 +54,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(source: DataFrame) -> DataFrame:
+    """Share out a file source that has too few splits for the cores; others pass unchanged."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if 2 * source.rdd.getNumPartitions() < cores else source
+
+
 def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -25,7 +25,7 @@ COUNTED_COLUMNS = (KEY, "police_force", "date", "time", "collision_severity", "n
 
 def force_month_totals(collisions: DataFrame) -> DataFrame:
     """Totals of raw collisions by force and month, for those of which both are known."""
-    known = clean(collisions.select(*COUNTED_COLUMNS)).dropna(subset=["police_force", "datetime"])
+    known = clean(collisions.select(*COUNTED_COLUMNS)).dropna(subset=["police_force", "month"])
     months = known.withColumn("month_start", F.trunc("date", "month"))
     return months.groupBy(*GROUP).agg(*measures(*AMOUNTS))
 

@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbwatch.operators import clustering, components, spatial
 from kerbwatch.operators.clustering import add_clusters
 from kerbwatch.operators.neighbours import add_neighbour_counts
 from kerbwatch.settings import HotspotSettings
+from kerbwatch.spatial import components, crowds, sites, tiles
 from tests.support import assert_same_rows, column
 
 SCHEMA = "collision_index string, latitude double, longitude double, collision_severity int"
@@ -85,31 +85,34 @@ def crowded_points() -> np.ndarray:
 
 
 @pytest.mark.parametrize("settings", [HotspotSettings(), HotspotSettings(0.9, 14), HotspotSettings(0.3, 1)])
-def test_clusters_of_scattered_points(spark, settings):
+def test_clusters_that_reach_across_many_tiles(spark, monkeypatch, settings):
+    monkeypatch.setattr(tiles, "TILE_CELLS", 5)
+    monkeypatch.setattr(tiles, "CHUNK_PAIRS", 500)
     check_clusters(spark, np.random.default_rng(1).uniform([51, -0.2], [51.2, 0.1], (1900, 2)), settings)
 
 
 @pytest.mark.parametrize("min_collisions", [5, 150])
 def test_clusters_in_crowded_places(spark, monkeypatch, min_collisions):
-    monkeypatch.setattr(spatial, "BLOCK_SITES", 24)
+    monkeypatch.setattr(sites, "CELL_SITES", 24)
     check_clusters(spark, crowded_points(), HotspotSettings(0.5, min_collisions))
 
 
 def test_neighbours_in_crowded_places(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(spatial, "BLOCK_SITES", 24)
+    monkeypatch.setattr(sites, "CELL_SITES", 24)
     check_neighbours(spark, crowded_points())
 
 
 def test_a_tight_crowd_is_not_compared_pair_by_pair(spark):
     points = np.random.default_rng(5).uniform([51.5, -0.1], [51.501, -0.099], (12_000, 2))
-    index = spatial.SiteIndex(as_collisions(spark, points), 0.5, F.lit(0), F.lit(False))
-    pairs = index.block_pairs(F.lit(True), spatial.squared_gap() > F.col("a.nearest_within"), False)
+    merged = sites.Sites(as_collisions(spark, points), 0.5, F.lit(0), F.lit(False))
+    apart = crowds.squared_gap() > F.col("a.nearest_within")
+    pairs = crowds.Blocks(merged, heavy_rows=1).pairs(True, apart, settles_cells=False)
     covered, opened, largest = pairs.selectExpr(
         "sum(a.size * b.size)", "sum(if(settled, 0, a.size * b.size))", "max(size(a.members))"
     ).first()
     assert covered == len(points) ** 2
     assert opened < covered / 4
-    assert largest <= spatial.BLOCK_SITES
+    assert largest <= sites.CELL_SITES
 
 
 def test_poles_and_the_date_line_are_ordinary_places(spark):
@@ -127,7 +130,7 @@ def test_poles_and_the_date_line_are_ordinary_places(spark):
 
 def test_a_long_chain_is_one_cluster(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(components, "LAST_PASS_EDGES", 0)
-    monkeypatch.setattr(clustering, "FIRST_REGION_BITS", 3)
+    monkeypatch.setattr(components, "FIRST_REGION_BITS", 5)
     road = np.column_stack([np.linspace(50, 54, 3000), np.linspace(-1.5, 1, 3000)])
     clustered = add_clusters(as_collisions(spark, np.random.default_rng(4).permutation(road)))
     assert column(clustered, "hotspot_cluster") == [0] * len(road)

@@ -212,7 +212,7 @@ def test_a_refreshed_matrix_equals_one_built_anew(spark, awkward_folder):
         for _ in range(2)
     )
     merged = amendments.merge_updates(workspace, records.collisions, updates).drop(*PROVENANCE)
-    anew = feature_matrix(records._replace(collisions=merged).map(lambda df: clean(df, codes)))
+    anew = feature_matrix(records._replace(collisions=merged).map(clean), codes)
     assert_same_rows(once.drop(*PROVENANCE), anew)
     assert_same_rows(twice, once)
 
