@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 
 MAX_BINS = 32
 NO_FOLD = 255
+BLOCK_ROWS = 16_000
 
 # Rows that are worth a task of their own, and the most that one task should scan.
 MIN_TASK_ROWS = 2000
@@ -45,6 +46,10 @@ class Block(NamedTuple):
     folds: np.ndarray
     draws: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Block":
+        """The block of the rows at these places."""
+        return self._make(part.take(rows, axis=-1) for part in self)
+
     def uniforms(self, salts: np.ndarray) -> np.ndarray:
         """For each odd salt, a fresh 32-bit random number per row that survives task retries."""
         return np.multiply.outer(salts, self.draws)
@@ -78,7 +83,7 @@ def _unpacked(row) -> Block:
     return Block(bins.reshape(-1, len(labels)), labels, folds, np.frombuffer(row[3], np.uint32))
 
 
-def merged_blocks(blocks: Iterable[Block], size: int) -> Iterator[Block]:
+def merged_blocks(blocks: Iterable[Block], size: int = BLOCK_ROWS) -> Iterator[Block]:
     """Join small blocks until they have ``size`` rows."""
     waiting = []
     for block in blocks:
@@ -113,7 +118,8 @@ class BinnedRows:
 
         drawn = rows.select(INPUTS, "label", "fold", shuffle_key(seed, "trees").alias("draw"))
         spread = drawn.repartition(self.shards(), "draw").sortWithinPartitions("draw")
-        self.blocks: RDD = materialize(spread.mapInArrow(pack, BLOCK_SCHEMA)).rdd.map(_unpacked)
+        stored = materialize(spread.mapInArrow(pack, BLOCK_SCHEMA))
+        self.blocks: RDD = stored.rdd.map(_unpacked).mapPartitions(merged_blocks)
 
     def shards(self, copies: int = 1) -> int:
         """Into how many parts to cut the rows when ``copies`` of them share the cluster."""

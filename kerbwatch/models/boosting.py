@@ -2,10 +2,13 @@
 
 MLlib's boosting is binary, has no penalties and runs a job for every level of every tree. Here
 the rows stay in their partitions, tasks sum gradients by bin, and Spark adds the sums up, so every
-split and leaf value rests on all partitions. Rounds are staggered: each pass starts one round,
-deepens the unfinished ones by a level, and fixes the leaf values of the oldest from gradients that
-include all rounds before it. A fit therefore takes ``n_rounds + max_depth`` jobs, not their
-product, and several fits share those jobs.
+split and leaf value rests on all partitions. A round adds one tree with a value per class in each
+leaf.
+
+To need few jobs, rounds are staggered. Each pass starts a few trees, deepens the unfinished ones
+by a level, and closes the oldest. Splits therefore do not see the rounds that are still open, but
+leaf values do: they are Newton steps, taken in order, from gradients that include every earlier
+round, those of the same pass to second order. Several fits share the same passes.
 """
 
 import math
@@ -24,12 +27,14 @@ from kerbwatch.models.gradients import LEAF, Candidates, Step, decide, gradient_
 from kerbwatch.settings import BoostingSettings
 
 MIN_GAIN = 1e-6
-BLOCK_ROWS = 10_000
+# A pass starts at most this many rounds, and no more than have this summed learning rate.
+MAX_PASS_ROUNDS = 4
+MAX_PASS_RATE = 0.4
 # Fits that share one copy of the rows; this bounds the sums that a task holds.
 LANE_FITS = 12
 # Margins are cached anew after this many passes, and checkpointed after this many.
-STORE_PASSES = 20
-CHECKPOINT_PASSES = 100
+STORE_PASSES = 15
+CHECKPOINT_PASSES = 60
 # Up to this many rows, single precision is enough for the sums and halves their traffic.
 SINGLE_PRECISION_ROWS = 1_000_000
 
@@ -58,7 +63,7 @@ class Fit:
 
 
 class _Growth:
-    """The trees of one fit while they grow. Trees, not rounds, are counted throughout."""
+    """The trees of one fit while they grow."""
 
     def __init__(self, fit: Fit, data: BinnedRows):
         settings, n_inputs = fit.settings, len(data.edges)
@@ -66,7 +71,8 @@ class _Growth:
             raise ValueError("A boosted tree must be allowed from 2 to 256 leaves.")
         self._first = self._stored = self._finished = len(fit.trees)
         self._passes, self._depth = 0, settings.max_depth
-        self.trees = np.zeros((settings.n_rounds * N_CLASSES, settings.max_leaves), LEAF)
+        self._pace = max(1, min(MAX_PASS_ROUNDS, int(MAX_PASS_RATE / settings.learning_rate)))
+        self.trees = np.zeros((settings.n_rounds, settings.max_leaves), LEAF)
         self.trees[: self._first] = fit.trees
         self._n_leaves = np.ones(len(self.trees), int)
         self._best_gain = np.zeros(self.trees.shape)
@@ -89,8 +95,8 @@ class _Growth:
 
     def next_step(self) -> Step:
         """What the next pass has to find out."""
-        live = slice(self._finished, self._first + (self._passes + 1) * N_CLASSES)
-        n_closing = N_CLASSES if self._passes >= self._depth else 0
+        live = slice(self._finished, self._first + (self._passes + 1) * self._pace)
+        n_closing = len(self.trees[live][: self._pace]) if self._passes >= self._depth else 0
         self._wanted[live][:n_closing] = False
         return Step(
             self.trees[self._stored : self._finished],
@@ -98,12 +104,12 @@ class _Growth:
             n_closing,
             self._wanted[live],
             self._allowed[live],
-            self._salts[live.start // N_CLASSES : live.stop // N_CLASSES],
+            self._salts[live],
             *self._constants,
         )
 
     def advance(self, step: Step, decision: tuple, candidates: Candidates) -> None:
-        """Close the oldest round, and split the most promising leaves of the others."""
+        """Close the oldest trees, and split the most promising leaves of the others."""
         values, gains, splits = decision
         live = slice(self._finished, self._finished + len(step.live))
         self.trees["value"][live][: step.n_closing] = values
@@ -114,7 +120,7 @@ class _Growth:
 
         # The leaves that a tree may still add are spread evenly over its remaining levels.
         growing = np.arange(self._finished, live.stop)
-        levels_left = self._depth - self._passes + (growing - self._first) // N_CLASSES
+        levels_left = self._depth - self._passes + (growing - self._first) // self._pace
         quota = np.ceil((self.trees.shape[1] - self._n_leaves[growing]) / levels_left)
         order = np.argsort(-self._best_gain[growing], axis=1, kind="stable")
         worthwhile = np.count_nonzero(self._best_gain[growing] > MIN_GAIN, axis=1)
@@ -148,7 +154,7 @@ class _Rows:
 
         def with_margins(task: int, blocks: Iterator) -> Iterator[tuple]:
             own_fits = range(task // shards, len(earlier), lanes)
-            for block in merged_blocks(blocks, BLOCK_ROWS):
+            for block in merged_blocks(blocks):
                 yield block, {fit: margins_of(earlier[fit], block.bins) for fit in own_fits}
 
         laid_out = data.blocks.mapPartitionsWithIndex(copies).partitionBy(lanes * shards, int)

@@ -47,6 +47,8 @@ SHUFFLE_TASK_ROWS = 1_000_000
 
 # A bootstrap holds a Poisson(1) number of copies of each row: these are its cumulative chances.
 COPY_LIMITS = np.cumsum([2**32 / math.e / math.factorial(copies) for copies in range(12)])
+# Added to each row's copies, so that one sum counts both copies and rows.
+ROW_UNIT = 2.0**26
 MIN_GAIN = 1e-9
 
 
@@ -82,26 +84,33 @@ def _leaf_of(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return stops
 
 
-def _bootstrap(block: Block, salt: np.uint32) -> np.ndarray:
-    """The rows of one tree's sample: their bins, then a line of labels and a line of copies."""
-    copies = np.searchsorted(COPY_LIMITS, block.uniforms(salt)).astype(np.uint8)
-    return np.vstack([block.bins, block.labels, copies]).take(np.flatnonzero(copies), axis=1)
+def _bootstrap(block: Block, salt: np.uint32, nodes: np.ndarray, examined: np.ndarray) -> tuple:
+    """One tree's ``sample`` of a block, its rows that reach an examined node, and their slots.
+
+    A sample is the block's bins, then a line of labels and a line of copies.
+    """
+    copies = COPY_LIMITS.searchsorted(block.uniforms(salt)).astype(np.uint8)
+    rows, slots = _slots_of(_leaf_of(nodes, block.bins), examined, len(nodes))
+    drawn = np.flatnonzero(copies[rows])
+    return np.vstack([block.bins, block.labels, copies]), rows[drawn], slots[drawn]
 
 
 def _histograms(
     sample: np.ndarray, rows: np.ndarray, slots: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
     """Copies of each class, then distinct rows, by node, candidate input and bin."""
-    width, size = candidates.shape[1], candidates.size * MAX_BINS
-    bins = sample.ravel()[candidates[slots] * sample.shape[1] + rows[:, None]]
-    cells = (slots[:, None] * width + np.arange(width)) * MAX_BINS + bins
-    labels, copies = sample[-2:, rows].astype(np.intp)
-    by_class = (cells + labels[:, None] * size).ravel()
-    counts = [
-        np.bincount(by_class, copies.repeat(width), N_CLASSES * size),
-        np.bincount(cells.ravel(), minlength=size),
-    ]
-    return np.concatenate(counts, dtype=float).reshape(-1, *candidates.shape, MAX_BINS)
+    labels, copies = sample[-2:].take(rows, axis=1)
+    first_cells = (labels.astype(np.intp) * len(candidates) + slots) * MAX_BINS
+    amounts, size = copies + ROW_UNIT, N_CLASSES * len(candidates) * MAX_BINS
+    sums = np.empty((N_CLASSES + 1, *candidates.shape, MAX_BINS))
+    for choice, starts in enumerate(candidates.T * sample.shape[1]):
+        bins = sample.take(starts.take(slots, mode="wrap") + rows, mode="wrap")
+        by_cell = np.bincount(first_cells + bins, amounts, size)
+        sums[:-1, :, choice] = by_cell.reshape(N_CLASSES, -1, MAX_BINS)
+    distinct = np.floor(sums[:-1] / ROW_UNIT)
+    sums[:-1] -= distinct * ROW_UNIT
+    sums[-1] = distinct.sum(axis=0)
+    return sums
 
 
 def _best_splits(histograms: np.ndarray, candidates: np.ndarray, rules: _Rules) -> tuple:
@@ -149,8 +158,9 @@ def _slots_of(stops: np.ndarray, examined: np.ndarray, n_nodes: int) -> tuple:
     """Which rows stop at an examined node, and that node's place among the examined."""
     slot_of_node = np.full(n_nodes, -1)
     slot_of_node[examined] = np.arange(len(examined))
-    rows = np.flatnonzero(slot_of_node[stops] >= 0)
-    return rows, slot_of_node[stops[rows]]
+    slots = slot_of_node.take(stops, mode="wrap")
+    rows = np.flatnonzero(slots >= 0)
+    return rows, slots[rows]
 
 
 def _grow_branch(root: np.ndarray, sample: np.ndarray, rules: _Rules, identity: tuple) -> np.ndarray:
@@ -162,8 +172,11 @@ def _grow_branch(root: np.ndarray, sample: np.ndarray, rules: _Rules, identity:
         candidates = rules.candidates(len(examined), *identity, first_new)
         histograms = _histograms(sample, rows, slots, candidates)
         nodes = _with_splits(nodes, examined, _best_splits(histograms, candidates, rules))
-        left, inputs, thresholds = (nodes[name][examined][slots] for name in NODE.names[:3])
-        stops = np.where(left, left + (sample[inputs, rows] > thresholds), 0)
+        left, inputs, thresholds = (
+            nodes[name][examined].astype(np.intp).take(slots, mode="wrap") for name in NODE.names[:3]
+        )
+        goes_right = sample.take(inputs * sample.shape[1] + rows, mode="wrap") > thresholds
+        stops = left + (goes_right & (left > 0))
         examined = first_new + np.flatnonzero(rules.can_split(nodes[first_new:]))
         kept, slots = _slots_of(stops, examined, len(nodes))
         rows = rows[kept]
@@ -189,8 +202,7 @@ def _split_large_nodes(blocks: RDD, work: dict[int, tuple], salts: np.ndarray, r
         sums = {}
         for block in own_blocks:
             for tree, (nodes, examined, candidates) in work.items():
-                sample = _bootstrap(block, salts[tree])
-                rows, slots = _slots_of(_leaf_of(nodes, sample), examined, len(nodes))
+                sample, rows, slots = _bootstrap(block, salts[tree], nodes, examined)
                 sums[tree] = sums.get(tree, 0) + _histograms(sample, rows, slots, candidates)
         return (((tree, shard), histograms) for tree, histograms in sums.items())
 
@@ -232,8 +244,7 @@ def _grow_trees(data: BinnedRows, trees: range, salts: np.ndarray, rules: _Rules
 
     def rows_by_node(block: Block) -> Iterator[tuple]:
         for tree, (nodes, small) in tops.items():
-            sample = _bootstrap(block, salts[tree])
-            rows, slots = _slots_of(_leaf_of(nodes, sample), small, len(nodes))
+            sample, rows, slots = _bootstrap(block, salts[tree], nodes, small)
             order = slots.argsort(kind="stable")
             present, starts = np.unique(slots[order], return_index=True)
             for slot, own in zip(present, np.split(rows[order], starts[1:])):

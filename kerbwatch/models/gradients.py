@@ -1,6 +1,9 @@
 """What a boosting task does with its blocks in one pass: route rows, then sum gradients by bin."""
 
 import math
+from collections.abc import Iterator
+from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -14,13 +17,20 @@ ship_with_tasks(__name__)
 # A tree is a list of leaves. All rows start in leaf 0, and each later leaf takes the rows of its
 # `source` leaf whose `input` lies above the `threshold`. A leaf without gain was never made.
 LEAF = np.dtype(
-    [("source", "u1"), ("threshold", "u1"), ("input", "<u2"), ("gain", "<f4"), ("value", "<f4")]
+    [
+        ("source", "u1"),
+        ("threshold", "u1"),
+        ("input", "<u2"),
+        ("gain", "<f4"),
+        ("value", "<f4", N_CLASSES),
+    ]
 )
 
-# Inputs with few bins are counted together, in joint bins up to this many.
-BUNDLE_BINS = 128
-# Rounds that are routed at once, few enough for the work to stay in the processor's cache.
-ROUTED_ROUNDS = 8
+# Inputs with few bins are counted together, in joint bins that fit one byte.
+BUNDLE_BINS = 256
+# Trees that are routed, or summed, at once: few enough to stay in the processor's cache.
+ROUTED_TREES = 24
+SUMMED_TREES = 3
 MIN_CURVATURE = 1e-6
 
 
@@ -64,23 +74,42 @@ class Candidates:
     def _shape(self, bundle: list[int]) -> list[int]:
         return [self._sizes[place] for place in bundle]
 
-    def left_sums(self, bins, rows, slots, n_slots: int, amounts: list[np.ndarray]) -> np.ndarray:
+    @cached_property
+    def _goes_left(self) -> list[np.ndarray]:
+        """For each bundle, 1 where a candidate sends a joint bin to the left."""
+        tables = []
+        for shape in map(self._shape, self._bundles):
+            own_bins = np.unravel_index(np.arange(math.prod(shape)), shape)
+            sides = [own <= np.arange(size - 1)[:, None] for own, size in zip(own_bins, shape)]
+            used = np.column_stack([side.T for side in sides])
+            tables.append(np.zeros((BUNDLE_BINS, used.shape[1])))
+            tables[-1][: len(used)] = used
+        return tables
+
+    def joint_bins(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's joint bin in each bundle."""
+        joint = np.zeros((len(self._bundles), bins.shape[1]), np.uint8)
+        for line, bundle in zip(joint, self._bundles):
+            for place in bundle:
+                line *= self._sizes[place]
+                line += bins[place]
+        return joint.T.copy()
+
+    def left_sums(self, joint: np.ndarray, slots: np.ndarray, n_slots: int, amounts) -> np.ndarray:
         """Sum each amount by slot over the rows that each candidate sends left, and last over all."""
-        sums = []
-        for bundle in self._bundles:
-            shape = self._shape(bundle)
-            size = math.prod(shape)
-            joint = bins[bundle[0]]
-            for place in bundle[1:]:
-                joint = joint * self._sizes[place] + bins[place]
-            cells = (joint.astype(np.intp) * n_slots).take(rows, mode="wrap")
-            cells += slots
-            own_bins = np.unravel_index(np.arange(size), shape)
-            goes_left = np.vstack([own <= np.arange(n - 1)[:, None] for own, n in zip(own_bins, shape)])
-            by_bin = np.array([np.bincount(cells, amount, size * n_slots) for amount in amounts])
-            sums.append(goes_left.astype(float) @ by_bin.reshape(len(amounts), size, n_slots))
-        sums.append(np.array([[np.bincount(slots, amount, n_slots)] for amount in amounts]))
-        return np.concatenate(sums, axis=1)
+        sums = np.empty((len(amounts), n_slots, len(self.inputs)))
+        # A cell is a slot and a joint bin, so moving to the next bundle rewrites only its low byte.
+        cells, first = (slots * BUNDLE_BINS).astype("<i8"), 0
+        low_bytes = cells.view(np.uint8)[::8]
+        for bundle, goes_left in enumerate(self._goes_left):
+            count = goes_left.shape[1]
+            low_bytes[:] = joint[:, bundle]
+            for own_sums, amount in zip(sums, amounts):
+                by_bin = np.bincount(cells, amount, n_slots * BUNDLE_BINS).reshape(n_slots, -1)
+                own_sums[:, first : first + count] = by_bin @ goes_left
+            first += count
+        sums[..., -1] = [np.bincount(slots, amount, n_slots) for amount in amounts]
+        return sums
 
 
 def _route(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -98,17 +127,33 @@ def _route(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
 
 
 def margins_of(trees, bins: np.ndarray) -> np.ndarray:
-    """What whole rounds of trees add to each row's log-odds, classes by rows."""
-    margins = np.zeros((N_CLASSES, bins.shape[1]), np.float32)
-    for first in range(0, len(trees), ROUTED_ROUNDS * N_CLASSES):
-        part = np.asarray(trees[first : first + ROUTED_ROUNDS * N_CLASSES])
-        for number, (values, leaves) in enumerate(zip(part["value"], _route(part, bins))):
-            margins[number % N_CLASSES] += values.take(leaves, mode="wrap")
-    return margins
+    """What the trees add to each row's log-odds, classes by rows."""
+    margins = np.zeros((bins.shape[1], N_CLASSES), np.float32)
+    for first in range(0, len(trees), ROUTED_TREES):
+        part = np.asarray(trees[first : first + ROUTED_TREES])
+        for values, leaves in zip(part["value"], _route(part, bins)):
+            margins += values.take(leaves, axis=0, mode="wrap")
+    return margins.T.copy()
+
+
+def _closing_sums(leaves, sampled, slope, curvature, n_leaves: int) -> Iterator[np.ndarray]:
+    """Per closing tree and class: slope and curvature by leaf, and curvature by pair of leaves.
+
+    The pairs, one leaf of this tree and one of each closing tree before it, tell how the values of
+    the earlier trees will change this tree's slopes.
+    """
+    for tree, own in enumerate(leaves.astype(np.intp)):
+        for amount in (*slope, *curvature):
+            yield np.bincount(own, amount * sampled[tree], n_leaves)
+        for earlier, amount in product(leaves[:tree], curvature * sampled[tree]):
+            yield np.bincount(own * n_leaves + earlier, amount, n_leaves * n_leaves)
 
 
 def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Candidates) -> np.ndarray:
     """One block's part of the sums that :func:`decide` needs, as a flat array."""
+    training = np.flatnonzero(block.folds != step.held_out)
+    if len(training) < len(block.folds):
+        block, margins = block.take(training), margins.take(training, axis=1)
     margins = margins + margins_of(step.finished, block.bins)
     odds = np.exp(margins - margins.max(axis=0))
     chance = odds / odds.sum(axis=0)
@@ -117,51 +162,58 @@ def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Can
     curvature = chance * (1 - chance) * (weight * N_CLASSES / (N_CLASSES - 1))
 
     leaves, n_leaves = _route(step.live, block.bins), step.live.shape[1]
-    limit = np.uint32(step.settings["row_fraction"] * (2**32 - 1))
-    sampled = (block.uniforms(step.salts) <= limit) & (block.folds != step.held_out)
-    leaf_sums = [
-        np.bincount(leaves[tree], amount[tree] * sampled[0], n_leaves)
-        for amount in (slope, curvature)
-        for tree in range(step.n_closing)
-    ]
-    if not step.wanted.any():
-        return np.concatenate([*leaf_sums, []])
-
-    # Slots are numbered from 1 here, which leaves 0 for the leaves that are not wanted.
-    slot_of_leaf = step.wanted.cumsum().reshape(step.wanted.shape) * step.wanted
-    pieces = []
-    for tree in np.flatnonzero(step.wanted.any(axis=1)):
-        slots = slot_of_leaf[tree].take(leaves[tree], mode="wrap")
-        rows = np.flatnonzero(sampled[tree // N_CLASSES] & (slots > 0))
-        label = tree % N_CLASSES
-        pieces.append((rows, slots[rows] - 1, slope[label][rows], curvature[label][rows]))
-    rows, slots, slopes, curvatures = map(np.concatenate, zip(*pieces))
-    # Adding a large unit to each curvature counts the rows in the same sum.
-    unit = 4 * (curvature.sum(axis=1).max() + 1)
-    slope_sums, packed = candidates.left_sums(
-        block.bins, rows, slots, np.count_nonzero(step.wanted), [slopes, curvatures + unit]
-    )
-    counts = np.rint(packed / unit)
-    return np.concatenate([*leaf_sums, slope_sums, packed - counts * unit, counts], axis=None)
+    sampled = block.uniforms(step.salts) <= np.uint32(step.settings["row_fraction"] * (2**32 - 1))
+    parts = list(_closing_sums(leaves[: step.n_closing], sampled, slope, curvature, n_leaves))
+
+    # A row's slopes add up to 0, so the last is not summed. Splits are judged by the classes' mean
+    # curvature, and a large unit added to that counts the rows in the same sum.
+    unit = 4 * (curvature.sum() / N_CLASSES + 1)
+    amounts = [*slope[:-1], curvature.mean(axis=0) + unit]
+    joint, growing = candidates.joint_bins(block.bins), np.flatnonzero(step.wanted.any(axis=1))
+    for first in range(0, len(growing), SUMMED_TREES):
+        rows, slots, n_slots = [], [], 0
+        for tree in growing[first : first + SUMMED_TREES]:
+            wanted, own = step.wanted[tree], leaves[tree]
+            rows.append(np.flatnonzero(wanted.take(own, mode="wrap") & sampled[tree]))
+            slots.append((wanted.cumsum() + (n_slots - 1)).take(own[rows[-1]], mode="wrap"))
+            n_slots += np.count_nonzero(wanted)
+        rows = np.concatenate(rows)
+        own_joint, *own_amounts = (part.take(rows, axis=0, mode="wrap") for part in (joint, *amounts))
+        *slopes, packed = candidates.left_sums(own_joint, np.concatenate(slots), n_slots, own_amounts)
+        counts = np.rint(packed / unit)
+        parts.append(np.stack([*slopes, packed - counts * unit, counts], axis=1))
+    return np.concatenate([*parts, []], axis=None)
 
 
 def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple:
     """From the sums over all rows: the closing leaf values, and each wanted leaf's gain and split."""
     l1, l2 = step.settings["l1_penalty"], step.settings["l2_penalty"]
 
-    def newton(slope: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        shrunk = slope - np.clip(slope, -l1, l1)
-        move = shrunk / (np.maximum(curvature, MIN_CURVATURE) + l2)
-        return move, shrunk * move
+    def shrunk(slope: np.ndarray) -> np.ndarray:
+        return slope - np.clip(slope, -l1, l1)
+
+    def stiffness(curvature: np.ndarray) -> np.ndarray:
+        return np.maximum(curvature, MIN_CURVATURE) + l2
+
+    def merit(side: np.ndarray) -> np.ndarray:
+        *slopes, curvature, _ = side
+        return sum(shrunk(slope) ** 2 for slope in (*slopes, sum(slopes))) / stiffness(curvature)
 
-    closing_shape = (2, step.n_closing, step.live.shape[1])
-    leaf_sums, split_sums = np.split(sums, [math.prod(closing_shape)])
-    values = -step.settings["learning_rate"] * newton(*leaf_sums.reshape(closing_shape))[0]
+    n_leaves = step.live.shape[1]
+    values = np.zeros((step.n_closing, N_CLASSES, n_leaves))
+    for tree in range(step.n_closing):
+        size = values[tree].size
+        own, pairs, sums = np.split(sums, [2 * size, (2 + tree * n_leaves) * size])
+        slope, curvature = own.reshape(2, N_CLASSES, n_leaves)
+        pairs = pairs.reshape(tree, N_CLASSES, n_leaves, n_leaves)
+        slope = slope + np.einsum("tcab,tcb->ca", pairs, values[:tree])
+        values[tree] = -step.settings["learning_rate"] * shrunk(slope) / stiffness(curvature)
 
     trees = np.nonzero(step.wanted)[0]
-    left = split_sums.reshape(3, len(candidates.inputs), len(trees))
-    right = left[:, -1:] - left
-    gain = newton(*left[:2])[1] + newton(*right[:2])[1] - newton(*left[:2, -1])[1]
-    gain *= np.minimum(left[2], right[2]) >= max(1, step.settings["min_leaf_rows"])
-    gain *= step.allowed[trees].T[candidates.inputs]
-    return values, gain.max(axis=0), gain.argmax(axis=0)
+    left = sums.reshape(len(trees), N_CLASSES + 1, len(candidates.inputs)).swapaxes(0, 1)
+    whole = left[..., -1:]
+    right = whole - left
+    gain = merit(left) + merit(right) - merit(whole)
+    gain *= np.minimum(left[-1], right[-1]) >= max(1, step.settings["min_leaf_rows"])
+    gain *= step.allowed[:, candidates.inputs][trees]
+    return values.swapaxes(1, 2), gain.max(axis=1), gain.argmax(axis=1)

@@ -51,7 +51,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Size and regularisation of the boosted trees; a round adds one tree for each class."""
+    """Size and regularisation of the boosted trees; a round adds one tree for all classes."""
 
     n_rounds: int = 300
     max_depth: int = 8

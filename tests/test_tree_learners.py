@@ -75,34 +75,41 @@ def leaves_of(tree: np.ndarray, edges) -> tuple[np.ndarray, np.ndarray]:
     return leaves, depths
 
 
-def test_boosting_takes_exact_newton_steps_on_the_best_splits(data, rows, monkeypatch):
+@pytest.mark.parametrize(("rate", "pace"), [(0.3, 1), (0.1, 4)])
+def test_boosting_takes_newton_steps_on_the_best_splits(data, rows, monkeypatch, rate, pace):
     monkeypatch.setattr(boosting, "STORE_PASSES", 3)
     monkeypatch.setattr(boosting, "CHECKPOINT_PASSES", 6)
-    settings = BoostingSettings(9, 3, 0.3, 1.0, 1.0, l1_penalty=2, l2_penalty=5, max_leaves=6)
+    settings = BoostingSettings(22, 3, rate, 1.0, 1.0, l1_penalty=2, l2_penalty=5, max_leaves=6)
     model = fit_boosted(data, settings)
 
-    def newton(slope, curvature):
-        shrunk = np.sign(slope.sum()) * max(abs(slope.sum()) - 2, 0)
-        return -shrunk / (curvature.sum() + 5), shrunk**2 / (curvature.sum() + 5)
-
-    history, trees = [np.zeros((N_ROWS, 3))], unpacked(model)
-    assert len(trees) == 27
-    for number in range(9):
-        margins = history[-1].copy()
-        for label, tree in enumerate(trees[3 * number : 3 * number + 3]):
-            # A root is split when its round starts, with the rounds finished by then.
-            slope, curvature = (part[:, label] for part in gradients(history[max(0, number - 3)]))
-            sides = [INPUTS[:, n] <= edge for n, cuts in enumerate(data.edges) for edge in cuts]
-            best = max(sum(newton(slope[s], curvature[s])[1] for s in (left, ~left)) for left in sides)
-            assert tree["gain"][1] == pytest.approx(best - newton(slope, curvature)[1], rel=1e-3)
-
-            slope, curvature = (part[:, label] for part in gradients(history[-1]))
-            leaves, depths = leaves_of(tree, data.edges)
-            assert depths.max() <= 3 and np.bincount(leaves).min() >= settings.min_leaf_rows
-            for own in (leaves == leaf for leaf in np.unique(leaves)):
-                margins[own, label] += 0.3 * newton(slope[own], curvature[own])[0]
-        history.append(margins)
+    def shrunk(slope):
+        return np.sign(slope.sum(axis=0)) * np.maximum(abs(slope.sum(axis=0)) - 2, 0)
+
+    def merit(own, slope, curvature):
+        return (shrunk(slope[own]) ** 2).sum() / (curvature[own].sum() / 3 + 5)
+
+    def step(leaves, slope, curvature):
+        owns = [leaves == leaf for leaf in range(6)]
+        return -rate * np.array([shrunk(slope[o]) / (curvature[o].sum(axis=0) + 5) for o in owns])[leaves]
+
+    sides = [INPUTS[:, place] <= edge for place, cuts in enumerate(data.edges) for edge in cuts]
+    history, one_by_one = [np.zeros((N_ROWS, 3))], np.zeros((N_ROWS, 3))
+    for number, tree in enumerate(unpacked(model)):
+        # A root is split three passes before its tree closes, with the rounds finished by then.
+        pass_start = number - number % pace
+        early = gradients(history[max(0, pass_start - 3 * pace)])
+        best = max(merit(left, *early) + merit(~left, *early) for left in sides)
+        assert tree["gain"][1] == pytest.approx(best - merit(slice(None), *early), rel=1e-3)
+
+        leaves, depths = leaves_of(tree, data.edges)
+        assert depths.max() <= 3 and np.bincount(leaves).min() >= settings.min_leaf_rows
+        slope, curvature = gradients(history[pass_start])
+        slope += curvature * (history[-1] - history[pass_start])
+        history.append(history[-1] + step(leaves, slope, curvature))
+        one_by_one += step(leaves, *gradients(one_by_one))
+    assert len(history) == 23
     assert probabilities(model, rows) == pytest.approx(softmax(history[-1]), abs=1e-5)
+    assert softmax(history[-1]) == pytest.approx(softmax(one_by_one), abs=0.01)
 
 
 def test_fits_that_share_passes_equal_separate_fits(data, monkeypatch):
@@ -127,8 +134,8 @@ def test_held_out_rows_never_train_and_a_fit_can_go_on(spark, data):
 
     so_far, honest.settings = honest.trees.copy(), replace(settings, n_rounds=7)
     boost(data, [honest])
-    assert (honest.trees[:12] == so_far).all()
-    assert honest.trees["value"][12:].any(axis=1).tolist() == [True] * 9
+    assert (honest.trees[:4] == so_far).all()
+    assert honest.trees["value"][4:].any(axis=(1, 2)).tolist() == [True] * 3
 
 
 def test_forest_nodes_hold_the_best_split_of_their_bootstrap_rows(data):
