@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Share of a bin's width within which a value counts as lying on the bin's edge.
 EDGE_TOLERANCE = 1e-10
 
+ARRAY_TYPES = {int: "array<int>", float: "array<double>", str: "array<string>"}
+
 
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or null."""
@@ -61,9 +63,8 @@ def literal(values: Sequence, kind: str) -> Column:
 
 def translate(key: Column, table: Mapping) -> Column:
     """The entry of a small, non-empty literal table for ``key``; null if it has none."""
-    return F.try_element_at(
-        F.create_map(*(F.lit(item) for entry in table.items() for item in entry)), key
-    )
+    keys, values = (literal(side, ARRAY_TYPES[type(side[0])]) for side in zip(*table.items()))
+    return F.try_element_at(F.map_from_arrays(keys, values), key)
 
 
 def named_bin(value: Column, edges: Sequence[int], names: Sequence[str]) -> Column:

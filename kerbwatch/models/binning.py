@@ -30,7 +30,7 @@ BLOCK_ROWS = 16_000
 
 # Rows that are worth a task of their own, and the most that one task should scan.
 MIN_TASK_ROWS = 2000
-MAX_TASK_ROWS = 1_000_000
+MAX_TASK_ROWS = 250_000
 
 # Partial sums that one reducer, or the application itself, adds up.
 FAN_IN = 16

@@ -17,13 +17,15 @@ from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.severity import N_CLASSES
 from kerbwatch.models.binning import NO_FOLD, BinnedRows, merged_blocks, odd_salts, sum_and_decide
 from kerbwatch.models.ensemble import TREE_SCHEMA, TreeEnsemble
 from kerbwatch.models.gradients import LEAF, Candidates, Step, decide, gradient_sums, margins_of
+from kerbwatch.operators.evaluation import MODEL
+from kerbwatch.session import small_table
 from kerbwatch.settings import BoostingSettings
 
 MIN_GAIN = 1e-6
@@ -234,9 +236,19 @@ def boost(data: BinnedRows, fits: Sequence[Fit]) -> None:
         fit.trees, fit.outcomes = growths[n].trees, outcomes[n]
 
 
+def held_out_outcomes(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
+    """The outcome counts of boosted fits, each named by its place in the list."""
+    cells = [
+        (place, int(actual), int(predicted), int(fit.outcomes[actual, predicted]))
+        for place, fit in enumerate(fits)
+        for actual, predicted in np.argwhere(fit.outcomes)
+    ]
+    return small_table(spark, cells, f"{MODEL} int, actual int, prediction int, count bigint")
+
+
 def fit_boosted(data: BinnedRows, settings: BoostingSettings) -> BoostedTrees:
     """Boost on all rows, with balanced class weights."""
     fit = Fit(settings)
     boost(data, [fit])
     packed = [(number, tree.tobytes()) for number, tree in enumerate(fit.trees)]
-    return BoostedTrees(data.spark.createDataFrame(packed, TREE_SCHEMA), data.edges)
+    return BoostedTrees(small_table(data.spark, packed, TREE_SCHEMA), data.edges)

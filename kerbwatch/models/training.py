@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.numbers import percent, round_half_even
 from kerbwatch.models.binning import BinnedRows
-from kerbwatch.models.boosting import fit_boosted
+from kerbwatch.models.boosting import Fit, boost, fit_boosted, held_out_outcomes
 from kerbwatch.models.forest import fit_forest
 from kerbwatch.models.inputs import INPUTS, InputSpec, fit_inputs
 from kerbwatch.models.logistic import fit_logistic
@@ -16,7 +16,7 @@ from kerbwatch.models.severity import FAMILIES, SeverityModel
 from kerbwatch.operators.evaluation import MODEL, outcome_counts, overall_metrics
 from kerbwatch.operators.ordering import union_all
 from kerbwatch.operators.sampling import add_folds, add_split, labelled
-from kerbwatch.session import in_parallel, materialize
+from kerbwatch.session import in_parallel, materialize, small_table
 from kerbwatch.settings import TrainingSettings
 from kerbwatch.sources.schemas import KEY
 
@@ -81,6 +81,7 @@ def cross_validate(
     family: str, examples: Examples, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """The weighted F1 of each fold under a model fitted on the others, with mean and deviation."""
+    spark, folds = examples.rows.sparkSession, range(settings.folds)
     folded = examples.with_folds(settings.folds, settings.seed)
 
     def outcomes(fold: int) -> DataFrame:
@@ -89,10 +90,15 @@ def cross_validate(
         named = answers.withColumnsRenamed({"fold": MODEL, "label": "actual"})
         return materialize(outcome_counts(named))
 
-    fits = [partial(outcomes, fold) for fold in range(settings.folds)]
-    scores = overall_metrics(union_all(in_parallel(examples.rows.sparkSession, fits)))
+    if family == "boosted":
+        # Boosting takes many short passes, which the folds can share.
+        fits = [Fit(settings.boosted, fold) for fold in folds]
+        boost(folded.binned(settings.seed), fits)
+        counts = held_out_outcomes(spark, fits)
+    else:
+        counts = union_all(in_parallel(spark, [partial(outcomes, fold) for fold in folds]))
     all_folds = Window.partitionBy()
-    return scores.select(
+    return overall_metrics(counts).select(
         F.col(MODEL).alias("fold"),
         F.sum("n_labelled").over(all_folds).alias("n_labelled"),
         F.col("n_labelled").alias("n_test"),
@@ -108,7 +114,7 @@ def feature_importance(spark: SparkSession, model: SeverityModel) -> DataFrame:
     importance, order = F.col("importance"), Window.orderBy(F.desc("importance"), "feature")
     share = percent(importance, F.sum(importance).over(Window.partitionBy()), 2)
     return (
-        spark.createDataFrame(pairs, "feature string, importance double")
+        small_table(spark, pairs, "feature string, importance double")
         .withColumn("importance_rank", F.row_number().over(order))
         .withColumn("importance_pct", F.coalesce(share, F.lit(0.0)))
         .withColumn("cumulative_pct", round_half_even(F.sum("importance_pct").over(order), 2))

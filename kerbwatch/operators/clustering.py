@@ -81,11 +81,11 @@ def _thinned(sites: Sites, min_rows: int) -> DataFrame:
     a_full = F.col("a.cell_weight") >= min_rows
     anchors_touch = crowds.squared_distance("a.anchor", "b.anchor") <= REACH_SQUARED
     pairs = blocks.pairs(both_ways=False, settled=a_full & anchors_touch, settles_cells=True)
-    close = crowds.site_pairs(
-        pairs, lambda side: F.expr(f"if(settled, array({side}.anchor), {side}.members)")
-    )
-    contacts = close.groupBy("a.cell", "b.cell", F.when(~a_full, F.col("u.site"))).agg(
-        F.min(F.array("u.site", "v.site")).alias("witnesses"), F.sum("v.weight").alias("bonus")
+    lists = [F.expr(f"if(settled, array({side}.anchor), {side}.members) AS {side}") for side in "ab"]
+    cells = [F.col(f"{side}.cell").alias(f"cell_{side}") for side in "ab"]
+    close = crowds.open_pairs(pairs.select(*lists, *cells, a_full.alias("is_full")))
+    contacts = close.groupBy("cell_a", "cell_b", F.when(~F.col("is_full"), F.col("site"))).agg(
+        F.min(F.array("site", "nearest")).alias("witnesses"), F.sum("weight").alias("bonus")
     )
     evidence = contacts.select(F.explode("witnesses").alias("site"), "bonus")
     bonuses = evidence.groupBy("site").agg(F.sum("bonus").alias("bonus"))

@@ -45,9 +45,7 @@ def _count_with_crowds(sites: Sites) -> DataFrame:
     never_nearest = crowds.squared_gap() > F.col("a.nearest_within")
     pairs = blocks.pairs(both_ways=True, settled=wholly_inside & never_nearest, settles_cells=False)
 
-    has_company = (F.col("u.site") != F.col("v.site")) | (F.col("u.weight") > 1)
-    distance = F.when(has_company, crowds.squared_distance("u", "v")).alias("distance")
-    opened = crowds.site_pairs(pairs.where("NOT settled"), lambda side: F.col(f"{side}.members"))
+    opened = crowds.open_pairs(pairs.where("NOT settled").selectExpr("a.members a", "b.members b"))
     in_bulk = pairs.where("settled").groupBy("a.depth", "a.block").agg(
         F.sum("b.weight").alias("weight"), F.sum("b.marked").alias("marked")
     )
@@ -55,7 +53,7 @@ def _count_with_crowds(sites: Sites) -> DataFrame:
     counts = search_tiles(marked.where("NOT heavy"), sites.count, REACH, _count_in_tiles, COUNT_SCHEMA)
     for part in (
         marked.where("heavy").select("site", *POINT),
-        opened.select("u.site", "v.weight", "v.marked", distance),
+        opened,
         look_up(blocks.placements(), materialize(in_bulk), ["depth", "block"]),
     ):
         counts = counts.unionByName(part, allowMissingColumns=True)

@@ -53,7 +53,7 @@ def _fatal_pct_among(group: Column) -> Column:
 def _one_row_each(df: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataFrame:
     """A fixed set of result rows, present even if empty, from one aggregation."""
     structs = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
-    return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+    return df.agg(F.array(*structs).alias("rows")).select(F.inline_outer("rows"))
 
 
 def headline_kpis(collisions: DataFrame) -> DataFrame:

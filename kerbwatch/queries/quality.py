@@ -11,7 +11,6 @@ from kerbwatch.operators.cleaning import clean, null_infinities, null_missing_co
 from kerbwatch.plans.matrix import publish_cleaned
 from kerbwatch.queries.common import code_list
 from kerbwatch.session import in_parallel, spread
-from kerbwatch.settings import MISSING_CODE
 from kerbwatch.sources.readers import Records, read_records, read_table
 from kerbwatch.sources.workspace import Workspace
 

@@ -4,6 +4,8 @@ Spark's CSV parser repairs stray quotes and accepts numbers such as ``1d`` or ``
 must be refused for such faults, so their lines are cut with regular expressions instead.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
@@ -18,8 +20,8 @@ LINE_ID = ("delivery_id", "line_no")
 
 # Possessive repetition keeps matching linear, and off the call stack, on very long fields.
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-INTEGER = r"\A[+-]?[0-9]++\z"
-DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+INTEGER = r"[+-]?[0-9]++"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def _content(field: Column) -> Column:
@@ -31,11 +33,15 @@ def _content(field: Column) -> Column:
     )
 
 
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed_field(kind: DataType) -> str:
     if kind == schemas.TEXT:
-        return text
-    shape = INTEGER if isinstance(kind, IntegralType) else DECIMAL
-    return F.when(text.rlike(shape), text.try_cast(kind.simpleString()))
+        return FIELD
+    content = f"(?:{INTEGER if isinstance(kind, IntegralType) else DECIMAL}|NULL)?"
+    return f'"{content}"|{content}'
+
+
+def _line_of(fields: Iterable[str]) -> str:
+    return r"\A" + ",".join(f"(?>{field})" for field in fields) + r"\z"
 
 
 def parse_lines(lines: DataFrame, record_kind: str) -> DataFrame:
@@ -45,23 +51,30 @@ def parse_lines(lines: DataFrame, record_kind: str) -> DataFrame:
     Only ``ok`` lines have a record.
     """
     schema = schemas.TABLES[RECORD_KINDS[record_kind]]
-    line = F.regexp_replace("line_text", r"\r\z", "")
-    well_formed = line.rlike(rf"\A(?:(?:{FIELD}),){{{len(schema) - 1}}}(?:{FIELD})\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    texts = {field.name: F.get("texts", place) for place, field in enumerate(schema)}
-    values = [_typed(texts[field.name], field.dataType).alias(field.name) for field in schema]
+    line = F.col("line")
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+        line.rlike(_line_of([FIELD] * len(schema))),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),")),
+    )
+    values = ", ".join(
+        f"try_cast(get(texts, {place}) AS {field.dataType.simpleString()}) AS {field.name}"
+        for place, field in enumerate(schema)
+    )
+    well_typed = line.rlike(_line_of(_typed_field(field.dataType) for field in schema))
+    # A number of the right shape is lost in the cast only if it is too large for its type.
     values_read = F.expr(" + ".join(f"int(record.{name} IS NOT NULL)" for name in schema.names))
     status = (
-        F.when(F.isnull("texts"), "field_count")
-        .when(values_read < F.size(F.array_compact("texts")), "bad_number")
-        .when(texts[KEY].isNull(), "no_key")
+        F.when(~F.array_size("texts").eqNullSafe(len(schema)), "field_count")
+        .when(~well_typed | (values_read < F.size(F.array_compact("texts"))), "bad_number")
+        .when(F.isnull(f"record.{KEY}"), "no_key")
         .otherwise("ok")
     )
     return (
         lines.where((F.col("record_kind") == record_kind) & (F.col("line_no") != 1))
         .where(~F.col("line_text").isin("", "\r"))
-        .withColumn("texts", F.when(well_formed, F.transform(fields, _content)))
-        .withColumn("record", F.struct(*values))
+        .withColumn("line", F.regexp_replace("line_text", r"\r\z", ""))
+        .withColumn("texts", F.transform(fields, _content))
+        .withColumn("record", F.expr(f"struct({values})"))
         .withColumn("status", status)
         .select(*LINE_ID, "line_text", "status", F.when(is_ok(), F.col("record")).alias("record"))
     )

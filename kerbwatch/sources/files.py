@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -16,10 +17,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Paths under ``folder`` that match a glob pattern, in name order."""
+def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Paths in ``folder`` that match a glob pattern, from the last name to the first."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    matches = system.globStatus(location) or []
+    return (matches[place].getPath().toString() for place in reversed(range(len(matches))))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:

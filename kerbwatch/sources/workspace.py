@@ -36,6 +36,10 @@ class MissingOutput(FileNotFoundError):
     """A job needs something that no earlier job has published."""
 
 
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/v")[2].partition("_")[0])
+
+
 @dataclass(frozen=True)
 class Output:
     """One named output and its versions."""
@@ -43,30 +47,27 @@ class Output:
     spark: SparkSession
     path: str
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version, oldest first."""
-        marks = files.find(self.spark, self.path, f"v*/{COMPLETE}")
-        folders = [mark.rpartition("/")[0] for mark in marks]
-        return {int(folder.rpartition("/v")[2].partition("_")[0]): folder for folder in folders}
+    def versions(self) -> list[int]:
+        """The numbers of the complete versions."""
+        return sorted(map(_number, self._complete()))
 
     def exists(self) -> bool:
         """Whether any version is complete."""
-        return bool(self.versions())
-
-    def next_version(self) -> int:
-        """The number that follows the newest complete version."""
-        return max(self.versions(), default=0) + 1
+        return any(self._complete())
 
     def latest(self) -> str:
         """The folder of the newest complete version."""
-        return self._folders()[-1]
+        for folder in self._complete():
+            return folder
+        raise MissingOutput(f"Nothing has been published at {self.path}.")
 
     @contextmanager
     def new_version(self, version: int | None = None) -> Iterator[str]:
         """A fresh, time-stamped folder that becomes visible when the block ends without error."""
-        number = self.next_version() if version is None else version
+        if version is None:
+            version = next(map(_number, self._complete()), 0) + 1
         stamp = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
-        folder = f"{self.path}/v{number:010d}_{stamp}"
+        folder = f"{self.path}/v{version:010d}_{stamp}"
         yield folder
         files.touch(self.spark, f"{folder}/{COMPLETE}")
 
@@ -77,7 +78,7 @@ class Output:
         """
         if form not in FORMATS:
             raise ValueError(f"The output format must be one of {FORMATS}, not {form!r}.")
-        folder = None if version is None else self.versions().get(version)
+        folder = None if version is None else next(self._complete(f"v{version:010d}_*"), None)
         if folder is None:
             with self.new_version(version) as folder:
                 options = CSV_DIALECT if form == "csv" else {}
@@ -96,8 +97,9 @@ class Output:
     def append_new(self, df: DataFrame, key: list[str]) -> DataFrame:
         """Add the rows whose ``key`` no earlier version holds, and return the whole table."""
         if self.exists():
-            df = df.join(self.read_all(), key, "left_anti").select(df.columns)
-        self.publish(df)
+            df = materialize(df.join(self.read_all(), key, "left_anti").select(df.columns))
+        if not (self.exists() and df.isEmpty()):
+            self.publish(df)
         return self.read_all()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -106,16 +108,15 @@ class Output:
 
     def read_all(self) -> DataFrame:
         """All versions together, for tables that grow by appending."""
-        return self._load(self._folders())
+        return self._load(list(self._complete()) or [self.latest()])
 
-    def _folders(self) -> list[str]:
-        folders = list(self.versions().values())
-        if not folders:
-            raise MissingOutput(f"Nothing has been published at {self.path}.")
-        return folders
+    def _complete(self, pattern: str = "v*") -> Iterator[str]:
+        """Folders of complete versions, newest first, each checked only when it is asked for."""
+        folders = files.find(self.spark, self.path, pattern)
+        return (folder for folder in folders if files.exists(self.spark, f"{folder}/{COMPLETE}"))
 
     def _load(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
-        manifest = files.read_json(self.spark, f"{folders[-1]}/{MANIFEST}")
+        manifest = files.read_json(self.spark, f"{folders[0]}/{MANIFEST}")
         reader = self.spark.read.schema(schema or StructType.fromJson(manifest["schema"]))
         if manifest["format"] == "csv":
             # With a null marker that no text equals, a bare empty field is null and "" is text.

@@ -1,27 +1,37 @@
 """Search crowded cells without comparing all their sites.
 
 The search joins *blocks* of sites by their bounding boxes. A block is a whole cell or a piece of a
-crowded block. Pairs of blocks that are out of reach, or that the caller can settle from their
+larger block. Pairs of blocks that are out of reach, or that the caller can settle from their
 summaries, are never opened. Only the rest are split further, down to blocks of bounded size.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbwatch.functions.numbers import clip
 from kerbwatch.operators.joins import look_up
 from kerbwatch.operators.ordering import union_all
-from kerbwatch.session import materialize
+from kerbwatch.session import materialize, ship_with_tasks
+from kerbwatch.sources.schemas import DOUBLE, LONG, record
 from kerbwatch.spatial.sites import AXES, REACH, REACH_SQUARED, Sites, packed
 
+ship_with_tasks(__name__)
+
 # Cells find each other through cubes of this many cells a side.
 JOIN_CELLS = 8
-# A crowded block is cut into at most this many pieces along each axis.
+# A block of more sites than this is cut, into at most this many pieces along each axis.
+BLOCK_SITES = 512
 MAX_CUTS = 6
 PIECES = MAX_CUTS**3
 
+CONTACT = record(site=LONG, weight=LONG, marked=LONG, nearest=LONG, distance=DOUBLE)
+
 
 def _squared_length(template: str) -> Column:
     x, y, z = (F.expr(template.format(axis=axis)) for axis in AXES)
@@ -33,11 +43,9 @@ def squared_distance(first: str, second: str) -> Column:
     return _squared_length(f"{first}.{{axis}} - {second}.{{axis}}")
 
 
-def squared_gap(low: str = "a.low", high: str = "a.high") -> Column:
-    """No site of a box, by default block ``a``, is nearer than this to a site of block ``b``."""
-    return _squared_length(
-        f"greatest({low}.{{axis}} - b.high.{{axis}}, b.low.{{axis}} - {high}.{{axis}}, 0D)"
-    )
+def squared_gap() -> Column:
+    """No site of block ``a`` is nearer than this to a site of block ``b``."""
+    return _squared_length("greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0D)")
 
 
 def squared_span() -> Column:
@@ -45,14 +53,47 @@ def squared_span() -> Column:
     return _squared_length("greatest(a.high.{axis} - b.low.{axis}, b.high.{axis} - a.low.{axis})")
 
 
-def site_pairs(pairs: DataFrame, sites_of: Callable[[str], Column]) -> DataFrame:
-    """Open block pairs: one row for each site ``u`` of ``a`` and ``v`` of ``b`` within the radius."""
-    return (
-        pairs.withColumn("u", F.explode(sites_of("a")))
-        .where(squared_gap("u", "u") <= REACH_SQUARED)
-        .withColumn("v", F.explode(sites_of("b")))
-        .where(squared_distance("u", "v") <= REACH_SQUARED)
-    )
+def _site_lists(members: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each list of sites: their ids, their positions, and their weight and marked."""
+    sites = members.flatten()
+    ids = sites.field("site").to_numpy()
+    position = np.column_stack([sites.field(axis) for axis in AXES])
+    amounts = np.column_stack([sites.field("weight"), sites.field("marked")]).astype(float)
+    for start, stop in pairwise([0, *np.cumsum(members.value_lengths())]):
+        yield ids[start:stop], position[start:stop], amounts[start:stop]
+
+
+def _compare_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for pair, (a, b) in enumerate(zip(_site_lists(batch["a"]), _site_lists(batch["b"]))):
+            (sites, own, own_amounts), (others, theirs, amounts) = a, b
+            # Measured from a site of the block, lengths are short and their products stay precise.
+            u, v = own - own[0], theirs - own[0]
+            lifted_u = np.column_stack([u, (u * u).sum(axis=1), np.ones(len(u))])
+            lifted_v = np.column_stack([-2 * v, np.ones(len(v)), (v * v).sum(axis=1)])
+            squared = lifted_u @ lifted_v.T
+            sums = ((squared <= REACH_SQUARED).astype(float) @ amounts).astype(np.int64)
+            if sites[0] == others[0]:
+                np.fill_diagonal(squared, np.where(own_amounts[:, 0] > 1, -1, REACH_SQUARED))
+            nearest = squared.argmin(axis=1)
+            distance = ((u - v[nearest]) ** 2).sum(axis=1)
+            distance[(others[nearest] == sites) & (own_amounts[:, 0] == 1)] = np.nan
+            columns = (np.full(len(u), pair), sites, *sums.T, others[nearest], distance)
+            found.append([column[sums[:, 0] > 0] for column in columns])
+        pair, *columns = map(np.concatenate, zip(*found))
+        arrays = [pa.array(column, from_pandas=True) for column in columns]
+        kept = batch.drop_columns(["a", "b"]).take(pair)
+        yield pa.record_batch([*arrays, *kept.columns], [*CONTACT.names, *kept.column_names])
+
+
+def open_pairs(pairs: DataFrame) -> DataFrame:
+    """Compare the lists of sites ``a`` and ``b`` of each row; other columns pass through.
+
+    Gives a row for each ``site`` of ``a`` that reaches any of ``b``: the ``weight`` and ``marked``
+    within its radius, the ``nearest`` of them, and the squared ``distance`` to another row there.
+    """
+    return pairs.mapInArrow(_compare_sites, StructType([*CONTACT, *pairs.drop("a", "b").schema]))
 
 
 def _summarise(rows: DataFrame, with_members: bool) -> DataFrame:
@@ -74,10 +115,10 @@ def _summarise(rows: DataFrame, with_members: bool) -> DataFrame:
     return blocks.withColumn("nearest_within", F.coalesce(diagonal, "nearest_within"))
 
 
-def _cutting_plans(crowded: DataFrame, block_sites: int) -> DataFrame:
+def _cutting_plans(crowded: DataFrame) -> DataFrame:
     """For each crowded block, a grid whose pieces should come out about half full."""
     extent = F.greatest(*(F.expr(f"high.{axis} - low.{axis}") for axis in AXES))
-    cuts = clip(F.ceil(F.sqrt(F.col("size") * 2 / block_sites)), 2, MAX_CUTS)
+    cuts = clip(F.ceil(F.sqrt(F.col("size") * 2 / BLOCK_SITES)), 2, MAX_CUTS)
     return crowded.select(
         "block",
         *(F.col(name).alias(f"crowd_{name}") for name in ("id", "cell_weight", "nearest_within")),
@@ -130,13 +171,13 @@ class Blocks:
                 "nearest_within": F.lit(REACH_SQUARED),
             }
         )
-        is_crowded = (F.col("size") > sites.cell_limit) & (squared_distance("low", "high") > 0)
+        is_crowded = (F.col("size") > BLOCK_SITES) & (squared_distance("low", "high") > 0)
         while True:
             self._placements.append(rows.select("site", "depth", "block"))
             crowded = materialize(_summarise(rows, with_members=False).where(is_crowded))
             if crowded.isEmpty():
                 break
-            tagged = look_up(rows, _cutting_plans(crowded, sites.cell_limit), ["block"])
+            tagged = look_up(rows, _cutting_plans(crowded), ["block"])
             small = _summarise(tagged.where(F.isnull("crowd_id")), with_members=True)
             self._levels.append(materialize(small.unionByName(crowded)))
             rows = materialize(_cut(tagged.where(F.isnotnull("crowd_id"))).select(rows.columns))

@@ -93,16 +93,19 @@ def test_clusters_that_reach_across_many_tiles(spark, monkeypatch, settings):
 
 @pytest.mark.parametrize("min_collisions", [5, 150])
 def test_clusters_in_crowded_places(spark, monkeypatch, min_collisions):
-    monkeypatch.setattr(sites, "CELL_SITES", 24)
+    monkeypatch.setattr(sites, "CELL_SITES", 16)
+    monkeypatch.setattr(crowds, "BLOCK_SITES", 24)
     check_clusters(spark, crowded_points(), HotspotSettings(0.5, min_collisions))
 
 
 def test_neighbours_in_crowded_places(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(sites, "CELL_SITES", 24)
+    monkeypatch.setattr(sites, "CELL_SITES", 16)
+    monkeypatch.setattr(crowds, "BLOCK_SITES", 24)
     check_neighbours(spark, crowded_points())
 
 
-def test_a_tight_crowd_is_not_compared_pair_by_pair(spark):
+def test_a_tight_crowd_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SITES", 128)
     points = np.random.default_rng(5).uniform([51.5, -0.1], [51.501, -0.099], (12_000, 2))
     merged = sites.Sites(as_collisions(spark, points), 0.5, F.lit(0), F.lit(False))
     apart = crowds.squared_gap() > F.col("a.nearest_within")
@@ -112,7 +115,7 @@ def test_a_tight_crowd_is_not_compared_pair_by_pair(spark):
     ).first()
     assert covered == len(points) ** 2
     assert opened < covered / 4
-    assert largest <= sites.CELL_SITES
+    assert largest <= crowds.BLOCK_SITES
 
 
 def test_poles_and_the_date_line_are_ordinary_places(spark):

@@ -125,9 +125,10 @@ def test_classes_that_training_lacks_are_not_predicted(examples, family, labels)
         assert str(answer["prediction"]) in labels
 
 
-def test_cross_validation_covers_every_row_once(examples):
-    settings = TrainingSettings(forest=ForestSettings(n_trees=15))
-    folds = training.cross_validate("forest", examples, settings).toPandas()
+@pytest.mark.parametrize("family", ["forest", "boosted"])
+def test_cross_validation_covers_every_row_once(examples, family):
+    settings = TrainingSettings(forest=ForestSettings(n_trees=15), boosted=BoostingSettings(n_rounds=60))
+    folds = training.cross_validate(family, examples, settings).toPandas()
     assert list(folds.fold) == [0, 1, 2, 3, 4]
     assert set(folds.n_labelled) == {folds.n_test.sum()} == {examples.rows.count()}
     assert list(folds.cv_mean) == pytest.approx([folds.f1_weighted.mean()] * 5)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.session import scratch_folder, shared_folder
-from kerbwatch.settings import load_settings
+from kerbwatch.settings import Settings, load_settings
 from kerbwatch.sources.readers import read_csv, read_table
 from kerbwatch.sources.workspace import MissingOutput, Workspace
 from tests.support import assert_same_rows, column
@@ -78,6 +78,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_the_example_settings_are_the_defaults():
+    assert load_settings(str(Path(__file__).parents[1] / "settings.example.toml")) == Settings()
+
+
 def test_settings_file_overrides_defaults_and_refuses_unknown_names(tmp_path):
     file = tmp_path / "settings.toml"
     file.write_text('workspace = "out"\n[training.search]\nrounds = [5, 9]\n')
