@@ -34,6 +34,8 @@ MAX_PASS_ROUNDS = 4
 MAX_PASS_RATE = 0.4
 # Fits that share one copy of the rows; this bounds the sums that a task holds.
 LANE_FITS = 12
+# Fewer fits are still spread over this many copies, because fewer shards mean fewer sums to move.
+SPARE_LANES = 8
 # Margins are cached anew after this many passes, and checkpointed after this many.
 STORE_PASSES = 15
 CHECKPOINT_PASSES = 60
@@ -145,7 +147,7 @@ class _Rows:
 
     def __init__(self, data: BinnedRows, fits: Sequence[Fit]):
         cores = data.spark.sparkContext.defaultParallelism
-        lanes = max(math.ceil(len(fits) / LANE_FITS), min(len(fits), cores, 8))
+        lanes = max(math.ceil(len(fits) / LANE_FITS), min(len(fits), cores, SPARE_LANES))
         self._shards = shards = data.shards(lanes)
         self._precision = np.float32 if data.size <= SINGLE_PRECISION_ROWS else np.float64
         earlier = [fit.trees for fit in fits]
@@ -159,8 +161,10 @@ class _Rows:
             for block in merged_blocks(blocks):
                 yield block, {fit: margins_of(earlier[fit], block.bins) for fit in own_fits}
 
-        laid_out = data.blocks.mapPartitionsWithIndex(copies).partitionBy(lanes * shards, int)
-        self._rdd = _stored(laid_out.values().mapPartitionsWithIndex(with_margins), durable=True)
+        blocks = data.blocks
+        if lanes > 1:
+            blocks = blocks.mapPartitionsWithIndex(copies).partitionBy(lanes * shards, int).values()
+        self._rdd = _stored(blocks.mapPartitionsWithIndex(with_margins), durable=True)
 
     def add_to_margins(self, trees: Sequence[np.ndarray], durable: bool) -> None:
         """Take each fit's newly finished trees into the stored margins."""

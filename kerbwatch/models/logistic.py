@@ -18,6 +18,10 @@ from kerbwatch.settings import LogisticSettings
 # Tells MLlib that there are three classes, even if the rows lack one.
 LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
 
+# Every iteration is a job, so tasks with fewer rows than this would be mostly overhead.
+TASK_ROWS = 20_000
+MIN_TASKS = 4
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -47,6 +51,7 @@ class Logistic:
 def fit_logistic(rows: DataFrame, settings: LogisticSettings) -> Logistic:
     """Fit on rows of ``label`` and ``inputs``, penalising the coefficients of the raw inputs."""
     classes = class_weights(rows).collect()
+    n_rows = sum(row.class_count for row in classes)
     weights = {row.label: row.class_weight for row in classes}
     examples = rows.select(
         F.col("label").cast("double").alias("label", metadata=LABEL_METADATA),
@@ -59,7 +64,7 @@ def fit_logistic(rows: DataFrame, settings: LogisticSettings) -> Logistic:
         featuresCol="input_vector",
         weightCol="weight",
         maxIter=settings.max_iterations,
-        regParam=settings.penalty / sum(row.class_count for row in classes),
+        regParam=settings.penalty / n_rows,
         standardization=False,
     )
-    return Logistic(regression.fit(examples))
+    return Logistic(regression.fit(examples.coalesce(max(MIN_TASKS, n_rows // TASK_ROWS))))

@@ -4,18 +4,24 @@ Rows are shuffled by a hash of their key, so the outcome depends on the keys and
 on row order, partitioning or task retries.
 """
 
+import math
+from bisect import bisect_right
+from collections.abc import Callable
 from fractions import Fraction
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.numbers import flag, literal
 from kerbwatch.functions.severity import SEVERITY_CODES, class_name
 from kerbwatch.settings import SEED
 from kerbwatch.sources.schemas import KEY
 
 MAP_SAMPLE_SIZE = 5000
 
-# A class is ranked in 2^12 hash ranges, so the commonest class does not end up in one task.
+# Rows are counted in 2^12 ranges of their draw, and only the ranges that hold a cut are sorted.
 RANGE_BITS = 12
 
 
@@ -47,27 +53,40 @@ def map_sample(collisions: DataFrame, size: int = MAP_SAMPLE_SIZE, seed: int = S
     return sample_rows(collisions.select(KEY, "latitude", "longitude", name), size, seed)
 
 
-def _dealt(rows: DataFrame, draw: Column, name: str, outcome: str) -> DataFrame:
-    """Line the rows up by label, at random within each, and add the SQL ``outcome`` as ``name``.
+def _part_numbers(
+    rows: DataFrame, draw: Column, part_sizes: Callable[[int, int, int], list[int]]
+) -> Column:
+    """The part, from 0, that each row falls in when its class is cut up in the order of ``draw``.
 
-    The outcome can use the row's ``_position`` from 0, the positions ``_class_start`` and
-    ``_class_end`` that enclose its class, and the number ``_rows`` of all rows.
+    ``part_sizes(start, stop, n_rows)`` gives all but the last size for the class that would fill
+    these positions if the classes were lined up. Only the rows at the cuts are looked for, so the
+    table itself is neither sorted nor shuffled.
     """
-    ranged = rows.withColumn("_range", F.shiftright(draw, 64 - RANGE_BITS))
-    part, size = ["label", "_range"], F.col("count")
-    class_end = F.sum(size).over(Window.orderBy("label"))
-    offsets = ranged.groupBy(*part).count().select(
-        *part,
-        (F.sum(size).over(Window.orderBy(*part)) - size).alias("_offset"),
-        (class_end - F.sum(size).over(Window.partitionBy("label"))).alias("_class_start"),
-        class_end.alias("_class_end"),
-        F.sum(size).over(Window.partitionBy()).alias("_rows"),
-    )
-    in_range = F.row_number().over(Window.partitionBy(*part).orderBy(draw, KEY))
-    placed = ranged.join(F.broadcast(offsets), part).withColumn(
-        "_position", F.col("_offset") + in_range - 1
-    )
-    return placed.select(*rows.columns, F.expr(outcome).alias(name))
+    ranged = rows.select("label", F.shiftright(draw, 64 - RANGE_BITS).alias("range"), draw.alias("draw"), KEY)
+    counts = sorted(ranged.groupBy("label", "range").count().collect())
+    n_rows, start, cuts = sum(count for _, _, count in counts), 0, []
+    for label, own in groupby(counts, key=itemgetter(0)):
+        _, ranges, sizes = zip(*own)
+        *firsts, size = accumulate(sizes, initial=0)
+        for position in accumulate(part_sizes(start, start + size, n_rows)):
+            if position < size:
+                place = bisect_right(firsts, position) - 1
+                cuts.append((label, ranges[place], position - firsts[place]))
+        start += size
+    if not cuts:
+        return F.lit(0)
+
+    offset = F.row_number().over(Window.partitionBy("label", "range").orderBy("draw", KEY)) - 1
+    near = ranged.where(F.col("range").isin([cut[1] for cut in cuts]))
+    placed = near.withColumn("place", F.array("label", "range", offset))
+    at_cuts = placed.where(F.array_contains(literal(cuts, "array<array<bigint>>"), F.col("place")))
+    openers = {tuple(row.place): row for row in at_cuts.collect()}
+
+    def is_past(opener: Row) -> Column:
+        not_before = (draw > opener.draw) | ((draw == opener.draw) & (F.col(KEY) >= opener[KEY]))
+        return flag((F.col("label") == opener.label) & not_before)
+
+    return sum(is_past(openers[cut]) for cut in cuts)
 
 
 def add_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
@@ -77,22 +96,25 @@ def add_split(rows: DataFrame, test_share: float = 0.2, seed: int = SEED) -> Dat
     """
     if not 0 < test_share < 1:
         raise ValueError("The test share must lie between 0 and 1.")
-    part, whole = Fraction(test_share).limit_denominator(10**6).as_integer_ratio()
-    n_test = f"CAST((_rows * {part} + {whole - 1}) DIV {whole} AS decimal(18))"
 
-    def test_rows_before(position: str) -> str:
-        return f"({n_test} * CAST({position} AS decimal(18)) + _rows DIV 2) DIV _rows"
+    def test_rows(start: int, stop: int, n_rows: int) -> list[int]:
+        n_test = math.ceil(Fraction(str(test_share)) * n_rows)
+        before, through = ((n_test * position + n_rows // 2) // n_rows for position in (start, stop))
+        return [through - before]
 
-    quota = f"{test_rows_before('_class_end')} - {test_rows_before('_class_start')}"
-    outcome = f"if(_position - _class_start < {quota}, 'test', 'train')"
-    return _dealt(rows, shuffle_key(seed, "split"), "split_name", outcome)
+    part = _part_numbers(rows, shuffle_key(seed, "split"), test_rows)
+    return rows.withColumn("split_name", F.when(part == 0, "test").otherwise("train"))
 
 
 def add_folds(rows: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``fold`` to :func:`labelled` rows; sizes differ by at most 1, overall and per class."""
     if folds < 2:
         raise ValueError("There must be at least two folds.")
-    return _dealt(rows, shuffle_key(seed, "folds"), "fold", f"int(_position % {folds:d})")
+
+    def dealt_in_turn(start: int, stop: int, _: int) -> list[int]:
+        return [len(range(fold, stop, folds)) - len(range(fold, start, folds)) for fold in range(folds - 1)]
+
+    return rows.withColumn("fold", _part_numbers(rows, shuffle_key(seed, "folds"), dealt_in_turn))
 
 
 def class_weights(rows: DataFrame) -> DataFrame:

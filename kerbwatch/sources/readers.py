@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.sources import schemas
 
+# Quotes are escaped by doubling and in no other way.
+HEADED_CSV = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 class Records(NamedTuple):
     """The three related tables: a collision has any number of vehicles and casualties."""
@@ -45,9 +48,7 @@ def read_csv(spark: SparkSession, path: str, name: str, multiline: bool = False)
     Columns take their declared type by name, so a file may order them freely, lack some, or carry
     further ones, which stay text. A value that does not fit its type fails the read.
     """
-    reader = spark.read.options(
-        header=True, escape='"', nullValue="NULL", multiLine=multiline, enforceSchema=False
-    )
+    reader = spark.read.options(**HEADED_CSV, nullValue="NULL", multiLine=multiline, enforceSchema=False)
     declared = {field.name: field.dataType for field in schemas.TABLES[name]}
     header = reader.csv(path).columns or declared
     schema = schemas.record(**{column: declared.get(column, schemas.TEXT) for column in header})

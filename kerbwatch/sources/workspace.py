@@ -16,15 +16,14 @@ from pyspark.sql.types import StructType
 
 from kerbwatch.session import materialize, scratch_folder
 from kerbwatch.sources import files
+from kerbwatch.sources.readers import HEADED_CSV
 
 COMPLETE = "_COMPLETE"
 MANIFEST = "_table.json"
 FORMATS = ("parquet", "csv")
 
 # Standard CSV that keeps white space, line breaks, empty text and microseconds.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
+CSV_DIALECT = HEADED_CSV | {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

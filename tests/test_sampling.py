@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def test_a_test_share_is_not_rounded_up_by_its_binary_error(spark):
 def test_draws_depend_on_the_seed_but_not_on_row_order(spark):
     rows = with_class_sizes(spark, (20, 200, 2000))
     reordered = rows.repartition(5).sortWithinPartitions(F.desc("collision_index"))
-    for draw in (sampling.add_split, sampling.add_folds, lambda df, seed=42: sampling.sample_rows(df, 9, seed)):
+    for draw in (sampling.add_split, sampling.add_folds, partial(sampling.sample_rows, size=9)):
         assert_same_rows(draw(rows), draw(reordered))
         assert set(draw(rows).collect()) != set(draw(rows, seed=1).collect())
 

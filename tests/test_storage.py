@@ -1,5 +1,6 @@
 """Reading raw files, publishing to a workspace, and the shared folder."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -22,6 +23,14 @@ def test_published_tables_read_back_exactly(spark, tmp_path, awkward_folder, for
     assert_same_rows(workspace["updates"].read(), updates)
 
 
+def test_any_text_survives_a_csv_round_trip(spark, workspace):
+    rng, alphabet = random.Random(0), ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", "\ufeff", "\u2028", "a"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(3000)]
+    rows = [*zip(texts, texts[::-1]), (None, "a"), ("a", None), (None, None)]
+    df = spark.createDataFrame(rows, "first string, second string")
+    assert_same_rows(workspace["texts"].publish(df, "csv"), df)
+
+
 def test_a_failed_write_leaves_the_previous_version(spark, workspace):
     output = workspace["numbers"]
     output.publish(spark.range(3))

@@ -141,7 +141,7 @@ def test_held_out_rows_never_train_and_a_fit_can_go_on(spark, data):
 def test_forest_nodes_hold_the_best_split_of_their_bootstrap_rows(data):
     settings = ForestSettings(n_trees=4, max_depth=7, min_leaf_rows=5)
     [block] = binning.merged_blocks(data.blocks.collect(), N_ROWS)
-    draws = block.uniforms(binning.odd_salts(42, settings.n_trees))
+    samples = forest.COPY_LIMITS.searchsorted(block.uniforms(binning.odd_salts(42, settings.n_trees)))
 
     def purity(weights):
         return (weights.sum(axis=0) ** 2).sum() / weights.sum()
@@ -163,7 +163,7 @@ def test_forest_nodes_hold_the_best_split_of_their_bootstrap_rows(data):
             for child, own in enumerate((left, ~left), start=first_child):
                 check(nodes, child, bins[:, own], weights[own], depth + 1)
 
-    for nodes, copies in zip(unpacked(fit_forest(data, settings)), np.searchsorted(forest.COPY_LIMITS, draws)):
+    for nodes, copies in zip(unpacked(fit_forest(data, settings)), samples):
         assert (copies.mean(), (copies > 0).mean()) == pytest.approx((1, 0.632), abs=0.08)
         assert nodes["depth"].max() == 7
         weights = np.eye(3)[block.labels] * data.class_weights() * copies[:, None]
