@@ -26,7 +26,7 @@ ship_with_tasks(__name__)
 
 MAX_BINS = 32
 NO_FOLD = 255
-BLOCK_ROWS = 16_000
+BLOCK_ROWS = 100_000
 
 # Rows that are worth a task of their own, and the most that one task should scan.
 MIN_TASK_ROWS = 2000

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.severity import N_CLASSES
 from kerbwatch.models.binning import NO_FOLD, BinnedRows, merged_blocks, odd_salts, sum_and_decide
 from kerbwatch.models.ensemble import TREE_SCHEMA, TreeEnsemble
-from kerbwatch.models.gradients import LEAF, Candidates, Step, decide, gradient_sums, margins_of
+from kerbwatch.models.gradients import LEAF, SPLIT, Candidates, Step, decide, gradient_sums, margins_of
 from kerbwatch.operators.evaluation import MODEL
 from kerbwatch.session import small_table
 from kerbwatch.settings import BoostingSettings
@@ -66,6 +66,22 @@ class Fit:
     outcomes: np.ndarray | None = None
 
 
+def _pace(settings: BoostingSettings) -> int:
+    return max(1, min(MAX_PASS_ROUNDS, int(MAX_PASS_RATE / settings.learning_rate)))
+
+
+def _balanced(fits: Sequence[Fit], lanes: int) -> list[list[int]]:
+    """Deal the fits, costliest first, each to the lane that has the least work per pass so far."""
+    costs = [
+        _pace(own) * own.row_fraction * (own.max_depth + min(own.max_leaves, 2**own.max_depth) / 16)
+        for own in (fit.settings for fit in fits)
+    ]
+    dealt = [[] for _ in range(lanes)]
+    for fit in sorted(range(len(fits)), key=costs.__getitem__, reverse=True):
+        min(dealt, key=lambda lane: sum(costs[other] for other in lane)).append(fit)
+    return dealt
+
+
 class _Growth:
     """The trees of one fit while they grow."""
 
@@ -75,18 +91,18 @@ class _Growth:
             raise ValueError("A boosted tree must be allowed from 2 to 256 leaves.")
         self._first = self._stored = self._finished = len(fit.trees)
         self._passes, self._depth = 0, settings.max_depth
-        self._pace = max(1, min(MAX_PASS_ROUNDS, int(MAX_PASS_RATE / settings.learning_rate)))
+        self._pace = _pace(settings)
         self.trees = np.zeros((settings.n_rounds, settings.max_leaves), LEAF)
         self.trees[: self._first] = fit.trees
         self._n_leaves = np.ones(len(self.trees), int)
-        self._best_gain = np.zeros(self.trees.shape)
-        self._best_split = np.zeros(self.trees.shape, int)
+        self._best = np.zeros(self.trees.shape, SPLIT)
         self._wanted = np.zeros(self.trees.shape, bool)
         self._wanted[:, 0] = True
         shuffled = np.random.default_rng(data.seed).random((len(self.trees), n_inputs)).argsort()
         self._allowed = shuffled < max(1, round(settings.input_fraction * n_inputs))
         self._salts = odd_salts(data.seed, settings.n_rounds)
-        self._constants = data.class_weights(fit.held_out), fit.held_out, asdict(settings)
+        precision = np.float32 if data.size <= SINGLE_PRECISION_ROWS else np.float64
+        self._constants = data.class_weights(fit.held_out), fit.held_out, asdict(settings), precision
 
     @property
     def is_done(self) -> bool:
@@ -114,11 +130,10 @@ class _Growth:
 
     def advance(self, step: Step, decision: tuple, candidates: Candidates) -> None:
         """Close the oldest trees, and split the most promising leaves of the others."""
-        values, gains, splits = decision
+        values, splits = decision
         live = slice(self._finished, self._finished + len(step.live))
         self.trees["value"][live][: step.n_closing] = values
-        self._best_gain[live][step.wanted] = gains
-        self._best_split[live][step.wanted] = splits
+        self._best[live][step.wanted] = splits
         self._wanted[live] = False
         self._finished += step.n_closing
 
@@ -126,18 +141,19 @@ class _Growth:
         growing = np.arange(self._finished, live.stop)
         levels_left = self._depth - self._passes + (growing - self._first) // self._pace
         quota = np.ceil((self.trees.shape[1] - self._n_leaves[growing]) / levels_left)
-        order = np.argsort(-self._best_gain[growing], axis=1, kind="stable")
-        worthwhile = np.count_nonzero(self._best_gain[growing] > MIN_GAIN, axis=1)
+        order = np.argsort(-self._best["gain"][growing], axis=1, kind="stable")
+        worthwhile = np.count_nonzero(self._best["gain"][growing] > MIN_GAIN, axis=1)
         n_splits = np.minimum(quota, worthwhile).astype(int)
         place, rank = np.nonzero(np.arange(order.shape[1]) < n_splits[:, None])
         tree, source = growing[place], order[place, rank]
-        leaf, split = self._n_leaves[tree] + rank, self._best_split[tree, source]
+        leaf, split = self._n_leaves[tree] + rank, self._best[tree, source]
 
         self.trees["source"][tree, leaf] = source
-        self.trees["input"][tree, leaf] = candidates.inputs[split]
-        self.trees["threshold"][tree, leaf] = candidates.thresholds[split]
-        self.trees["gain"][tree, leaf] = self._best_gain[tree, source]
-        self._wanted[tree, source] = self._wanted[tree, leaf] = True
+        self.trees["input"][tree, leaf] = candidates.inputs[split["candidate"]]
+        self.trees["threshold"][tree, leaf] = candidates.thresholds[split["candidate"]]
+        self.trees["gain"][tree, leaf] = split["gain"]
+        self._wanted[tree, source], self._wanted[tree, leaf] = split["can_go_on"].T
+        self._best["gain"][tree, source] = 0
         self._n_leaves[growing] += n_splits
         self._passes += 1
 
@@ -149,15 +165,14 @@ class _Rows:
         cores = data.spark.sparkContext.defaultParallelism
         lanes = max(math.ceil(len(fits) / LANE_FITS), min(len(fits), cores, SPARE_LANES))
         self._shards = shards = data.shards(lanes)
-        self._precision = np.float32 if data.size <= SINGLE_PRECISION_ROWS else np.float64
-        earlier = [fit.trees for fit in fits]
+        earlier, lane_fits = [fit.trees for fit in fits], _balanced(fits, lanes)
 
         def copies(origin: int, blocks: Iterator) -> Iterator[tuple]:
             for number, block in enumerate(blocks, start=origin):
                 yield from ((lane * shards + number % shards, block) for lane in range(lanes))
 
         def with_margins(task: int, blocks: Iterator) -> Iterator[tuple]:
-            own_fits = range(task // shards, len(earlier), lanes)
+            own_fits = lane_fits[task // shards]
             for block in merged_blocks(blocks):
                 yield block, {fit: margins_of(earlier[fit], block.bins) for fit in own_fits}
 
@@ -178,7 +193,7 @@ class _Rows:
 
     def run_pass(self, steps: dict[int, Step], candidates: Candidates) -> dict[int, tuple]:
         """One Spark job that takes every unfinished fit one step further."""
-        shards, precision = self._shards, self._precision
+        shards = self._shards
 
         def partial_sums(task: int, items: Iterator) -> Iterator[tuple]:
             sums = {}
@@ -186,7 +201,7 @@ class _Rows:
                 for fit in margins.keys() & steps.keys():
                     part = gradient_sums(block, margins[fit], steps[fit], candidates)
                     sums[fit] = sums[fit] + part if fit in sums else part
-            return (((fit, task % shards), part.astype(precision)) for fit, part in sums.items())
+            return (((fit, task % shards), part) for fit, part in sums.items())
 
         return sum_and_decide(
             self._rdd.mapPartitionsWithIndex(partial_sums),

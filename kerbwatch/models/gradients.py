@@ -26,11 +26,17 @@ LEAF = np.dtype(
     ]
 )
 
+# The best split of a leaf, and whether each of its sides has enough rows for another.
+SPLIT = np.dtype([("gain", float), ("candidate", int), ("can_go_on", bool, 2)])
+
 # Inputs with few bins are counted together, in joint bins that fit one byte.
 BUNDLE_BINS = 256
-# Trees that are routed, or summed, at once: few enough to stay in the processor's cache.
+# How much is routed, or summed, at once: little enough to stay in the processor's cache.
 ROUTED_TREES = 24
-SUMMED_TREES = 3
+SUMMED_ROWS = 8000
+SUMMED_SLOTS = 32
+
+HALF_BITS = 26
 MIN_CURVATURE = 1e-6
 
 
@@ -51,6 +57,7 @@ class Step(NamedTuple):
     class_weights: np.ndarray
     held_out: int
     settings: dict
+    precision: type
 
 
 class Candidates:
@@ -97,19 +104,17 @@ class Candidates:
 
     def left_sums(self, joint: np.ndarray, slots: np.ndarray, n_slots: int, amounts) -> np.ndarray:
         """Sum each amount by slot over the rows that each candidate sends left, and last over all."""
-        sums = np.empty((len(amounts), n_slots, len(self.inputs)))
+        by_bin = np.empty((len(self._bundles), len(amounts), n_slots * BUNDLE_BINS))
         # A cell is a slot and a joint bin, so moving to the next bundle rewrites only its low byte.
-        cells, first = (slots * BUNDLE_BINS).astype("<i8"), 0
+        cells = (slots * BUNDLE_BINS).astype("<i8")
         low_bytes = cells.view(np.uint8)[::8]
-        for bundle, goes_left in enumerate(self._goes_left):
-            count = goes_left.shape[1]
-            low_bytes[:] = joint[:, bundle]
-            for own_sums, amount in zip(sums, amounts):
-                by_bin = np.bincount(cells, amount, n_slots * BUNDLE_BINS).reshape(n_slots, -1)
-                own_sums[:, first : first + count] = by_bin @ goes_left
-            first += count
-        sums[..., -1] = [np.bincount(slots, amount, n_slots) for amount in amounts]
-        return sums
+        for own_bins, own_sums in zip(joint.T, by_bin):
+            low_bytes[:] = own_bins
+            for place, amount in enumerate(amounts):
+                own_sums[place] = np.bincount(cells, amount, n_slots * BUNDLE_BINS)
+        lefts = [own.reshape(-1, BUNDLE_BINS) @ table for own, table in zip(by_bin, self._goes_left)]
+        totals = np.concatenate([np.bincount(slots, amount, n_slots) for amount in amounts])
+        return np.column_stack([*lefts, totals]).reshape(len(amounts), n_slots, -1)
 
 
 def _route(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -149,6 +154,31 @@ def _closing_sums(leaves, sampled, slope, curvature, n_leaves: int) -> Iterator[
             yield np.bincount(own * n_leaves + earlier, amount, n_leaves * n_leaves)
 
 
+class _Pair:
+    """Two amounts per row as fixed-point halves of one double, so that one sum adds up both."""
+
+    def __init__(self, low: np.ndarray, high: np.ndarray):
+        # Powers of two keep counts exact, and are small enough that no sum overflows its half.
+        self._units = [2.0 ** (math.frexp(np.abs(part).sum())[1] + 2 - HALF_BITS) for part in (low, high)]
+        self.packed = np.rint(low / self._units[0]) + np.rint(high / self._units[1]) * 2**HALF_BITS
+
+    def unpacked(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        high = np.rint(sums * 2.0**-HALF_BITS)
+        return (sums - high * 2**HALF_BITS) * self._units[0], high * self._units[1]
+
+
+def _wanted_rows(wanted: np.ndarray, leaves: np.ndarray, sampled: np.ndarray) -> Iterator[tuple]:
+    """For a few trees at a time: their sampled rows in wanted leaves, those rows' slots, and the slots."""
+    growing, rows, slots, n_slots = np.flatnonzero(wanted.any(axis=1)), [], [], 0
+    for tree in growing:
+        rows.append(np.flatnonzero(wanted[tree].take(leaves[tree], mode="wrap") & sampled[tree]))
+        slots.append((wanted[tree].cumsum() + (n_slots - 1)).take(leaves[tree][rows[-1]], mode="wrap"))
+        n_slots += np.count_nonzero(wanted[tree])
+        if sum(map(len, rows)) >= SUMMED_ROWS or n_slots >= SUMMED_SLOTS or tree == growing[-1]:
+            yield np.concatenate(rows), np.concatenate(slots), n_slots
+            rows, slots, n_slots = [], [], 0
+
+
 def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Candidates) -> np.ndarray:
     """One block's part of the sums that :func:`decide` needs, as a flat array."""
     training = np.flatnonzero(block.folds != step.held_out)
@@ -165,32 +195,23 @@ def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Can
     sampled = block.uniforms(step.salts) <= np.uint32(step.settings["row_fraction"] * (2**32 - 1))
     parts = list(_closing_sums(leaves[: step.n_closing], sampled, slope, curvature, n_leaves))
 
-    # A row's slopes add up to 0, so the last is not summed. Splits are judged by the classes' mean
-    # curvature, and a large unit added to that counts the rows in the same sum.
-    unit = 4 * (curvature.sum() / N_CLASSES + 1)
-    amounts = [*slope[:-1], curvature.mean(axis=0) + unit]
-    joint, growing = candidates.joint_bins(block.bins), np.flatnonzero(step.wanted.any(axis=1))
-    for first in range(0, len(growing), SUMMED_TREES):
-        rows, slots, n_slots = [], [], 0
-        for tree in growing[first : first + SUMMED_TREES]:
-            wanted, own = step.wanted[tree], leaves[tree]
-            rows.append(np.flatnonzero(wanted.take(own, mode="wrap") & sampled[tree]))
-            slots.append((wanted.cumsum() + (n_slots - 1)).take(own[rows[-1]], mode="wrap"))
-            n_slots += np.count_nonzero(wanted)
-        rows = np.concatenate(rows)
-        own_joint, *own_amounts = (part.take(rows, axis=0, mode="wrap") for part in (joint, *amounts))
-        *slopes, packed = candidates.left_sums(own_joint, np.concatenate(slots), n_slots, own_amounts)
-        counts = np.rint(packed / unit)
-        parts.append(np.stack([*slopes, packed - counts * unit, counts], axis=1))
-    return np.concatenate([*parts, []], axis=None)
+    # A row's slopes add up to 0, so the last is not summed. Splits go by the classes' mean curvature.
+    pairs = [_Pair(*slope[:-1]), _Pair(curvature.mean(axis=0), np.ones(len(weight)))]
+    joint = candidates.joint_bins(block.bins)
+    for rows, slots, n_slots in _wanted_rows(step.wanted, leaves, sampled):
+        amounts = [pair.packed.take(rows, mode="wrap") for pair in pairs]
+        sums = candidates.left_sums(joint.take(rows, axis=0, mode="wrap"), slots, n_slots, amounts)
+        halves = [half for pair, own in zip(pairs, sums) for half in pair.unpacked(own)]
+        parts.append(np.hstack(halves, dtype=step.precision))
+    return np.concatenate([*parts, []], axis=None, dtype=step.precision)
 
 
 def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple:
-    """From the sums over all rows: the closing leaf values, and each wanted leaf's gain and split."""
+    """From the sums over all rows: the closing leaf values, and each wanted leaf's best split."""
     l1, l2 = step.settings["l1_penalty"], step.settings["l2_penalty"]
 
     def shrunk(slope: np.ndarray) -> np.ndarray:
-        return slope - np.clip(slope, -l1, l1)
+        return slope - slope.clip(-l1, l1)
 
     def stiffness(curvature: np.ndarray) -> np.ndarray:
         return np.maximum(curvature, MIN_CURVATURE) + l2
@@ -209,11 +230,17 @@ def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple:
         slope = slope + np.einsum("tcab,tcb->ca", pairs, values[:tree])
         values[tree] = -step.settings["learning_rate"] * shrunk(slope) / stiffness(curvature)
 
-    trees = np.nonzero(step.wanted)[0]
-    left = sums.reshape(len(trees), N_CLASSES + 1, len(candidates.inputs)).swapaxes(0, 1)
-    whole = left[..., -1:]
-    right = whole - left
-    gain = merit(left) + merit(right) - merit(whole)
-    gain *= np.minimum(left[-1], right[-1]) >= max(1, step.settings["min_leaf_rows"])
-    gain *= step.allowed[:, candidates.inputs][trees]
-    return values.swapaxes(1, 2), gain.max(axis=1), gain.argmax(axis=1)
+    trees, min_rows = np.nonzero(step.wanted)[0], max(1, step.settings["min_leaf_rows"])
+    by_slot = sums.reshape(len(trees), N_CLASSES + 1, len(candidates.inputs))
+    allowed, splits = step.allowed[:, candidates.inputs], np.zeros(len(trees), SPLIT)
+    for first in range(0, len(trees), SUMMED_SLOTS):
+        some = slice(first, first + SUMMED_SLOTS)
+        left = by_slot[some].swapaxes(0, 1)
+        whole = left[..., -1:]
+        right = whole - left
+        gain = merit(left) + merit(right) - merit(whole)
+        gain *= (np.minimum(left[-1], right[-1]) >= min_rows) & allowed[trees[some]]
+        best = np.arange(len(gain)), gain.argmax(axis=1)
+        splits["gain"][some], splits["candidate"][some] = gain[best], best[1]
+        splits["can_go_on"][some] = np.column_stack([left[-1][best], right[-1][best]]) >= 2 * min_rows
+    return values.swapaxes(1, 2), splits

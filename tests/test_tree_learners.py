@@ -124,6 +124,22 @@ def test_fits_that_share_passes_equal_separate_fits(data, monkeypatch):
     assert (alone.outcomes.sum(axis=1) == np.bincount(LABELS[1::3])).all()
 
 
+def test_boosting_survives_the_loss_of_its_cache(data, monkeypatch):
+    monkeypatch.setattr(boosting, "STORE_PASSES", 2)
+    monkeypatch.setattr(boosting, "CHECKPOINT_PASSES", 4)
+    undisturbed, disturbed = Fit(BoostingSettings(20, 2)), Fit(BoostingSettings(20, 2))
+    boost(data, [undisturbed])
+
+    def after_losing_executors(*arguments):
+        for cached in data.spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return binning.sum_and_decide(*arguments)
+
+    monkeypatch.setattr(boosting, "sum_and_decide", after_losing_executors)
+    boost(data, [disturbed])
+    assert (disturbed.trees == undisturbed.trees).all()
+
+
 def test_held_out_rows_never_train_and_a_fit_can_go_on(spark, data):
     spoiled = np.where(np.arange(N_ROWS) % 3 == 1, 0, LABELS)
     settings = BoostingSettings(4, 3)
