@@ -72,6 +72,7 @@ def _pace(settings: BoostingSettings) -> int:
 
 def _balanced(fits: Sequence[Fit], lanes: int) -> list[list[int]]:
     """Deal the fits, costliest first, each to the lane that has the least work per pass so far."""
+    # Work grows with the rows at each level and with the leaves; 16 leaves cost about one level.
     costs = [
         _pace(own) * own.row_fraction * (own.max_depth + min(own.max_leaves, 2**own.max_depth) / 16)
         for own in (fit.settings for fit in fits)

@@ -3,7 +3,7 @@
 MLlib's forest shuffles a histogram for every node, and deep trees have millions of nodes with a
 handful of rows each. This one follows PLANET (Panda et al., 2009) instead. Large nodes are split
 from histograms that Spark sums over all partitions. Once a node is small, its rows are shuffled
-to one task, which grows the rest of that branch.
+to one task, which grows the rest of that branch. A *slot* numbers a node among those being examined.
 """
 
 import math

@@ -1,4 +1,9 @@
-"""What a boosting task does with its blocks in one pass: route rows, then sum gradients by bin."""
+"""What a boosting task does with its blocks in one pass: route rows, then sum gradients by bin.
+
+A row's *margins* are its log-odds so far. Its *slope* and *curvature* are the first and second
+derivative of its weighted loss, per class. A *slot* numbers a leaf among those being examined.
+Lookups use ``mode="wrap"`` only because that skips NumPy's bounds check.
+"""
 
 import math
 from collections.abc import Iterator
@@ -36,6 +41,7 @@ ROUTED_TREES = 24
 SUMMED_ROWS = 8000
 SUMMED_SLOTS = 32
 
+# A double holds two whole numbers of this many bits exactly.
 HALF_BITS = 26
 MIN_CURVATURE = 1e-6
 
@@ -61,7 +67,10 @@ class Step(NamedTuple):
 
 
 class Candidates:
-    """All splits that the bins allow, as an ``inputs`` and a ``thresholds`` array."""
+    """All splits that the bins allow, as an ``inputs`` and a ``thresholds`` array.
+
+    A last, unusable candidate sends every row left, and so carries the totals.
+    """
 
     def __init__(self, edges: list[list[float]]):
         self._sizes = [len(cuts) + 1 for cuts in edges]
@@ -168,7 +177,7 @@ class _Pair:
 
 
 def _wanted_rows(wanted: np.ndarray, leaves: np.ndarray, sampled: np.ndarray) -> Iterator[tuple]:
-    """For a few trees at a time: their sampled rows in wanted leaves, those rows' slots, and the slots."""
+    """For a few trees at a time: their sampled rows in wanted leaves, their slots, and the slot count."""
     growing, rows, slots, n_slots = np.flatnonzero(wanted.any(axis=1)), [], [], 0
     for tree in growing:
         rows.append(np.flatnonzero(wanted[tree].take(leaves[tree], mode="wrap") & sampled[tree]))
@@ -206,20 +215,16 @@ def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Can
     return np.concatenate([*parts, []], axis=None, dtype=step.precision)
 
 
-def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple:
-    """From the sums over all rows: the closing leaf values, and each wanted leaf's best split."""
-    l1, l2 = step.settings["l1_penalty"], step.settings["l2_penalty"]
+def _shrunk(slope: np.ndarray, step: Step) -> np.ndarray:
+    return slope - slope.clip(-step.settings["l1_penalty"], step.settings["l1_penalty"])
 
-    def shrunk(slope: np.ndarray) -> np.ndarray:
-        return slope - slope.clip(-l1, l1)
 
-    def stiffness(curvature: np.ndarray) -> np.ndarray:
-        return np.maximum(curvature, MIN_CURVATURE) + l2
+def _stiffened(curvature: np.ndarray, step: Step) -> np.ndarray:
+    return np.maximum(curvature, MIN_CURVATURE) + step.settings["l2_penalty"]
 
-    def merit(side: np.ndarray) -> np.ndarray:
-        *slopes, curvature, _ = side
-        return sum(shrunk(slope) ** 2 for slope in (*slopes, sum(slopes))) / stiffness(curvature)
 
+def _leaf_values(sums: np.ndarray, step: Step) -> np.ndarray:
+    """Penalised Newton steps for the closing trees, in order, from their :func:`_closing_sums`."""
     n_leaves = step.live.shape[1]
     values = np.zeros((step.n_closing, N_CLASSES, n_leaves))
     for tree in range(step.n_closing):
@@ -228,19 +233,36 @@ def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple:
         slope, curvature = own.reshape(2, N_CLASSES, n_leaves)
         pairs = pairs.reshape(tree, N_CLASSES, n_leaves, n_leaves)
         slope = slope + np.einsum("tcab,tcb->ca", pairs, values[:tree])
-        values[tree] = -step.settings["learning_rate"] * shrunk(slope) / stiffness(curvature)
+        values[tree] = -step.settings["learning_rate"] * _shrunk(slope, step) / _stiffened(curvature, step)
+    return values.swapaxes(1, 2)
+
 
-    trees, min_rows = np.nonzero(step.wanted)[0], max(1, step.settings["min_leaf_rows"])
-    by_slot = sums.reshape(len(trees), N_CLASSES + 1, len(candidates.inputs))
+def _best_splits(left: np.ndarray, allowed: np.ndarray, step: Step) -> np.ndarray:
+    """Each slot's best allowed candidate, from the slopes, curvature and rows that each sends left."""
+
+    def merit(side: np.ndarray) -> np.ndarray:
+        *slopes, curvature, _ = side
+        squares = sum(_shrunk(slope, step) ** 2 for slope in (*slopes, -sum(slopes)))
+        return squares / _stiffened(curvature, step)
+
+    whole, min_rows = left[..., -1:], max(1, step.settings["min_leaf_rows"])
+    right = whole - left
+    gain = merit(left) + merit(right) - merit(whole)
+    gain *= allowed & (np.minimum(left[-1], right[-1]) >= min_rows)
+    best = np.arange(len(gain)), gain.argmax(axis=1)
+    splits = np.zeros(len(gain), SPLIT)
+    splits["gain"], splits["candidate"] = gain[best], best[1]
+    splits["can_go_on"] = np.column_stack([left[-1][best], right[-1][best]]) >= 2 * min_rows
+    return splits
+
+
+def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple[np.ndarray, np.ndarray]:
+    """From the sums over all rows: the closing leaf values, and each wanted leaf's best split."""
+    trees = np.nonzero(step.wanted)[0]
+    shape = (len(trees), N_CLASSES + 1, len(candidates.inputs))
+    by_slot = sums[len(sums) - math.prod(shape) :].reshape(shape).swapaxes(0, 1)
     allowed, splits = step.allowed[:, candidates.inputs], np.zeros(len(trees), SPLIT)
     for first in range(0, len(trees), SUMMED_SLOTS):
         some = slice(first, first + SUMMED_SLOTS)
-        left = by_slot[some].swapaxes(0, 1)
-        whole = left[..., -1:]
-        right = whole - left
-        gain = merit(left) + merit(right) - merit(whole)
-        gain *= (np.minimum(left[-1], right[-1]) >= min_rows) & allowed[trees[some]]
-        best = np.arange(len(gain)), gain.argmax(axis=1)
-        splits["gain"][some], splits["candidate"][some] = gain[best], best[1]
-        splits["can_go_on"][some] = np.column_stack([left[-1][best], right[-1][best]]) >= 2 * min_rows
-    return values.swapaxes(1, 2), splits
+        splits[some] = _best_splits(by_slot[:, some], allowed[trees[some]], step)
+    return _leaf_values(sums, step), splits
