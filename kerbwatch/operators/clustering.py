@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from kerbwatch.functions.geo import is_located
 from kerbwatch.functions.numbers import percent
-from kerbwatch.operators.joins import look_up
+from kerbwatch.operators.joins import look_up, shuffled
 from kerbwatch.operators.ordering import with_position
 from kerbwatch.session import materialize, ship_with_tasks
 from kerbwatch.settings import HotspotSettings
@@ -89,7 +89,7 @@ def _thinned(sites: Sites, min_rows: int) -> DataFrame:
     )
     evidence = contacts.select(F.explode("witnesses").alias("site"), "bonus")
     bonuses = evidence.groupBy("site").agg(F.sum("bonus").alias("bonus"))
-    return blocks.mark_heavy(sites.table).join(bonuses, "site", "left").withColumns(
+    return blocks.mark_heavy(sites.table).join(shuffled(bonuses), "site", "left").withColumns(
         {
             "needed": F.expr("NOT heavy OR bonus IS NOT NULL"),
             "weight": F.expr("if(heavy, 0, weight)"),
@@ -113,13 +113,12 @@ def _label_sites(sites: DataFrame, n_sites: int, min_rows: int) -> DataFrame:
     seams = local.where("shared").selectExpr("cell AS source", "root AS target")
     merged = connected_components(seams).toDF("root", "component")
     keyed = local.where("is_core").groupBy("root").agg(F.min("first_key").alias("key"))
-    roots = materialize(
-        keyed.join(merged, "root", "left").withColumn("component", F.coalesce("component", "root"))
-    )
+    roots = keyed.join(shuffled(merged), "root", "left")
+    roots = materialize(roots.withColumn("component", F.coalesce("component", "root")))
     first_keys = roots.groupBy("component").agg(F.min("key").alias("key"))
     numbers = with_position(first_keys, ["key", "component"], CLUSTER).drop("key")
     numbered = look_up(roots, numbers, ["component"]).select("root", CLUSTER)
-    return local.where("owned").join(numbered, "root").groupBy(*POINT, "cell").agg(
+    return local.where("owned").join(shuffled(numbered), "root").groupBy(*POINT, "cell").agg(
         F.min(CLUSTER).cast("int").alias(CLUSTER), F.max("is_core").alias("is_core")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.numbers import literal, percent, ratio, round_half_even, total
 from kerbwatch.functions.statistics import kolmogorov_p_value
 from kerbwatch.operators.cleaning import numeric_columns
+from kerbwatch.operators.joins import shuffled
 from kerbwatch.operators.ordering import union_all, with_running_sums
 from kerbwatch.operators.profiling import melt, name_at
 from kerbwatch.session import materialize
@@ -122,7 +123,7 @@ def drift_tests_by_group(
     )
     own_curves = with_running_sums(seen, [*group, "place"], ["value"], ["current"])
     same_point = F.expr("own.place = base.place AND own.value <=> base.value")
-    steps = own_curves.alias("own").join(curve.alias("base"), same_point)
+    steps = own_curves.alias("own").join(shuffled(curve).alias("base"), same_point)
     return _test_results(steps.drop(F.col("base.place")), columns, group, significance)
 
 

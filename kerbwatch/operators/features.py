@@ -17,6 +17,7 @@ from kerbwatch.functions.geo import km_from_centre
 from kerbwatch.functions.numbers import equal_width_bin, finite, flag, named_bin
 from kerbwatch.functions.severity import FATAL, SERIOUS
 from kerbwatch.operators.cleaning import CodeList
+from kerbwatch.operators.joins import shuffled
 from kerbwatch.sources.readers import Records
 from kerbwatch.sources.schemas import KEY
 
@@ -198,8 +199,7 @@ def add_child_summary(
     aggregates = [value.alias(name) for name, value in _expressions(children, features).items()]
     if not aggregates:
         return collisions
-    # The summary has about as many rows as the collisions, so it is never one to broadcast.
-    return collisions.join(children.groupBy(KEY).agg(*aggregates).hint("merge"), KEY, "left")
+    return collisions.join(shuffled(children.groupBy(KEY).agg(*aggregates)), KEY, "left")
 
 
 def feature_matrix(cleaned: Records, codes: CodeList | None = None) -> DataFrame:

@@ -22,9 +22,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Rule out a broadcast of either side: Spark underrates checkpointed and exploded tables."""
+    return df.hint("merge")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Hint a broadcast for a stored table if it is small; otherwise the join will shuffle."""
-    return F.broadcast(df) if fits_broadcast(df) else df
+    return F.broadcast(df) if fits_broadcast(df) else shuffled(df)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,4 +51,4 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     copies = table.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return salted_rows.join(copies, [*keys, "_salt"], "left").drop("_salt", "_salts")
+    return salted_rows.join(shuffled(copies), [*keys, "_salt"], "left").drop("_salt", "_salts")

@@ -14,6 +14,7 @@ from kerbwatch.functions.numbers import percent, ratio, total, translate
 from kerbwatch.functions.severity import FATAL, SERIOUS, count_severity
 from kerbwatch.operators import features
 from kerbwatch.operators.cleaning import LABEL_SUFFIX
+from kerbwatch.operators.joins import shuffled
 from kerbwatch.sources.readers import Records
 from kerbwatch.sources.schemas import KEY
 
@@ -186,7 +187,7 @@ def road_user_fatal_rates(cleaned: Records) -> DataFrame:
     )
     overall = MEASURES["fatal_pct"]()
     return _one_row_each(
-        cleaned.collisions.join(involved, KEY, "left"),
+        cleaned.collisions.join(shuffled(involved), KEY, "left"),
         [
             {
                 "road_user": F.lit(user),

@@ -9,6 +9,8 @@ MATRIX = "feature_matrix"
 HOTSPOT_MATRIX = "hotspot_matrix"
 CLUSTER_STATISTICS = "reports/cluster_statistics"
 TOP_HOTSPOTS = "reports/top_hotspots"
+FORCE_HOTSPOTS = "reports/force_hotspots"
+HOURLY_HOTSPOTS = "reports/hourly_hotspots"
 MODEL_COMPARISON = "reports/model_comparison"
 FEATURE_IMPORTANCE = "reports/feature_importance"
 FEATURE_LIST = "reports/feature_list"

@@ -7,7 +7,7 @@ from kerbwatch.operators.clustering import CLUSTER
 from kerbwatch.operators.neighbours import add_neighbour_counts
 from kerbwatch.plans.dashboard import hotspot_page
 from kerbwatch.plans.hotspots import analyse_hotspots
-from kerbwatch.plans.outputs import MATRIX, TOP_HOTSPOTS
+from kerbwatch.plans.outputs import FORCE_HOTSPOTS, HOURLY_HOTSPOTS, MATRIX, TOP_HOTSPOTS
 from kerbwatch.queries.common import (
     DANGERS,
     WHEN,
@@ -83,7 +83,7 @@ def force_hotspot_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each police force's collisions fall in hotspots, and how risky those are."""
     described = _described(spark, folder)
     report = hotspots.force_summary(described, _ranking(described))
-    return Workspace.scratch(spark)["reports/force_hotspots"].publish_report(report)
+    return Workspace.scratch(spark)[FORCE_HOTSPOTS].publish_report(report)
 
 
 def force_top_hotspots(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,7 @@ def force_top_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_hotspot_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Collisions inside and outside hotspots for each hour of the day."""
     report = hotspots.hourly_pattern(_clustered(spark, folder, *WHEN))
-    return Workspace.scratch(spark)["reports/hourly_hotspots"].publish_report(report)
+    return Workspace.scratch(spark)[HOURLY_HOTSPOTS].publish_report(report)
 
 
 def hotspot_tier_fatality(spark: SparkSession, folder: str) -> DataFrame:

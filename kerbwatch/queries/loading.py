@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatch.operators.joins import shuffled
 from kerbwatch.plans.amendments import merge_updates, refresh_matrix
 from kerbwatch.plans.deliveries import admit_deliveries, ingest_lines
 from kerbwatch.plans.outputs import MATRIX
@@ -50,7 +51,7 @@ def feature_matrix_refresh(spark: SparkSession, folder: str) -> DataFrame:
     before = workspace[MATRIX].read().select(KEY, F.col("danger_score").alias("old_danger_score"))
     updates, codes = read_table(spark, folder, "collision_updates"), code_list(spark, folder)
     after = refresh_matrix(workspace, updates, records.vehicles, records.casualties, codes)
-    return after.join(before, KEY, "left").select(
+    return after.join(shuffled(before), KEY, "left").select(
         KEY,
         "merge_action",
         "collision_severity",

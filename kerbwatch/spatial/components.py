@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbwatch.operators.joins import shuffled
 from kerbwatch.session import materialize, ship_with_tasks
 from kerbwatch.spatial.sites import AXIS_BITS, region_of_cell
 
@@ -54,5 +55,5 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     # A node that has different roots in two regions links those roots.
     links = roots.where("root <> component").selectExpr("component AS source", "root AS target")
     merged = connected_components(links.distinct(), level + 1).toDF("component", "merged")
-    labels = roots.where("root = component").join(merged, "component", "left")
+    labels = roots.where("root = component").join(shuffled(merged), "component", "left")
     return labels.select("node", F.coalesce("merged", "component").alias("component"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.functions.numbers import clip
-from kerbwatch.operators.joins import look_up
+from kerbwatch.operators.joins import look_up, shuffled
 from kerbwatch.operators.ordering import union_all
 from kerbwatch.session import materialize, ship_with_tasks
 from kerbwatch.sources.schemas import DOUBLE, LONG, record
@@ -146,7 +146,7 @@ def _split(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         children = pieces.selectExpr(f"block DIV {PIECES} AS parent", "struct(*) AS piece")
         parents = pairs.withColumn("parent", F.col(f"{side}.id")).repartition(tasks, "parent")
-        pairs = parents.join(children, "parent", "left").withColumn(side, F.coalesce("piece", side))
+        pairs = parents.join(shuffled(children), "parent", "left").withColumn(side, F.coalesce("piece", side))
         pairs = pairs.select("a", "b").where(squared_gap() <= REACH_SQUARED)
     return pairs
 
@@ -232,5 +232,5 @@ class Blocks:
             seekers = seekers.withColumn(axis, F.explode(F.sequence(first, last)))
         homes = {axis: F.floor(F.col(f"a.low.{axis}") / JOIN_CELLS) for axis in AXES}
         once = ~self.is_heavy("a") | (F.col("a.cell") <= F.col("b.cell"))
-        candidates = residents.withColumns(homes).join(seekers, list(AXES))
+        candidates = residents.withColumns(homes).join(shuffled(seekers), list(AXES))
         return candidates.where(once & (squared_gap() <= REACH_SQUARED)).select("a", "b")

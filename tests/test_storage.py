@@ -24,7 +24,7 @@ def test_published_tables_read_back_exactly(spark, tmp_path, awkward_folder, for
 
 
 def test_any_text_survives_a_csv_round_trip(spark, workspace):
-    rng, alphabet = random.Random(0), ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "\0", "\ufeff", "\u2028", "a"]
+    rng, alphabet = random.Random(0), '",\n\r\\ \t#\0\ufeff\u2028a'
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(3000)]
     rows = [*zip(texts, texts[::-1]), (None, "a"), ("a", None), (None, None)]
     df = spark.createDataFrame(rows, "first string, second string")
