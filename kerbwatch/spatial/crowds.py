@@ -75,6 +75,7 @@ def _compare_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             squared = lifted_u @ lifted_v.T
             sums = ((squared <= REACH_SQUARED).astype(float) @ amounts).astype(np.int64)
             if sites[0] == others[0]:
+                # Within one block, a site is its own nearest only if it holds several rows.
                 np.fill_diagonal(squared, np.where(own_amounts[:, 0] > 1, -1, REACH_SQUARED))
             nearest = squared.argmin(axis=1)
             distance = ((u - v[nearest]) ** 2).sum(axis=1)
@@ -143,10 +144,12 @@ def _split(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Replace the crowded blocks of each pair by their pieces."""
     # Few bytes go in and much work comes out, so the number of tasks must not follow the bytes.
     tasks = 2 * pairs.sparkSession.sparkContext.defaultParallelism
-    for side in ("a", "b"):
+    for side, other in ("ab", "ba"):
         children = pieces.selectExpr(f"block DIV {PIECES} AS parent", "struct(*) AS piece")
-        parents = pairs.withColumn("parent", F.col(f"{side}.id")).repartition(tasks, "parent")
-        pairs = parents.join(shuffled(children), "parent", "left").withColumn(side, F.coalesce("piece", side))
+        # A block that stays whole may face all of a crowd, so its pairs get scattered, unmatched keys.
+        parent = F.expr(f"if({side}.members IS NULL, {side}.id, -1 - ({side}.id + {other}.id))")
+        keyed = pairs.withColumn("parent", parent).repartition(tasks, "parent")
+        pairs = keyed.join(shuffled(children), "parent", "left").withColumn(side, F.coalesce("piece", side))
         pairs = pairs.select("a", "b").where(squared_gap() <= REACH_SQUARED)
     return pairs
 
