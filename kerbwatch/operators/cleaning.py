@@ -121,7 +121,7 @@ class CodeList:
     """The labels of coded columns, from a table of ``field_name``, ``code`` and ``label``."""
 
     def __init__(self, code_labels: DataFrame):
-        self._table = code_labels.select("field_name", "code", "label")
+        self._table = code_labels.select("field_name", "code", "label").dropna()
         head = self._table.take(INLINE_CODES + 1)
         self._inline = head if len(head) <= INLINE_CODES else None
 

@@ -51,13 +51,13 @@ def _share_before(amount: str) -> Column:
 def _test_results(
     steps: DataFrame, columns: Sequence[str], group: Sequence[str], significance: float
 ) -> DataFrame:
-    """Statistic and verdict from running counts of ``reference`` and ``current`` values."""
+    """Statistic and verdict from running counts of ``baseline`` and ``current`` values."""
     gap = F.greatest(
-        F.abs(_share_so_far("reference") - _share_so_far("current")),
-        F.abs(_share_before("reference") - _share_before("current")),
+        F.abs(_share_so_far("baseline") - _share_so_far("current")),
+        F.abs(_share_before("baseline") - _share_before("current")),
     )
     gaps = steps.groupBy(*group, "place").agg(
-        F.max("reference_total").alias("n_reference"),
+        F.max("baseline_total").alias("n_reference"),
         F.max("current_total").alias("n_current"),
         F.max(gap).alias("gap"),
     )
@@ -91,10 +91,10 @@ def drift_tests(
         cells = cells.unionByName(every_column, allowMissingColumns=True)
     # Nulls form one step of height 0, which keeps a row for columns without values.
     counts = cells.groupBy(*group, "place", "value").agg(
-        F.count(F.when(~F.col("is_current"), F.col("value"))).alias("reference"),
+        F.count(F.when(~F.col("is_current"), F.col("value"))).alias("baseline"),
         F.count(F.when(F.col("is_current"), F.col("value"))).alias("current"),
     )
-    steps = with_running_sums(counts, [*group, "place"], ["value"], ["reference", "current"])
+    steps = with_running_sums(counts, [*group, "place"], ["value"], ["baseline", "current"])
     return _test_results(steps, columns, group, significance)
 
 
@@ -119,7 +119,7 @@ def drift_tests_by_group(
     known = melt(baseline, columns, "double").dropna().withColumn("n", F.lit(1))
     counts = known.unionByName(seen.select(*point), allowMissingColumns=True).groupBy(*point)
     curve = with_running_sums(
-        counts.agg(total("n").alias("reference")), ["place"], ["value"], ["reference"]
+        counts.agg(total("n").alias("baseline")), ["place"], ["value"], ["baseline"]
     )
     own_curves = with_running_sums(seen, [*group, "place"], ["value"], ["current"])
     same_point = F.expr("own.place = base.place AND own.value <=> base.value")

@@ -21,8 +21,9 @@ TILE_CELLS = 48
 CELL_STEPS = 2
 PADDING = 3 * CELL_STEPS
 
-# Small tiles are searched together, about this many sites at a time.
+# Small tiles are searched together, about this many sites at a time and this many groups in a task.
 GROUP_SITES = 50_000
+TASK_GROUPS = 20
 # Pairs of sites whose distances are in memory at once.
 CHUNK_PAIRS = 1_000_000
 
@@ -96,5 +97,5 @@ def search_tiles(
     cores = sites.sparkSession.sparkContext.defaultParallelism
     groups = max(cores, n_sites // GROUP_SITES)
     group = F.pmod(F.hash(*(f"tile_{axis}" for axis in AXES)), F.lit(groups))
-    spread = sites.withColumn("group", group).repartitionById(min(groups, 8 * cores), "group")
+    spread = sites.withColumn("group", group).repartitionById(max(cores, groups // TASK_GROUPS), "group")
     return spread.groupBy("group").applyInArrow(lambda table: search(Tiles(table)), schema)

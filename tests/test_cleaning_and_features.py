@@ -31,6 +31,7 @@ def test_dates_give_hour_month_and_iso_week(spark):
 
 def test_a_long_code_list_gives_the_same_labels(spark, monkeypatch):
     entries = [{"field_name": "road_type", "code": code, "label": f"type {code}"} for code in range(4)]
+    entries.insert(0, {"field_name": "road_type", "code": 99, "label": None})
     rows = spark.createDataFrame([(1, 1), (99, 1), (None, 1)], "road_type int, vehicle_type int")
     inlined = cleaning.CodeList(table(spark, "code_labels", entries)).add_labels(rows)
     assert column(inlined, "road_type_label") == ["type 1", "Unknown", "Unknown"]

@@ -88,6 +88,7 @@ def crowded_points() -> np.ndarray:
 def test_clusters_that_reach_across_many_tiles(spark, monkeypatch, settings):
     monkeypatch.setattr(tiles, "TILE_CELLS", 5)
     monkeypatch.setattr(tiles, "CHUNK_PAIRS", 500)
+    monkeypatch.setattr(tiles, "GROUP_SITES", 60)
     check_clusters(spark, np.random.default_rng(1).uniform([51, -0.2], [51.2, 0.1], (1900, 2)), settings)
 
 
