@@ -54,3 +54,9 @@ def read_json(spark: SparkSession, path: str):
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the running job has made."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
