@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.batches import Batches, text_slices
-from kerbwatch.llm.corpus import texts_of
+from kerbwatch.llm.corpus import one_row_per_id, texts_of
 from kerbwatch.llm.hashing import BASE
 from kerbwatch.llm.spans import cut_spans
 from kerbwatch.operators.joins import shuffled
@@ -49,13 +49,13 @@ class Chunking:
         for entering, leaving in zip(line_hashes, [0] * self.window + line_hashes):
             value = (value + entering - leaving * oldest) * BASE % 2**64
             rolling.append(value)
-        cuts, reach = [0], self.min_lines - 1
+        natural, reach = [0], self.min_lines - 1
         for line in range(reach, len(rolling) - self.min_lines):
-            around = rolling[line - reach : line] + rolling[line + 1 : line + 1 + reach]
-            size = line + 1 - cuts[-1]
-            if size >= self.min_lines and (rolling[line] < min(around) or size + reach >= self.max_lines):
-                cuts.append(line + 1)
-        return [*cuts, len(rolling)]
+            if rolling[line] < min(rolling[line - reach : line] + rolling[line + 1 : line + 1 + reach]):
+                natural.append(line + 1)
+        # Overlong stretches are divided afterwards, so that no forced cut displaces a natural one.
+        stretches, step = pairwise([*natural, len(rolling)]), self.max_lines - reach
+        return [*(cut for first, end in stretches for cut in range(first, end - reach, step)), len(rolling)]
 
     def chunks(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
         """Each chunk's byte range, and its content without the line feed and blank lines at its end."""
@@ -80,6 +80,16 @@ class Chunking:
                 yield pa.record_batch(list(map(list, zip(*rows))), ["doc_id", "start", "end", "content"])
 
 
+def _repeated_chunks(texts: DataFrame, chunking: Chunking, staging: Staging) -> DataFrame:
+    place = ["doc_id", "start"]
+    chunks = texts.mapInArrow(chunking.list_chunks, CHUNK_SCHEMA).withColumn("digest", F.xxhash64("content"))
+    # With both sides stored, Spark splits the join's partitions that a frequent chunk swells.
+    recurring = staging.temporary(chunks.groupBy("digest").count().where("count > 1").select("digest"))
+    suspects = staging.temporary(chunks.join(shuffled(recurring), "digest", "left_semi"))
+    firsts = suspects.groupBy("digest", "content").agg(F.min(F.struct(*place)).alias("first"))
+    return suspects.select(*place, "end").join(shuffled(firsts.select("first.*")), place, "left_anti")
+
+
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Keep only the first occurrence of each multi-line chunk: smallest ``doc_id``, then leftmost.
 
@@ -91,13 +101,22 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     id count as one with their greatest text, and other columns are ignored. An empty table gives an
     empty result.
     """
-    texts, place = texts_of(docs), ["doc_id", "start"]
-    chunks = texts.mapInArrow(chunking.list_chunks, CHUNK_SCHEMA).withColumn("digest", F.xxhash64("content"))
+    texts = texts_of(docs)
     with Staging(docs.sparkSession) as staging:
-        # With both sides stored, Spark splits the join's partitions that a frequent chunk swells.
-        recurring = staging.temporary(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-        suspects = staging.temporary(chunks.join(shuffled(recurring), "digest", "left_semi"))
-        firsts = suspects.groupBy("digest", "content").agg(F.min(F.struct(*place)).alias("first"))
-        repeats = suspects.select(*place, "end").join(shuffled(firsts.select("first.*")), place, "left_anti")
-        cut = cut_spans(texts, staging.result(repeats))
+        cut = cut_spans(texts, staging.result(_repeated_chunks(texts, chunking, staging)))
     return cut.select("doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "removed")
+
+
+def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """One row per id with all its columns, and its text as :func:`remove_repeated_chunks` leaves it.
+
+    Documents that this leaves blank are dropped; those that were null or blank before stay as they are.
+    """
+    rows = one_row_per_id(docs)
+    texts = texts_of(rows)
+    with Staging(docs.sparkSession) as staging:
+        cut = cut_spans(texts, _repeated_chunks(texts, chunking, staging), "inner")
+        changed = staging.result(cut.select("doc_id", F.col("kept").cast("string")))
+    boxed = rows.select("doc_id", F.struct("*").alias("row")).join(shuffled(changed), "doc_id", "left")
+    edited = F.col("row").withField("text", F.coalesce("kept", "row.text")).alias("row")
+    return boxed.where(F.isnull("kept") | F.col("kept").rlike(r"\S")).select(edited).select("row.*")

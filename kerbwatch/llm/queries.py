@@ -3,9 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatch.llm.corpus import in_fold
+from kerbwatch.llm.decontamination import find_leaks
 from kerbwatch.llm.jaccard_join import near_duplicate_groups
+from kerbwatch.llm.language_id import fit_language_identifier
 from kerbwatch.llm.line_dedup import remove_repeated_chunks
+from kerbwatch.llm.lm_scoring import fit_language_model
+from kerbwatch.llm.nearest import nearest_neighbours
+from kerbwatch.llm.packing import pack_pieces
 from kerbwatch.llm.suffix_dedup import remove_repeated_substrings
+from kerbwatch.llm.tokens import cut_pieces
+from kerbwatch.llm.toxicity import fit_toxicity_scorer
+from kerbwatch.llm.url_filters import ALLOW, BLOCK, RULE_SCHEMA, judge_pages
+from kerbwatch.operators.joins import shuffled
+from kerbwatch.session import small_table
+
+SEQUENCE_TOKENS = 1024
+END_ID = 2
+
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +42,45 @@ def _removal_counts() -> list[Column]:
     ]
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that never saw the held-out quarter."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    identified = fit_language_identifier(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens, and a digest of its ids."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"), SEQUENCE_TOKENS, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out quarter."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    scorer = fit_toxicity_scorer(docs, read_table(spark, folder, "labels").where(~held_out))
+    return scorer.score(docs, threshold=0.3).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document: whether it leaks benchmark items, which ones, and its greatest coverage of one."""
+    docs = read_table(spark, folder, "documents")
+    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).groupBy("doc_id")
+    found = leaks.agg(F.max("coverage").alias("coverage"), F.sort_array(F.collect_list("item_id")).alias("items"))
+    return docs.select("doc_id").join(shuffled(found), "doc_id", "left").selectExpr(
+        "doc_id",
+        "items IS NOT NULL AS contaminated",
+        "ifnull(coverage, 0) AS coverage",
+        "ifnull(items, array()) AS item_ids",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors found for every vector whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5).orderBy("query_id", "rank")
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the multi-line chunks that occur earlier, and how much of it went."""
     cleaned = remove_repeated_chunks(read_table(spark, folder, "documents"))
@@ -35,3 +96,15 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 100 earlier bytes, and a digest of what is left."""
     cut = remove_repeated_substrings(read_table(spark, folder, "documents"), min_bytes=100)
     return cut.select("doc_id", "n_bytes", *_removal_counts(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models that never saw the held-out seventh."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    scored = fit_language_model(docs.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def url_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict under ``URL_RULES``."""
+    return judge_pages(read_table(spark, folder, "pages"), small_table(spark, URL_RULES, RULE_SCHEMA))

@@ -65,9 +65,10 @@ def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return texts.join(shuffled(gathered), "doc_id", how)
 
 
-def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_spans(texts: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
     """Remove the non-empty byte ranges ``(doc_id, start, end)``, which may overlap, from their texts.
 
     Returns for every text its ``n_bytes``, the maximal ``removed`` ranges in order and the ``kept`` bytes.
+    With ``how`` 'inner', texts that lose nothing are left out.
     """
-    return with_spans(texts, spans.select("doc_id", "start", "end"), "left").mapInArrow(_cut, CUT_SCHEMA)
+    return with_spans(texts, spans.select("doc_id", "start", "end"), how).mapInArrow(_cut, CUT_SCHEMA)
