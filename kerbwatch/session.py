@@ -1,5 +1,7 @@
 """The Spark session, its shared folder, and running independent Spark actions side by side."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -7,7 +9,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="kerbwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -70,9 +73,9 @@ def spread(source: DataFrame) -> DataFrame:
     return source.repartition(cores) if 2 * source.rdd.getNumPartitions() < cores else source
 
 
-def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
@@ -80,3 +83,18 @@ def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> l
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that call it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class _Shipped:
+    """Unpickles as the value that it was made from, code of shipped modules included."""
+
+    def __init__(self, value):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._pickled,)
+
+
+def broadcast_with_code(spark: SparkSession, value) -> Broadcast:
+    """Broadcast a value of bounded size that needs code of modules under :func:`ship_with_tasks`."""
+    return spark.sparkContext.broadcast(_Shipped(value))
