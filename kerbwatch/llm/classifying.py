@@ -12,9 +12,11 @@ from kerbwatch.llm.batches import text_slices
 from kerbwatch.llm.subwords import SubwordSettings
 from kerbwatch.operators.joins import shuffled
 from kerbwatch.operators.ordering import top_per_group
-from kerbwatch.session import small_table
+from kerbwatch.session import broadcast_with_code, ship_with_tasks, small_table
 from kerbwatch.staging import Staging
 
+ship_with_tasks(__name__)
+
 # Text that is classified at once. The more, the fewer words are embedded again.
 READ_BYTES = 4 * 2**20
 
@@ -60,7 +62,7 @@ def balanced_sample(texts: DataFrame, labels: DataFrame, settings: SubwordSettin
 
 def answers_of(spark: SparkSession, classify: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """Apply a model of fixed size to the column ``text``, reading null as empty."""
-    shared = spark.sparkContext.broadcast(classify)
+    shared = broadcast_with_code(spark, classify)
 
     @F.arrow_udf(kind)
     def classified(texts: pa.Array) -> pa.Array:

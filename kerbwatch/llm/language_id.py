@@ -6,6 +6,7 @@ familiar subwords, which catches languages that were never learned.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -52,6 +53,18 @@ class Calibration:
         return softmax(reading.logits * scale[:, None])
 
 
+def _classify(languages: list[str], model: SubwordModel, calibration: Calibration, texts: pa.Array) -> pa.Array:
+    reading = model.read(texts)
+    chances = calibration.probabilities(reading)
+    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    choices = np.where(has_letter, chances.argmax(axis=1), len(languages))
+    scores = chances.max(axis=1) * (choices < len(languages))
+    doubtful = (scores == 0) | (scores < calibration.least_score)
+    foreign = reading.familiarity < calibration.least_familiarity
+    names = pa.array([*languages, UNDETERMINED]).take(choices)
+    return pa.StructArray.from_arrays([names, scores, doubtful | foreign], ["lang", "score", "rejected"])
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A trained and calibrated model. Without ``languages`` it finds every text undetermined."""
@@ -60,17 +73,6 @@ class LanguageIdentifier:
     model: SubwordModel
     calibration: Calibration
 
-    def _classify(self, texts: pa.Array) -> pa.Array:
-        reading = self.model.read(texts)
-        chances = self.calibration.probabilities(reading)
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        choices = np.where(has_letter, chances.argmax(axis=1), len(self.languages))
-        scores = chances.max(axis=1) * (choices < len(self.languages))
-        doubtful = (scores == 0) | (scores < self.calibration.least_score)
-        foreign = reading.familiarity < self.calibration.least_familiarity
-        names = pa.array([*self.languages, UNDETERMINED]).take(choices)
-        return pa.StructArray.from_arrays([names, scores, doubtful | foreign], ["lang", "score", "rejected"])
-
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its calibrated probability ``score``, and whether it is ``rejected``.
 
@@ -78,7 +80,8 @@ class LanguageIdentifier:
         without a letter is ``und`` with score 0, and rejected; ties go to the first language by name.
         Columns of these three names are replaced and all others pass unchanged.
         """
-        answer = answers_of(docs.sparkSession, self._classify, "lang string, score double, rejected boolean")
+        classify = partial(_classify, self.languages, self.model, self.calibration)
+        answer = answers_of(docs.sparkSession, classify, "lang string, score double, rejected boolean")
         fields = {"lang_pred": answer["lang"], "score": answer["score"], "rejected": answer["rejected"]}
         return docs.withColumns(fields)
 

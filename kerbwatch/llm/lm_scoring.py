@@ -23,7 +23,7 @@ from kerbwatch.llm.corpus import texts_of
 from kerbwatch.llm.hashing import PrefixHashes
 from kerbwatch.llm.words import spaced_words
 from kerbwatch.operators.joins import shuffled
-from kerbwatch.session import ship_with_tasks
+from kerbwatch.session import broadcast_with_code, ship_with_tasks
 from kerbwatch.staging import Staging
 
 ship_with_tasks(__name__)
@@ -188,7 +188,7 @@ class LanguageModel:
         spark, knows_end = docs.sparkSession, int(self.n_documents > 0)
         short = self.vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
         common = spark.sparkContext.broadcast(short.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow())
-        prices = spark.sparkContext.broadcast(PriceList(self.mixer))
+        prices = broadcast_with_code(spark, PriceList(self.mixer))
         train_tokens = self.n_words + self.n_documents
         denominator = np.log10(train_tokens + self.n_distinct_words + knows_end + 1)
         with Staging(spark) as staging:

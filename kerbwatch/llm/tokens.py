@@ -22,7 +22,7 @@ from kerbwatch.llm.batches import (
     text_slices,
 )
 from kerbwatch.llm.corpus import texts_of
-from kerbwatch.session import ship_with_tasks
+from kerbwatch.session import broadcast_with_code, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -139,7 +139,7 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str
     if capacity < 1:
         raise ValueError("The capacity must be at least 1.")
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text(encoding="utf-8")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(WordwiseTokenizer(definition))
+    tokenizer = broadcast_with_code(docs.sparkSession, WordwiseTokenizer(definition))
 
     def list_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):

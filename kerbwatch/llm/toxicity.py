@@ -1,6 +1,7 @@
 """Score documents for toxicity with a subword classifier, which also catches misspelt insults."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,18 @@ TOXICITY_SETTINGS = SubwordSettings((3, 4, 5, 6, 7), sample_documents=3200, samp
 THRESHOLD = 0.3
 
 
+def _toxicity(model: SubwordModel, texts: pa.Array) -> pa.Array:
+    return pa.array(softmax(model.read(texts).logits)[:, 1])
+
+
 @dataclass(frozen=True)
 class ToxicityScorer:
     """A trained model. It reads only the whole ``text``, and scores null like the empty text."""
 
     model: SubwordModel
 
-    def _classify(self, texts: pa.Array) -> pa.Array:
-        return pa.array(softmax(self.model.read(texts).logits)[:, 1])
-
     def _score(self, spark: SparkSession) -> Column:
-        return answers_of(spark, self._classify, "double")
+        return answers_of(spark, partial(_toxicity, self.model), "double")
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add the probability ``score``, and ``predicted``: 1 from ``threshold`` on, else 0.
