@@ -71,19 +71,26 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         links = crawled.select("address", urls.plain_address_of(url).alias("alias")).union(
             declared.select(urls.address_of(url), urls.address_of(F.col("target")))
         )
-        classes = shuffled(connected_components(links).withColumnRenamed("node", "address"))
-
-        def classed(rows: DataFrame) -> DataFrame:
-            return rows.join(classes, "address", "left").withColumn("alias_class", F.coalesce("component", "address"))
-
+        classes = connected_components(links).withColumnRenamed("node", "address")
+        classes = classes.union(classes.select("component", "component").distinct())
         linked = declared.select(F.explode(F.array("url", "target")).alias("url")).select(*_place("url"))
-        rulings = staging.temporary(classed(_deciding_rules(crawled.select(linked.columns).union(linked), rules)))
+        rulings = _deciding_rules(crawled.select(linked.columns).union(linked), rules)
+        known = staging.temporary(
+            rulings.join(shuffled(classes), "address", "full").withColumn("alias_class", F.coalesce("component", "address"))
+        )
+
+        # With both sides stored, Spark splits the partitions that a large class or a common address swells.
         blocked = staging.temporary(
-            rulings.groupBy("alias_class").agg(F.bool_and(F.col("ruling") == BLOCK).alias("is_blocked"))
+            known.groupBy("alias_class").agg(F.bool_and(F.col("ruling") == BLOCK).alias("blocked")).where("blocked")
         )
-        judged = (
-            classed(crawled.join(shuffled(rulings.select("address", "rule", "ruling")), "address", "left"))
-            .join(shuffled(blocked), "alias_class", "left")
-            .withColumn("verdict", F.coalesce("ruling", F.when(F.col("is_blocked"), BLOCK), F.lit(ALLOW)))
+        decided = known.join(shuffled(blocked), "alias_class", "left")
+        return staging.result(
+            crawled.join(shuffled(decided), "address", "left").select(
+                "page_id",
+                "host",
+                "path",
+                "rule",
+                F.coalesce("ruling", F.when(F.col("blocked"), BLOCK), F.lit(ALLOW)).alias("verdict"),
+                F.coalesce("alias_class", "address").alias("alias_class"),
+            )
         )
-        return staging.result(judged.select("page_id", "host", "path", "rule", "verdict", "alias_class"))

@@ -95,7 +95,8 @@ def test_language_query_is_accurate_and_calibrated_on_held_out_documents(spark):
     folder = data_folder("sf0.01")
     found = keyed(queries.language_id(spark, folder), "doc_id")
     assert all(row["held_out"] == (zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id, row in found.items())
-    held_out = [found[row["doc_id"]] | row for row in read_rows(folder, "documents") if found[row["doc_id"]]["held_out"]]
+    joined = (found[row["doc_id"]] | row for row in read_rows(folder, "documents"))
+    held_out = [row for row in joined if row["held_out"]]
     accuracy = np.mean([row["lang_pred"] == row["lang"] for row in held_out])
     assert accuracy > 0.98 and np.mean([row["rejected"] for row in held_out]) < 0.05
     assert np.mean([row["score"] for row in held_out]) == pytest.approx(accuracy, abs=0.02)

@@ -82,6 +82,6 @@ def test_query_applies_the_rules_to_every_page(spark):
     assert len(found) == len(pages)
     for page in pages:
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
-        fits = [(h + p, verdict) for verdict, h, p in URL_RULES if f".{host.lower()}".endswith(f".{h}") and path.startswith(p)]
+        fits = [(h + p, v) for v, h, p in URL_RULES if f".{host.lower()}".endswith(f".{h}") and path.startswith(p)]
         expected = (host.lower(), path, *max(fits, key=lambda fit: len(fit[0]), default=(None, "allow")))
         assert tuple(map(found[page["page_id"]].get, ("host", "path", "rule", "verdict"))) == expected
