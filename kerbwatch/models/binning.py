@@ -21,15 +21,15 @@ from kerbwatch.models.inputs import INPUTS
 from kerbwatch.operators.profiling import value_ranks
 from kerbwatch.operators.sampling import shuffle_key
 from kerbwatch.session import materialize, ship_with_tasks
+from kerbwatch.settings import MAX_BINS
 
 ship_with_tasks(__name__)
 
-MAX_BINS = 32
 NO_FOLD = 255
 BLOCK_ROWS = 100_000
 
 # Rows that are worth a task of their own, and the most that one task should scan.
-MIN_TASK_ROWS = 2000
+MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 250_000
 
 # Partial sums that one reducer, or the application itself, adds up.
@@ -67,11 +67,49 @@ def bin_inputs(inputs: pa.Array, edges: list[list[float]]) -> np.ndarray:
     return np.array(bins, dtype=np.uint8)
 
 
-def _bin_edges(rows: DataFrame, n_inputs: int) -> list[list[float]]:
+class Bundles:
+    """Inputs with few bins, joined so that each group has one byte of at most ``limit`` joint bins.
+
+    ``members`` gives for each bundle and each of its inputs the bin that a joint bin stands for.
+    """
+
+    def __init__(self, edges: list[list[float]], limit: int):
+        self._sizes = sizes = [len(cuts) + 1 for cuts in edges]
+        groups: list[dict[int, int]] = []
+        for place in sorted(np.flatnonzero(np.array(sizes) > 1).tolist(), key=lambda place: -sizes[place]):
+            roomy = (group for group in groups if math.prod(group.values()) * sizes[place] <= limit)
+            if (group := next(roomy, None)) is None:
+                groups.append(group := {})
+            group[place] = sizes[place]
+        self.members = [
+            dict(zip(group, np.indices(group.values(), np.uint8).reshape(len(group), -1))) for group in groups
+        ]
+
+    def pack(self, bins: np.ndarray) -> np.ndarray:
+        """Joint bins, bundles by rows."""
+        joint = bins[[next(iter(members)) for members in self.members]]
+        for line, (_, *others) in zip(joint, self.members):
+            for place in others:
+                line *= self._sizes[place]
+                line += bins[place]
+        return joint
+
+    def unpack(self, joint: np.ndarray) -> np.ndarray:
+        """The reverse of :meth:`pack`."""
+        bins = np.zeros((len(self._sizes), joint.shape[1]), np.uint8)
+        for line, (first, *others) in zip(joint, self.members):
+            for place in reversed(others):
+                rest = line // self._sizes[place]
+                bins[place], line = line - rest * self._sizes[place], rest
+            bins[first] = line
+        return bins
+
+
+def _bin_edges(rows: DataFrame, n_inputs: int, max_bins: int) -> list[list[float]]:
     """Exact equal-count edges, or every value of an input that has few."""
     ranks = value_ranks(rows.select(F.posexplode(INPUTS).alias("place", "value")))
-    fills_a_bin = f"n_so_far * {MAX_BINS} DIV n_total > (n_so_far - n) * {MAX_BINS} DIV n_total"
-    cuts = ranks.where(f"n_so_far < n_total AND (distinct_total <= {MAX_BINS} OR {fills_a_bin})")
+    fills_a_bin = f"n_so_far * {max_bins:d} DIV n_total > (n_so_far - n) * {max_bins:d} DIV n_total"
+    cuts = ranks.where(f"n_so_far < n_total AND (distinct_total <= {max_bins:d} OR {fills_a_bin})")
     edges = [[] for _ in range(n_inputs)]
     for place, value in sorted(cuts.select("place", "value").collect()):
         edges[place].append(value)
@@ -98,13 +136,15 @@ def merged_blocks(blocks: Iterable[Block], size: int = BLOCK_ROWS) -> Iterator[B
 class BinnedRows:
     """Stored rows of key, ``label``, ``inputs`` and optionally ``fold``, binned and spread evenly."""
 
-    def __init__(self, rows: DataFrame, n_inputs: int, seed: int):
+    def __init__(self, rows: DataFrame, n_inputs: int, seed: int, max_bins: int = MAX_BINS):
+        if not 2 <= max_bins <= 256:
+            raise ValueError("An input must be allowed from 2 to 256 bins.")
         self.spark, self.seed = rows.sparkSession, seed
         if "fold" not in rows.columns:
             rows = rows.withColumn("fold", F.lit(0))
         self._counts = rows.groupBy("fold", "label").count().collect()
         self.size = sum(count for _, _, count in self._counts)
-        self.edges = edges = _bin_edges(rows, n_inputs)
+        self.edges = edges = _bin_edges(rows, n_inputs, max_bins)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -121,9 +161,9 @@ class BinnedRows:
         stored = materialize(spread.mapInArrow(pack, BLOCK_SCHEMA))
         self.blocks: RDD = stored.rdd.map(_unpacked).mapPartitions(merged_blocks)
 
-    def shards(self, copies: int = 1) -> int:
-        """Into how many parts to cut the rows when ``copies`` of them share the cluster."""
-        cores = max(1, self.spark.sparkContext.defaultParallelism // copies)
+    def shards(self, tasks_each: int = 1) -> int:
+        """Into how many parts to cut the rows when ``tasks_each`` tasks work on every part."""
+        cores = max(1, self.spark.sparkContext.defaultParallelism // tasks_each)
         worthwhile = min(cores, math.ceil(self.size / MIN_TASK_ROWS))
         return max(1, worthwhile, math.ceil(self.size / MAX_TASK_ROWS))
 

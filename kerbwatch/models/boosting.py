@@ -3,44 +3,49 @@
 MLlib's boosting is binary, has no penalties and runs a job for every level of every tree. Here
 the rows stay in their partitions, tasks sum gradients by bin, and Spark adds the sums up, so every
 split and leaf value rests on all partitions. A round adds one tree with a value per class in each
-leaf.
+leaf, and a tree spends its leaves on the splits that gain most.
 
-To need few jobs, rounds are staggered. Each pass starts a few trees, deepens the unfinished ones
-by a level, and closes the oldest. Splits therefore do not see the rounds that are still open, but
-leaf values do: they are Newton steps, taken in order, from gradients that include every earlier
-round, those of the same pass to second order. Several fits share the same passes.
+Each pass computes fresh gradients, starts at most one round, deepens the open ones by a level, and
+closes the oldest if it is fully grown. Leaf values are Newton steps on what all earlier rounds left
+over. Splits do not see the earlier rounds that are still open, of which ``max_lag`` bounds the
+number; with 0, this is plain sequential boosting. Several fits share the same passes and rows.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.severity import N_CLASSES
-from kerbwatch.models.binning import NO_FOLD, BinnedRows, merged_blocks, odd_salts, sum_and_decide
+from kerbwatch.models.binning import NO_FOLD, BinnedRows, Block, merged_blocks, odd_salts, sum_and_decide
 from kerbwatch.models.ensemble import TREE_SCHEMA, TreeEnsemble
-from kerbwatch.models.gradients import LEAF, SPLIT, Candidates, Step, decide, gradient_sums, margins_of
+from kerbwatch.models.gradients import (
+    LEAF,
+    SPLIT,
+    Candidates,
+    Sapling,
+    Step,
+    decide,
+    gradient_sums,
+    margins_of,
+)
 from kerbwatch.operators.evaluation import MODEL
-from kerbwatch.session import small_table
+from kerbwatch.session import broadcast_with_code, small_table
 from kerbwatch.settings import BoostingSettings
 
-MIN_GAIN = 1e-6
-# A pass starts at most this many rounds, and no more than have this summed learning rate.
-MAX_PASS_ROUNDS = 4
-MAX_PASS_RATE = 0.4
-# Fits that share one copy of the rows; this bounds the sums that a task holds.
-LANE_FITS = 12
-# Fewer fits are still spread over this many copies, because fewer shards mean fewer sums to move.
-SPARE_LANES = 8
+# Fits that one task works on; this bounds the margins and sums that it holds.
+GROUP_FITS = 12
+# Fewer fits are still divided into this many groups, because fewer shards mean fewer sums to move.
+SPARE_GROUPS = 8
 # Margins are cached anew after this many passes, and checkpointed after this many.
-STORE_PASSES = 15
-CHECKPOINT_PASSES = 60
-# Up to this many rows, single precision is enough for the sums and halves their traffic.
-SINGLE_PRECISION_ROWS = 1_000_000
+STORE_PASSES = 20
+CHECKPOINT_PASSES = 100
 
 
 class BoostedTrees(TreeEnsemble):
@@ -55,32 +60,28 @@ class BoostedTrees(TreeEnsemble):
 
 @dataclass
 class Fit:
-    """A model to boost on all rows outside the ``held_out`` fold, going on from its ``trees``.
+    """A model to boost on all rows outside the ``held_out`` fold.
 
-    Afterwards ``outcomes`` counts the held-out rows by actual and predicted class.
+    Afterwards it has its ``trees``, and ``outcomes`` counts the held-out rows by actual and predicted class.
     """
 
     settings: BoostingSettings
     held_out: int = NO_FOLD
-    trees: np.ndarray = field(default_factory=lambda: np.zeros((0, 1), LEAF))
+    trees: np.ndarray | None = None
     outcomes: np.ndarray | None = None
 
 
-def _pace(settings: BoostingSettings) -> int:
-    return max(1, min(MAX_PASS_ROUNDS, int(MAX_PASS_RATE / settings.learning_rate)))
-
-
-def _balanced(fits: Sequence[Fit], lanes: int) -> list[list[int]]:
-    """Deal the fits, costliest first, each to the lane that has the least work per pass so far."""
+def _grouped(fits: Sequence[Fit], n_groups: int) -> list[list[int]]:
+    """Deal the fits, longest first, each to the group with the least work, so that all thin out alike."""
     # Work grows with the rows at each level and with the leaves; 16 leaves cost about one level.
     costs = [
-        _pace(own) * own.row_fraction * (own.max_depth + min(own.max_leaves, 2**own.max_depth) / 16)
+        own.row_fraction * (own.max_depth + min(own.max_leaves, 2**own.max_depth) / 16)
         for own in (fit.settings for fit in fits)
     ]
-    dealt = [[] for _ in range(lanes)]
-    for fit in sorted(range(len(fits)), key=costs.__getitem__, reverse=True):
-        min(dealt, key=lambda lane: sum(costs[other] for other in lane)).append(fit)
-    return dealt
+    groups = [[] for _ in range(n_groups)]
+    for fit in sorted(range(len(fits)), key=lambda fit: -fits[fit].settings.n_rounds):
+        min(groups, key=lambda group: sum(costs[other] for other in group)).append(fit)
+    return groups
 
 
 class _Growth:
@@ -88,22 +89,16 @@ class _Growth:
 
     def __init__(self, fit: Fit, data: BinnedRows):
         settings, n_inputs = fit.settings, len(data.edges)
-        if not 2 <= settings.max_leaves <= 256:
-            raise ValueError("A boosted tree must be allowed from 2 to 256 leaves.")
-        self._first = self._stored = self._finished = len(fit.trees)
-        self._passes, self._depth = 0, settings.max_depth
-        self._pace = _pace(settings)
+        if not (2 <= settings.max_leaves <= 256 and 1 <= settings.max_depth <= 60 and settings.max_lag >= 0):
+            raise ValueError("Boosting needs 2 to 256 leaves, a depth of 1 to 60 and a lag of 0 or more.")
         self.trees = np.zeros((settings.n_rounds, settings.max_leaves), LEAF)
-        self.trees[: self._first] = fit.trees
-        self._n_leaves = np.ones(len(self.trees), int)
-        self._best = np.zeros(self.trees.shape, SPLIT)
-        self._wanted = np.zeros(self.trees.shape, bool)
-        self._wanted[:, 0] = True
-        shuffled = np.random.default_rng(data.seed).random((len(self.trees), n_inputs)).argsort()
+        self._open: list[Sapling] = []
+        self._stored = self._finished = 0
+        self._max_lag = settings.max_lag
+        shuffled = np.random.default_rng(data.seed).random((settings.n_rounds, n_inputs)).argsort()
         self._allowed = shuffled < max(1, round(settings.input_fraction * n_inputs))
         self._salts = odd_salts(data.seed, settings.n_rounds)
-        precision = np.float32 if data.size <= SINGLE_PRECISION_ROWS else np.float64
-        self._constants = data.class_weights(fit.held_out), fit.held_out, asdict(settings), precision
+        self._constants = data.class_weights(fit.held_out), fit.held_out, asdict(settings)
 
     @property
     def is_done(self) -> bool:
@@ -112,104 +107,86 @@ class _Growth:
     def take_finished(self) -> np.ndarray:
         """The trees finished since the last call, which the caller adds to the stored margins."""
         first, self._stored = self._stored, self._finished
-        return self.trees[first : self._finished].copy()
+        return self.trees[first : self._finished]
 
     def next_step(self) -> Step:
-        """What the next pass has to find out."""
-        live = slice(self._finished, self._first + (self._passes + 1) * self._pace)
-        n_closing = len(self.trees[live][: self._pace]) if self._passes >= self._depth else 0
-        self._wanted[live][:n_closing] = False
-        return Step(
-            self.trees[self._stored : self._finished],
-            self.trees[live],
-            n_closing,
-            self._wanted[live],
-            self._allowed[live],
-            self._salts[live],
-            *self._constants,
-        )
-
-    def advance(self, step: Step, decision: tuple, candidates: Candidates) -> None:
-        """Close the oldest trees, and split the most promising leaves of the others."""
-        values, splits = decision
-        live = slice(self._finished, self._finished + len(step.live))
-        self.trees["value"][live][: step.n_closing] = values
-        self._best[live][step.wanted] = splits
-        self._wanted[live] = False
-        self._finished += step.n_closing
-
-        # The leaves that a tree may still add are spread evenly over its remaining levels.
-        growing = np.arange(self._finished, live.stop)
-        levels_left = self._depth - self._passes + (growing - self._first) // self._pace
-        quota = np.ceil((self.trees.shape[1] - self._n_leaves[growing]) / levels_left)
-        order = np.argsort(-self._best["gain"][growing], axis=1, kind="stable")
-        worthwhile = np.count_nonzero(self._best["gain"][growing] > MIN_GAIN, axis=1)
-        n_splits = np.minimum(quota, worthwhile).astype(int)
-        place, rank = np.nonzero(np.arange(order.shape[1]) < n_splits[:, None])
-        tree, source = growing[place], order[place, rank]
-        leaf, split = self._n_leaves[tree] + rank, self._best[tree, source]
-
-        self.trees["source"][tree, leaf] = source
-        self.trees["input"][tree, leaf] = candidates.inputs[split["candidate"]]
-        self.trees["threshold"][tree, leaf] = candidates.thresholds[split["candidate"]]
-        self.trees["gain"][tree, leaf] = split["gain"]
-        self._wanted[tree, source], self._wanted[tree, leaf] = split["can_go_on"].T
-        self._best["gain"][tree, source] = 0
-        self._n_leaves[growing] += n_splits
-        self._passes += 1
+        """What the next pass has to find out; it starts a round if the lag allows."""
+        number = self._finished + len(self._open)
+        if number < len(self.trees) and len(self._open) <= self._max_lag:
+            splits = np.zeros(self.trees.shape[1], SPLIT)
+            self._open.append(Sapling(splits, {1: 0}, self._allowed[number], self._salts[number]))
+        return Step(self.trees[self._stored : self._finished], self._open, *self._constants)
+
+    def advance(self, closed: np.ndarray | None, still_open: list[Sapling]) -> None:
+        """Take in what a pass has decided."""
+        self._open = still_open
+        if closed is not None:
+            self.trees[self._finished] = closed
+            self._finished += 1
+
+
+def _cached(rdd: RDD, durable: bool) -> RDD:
+    """Cache the RDD. If ``durable``, also cut its lineage with a checkpoint in the shared folder."""
+    # Stored one element at a time, two RDDs are zipped in the JVM and not by further Python workers.
+    rdd = rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK)
+    if durable:
+        rdd.checkpoint()
+    return rdd
 
 
 class _Rows:
-    """The blocks with each fit's margins: one copy for each lane of fits, cut into shards."""
-
-    def __init__(self, data: BinnedRows, fits: Sequence[Fit]):
-        cores = data.spark.sparkContext.defaultParallelism
-        lanes = max(math.ceil(len(fits) / LANE_FITS), min(len(fits), cores, SPARE_LANES))
-        self._shards = shards = data.shards(lanes)
-        earlier, lane_fits = [fit.trees for fit in fits], _balanced(fits, lanes)
-
-        def copies(origin: int, blocks: Iterator) -> Iterator[tuple]:
-            for number, block in enumerate(blocks, start=origin):
-                yield from ((lane * shards + number % shards, block) for lane in range(lanes))
+    """One cached copy of the blocks, cut into shards, and beside it the margins of each group of fits.
 
-        def with_margins(task: int, blocks: Iterator) -> Iterator[tuple]:
-            own_fits = lane_fits[task // shards]
-            for block in merged_blocks(blocks):
-                yield block, {fit: margins_of(earlier[fit], block.bins) for fit in own_fits}
+    A task pairs one shard with one group.
+    """
 
-        blocks = data.blocks
-        if lanes > 1:
-            blocks = blocks.mapPartitionsWithIndex(copies).partitionBy(lanes * shards, int).values()
-        self._rdd = _stored(blocks.mapPartitionsWithIndex(with_margins), durable=True)
+    def __init__(self, data: BinnedRows, fits: Sequence[Fit]):
+        self._context = data.spark.sparkContext
+        # Sent once, the code and the candidates need not be pickled anew for each of the many passes.
+        self._kit = broadcast_with_code(data.spark, (gradient_sums, decide, Candidates(data.edges)))
+        spare = min(len(fits), self._context.defaultParallelism, SPARE_GROUPS)
+        groups = _grouped(fits, max(math.ceil(len(fits) / GROUP_FITS), spare))
+        shards = data.blocks.coalesce(data.shards(len(groups))).mapPartitions(merged_blocks)
+
+        def no_margins(group: list[int], block: Block) -> dict[int, np.ndarray]:
+            return {fit: np.zeros((N_CLASSES, len(block.labels)), np.float32) for fit in group}
+
+        self._blocks, self._margins = _cached(shards, durable=False), []
+        self._store([self._blocks.map(partial(no_margins, group)) for group in groups], durable=False)
+
+    def _store(self, margins: list[RDD], durable: bool) -> None:
+        outdated, self._margins = self._margins, [_cached(own, durable) for own in margins]
+        self._tasks = self._context.union([self._blocks.zip(own) for own in self._margins])
+        self._tasks.count()
+        for own in outdated:
+            own.unpersist()
 
     def add_to_margins(self, trees: Sequence[np.ndarray], durable: bool) -> None:
         """Take each fit's newly finished trees into the stored margins."""
 
-        def updated(item: tuple) -> tuple:
+        def updated(item: tuple) -> dict[int, np.ndarray]:
             block, margins = item
-            return block, {fit: own + margins_of(trees[fit], block.bins) for fit, own in margins.items()}
+            return {fit: own + margins_of(trees[fit], block.bins) for fit, own in margins.items()}
 
-        outdated, self._rdd = self._rdd, _stored(self._rdd.map(updated), durable)
-        outdated.unpersist()
+        self._store([self._blocks.zip(own).map(updated) for own in self._margins], durable)
 
-    def run_pass(self, steps: dict[int, Step], candidates: Candidates) -> dict[int, tuple]:
+    def run_pass(self, steps: dict[int, Step]) -> dict[int, tuple]:
         """One Spark job that takes every unfinished fit one step further."""
-        shards = self._shards
+        shards, kit = self._blocks.getNumPartitions(), self._kit
 
         def partial_sums(task: int, items: Iterator) -> Iterator[tuple]:
-            sums = {}
+            (sums_of, _, candidates), sums = kit.value, {}
             for block, margins in items:
                 for fit in margins.keys() & steps.keys():
-                    part = gradient_sums(block, margins[fit], steps[fit], candidates)
+                    part = sums_of(block, margins[fit], steps[fit], candidates)
                     sums[fit] = sums[fit] + part if fit in sums else part
             return (((fit, task % shards), part) for fit, part in sums.items())
 
-        return sum_and_decide(
-            self._rdd.mapPartitionsWithIndex(partial_sums),
-            len(steps),
-            shards,
-            lambda fit, sums: decide(sums, steps[fit], candidates),
-        )
+        def decision(fit: int, sums: np.ndarray) -> tuple:
+            _, decide_from, candidates = kit.value
+            return decide_from(sums, steps[fit], candidates)
+
+        return sum_and_decide(self._tasks.mapPartitionsWithIndex(partial_sums), len(steps), shards, decision)
 
     def outcomes(self, held_out: Sequence[int]) -> dict[int, np.ndarray]:
         """Each fit's held-out rows, counted by actual and predicted class."""
@@ -220,31 +197,23 @@ class _Rows:
                 cells = (block.labels * N_CLASSES + own.argmax(axis=0))[block.folds == held_out[fit]]
                 yield fit, np.bincount(cells, minlength=N_CLASSES**2).reshape(N_CLASSES, -1)
 
-        return self._rdd.flatMap(count).reduceByKey(np.add).collectAsMap()
+        return self._tasks.flatMap(count).reduceByKey(np.add).collectAsMap()
 
     def release(self) -> None:
         """Free the cache."""
-        self._rdd.unpersist()
-
-
-def _stored(rdd: RDD, durable: bool) -> RDD:
-    """Cache the RDD. If ``durable``, also cut its lineage with a checkpoint in the shared folder."""
-    rdd.persist(StorageLevel.MEMORY_AND_DISK)
-    if durable:
-        rdd.checkpoint()
-    rdd.count()
-    return rdd
+        for rdd in (self._blocks, *self._margins):
+            rdd.unpersist()
+        self._kit.destroy()
 
 
 def boost(data: BinnedRows, fits: Sequence[Fit]) -> None:
-    """Bring every fit up to the number of rounds in its settings, all in the same passes."""
-    candidates = Candidates(data.edges)
+    """Fit all models in the same passes; each comes out as it would alone."""
     growths = [_Growth(fit, data) for fit in fits]
     rows, passes = _Rows(data, fits), 0
     try:
         while steps := {n: growth.next_step() for n, growth in enumerate(growths) if not growth.is_done}:
-            for n, decision in rows.run_pass(steps, candidates).items():
-                growths[n].advance(steps[n], decision, candidates)
+            for n, decision in rows.run_pass(steps).items():
+                growths[n].advance(*decision)
             passes += 1
             if passes % STORE_PASSES == 0 or all(growth.is_done for growth in growths):
                 finished = [growth.take_finished() for growth in growths]

@@ -1,26 +1,30 @@
 """What forests and boosted trees share once trained: a table of trees, scoring and storage."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import batched
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.severity import N_CLASSES
 from kerbwatch.models.binning import bin_inputs
 from kerbwatch.models.inputs import INPUTS
-from kerbwatch.session import materialize
 from kerbwatch.sources import files
+from kerbwatch.staging import stage
 
 TREE_SCHEMA = "tree int, nodes binary"
 
-# The most bytes of trees that are broadcast at once. A larger model is applied in instalments.
-INSTALMENT_BYTES = 128 * 2**20
+# A model of up to this many bytes is broadcast. Tasks read a larger one from its files, tree by tree,
+# once for every so many batches of rows.
+BROADCAST_MODEL_BYTES = 128 * 2**20
+SWEEP_BATCHES = 50
 
 
 class TreeEnsemble(ABC):
@@ -39,14 +43,21 @@ class TreeEnsemble(ABC):
 
     def add_probabilities(self, df: DataFrame) -> DataFrame:
         """Add the array ``probabilities``, one for each class, from the array ``inputs``."""
-        df = df.withColumn("probabilities", F.array_repeat(F.lit(0.0), N_CLASSES))
-        for first, last in self._instalments[:-1]:
-            trees = self._broadcast(first, last)
-            df = materialize(self._add_scores(df, trees))
-            trees.unpersist()
+        score, edges, (tree_lists, sweep_batches) = self.score, self.edges, self._tree_supply
+
+        @F.arrow_udf("array<double>")
+        def summed_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for sweep in batched((bin_inputs(inputs, edges) for inputs in batches), sweep_batches):
+                bins = np.hstack(sweep)
+                scores = np.zeros((N_CLASSES, bins.shape[1]))
+                for trees in tree_lists():
+                    scores += score(trees, bins)
+                starts = np.arange(bins.shape[1] + 1, dtype=np.int32) * N_CLASSES
+                yield pa.ListArray.from_arrays(starts, scores.T.ravel())
+
         odds = [self.odds(F.col("probabilities"), label) for label in range(N_CLASSES)]
         shares = F.array(*(part / sum(odds) for part in odds))
-        return self._add_scores(df, self._last_instalment).withColumn("probabilities", shares)
+        return df.withColumn("probabilities", summed_scores(INPUTS)).withColumn("probabilities", shares)
 
     def importances(self) -> list[float]:
         """Each input's share in the gain of all splits."""
@@ -71,33 +82,21 @@ class TreeEnsemble(ABC):
         return cls(trees, files.read_json(spark, f"{folder}/edges.json"))
 
     @cached_property
-    def _instalments(self) -> list[list[int]]:
-        """First and last tree of each run of trees that fits a broadcast."""
-        runs, room = [], 0
-        for tree, size in sorted(self.trees.select("tree", F.length("nodes")).collect()):
-            if size > room:
-                runs.append([tree, tree])
-                room = INSTALMENT_BYTES
-            runs[-1][1] = tree
-            room -= size
-        return runs
-
-    @cached_property
-    def _last_instalment(self) -> Broadcast:
-        return self._broadcast(*self._instalments[-1])
-
-    def _broadcast(self, first: int, last: int) -> Broadcast:
-        rows = sorted(self.trees.where(F.col("tree").between(first, last)).collect())
-        trees = [np.frombuffer(row.nodes, self.node_type) for row in rows]
-        return self.trees.sparkSession.sparkContext.broadcast(trees)
-
-    def _add_scores(self, df: DataFrame, trees: Broadcast) -> DataFrame:
-        score, edges = self.score, self.edges
-
-        @F.arrow_udf("array<double>")
-        def add_scores(inputs: pa.Array, so_far: pa.Array) -> pa.Array:
-            scores = score(trees.value, bin_inputs(inputs, edges)).T.ravel()
-            starts = np.arange(len(inputs) + 1, dtype=np.int32) * N_CLASSES
-            return pa.ListArray.from_arrays(starts, so_far.flatten().to_numpy() + scores)
-
-        return df.withColumn("probabilities", add_scores(INPUTS, "probabilities"))
+    def _tree_supply(self) -> tuple[Callable[[], Iterator[list[np.ndarray]]], int]:
+        """What a task calls to go through all trees, and how many batches it should score each time."""
+        context, node_type = self.trees.sparkSession.sparkContext, self.node_type
+        if (self.trees.agg(F.sum(F.length("nodes"))).first()[0] or 0) <= BROADCAST_MODEL_BYTES:
+            whole = context.broadcast([np.frombuffer(row.nodes, node_type) for row in sorted(self.trees.collect())])
+            return lambda: iter([whole.value]), 1
+
+        paths = sorted(stage(self.trees).inputFiles())
+        for path in paths:
+            context.addFile(path)
+
+        def read_in_turn() -> Iterator[list[np.ndarray]]:
+            for path in paths:
+                with pq.ParquetFile(SparkFiles.get(path.rpartition("/")[2])) as file:
+                    for tree in file.iter_batches(1, columns=["nodes"]):
+                        yield [np.frombuffer(tree["nodes"][0].as_buffer(), node_type)]
+
+        return read_in_turn, SWEEP_BATCHES

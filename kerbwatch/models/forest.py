@@ -3,7 +3,8 @@
 MLlib's forest shuffles a histogram for every node, and deep trees have millions of nodes with a
 handful of rows each. This one follows PLANET (Panda et al., 2009) instead. Large nodes are split
 from histograms that Spark sums over all partitions. Once a node is small, its rows are shuffled
-to one task, which grows the rest of that branch. A *slot* numbers a node among those being examined.
+to one task, which grows the rest of that branch; they travel with several inputs to a byte.
+A *slot* numbers a node among those being examined.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.severity import N_CLASSES
-from kerbwatch.models.binning import MAX_BINS, BinnedRows, Block, odd_salts, sum_and_decide
+from kerbwatch.models.binning import BinnedRows, Block, Bundles, odd_salts, sum_and_decide
 from kerbwatch.models.ensemble import TREE_SCHEMA, TreeEnsemble
 from kerbwatch.operators.ordering import union_all
 from kerbwatch.session import materialize, ship_with_tasks
@@ -58,6 +59,7 @@ class _Rules(NamedTuple):
     max_depth: int
     min_leaf_rows: int
     n_inputs: int
+    n_bins: int
     class_weights: np.ndarray
     seed: int
 
@@ -85,28 +87,28 @@ def _leaf_of(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
 
 
 def _bootstrap(block: Block, salt: np.uint32, nodes: np.ndarray, examined: np.ndarray) -> tuple:
-    """One tree's ``sample`` of a block, its rows that reach an examined node, and their slots.
-
-    A sample is the block's bins, then a line of labels and a line of copies.
-    """
+    """How often one tree draws each row of a block, the drawn rows in examined nodes, and their slots."""
     copies = COPY_LIMITS.searchsorted(block.uniforms(salt)).astype(np.uint8)
     rows, slots = _slots_of(_leaf_of(nodes, block.bins), examined, len(nodes))
     drawn = np.flatnonzero(copies[rows])
-    return np.vstack([block.bins, block.labels, copies]), rows[drawn], slots[drawn]
+    return copies, rows[drawn], slots[drawn]
 
 
 def _histograms(
-    sample: np.ndarray, rows: np.ndarray, slots: np.ndarray, candidates: np.ndarray
+    sample: np.ndarray, rows: np.ndarray, slots: np.ndarray, candidates: np.ndarray, n_bins: int
 ) -> np.ndarray:
-    """Copies of each class, then distinct rows, by node, candidate input and bin."""
+    """Copies of each class, then distinct rows, by node, candidate input and bin.
+
+    A ``sample`` is the bins of some rows, then a line of their labels and a line of their copies.
+    """
     labels, copies = sample[-2:].take(rows, axis=1)
-    first_cells = (labels.astype(np.intp) * len(candidates) + slots) * MAX_BINS
-    amounts, size = copies + ROW_UNIT, N_CLASSES * len(candidates) * MAX_BINS
-    sums = np.empty((N_CLASSES + 1, *candidates.shape, MAX_BINS))
+    first_cells = (labels.astype(np.intp) * len(candidates) + slots) * n_bins
+    amounts, size = copies + ROW_UNIT, N_CLASSES * len(candidates) * n_bins
+    sums = np.empty((N_CLASSES + 1, *candidates.shape, n_bins))
     for choice, starts in enumerate(candidates.T * sample.shape[1]):
         bins = sample.take(starts.take(slots, mode="wrap") + rows, mode="wrap")
         by_cell = np.bincount(first_cells + bins, amounts, size)
-        sums[:-1, :, choice] = by_cell.reshape(N_CLASSES, -1, MAX_BINS)
+        sums[:-1, :, choice] = by_cell.reshape(N_CLASSES, -1, n_bins)
     distinct = np.floor(sums[:-1] / ROW_UNIT)
     sums[:-1] -= distinct * ROW_UNIT
     sums[-1] = distinct.sum(axis=0)
@@ -170,7 +172,7 @@ def _grow_branch(root: np.ndarray, sample: np.ndarray, rules: _Rules, identity:
     while examined.size:
         first_new = len(nodes)
         candidates = rules.candidates(len(examined), *identity, first_new)
-        histograms = _histograms(sample, rows, slots, candidates)
+        histograms = _histograms(sample, rows, slots, candidates, rules.n_bins)
         nodes = _with_splits(nodes, examined, _best_splits(histograms, candidates, rules))
         left, inputs, thresholds = (
             nodes[name][examined].astype(np.intp).take(slots, mode="wrap") for name in NODE.names[:3]
@@ -202,8 +204,9 @@ def _split_large_nodes(blocks: RDD, work: dict[int, tuple], salts: np.ndarray, r
         sums = {}
         for block in own_blocks:
             for tree, (nodes, examined, candidates) in work.items():
-                sample, rows, slots = _bootstrap(block, salts[tree], nodes, examined)
-                sums[tree] = sums.get(tree, 0) + _histograms(sample, rows, slots, candidates)
+                copies, rows, slots = _bootstrap(block, salts[tree], nodes, examined)
+                sample = np.vstack([block.bins, block.labels, copies])
+                sums[tree] = sums.get(tree, 0) + _histograms(sample, rows, slots, candidates, rules.n_bins)
         return (((tree, shard), histograms) for tree, histograms in sums.items())
 
     return sum_and_decide(
@@ -240,20 +243,23 @@ def _grow_tops(data: BinnedRows, trees: range, salts: np.ndarray, rules: _Rules)
 
 def _grow_trees(data: BinnedRows, trees: range, salts: np.ndarray, rules: _Rules) -> DataFrame:
     context = data.spark.sparkContext
-    tops = _grow_tops(data, trees, salts, rules)
+    tops, bundles = _grow_tops(data, trees, salts, rules), Bundles(data.edges, 256)
 
     def rows_by_node(block: Block) -> Iterator[tuple]:
+        joint = bundles.pack(block.bins)
         for tree, (nodes, small) in tops.items():
-            sample, rows, slots = _bootstrap(block, salts[tree], nodes, small)
+            copies, rows, slots = _bootstrap(block, salts[tree], nodes, small)
+            packed = np.vstack([joint, block.labels + N_CLASSES * copies])
             order = slots.argsort(kind="stable")
             present, starts = np.unique(slots[order], return_index=True)
             for slot, own in zip(present, np.split(rows[order], starts[1:])):
-                yield (tree, int(small[slot])), sample.take(own, axis=1)
+                yield (tree, int(small[slot])), packed.take(own, axis=1)
 
     def grow(group: tuple) -> tuple:
         (tree, node), pieces = group
-        root = tops[tree][0][node : node + 1]
-        return tree, (node, _grow_branch(root, np.hstack(list(pieces)), rules, (tree, node)))
+        root, packed = tops[tree][0][node : node + 1], np.hstack(list(pieces))
+        sample = np.vstack([bundles.unpack(packed[:-1]), packed[-1] % N_CLASSES, packed[-1] // N_CLASSES])
+        return tree, (node, _grow_branch(root, sample, rules, (tree, node)))
 
     tasks = max(context.defaultParallelism, len(trees) * data.size // SHUFFLE_TASK_ROWS)
     branches = data.blocks.flatMap(rows_by_node).groupByKey(tasks).map(grow)
@@ -282,8 +288,9 @@ class Forest(TreeEnsemble):
 
 def fit_forest(data: BinnedRows, settings: ForestSettings) -> Forest:
     """Grow each tree on its own bootstrap sample, with balanced class weights."""
+    n_bins = max(map(len, data.edges), default=0) + 1
     rules = _Rules(
-        settings.max_depth, settings.min_leaf_rows, len(data.edges), data.class_weights(), data.seed
+        settings.max_depth, settings.min_leaf_rows, len(data.edges), n_bins, data.class_weights(), data.seed
     )
     salts, trees = odd_salts(data.seed, settings.n_trees), range(settings.n_trees)
     at_once = max(1, SHUFFLE_ROWS // max(data.size, 1))

@@ -1,142 +1,104 @@
-"""What a boosting task does with its blocks in one pass: route rows, then sum gradients by bin.
+"""One pass of boosting: what a task sums over its blocks, and what follows from the totals.
 
 A row's *margins* are its log-odds so far. Its *slope* and *curvature* are the first and second
 derivative of its weighted loss, per class. A *slot* numbers a leaf among those being examined.
-Lookups use ``mode="wrap"`` only because that skips NumPy's bounds check.
+
+Slopes, curvatures and leaf values are rounded to fixed binary fractions. Their sums are then exact,
+so a model does not depend on how the rows are divided among blocks and tasks.
 """
 
-import math
-from collections.abc import Iterator
-from functools import cached_property
-from itertools import product
+import heapq
 from typing import NamedTuple
 
 import numpy as np
 
 from kerbwatch.functions.severity import N_CLASSES
-from kerbwatch.models.binning import Block
+from kerbwatch.models.binning import Block, Bundles
 from kerbwatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A tree is a list of leaves. All rows start in leaf 0, and each later leaf takes the rows of its
 # `source` leaf whose `input` lies above the `threshold`. A leaf without gain was never made.
-LEAF = np.dtype(
-    [
-        ("source", "u1"),
-        ("threshold", "u1"),
-        ("input", "<u2"),
-        ("gain", "<f4"),
-        ("value", "<f4", N_CLASSES),
-    ]
-)
+CUT = [("source", "u1"), ("threshold", "u1"), ("input", "<u2"), ("gain", "<f4")]
+LEAF = np.dtype([*CUT, ("value", "<f4", N_CLASSES)])
 
-# The best split of a leaf, and whether each of its sides has enough rows for another.
-SPLIT = np.dtype([("gain", float), ("candidate", int), ("can_go_on", bool, 2)])
+# While a tree grows, a leaf knows the `node` whose split made it (the root is 1, and node n has the
+# children 2n and 2n + 1), and whether each side of that split has enough rows for another.
+SPLIT = np.dtype([*CUT, ("node", "<i8"), ("can_go_on", "?", 2)])
 
-# Inputs with few bins are counted together, in joint bins that fit one byte.
-BUNDLE_BINS = 256
-# How much is routed, or summed, at once: little enough to stay in the processor's cache.
+BUNDLE_BINS = 64
+# How much is routed, or weighed up, at once: little enough to stay in the processor's cache.
 ROUTED_TREES = 24
-SUMMED_ROWS = 8000
-SUMMED_SLOTS = 32
+WEIGHED_SLOTS = 32
 
-# A double holds two whole numbers of this many bits exactly.
-HALF_BITS = 26
+GRADIENT_UNIT = 2.0**-20
+VALUE_UNIT = 2.0**-16
 MIN_CURVATURE = 1e-6
+MIN_GAIN = 1e-6
+
+
+class Sapling(NamedTuple):
+    """The tree of an open round: its leaves as ``SPLIT``, and those to examine next, by node."""
+
+    splits: np.ndarray
+    wanted: dict[int, int]
+    allowed_inputs: np.ndarray
+    salt: np.uint32
 
 
 class Step(NamedTuple):
-    """One pass of one fit.
+    """One pass of one fit, over its ``open_rounds``, oldest first.
 
-    ``finished`` are the trees that the stored margins do not include yet. Of the ``live`` trees,
-    the first ``n_closing`` get their leaf values now. The others want the best split of their
-    ``wanted`` leaves, among their ``allowed`` inputs.
+    ``finished`` are the trees that the stored margins do not include yet.
     """
 
     finished: np.ndarray
-    live: np.ndarray
-    n_closing: int
-    wanted: np.ndarray
-    allowed: np.ndarray
-    salts: np.ndarray
+    open_rounds: list[Sapling]
     class_weights: np.ndarray
     held_out: int
     settings: dict
-    precision: type
 
 
 class Candidates:
-    """All splits that the bins allow, as an ``inputs`` and a ``thresholds`` array.
+    """All splits that the bins allow, as an ``inputs`` and a ``thresholds`` array, in that order.
 
     A last, unusable candidate sends every row left, and so carries the totals.
     """
 
     def __init__(self, edges: list[list[float]]):
-        self._sizes = [len(cuts) + 1 for cuts in edges]
-        self._bundles: list[list[int]] = []
-        varying = [place for place, size in enumerate(self._sizes) if size > 1]
-        for place in sorted(varying, key=self._sizes.__getitem__, reverse=True):
-            for bundle in self._bundles:
-                if math.prod(self._shape(bundle)) * self._sizes[place] <= BUNDLE_BINS:
-                    bundle.append(place)
-                    break
-            else:
-                self._bundles.append([place])
-        places = [place for bundle in self._bundles for place in bundle]
-        pairs = [(place, cut) for place in places for cut in range(self._sizes[place] - 1)]
+        self.bundles = Bundles(edges, BUNDLE_BINS)
+        pairs = [(place, cut) for place, cuts in enumerate(edges) for cut in range(len(cuts))]
         self.inputs, self.thresholds = np.array([*pairs, (0, 0)]).T
-
-    def _shape(self, bundle: list[int]) -> list[int]:
-        return [self._sizes[place] for place in bundle]
-
-    @cached_property
-    def _goes_left(self) -> list[np.ndarray]:
-        """For each bundle, 1 where a candidate sends a joint bin to the left."""
-        tables = []
-        for shape in map(self._shape, self._bundles):
-            own_bins = np.unravel_index(np.arange(math.prod(shape)), shape)
-            sides = [own <= np.arange(size - 1)[:, None] for own, size in zip(own_bins, shape)]
-            used = np.column_stack([side.T for side in sides])
-            tables.append(np.zeros((BUNDLE_BINS, used.shape[1])))
-            tables[-1][: len(used)] = used
-        return tables
-
-    def joint_bins(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's joint bin in each bundle."""
-        joint = np.zeros((len(self._bundles), bins.shape[1]), np.uint8)
-        for line, bundle in zip(joint, self._bundles):
-            for place in bundle:
-                line *= self._sizes[place]
-                line += bins[place]
-        return joint.T.copy()
-
-    def left_sums(self, joint: np.ndarray, slots: np.ndarray, n_slots: int, amounts) -> np.ndarray:
-        """Sum each amount by slot over the rows that each candidate sends left, and last over all."""
-        by_bin = np.empty((len(self._bundles), len(amounts), n_slots * BUNDLE_BINS))
-        # A cell is a slot and a joint bin, so moving to the next bundle rewrites only its low byte.
-        cells = (slots * BUNDLE_BINS).astype("<i8")
-        low_bytes = cells.view(np.uint8)[::8]
-        for own_bins, own_sums in zip(joint.T, by_bin):
-            low_bytes[:] = own_bins
-            for place, amount in enumerate(amounts):
-                own_sums[place] = np.bincount(cells, amount, n_slots * BUNDLE_BINS)
-        lefts = [own.reshape(-1, BUNDLE_BINS) @ table for own, table in zip(by_bin, self._goes_left)]
-        totals = np.concatenate([np.bincount(slots, amount, n_slots) for amount in amounts])
-        return np.column_stack([*lefts, totals]).reshape(len(amounts), n_slots, -1)
+        self._tables = []
+        for members in self.bundles.members:
+            own = np.flatnonzero(np.isin(self.inputs[:-1], list(members)))
+            goes_left = [members[place] <= cut for place, cut in zip(self.inputs[own], self.thresholds[own])]
+            self._tables.append((own, np.array(goes_left, float)))
+
+    def left_sums(self, joint: np.ndarray, slots: np.ndarray, n_slots: int, amounts: np.ndarray) -> np.ndarray:
+        """Sums by complex amount, candidate and slot over the rows that the candidate sends left."""
+        sums = np.zeros((len(amounts), len(self.inputs), n_slots), complex)
+        for line, (own, goes_left) in zip(joint, self._tables):
+            cells = line * np.intp(n_slots) + slots
+            by_bin = np.zeros((len(amounts), goes_left.shape[1], n_slots), complex)
+            for totals, amount in zip(by_bin, amounts):
+                np.add.at(totals.ravel(), cells, amount)
+            sums[:, own] = (goes_left @ by_bin.view(float)).view(complex)
+        for totals, amount in zip(sums, amounts):
+            np.add.at(totals[-1], slots, amount)
+        return sums
 
 
 def _route(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """The leaf of each row in each tree."""
     leaves = np.zeros((len(trees), bins.shape[1]), np.uint8)
-    made = trees["gain"] > 0
-    for leaf in np.flatnonzero(made.any(axis=0)):
-        count = np.flatnonzero(made[:, leaf])[-1] + 1
-        split, own = trees[:count, leaf], leaves[:count]
-        moves = bins[split["input"]] > split["threshold"][:, None]
-        moves &= own == split["source"][:, None]
-        target = (made[:count, leaf, None] * leaf).astype(np.uint8)
-        np.maximum(own, moves.view(np.uint8) * target, out=own)
+    numbers = ((trees["gain"] > 0) * np.arange(trees.shape[1])).astype(np.uint8)
+    columns = (side.T[:, :, None] for side in (trees["threshold"], trees["source"], numbers))
+    for inputs, threshold, source, number in zip(trees["input"].T[: int(numbers.max()) + 1], *columns):
+        moves = bins.take(inputs, axis=0) > threshold
+        moves &= leaves == source
+        np.maximum(leaves, moves.view(np.uint8) * number, out=leaves)
     return leaves
 
 
@@ -150,69 +112,37 @@ def margins_of(trees, bins: np.ndarray) -> np.ndarray:
     return margins.T.copy()
 
 
-def _closing_sums(leaves, sampled, slope, curvature, n_leaves: int) -> Iterator[np.ndarray]:
-    """Per closing tree and class: slope and curvature by leaf, and curvature by pair of leaves.
-
-    The pairs, one leaf of this tree and one of each closing tree before it, tell how the values of
-    the earlier trees will change this tree's slopes.
-    """
-    for tree, own in enumerate(leaves.astype(np.intp)):
-        for amount in (*slope, *curvature):
-            yield np.bincount(own, amount * sampled[tree], n_leaves)
-        for earlier, amount in product(leaves[:tree], curvature * sampled[tree]):
-            yield np.bincount(own * n_leaves + earlier, amount, n_leaves * n_leaves)
-
-
-class _Pair:
-    """Two amounts per row as fixed-point halves of one double, so that one sum adds up both."""
-
-    def __init__(self, low: np.ndarray, high: np.ndarray):
-        # Powers of two keep counts exact, and are small enough that no sum overflows its half.
-        self._units = [2.0 ** (math.frexp(np.abs(part).sum())[1] + 2 - HALF_BITS) for part in (low, high)]
-        self.packed = np.rint(low / self._units[0]) + np.rint(high / self._units[1]) * 2**HALF_BITS
-
-    def unpacked(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        high = np.rint(sums * 2.0**-HALF_BITS)
-        return (sums - high * 2**HALF_BITS) * self._units[0], high * self._units[1]
-
-
-def _wanted_rows(wanted: np.ndarray, leaves: np.ndarray, sampled: np.ndarray) -> Iterator[tuple]:
-    """For a few trees at a time: their sampled rows in wanted leaves, their slots, and the slot count."""
-    growing, rows, slots, n_slots = np.flatnonzero(wanted.any(axis=1)), [], [], 0
-    for tree in growing:
-        rows.append(np.flatnonzero(wanted[tree].take(leaves[tree], mode="wrap") & sampled[tree]))
-        slots.append((wanted[tree].cumsum() + (n_slots - 1)).take(leaves[tree][rows[-1]], mode="wrap"))
-        n_slots += np.count_nonzero(wanted[tree])
-        if sum(map(len, rows)) >= SUMMED_ROWS or n_slots >= SUMMED_SLOTS or tree == growing[-1]:
-            yield np.concatenate(rows), np.concatenate(slots), n_slots
-            rows, slots, n_slots = [], [], 0
+def _rounded(values: np.ndarray, unit: float) -> np.ndarray:
+    return np.rint(values / unit) * unit
 
 
 def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Candidates) -> np.ndarray:
     """One block's part of the sums that :func:`decide` needs, as a flat array."""
-    training = np.flatnonzero(block.folds != step.held_out)
-    if len(training) < len(block.folds):
-        block, margins = block.take(training), margins.take(training, axis=1)
-    margins = margins + margins_of(step.finished, block.bins)
+    margins = (margins + margins_of(step.finished, block.bins)).astype(float)
     odds = np.exp(margins - margins.max(axis=0))
-    chance = odds / odds.sum(axis=0)
-    weight = step.class_weights[block.labels]
-    slope = (chance - (block.labels == np.arange(N_CLASSES)[:, None])) * weight
-    curvature = chance * (1 - chance) * (weight * N_CLASSES / (N_CLASSES - 1))
-
-    leaves, n_leaves = _route(step.live, block.bins), step.live.shape[1]
-    sampled = block.uniforms(step.salts) <= np.uint32(step.settings["row_fraction"] * (2**32 - 1))
-    parts = list(_closing_sums(leaves[: step.n_closing], sampled, slope, curvature, n_leaves))
-
-    # A row's slopes add up to 0, so the last is not summed. Splits go by the classes' mean curvature.
-    pairs = [_Pair(*slope[:-1]), _Pair(curvature.mean(axis=0), np.ones(len(weight)))]
-    joint = candidates.joint_bins(block.bins)
-    for rows, slots, n_slots in _wanted_rows(step.wanted, leaves, sampled):
-        amounts = [pair.packed.take(rows, mode="wrap") for pair in pairs]
-        sums = candidates.left_sums(joint.take(rows, axis=0, mode="wrap"), slots, n_slots, amounts)
-        halves = [half for pair, own in zip(pairs, sums) for half in pair.unpacked(own)]
-        parts.append(np.hstack(halves, dtype=step.precision))
-    return np.concatenate([*parts, []], axis=None, dtype=step.precision)
+    chance, weight = odds / odds.sum(axis=0), step.class_weights[block.labels]
+    slope = _rounded((chance - (block.labels == np.arange(N_CLASSES)[:, None])) * weight, GRADIENT_UNIT)
+    curvature = _rounded(chance * (1 - chance) * (weight * N_CLASSES / (N_CLASSES - 1)), GRADIENT_UNIT)
+
+    leaves = _route(np.array([tree.splits for tree in step.open_rounds], SPLIT), block.bins)
+    uniforms = block.uniforms(np.array([tree.salt for tree in step.open_rounds]))
+    sampled = (uniforms <= int(step.settings["row_fraction"] * (2**32 - 1))) & (block.folds != step.held_out)
+    n_leaves, oldest = step.settings["max_leaves"], leaves[0].astype(np.intp)
+    by_leaf = [np.bincount(oldest, amount * sampled[0], n_leaves) for amount in (*slope, *curvature)]
+
+    rows, slots, n_slots = [], [], 0
+    for tree, own_leaves, own_sample in zip(step.open_rounds, leaves, sampled):
+        slot_of_leaf = np.full(n_leaves, -1)
+        slot_of_leaf[list(tree.wanted.values())] = range(n_slots, n_slots + len(tree.wanted))
+        own_slots = slot_of_leaf.take(own_leaves)
+        rows.append(np.flatnonzero((own_slots >= 0) & own_sample))
+        slots.append(own_slots[rows[-1]])
+        n_slots += len(tree.wanted)
+    rows, slots = np.concatenate(rows), np.concatenate(slots)
+    # A row's slopes add up to 0, so the last is not summed. A complex number carries two amounts.
+    amounts = np.array([slope[0] + 1j * slope[1], curvature.sum(axis=0) + 1j]).take(rows, axis=1)
+    joint = candidates.bundles.pack(block.bins).T.copy().take(rows, axis=0).T
+    return np.concatenate([*by_leaf, candidates.left_sums(joint, slots, n_slots, amounts).view(float)], None)
 
 
 def _shrunk(slope: np.ndarray, step: Step) -> np.ndarray:
@@ -220,49 +150,76 @@ def _shrunk(slope: np.ndarray, step: Step) -> np.ndarray:
 
 
 def _stiffened(curvature: np.ndarray, step: Step) -> np.ndarray:
-    return np.maximum(curvature, MIN_CURVATURE) + step.settings["l2_penalty"]
-
+    return curvature + max(step.settings["l2_penalty"], MIN_CURVATURE)
 
-def _leaf_values(sums: np.ndarray, step: Step) -> np.ndarray:
-    """Penalised Newton steps for the closing trees, in order, from their :func:`_closing_sums`."""
-    n_leaves = step.live.shape[1]
-    values = np.zeros((step.n_closing, N_CLASSES, n_leaves))
-    for tree in range(step.n_closing):
-        size = values[tree].size
-        own, pairs, sums = np.split(sums, [2 * size, (2 + tree * n_leaves) * size])
-        slope, curvature = own.reshape(2, N_CLASSES, n_leaves)
-        pairs = pairs.reshape(tree, N_CLASSES, n_leaves, n_leaves)
-        slope = slope + np.einsum("tcab,tcb->ca", pairs, values[:tree])
-        values[tree] = -step.settings["learning_rate"] * _shrunk(slope, step) / _stiffened(curvature, step)
-    return values.swapaxes(1, 2)
 
-
-def _best_splits(left: np.ndarray, allowed: np.ndarray, step: Step) -> np.ndarray:
-    """Each slot's best allowed candidate, from the slopes, curvature and rows that each sends left."""
+def _best_splits(sums: np.ndarray, allowed: np.ndarray, step: Step, candidates: Candidates) -> np.ndarray:
+    """Each slot's best allowed split, from its :meth:`Candidates.left_sums`; ties go to the first."""
 
     def merit(side: np.ndarray) -> np.ndarray:
-        *slopes, curvature, _ = side
-        squares = sum(_shrunk(slope, step) ** 2 for slope in (*slopes, -sum(slopes)))
-        return squares / _stiffened(curvature, step)
+        first, second, curvature, _ = side
+        squares = sum(_shrunk(slope, step) ** 2 for slope in (first, second, first + second))
+        return squares / _stiffened(curvature / N_CLASSES, step)
 
-    whole, min_rows = left[..., -1:], max(1, step.settings["min_leaf_rows"])
+    left = np.array([sums[0].real, sums[0].imag, sums[1].real, sums[1].imag])
+    whole, min_rows = left[:, -1:], max(1, step.settings["min_leaf_rows"])
     right = whole - left
     gain = merit(left) + merit(right) - merit(whole)
     gain *= allowed & (np.minimum(left[-1], right[-1]) >= min_rows)
-    best = np.arange(len(gain)), gain.argmax(axis=1)
-    splits = np.zeros(len(gain), SPLIT)
-    splits["gain"], splits["candidate"] = gain[best], best[1]
+    best = gain.argmax(axis=0), np.arange(gain.shape[1])
+    splits = np.zeros(gain.shape[1], SPLIT)
+    splits["input"], splits["threshold"] = candidates.inputs[best[0]], candidates.thresholds[best[0]]
+    splits["gain"] = gain[best]
     splits["can_go_on"] = np.column_stack([left[-1][best], right[-1][best]]) >= 2 * min_rows
     return splits
 
 
-def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple[np.ndarray, np.ndarray]:
-    """From the sums over all rows: the closing leaf values, and each wanted leaf's best split."""
-    trees = np.nonzero(step.wanted)[0]
-    shape = (len(trees), N_CLASSES + 1, len(candidates.inputs))
-    by_slot = sums[len(sums) - math.prod(shape) :].reshape(shape).swapaxes(0, 1)
-    allowed, splits = step.allowed[:, candidates.inputs], np.zeros(len(trees), SPLIT)
-    for first in range(0, len(trees), SUMMED_SLOTS):
-        some = slice(first, first + SUMMED_SLOTS)
-        splits[some] = _best_splits(by_slot[:, some], allowed[trees[some]], step)
-    return _leaf_values(sums, step), splits
+def _grown(tree: Sapling, found: np.ndarray, max_depth: int) -> Sapling:
+    """Rebuild a tree by always making the best split known, given those ``found`` for its wanted leaves.
+
+    Deeper splits can only push a known one back in that order. So what is left out now never comes
+    in, and examining a level per pass gives the same tree as examining each leaf when it is made.
+    """
+    found["node"] = list(tree.wanted)
+    known = np.concatenate((tree.splits, found), dtype=SPLIT)
+    gains, nodes, can_go_on = (known[name].tolist() for name in ("gain", "node", "can_go_on"))
+    places = {node: place for place, node in enumerate(nodes) if gains[place] > MIN_GAIN}
+    queue, made, sources, wanted = [(0.0, 1, 0)] if 1 in places else [], [], [], {}
+    while queue and len(made) + 1 < len(tree.splits):
+        _, node, source = heapq.heappop(queue)
+        made.append(place := places[node])
+        sources.append(source)
+        for child, leaf, goes_on in zip((2 * node, 2 * node + 1), (source, len(made)), can_go_on[place]):
+            if child in places:
+                heapq.heappush(queue, (-gains[places[child]], child, leaf))
+            elif goes_on and node in tree.wanted and child < 2**max_depth:
+                wanted[child] = leaf
+    splits = np.zeros_like(tree.splits)
+    splits[1 : len(made) + 1] = known[made]
+    splits["source"][1 : len(made) + 1] = sources
+    return tree._replace(splits=splits, wanted=wanted)
+
+
+def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple[np.ndarray | None, list[Sapling]]:
+    """From the sums over all rows: the oldest tree if it was fully grown, and the rounds still open."""
+    n_leaves, oldest = step.settings["max_leaves"], step.open_rounds[0]
+    by_leaf, by_slot = np.split(sums, [2 * N_CLASSES * n_leaves])
+    counts = [len(tree.wanted) for tree in step.open_rounds]
+    by_slot = by_slot.view(complex).reshape(2, len(candidates.inputs), sum(counts))
+    allowed = np.array([tree.allowed_inputs for tree in step.open_rounds]).T[candidates.inputs]
+    allowed, found = allowed.repeat(counts, axis=1), np.zeros(sum(counts), SPLIT)
+    for first in range(0, len(found), WEIGHED_SLOTS):
+        some = slice(first, first + WEIGHED_SLOTS)
+        found[some] = _best_splits(by_slot[..., some], allowed[:, some], step, candidates)
+    still_open = [
+        _grown(tree, own, step.settings["max_depth"]) if tree.wanted else tree
+        for tree, own in zip(step.open_rounds, np.split(found, np.cumsum(counts)))
+    ]
+    if oldest.wanted:
+        return None, still_open
+    closed, (slope, curvature) = np.zeros(n_leaves, LEAF), by_leaf.reshape(2, N_CLASSES, n_leaves)
+    for name, _ in CUT:
+        closed[name] = oldest.splits[name]
+    newton_step = -_shrunk(slope, step) / _stiffened(curvature, step)
+    closed["value"] = _rounded(step.settings["learning_rate"] * newton_step, VALUE_UNIT).T
+    return closed, still_open[1:]

@@ -1,16 +1,20 @@
 """Choose the columns of the feature matrix that models may see, and turn them into numbers."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.numbers import translate
 from kerbwatch.operators.cleaning import LABEL_SUFFIX, null_infinities, numeric_columns, quoted
-from kerbwatch.operators.ordering import top_per_group
-from kerbwatch.operators.profiling import UNUSABLE_PERCENT, describe_numbers, melt
+from kerbwatch.operators.joins import look_up
+from kerbwatch.operators.ordering import with_running_sums
+from kerbwatch.operators.profiling import UNUSABLE_PERCENT, describe_numbers, melt, name_at
 from kerbwatch.session import in_parallel
+from kerbwatch.sources import files
 from kerbwatch.sources.schemas import COLLISIONS, KEY
+from kerbwatch.staging import stage
 
 INPUTS = "inputs"
 
@@ -48,49 +52,88 @@ OUTCOMES = (
     "cluster_serious_rate",
 )
 
-# A text column with more values than this is free text or an identifier, not a category.
-MAX_CATEGORIES = 250
+# Up to this many categories of a column are written into the plan; more are looked up by a join.
+INLINE_CATEGORIES = 250
+
+CODE_SCHEMA = "feature string, category string, code bigint"
 
 
 @dataclass(frozen=True)
 class InputSpec:
-    """The ordered ``features`` of a model, with what it takes to encode them."""
+    """The ordered ``features`` of a model, with what it takes to encode them.
+
+    Numbers have ``medians``. Texts have their sorted ``categories``, or, if they have many, their
+    number in ``wide`` and their places in the stored table ``codes``.
+    """
 
     features: list[str]
     medians: dict[str, float]
     categories: dict[str, list[str]]
+    wide: dict[str, int] = field(default_factory=dict)
+    codes: DataFrame | None = None
 
-    def encoded(self) -> list[Column]:
-        """The features of a matrix as doubles without nulls.
+    def assemble(self, df: DataFrame) -> DataFrame:
+        """Add the features as the array ``inputs`` of doubles without nulls; those that ``df`` lacks are 0.
 
-        A missing number becomes the median. A text becomes its place among the sorted
+        A missing or infinite number becomes the median. A text becomes its place among the sorted
         categories; null and unseen texts come after them all.
         """
-
-        def encode(name: str) -> Column:
-            if name in self.medians:
-                value = f"double({quoted(name)})"
-                return F.expr(f"if(abs({value}) < double('inf'), {value}, {self.medians[name]!r}D)")
-            places = {text: place for place, text in enumerate(self.categories[name])}
-            return F.coalesce(translate(F.col(quoted(name)), places), F.lit(len(places))).cast("double")
-
-        return [encode(name).alias(name) for name in self.features]
-
-    def assemble(self, df: DataFrame) -> DataFrame:
-        """Add the features as the array ``inputs``; those that ``df`` lacks are 0."""
-        present = set(df.columns)
-        values = [f"double({quoted(name) if name in present else 0})" for name in self.features]
-        return df.withColumn(INPUTS, F.expr(f"array({', '.join(values)})"))
-
-
-def _categories(rows: DataFrame, columns: list[str]) -> dict[str, dict[str, int]]:
-    """The sorted values of each text column that has few enough, with their counts."""
-    counts = melt(rows, columns, "string").dropna().groupBy("place", "value").count()
-    found = {name: {} for name in columns}
-    head = top_per_group(counts, ["place"], ["value"], MAX_CATEGORIES + 1, "rank")
-    for place, value, count, _ in sorted(head.collect()):
-        found[columns[place]][value] = count
-    return {name: values for name, values in found.items() if len(values) <= MAX_CATEGORIES}
+        joined, values = self._encoded(df)
+        return joined.select(*map(quoted, df.columns), F.array(*values).alias(INPUTS))
+
+    def encode(self, df: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns, and the inputs of :meth:`assemble` as columns of their own."""
+        joined, values = self._encoded(df)
+        return joined.select(*kept, *(value.alias(name) for value, name in zip(values, self.features)))
+
+    def imputed_count(self, df: DataFrame) -> Column:
+        """How many of a row's inputs take a median."""
+        missing = (f"if({_is_finite(name)}, 0, 1)" for name in df.columns if name in self.medians)
+        return F.expr(" + ".join(["0", *missing]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the specification as JSON, and any table of codes as Parquet."""
+        files.write_json(spark, f"{folder}/inputs.json", vars(self) | {"codes": None})
+        if self.wide:
+            self.codes.write.parquet(f"{folder}/codes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what :meth:`save` wrote."""
+        fields = files.read_json(spark, f"{folder}/inputs.json")
+        if fields["wide"]:
+            fields["codes"] = spark.read.schema(CODE_SCHEMA).parquet(files.escape_glob(f"{folder}/codes"))
+        return cls(**fields)
+
+    def _encoded(self, df: DataFrame) -> tuple[DataFrame, list[Column]]:
+        present, values = set(df.columns), []
+        for number, name in enumerate(self.features):
+            if name not in present:
+                values.append(F.lit(0.0))
+            elif name in self.medians:
+                values.append(F.expr(f"if({_is_finite(name)}, double({quoted(name)}), {self.medians[name]!r}D)"))
+            elif name in self.categories:
+                places = {text: place for place, text in enumerate(self.categories[name])}
+                values.append(F.ifnull(translate(F.col(quoted(name)), places), F.lit(len(places))).cast("double"))
+            else:
+                key, code = f"_category_{number}", f"_code_{number}"
+                own = self.codes.where(F.col("feature") == name).select("category", "code").toDF(key, code)
+                df = look_up(df.withColumn(key, F.col(quoted(name))), own, [key])
+                values.append(F.ifnull(F.col(code), F.lit(self.wide[name])).cast("double"))
+        return df, values
+
+
+def _is_finite(name: str) -> str:
+    return f"abs(double({quoted(name)})) < double('inf')"
+
+
+def _ranked_texts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each ``category`` of each ``feature`` with its ``code``, and the feature's counts of rows and categories."""
+    counts = melt(rows, columns, "string").dropna().groupBy("place", "value").agg(F.count("*").alias("n"))
+    ranked = with_running_sums(counts.withColumn("distinct", F.lit(1)), ["place"], ["value"], ["n", "distinct"])
+    return ranked.withColumn("feature", name_at(columns)).selectExpr(
+        "feature", "distinct_so_far - 1 AS code", "value AS category", "n_total", "distinct_total"
+    )
 
 
 def fit_inputs(rows: DataFrame) -> InputSpec:
@@ -103,9 +146,9 @@ def fit_inputs(rows: DataFrame) -> InputSpec:
     usable = rows.drop(*(c for c in rows.columns if c in barred or c.endswith(LABEL_SUFFIX)))
     texts = [name for name, kind in usable.dtypes if kind == "string"]
     numbers = null_infinities(usable.select(*map(quoted, numeric_columns(usable))))
-    n_rows, statistics, text_counts = in_parallel(
+    n_rows, statistics, ranked = in_parallel(
         rows.sparkSession,
-        [rows.count, lambda: describe_numbers(numbers).collect(), lambda: _categories(usable, texts)],
+        [rows.count, lambda: describe_numbers(numbers).collect(), lambda: _ranked_texts(usable, texts)],
     )
 
     def is_filled(n_values: int) -> bool:
@@ -117,8 +160,12 @@ def fit_inputs(rows: DataFrame) -> InputSpec:
         if is_filled(column.n_values)
         and (column.std or column.n_values < n_rows or column.feature not in COLLISIONS.names)
     }
-    categories = {
-        name: list(counts) for name, counts in text_counts.items() if is_filled(sum(counts.values()))
-    }
-    features = [name for name in usable.columns if name in medians or name in categories]
-    return InputSpec(features, medians, categories)
+    categories, wide = {}, {}
+    for row in sorted(ranked.where(F.col("code") < INLINE_CATEGORIES).collect()):
+        if is_filled(row.n_total) and row.distinct_total > INLINE_CATEGORIES:
+            wide[row.feature] = row.distinct_total
+        elif is_filled(row.n_total):
+            categories.setdefault(row.feature, []).append(row.category)
+    codes = ranked.where(F.col("feature").isin(list(wide))).select("feature", "category", "code")
+    features = [name for name in usable.columns if name in medians | categories | wide]
+    return InputSpec(features, medians, categories, wide, stage(codes) if wide else None)

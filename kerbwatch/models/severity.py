@@ -1,6 +1,6 @@
 """A trained severity model: its name, its ordered inputs and its classifier, saved together."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ class SeverityModel:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction``, ``p_fatal``, ``p_serious`` and ``p_slight``.
 
-        ``df`` has the array ``inputs`` or else feature columns, of which absent ones count as 0.
+        ``df`` has the array ``inputs`` or else feature columns, which are encoded as in training.
         """
         assembled = df if INPUTS in df.columns else self.inputs.assemble(df)
         chances = F.col("probabilities")
@@ -51,7 +51,8 @@ class SeverityModel:
         """Publish the model and its feature list as one version of ``models/NAME``."""
         with workspace[f"models/{self.name}"].new_version() as folder:
             self.classifier.save(folder)
-            about = {"name": self.name, "family": self.family, "inputs": asdict(self.inputs)}
+            self.inputs.save(workspace.spark, folder)
+            about = {"name": self.name, "family": self.family}
             files.write_json(workspace.spark, f"{folder}/model.json", about)
 
 
@@ -60,4 +61,4 @@ def load_model(workspace: Workspace, *names: str) -> SeverityModel:
     folder = workspace.first_of(*(f"models/{name}" for name in names or SCORING_ORDER)).latest()
     about = files.read_json(workspace.spark, f"{folder}/model.json")
     classifier = FAMILIES[about["family"]].load(workspace.spark, folder)
-    return SeverityModel(about["name"], InputSpec(**about["inputs"]), classifier)
+    return SeverityModel(about["name"], InputSpec.load(workspace.spark, folder), classifier)

@@ -19,6 +19,10 @@ from kerbwatch.operators.sampling import add_folds, add_split, labelled
 from kerbwatch.session import in_parallel, materialize, small_table
 from kerbwatch.settings import TrainingSettings
 from kerbwatch.sources.schemas import KEY
+from kerbwatch.staging import stage
+
+# Each fit of a forest shuffles its rows, so only this many folds are fitted at a time.
+CONCURRENT_FOLDS = 2
 
 
 @dataclass(frozen=True)
@@ -46,18 +50,17 @@ class Examples:
         """The same examples, dealt into stratified folds."""
         return Examples(materialize(add_folds(self.rows, folds, seed)), self.inputs)
 
-    def binned(self, seed: int) -> BinnedRows:
+    def binned(self, settings: TrainingSettings) -> BinnedRows:
         """The examples as the tree learners scan them."""
-        return BinnedRows(self.rows, len(self.inputs.features), seed)
+        return BinnedRows(self.rows, len(self.inputs.features), settings.seed, settings.max_bins)
 
 
 def prepare_examples(matrix: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Examples:
     """Split the labelled rows of a feature matrix and encode their inputs."""
-    rows = materialize(add_split(labelled(matrix), settings.test_share, settings.seed))
+    rows = stage(add_split(labelled(matrix), settings.test_share, settings.seed))
     seen = rows.where("split_name = 'train'") if settings.inputs_from_training_rows else rows
-    inputs, kept = fit_inputs(seen), [KEY, "label", "split_name"]
-    encoded = inputs.assemble(rows.select(*kept, *inputs.encoded()))
-    return Examples(materialize(encoded.select(*kept, INPUTS)), inputs)
+    inputs = fit_inputs(seen)
+    return Examples(materialize(inputs.assemble(rows).select(KEY, "label", "split_name", INPUTS)), inputs)
 
 
 def fit_model(
@@ -71,9 +74,9 @@ def fit_model(
     if family == "logistic":
         classifier = fit_logistic(examples.rows, settings.logistic)
     elif family == "forest":
-        classifier = fit_forest(examples.binned(settings.seed), settings.forest)
+        classifier = fit_forest(examples.binned(settings), settings.forest)
     else:
-        classifier = fit_boosted(examples.binned(settings.seed), settings.boosted)
+        classifier = fit_boosted(examples.binned(settings), settings.boosted)
     return SeverityModel(family, examples.inputs, classifier)
 
 
@@ -93,10 +96,10 @@ def cross_validate(
     if family == "boosted":
         # Boosting takes many short passes, which the folds can share.
         fits = [Fit(settings.boosted, fold) for fold in folds]
-        boost(folded.binned(settings.seed), fits)
+        boost(folded.binned(settings), fits)
         counts = held_out_outcomes(spark, fits)
     else:
-        counts = union_all(in_parallel(spark, [partial(outcomes, fold) for fold in folds]))
+        counts = union_all(in_parallel(spark, [partial(outcomes, fold) for fold in folds], CONCURRENT_FOLDS))
     all_folds = Window.partitionBy()
     return overall_metrics(counts).select(
         F.col(MODEL).alias("fold"),

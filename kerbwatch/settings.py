@@ -6,6 +6,7 @@ from dataclasses import dataclass, is_dataclass, replace
 MISSING_CODE = -1
 DATE_FORMAT = "d/M/yyyy"
 SEED = 42
+MAX_BINS = 32
 
 
 @dataclass(frozen=True)
@@ -15,7 +16,8 @@ class MatrixSettings:
     collisions: str = "data/raw/collisions.csv"
     vehicles: str = "data/raw/vehicles.csv"
     casualties: str = "data/raw/casualties.csv"
-    code_labels: str = "data/raw/code_labels.csv"
+    # Without a code list, each code is its own label.
+    code_labels: str = ""
     missing_code: int = MISSING_CODE
     date_format: str = DATE_FORMAT
     output_format: str = "parquet"
@@ -62,16 +64,18 @@ class BoostingSettings:
     l2_penalty: float = 1.0
     min_leaf_rows: int = 20
     max_leaves: int = 31
+    # How many earlier rounds may still be growing while a tree chooses its splits; never more than
+    # max_depth are. From max_depth on, a round costs one pass over the rows; at 0, one per level.
+    max_lag: int = 12
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Every trial is boosted to the first of ``rounds``; the best ones go on to the next."""
+    """Each trial draws its settings at random, its number of rounds from the range ``rounds``."""
 
     n_trials: int = 30
     folds: int = 3
-    rounds: tuple[int, ...] = (100, 200, 400, 600)
-    promoted_share: float = 0.25
+    rounds: tuple[int, int] = (100, 600)
 
 
 @dataclass(frozen=True)
@@ -88,6 +92,8 @@ class TrainingSettings:
     selection_metric: str = "f1_weighted"
     # Choose inputs, categories and medians from the training rows instead of all labelled rows.
     inputs_from_training_rows: bool = False
+    # The tree learners cut each input into at most this many bins, up to 256.
+    max_bins: int = MAX_BINS
     experiment: str = "collision_severity"
     logistic: LogisticSettings = LogisticSettings()
     forest: ForestSettings = ForestSettings()
@@ -95,6 +101,14 @@ class TrainingSettings:
     search: SearchSettings = SearchSettings()
 
 
+@dataclass(frozen=True)
+class ReleaseSettings:
+    """The accuracy below which a model no longer holds, and the p-value below which an input has drifted."""
+
+    performance_threshold: float = 0.7
+    drift_threshold: float = 0.05
+
+
 @dataclass(frozen=True)
 class Settings:
     """One configuration for all phases. ``workspace`` is the folder that receives the outputs."""
@@ -103,6 +117,7 @@ class Settings:
     matrix: MatrixSettings = MatrixSettings()
     hotspots: HotspotSettings = HotspotSettings()
     training: TrainingSettings = TrainingSettings()
+    release: ReleaseSettings = ReleaseSettings()
 
 
 def load_settings(path: str) -> Settings:

@@ -1,7 +1,5 @@
 """The distributed forest and boosting against plain single-machine versions, and on held-out rows."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
@@ -11,6 +9,7 @@ from kerbwatch.models.boosting import Fit, boost, fit_boosted
 from kerbwatch.models.forest import fit_forest
 from kerbwatch.session import materialize
 from kerbwatch.settings import BoostingSettings, ForestSettings
+from kerbwatch.staging import stage
 from tests.support import column
 
 N_ROWS = 1200
@@ -65,61 +64,75 @@ def gradients(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (chance - np.eye(3)[LABELS]) * weight, 1.5 * chance * (1 - chance) * weight
 
 
-def leaves_of(tree: np.ndarray, edges) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's leaf in a boosted tree, and each leaf's depth."""
-    leaves, depths = np.zeros(N_ROWS, int), np.zeros(len(tree), int)
-    for leaf in np.flatnonzero(tree["gain"]):
-        source, place = tree["source"][leaf], tree["input"][leaf]
-        leaves[(leaves == source) & (INPUTS[:, place] > edges[place][tree["threshold"][leaf]])] = leaf
-        depths[[source, leaf]] = depths[source] + 1
-    return leaves, depths
-
-
-@pytest.mark.parametrize(("rate", "pace"), [(0.3, 1), (0.1, 4)])
-def test_boosting_takes_newton_steps_on_the_best_splits(data, rows, monkeypatch, rate, pace):
-    monkeypatch.setattr(boosting, "STORE_PASSES", 3)
-    monkeypatch.setattr(boosting, "CHECKPOINT_PASSES", 6)
-    settings = BoostingSettings(22, 3, rate, 1.0, 1.0, l1_penalty=2, l2_penalty=5, max_leaves=6)
-    model = fit_boosted(data, settings)
-
-    def shrunk(slope):
-        return np.sign(slope.sum(axis=0)) * np.maximum(abs(slope.sum(axis=0)) - 2, 0)
-
-    def merit(own, slope, curvature):
-        return (shrunk(slope[own]) ** 2).sum() / (curvature[own].sum() / 3 + 5)
-
-    def step(leaves, slope, curvature):
-        owns = [leaves == leaf for leaf in range(6)]
-        return -rate * np.array([shrunk(slope[o]) / (curvature[o].sum(axis=0) + 5) for o in owns])[leaves]
-
-    sides = [INPUTS[:, place] <= edge for place, cuts in enumerate(data.edges) for edge in cuts]
-    history, one_by_one = [np.zeros((N_ROWS, 3))], np.zeros((N_ROWS, 3))
-    for number, tree in enumerate(unpacked(model)):
-        # A root is split three passes before its tree closes, with the rounds finished by then.
-        pass_start = number - number % pace
-        early = gradients(history[max(0, pass_start - 3 * pace)])
-        best = max(merit(left, *early) + merit(~left, *early) for left in sides)
-        assert tree["gain"][1] == pytest.approx(best - merit(slice(None), *early), rel=1e-3)
-
-        leaves, depths = leaves_of(tree, data.edges)
-        assert depths.max() <= 3 and np.bincount(leaves).min() >= settings.min_leaf_rows
-        slope, curvature = gradients(history[pass_start])
-        slope += curvature * (history[-1] - history[pass_start])
-        history.append(history[-1] + step(leaves, slope, curvature))
-        one_by_one += step(leaves, *gradients(one_by_one))
-    assert len(history) == 23
-    assert probabilities(model, rows) == pytest.approx(softmax(history[-1]), abs=1e-5)
-    assert softmax(history[-1]) == pytest.approx(softmax(one_by_one), abs=0.01)
-
-
-def test_fits_that_share_passes_equal_separate_fits(data, monkeypatch):
+def sequential_booster(settings: BoostingSettings) -> tuple[list[list[tuple]], np.ndarray]:
+    """Textbook boosting on the raw inputs: each tree's (leaf, input, cut) in order, and the margins."""
+
+    def shrunk(own):
+        return np.sign(slope[own].sum(axis=0)) * np.maximum(abs(slope[own].sum(axis=0)) - settings.l1_penalty, 0)
+
+    def merit(own):
+        return (shrunk(own) ** 2).sum() / (curvature[own].sum() / 3 + settings.l2_penalty)
+
+    margins, trees = np.zeros((N_ROWS, 3)), []
+    for _ in range(settings.n_rounds):
+        (slope, curvature), leaves, depths, splits = gradients(margins), [np.ones(N_ROWS, bool)], [0], []
+        while len(leaves) < settings.max_leaves:
+            options = {
+                (leaf, place, cut): merit(own & (values <= cut)) + merit(own & (values > cut)) - merit(own)
+                for leaf, own in enumerate(leaves)
+                for place, values in enumerate(INPUTS.T)
+                for cut in np.unique(values)
+                if depths[leaf] < settings.max_depth
+                and settings.min_leaf_rows <= (values[own] <= cut).sum() <= own.sum() - settings.min_leaf_rows
+            }
+            if max(options.values(), default=0) <= 1e-6:
+                break
+            splits.append(max(options, key=options.get))
+            leaf, place, cut = splits[-1]
+            leaves.append(leaves[leaf] & (INPUTS[:, place] > cut))
+            leaves[leaf], depths[leaf] = leaves[leaf] & ~leaves[-1], depths[leaf] + 1
+            depths.append(depths[leaf])
+        for own in leaves:
+            margins[own] -= settings.learning_rate * shrunk(own) / (curvature[own].sum(axis=0) + settings.l2_penalty)
+        trees.append(splits)
+    return trees, margins
+
+
+def splits_of(tree: np.ndarray, edges) -> list[tuple]:
+    made = tree[tree["gain"] > 0]
+    return [(leaf, place, edges[place][cut]) for leaf, place, cut in made[["source", "input", "threshold"]]]
+
+
+def test_boosting_without_lag_is_sequential_boosting(data, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "STORE_PASSES", 8)
+    monkeypatch.setattr(boosting, "CHECKPOINT_PASSES", 16)
+    settings = BoostingSettings(7, 4, 0.3, 1.0, 1.0, l1_penalty=2, l2_penalty=5, max_leaves=6, max_lag=0)
+    model, (trees, margins) = fit_boosted(data, settings), sequential_booster(settings)
+    assert [splits_of(tree, data.edges) for tree in unpacked(model)] == trees
+    assert probabilities(model, rows) == pytest.approx(softmax(margins), abs=1e-4)
+
+
+def test_with_lag_every_round_still_takes_a_newton_step_on_fresh_gradients(data):
+    settings = BoostingSettings(22, 3, 0.1, 1.0, 1.0, l1_penalty=0, l2_penalty=5, max_leaves=6)
+    margins = np.zeros((N_ROWS, 3))
+    for tree in unpacked(fit_boosted(data, settings)):
+        leaves, (slope, curvature) = np.zeros(N_ROWS, int), gradients(margins)
+        for new, (leaf, place, cut) in enumerate(splits_of(tree, data.edges), start=1):
+            leaves[(leaves == leaf) & (INPUTS[:, place] > cut)] = new
+        assert leaves.max() > 0 and np.bincount(leaves).min() >= settings.min_leaf_rows
+        for leaf, own in enumerate(leaves == np.arange(6)[:, None]):
+            step = -0.1 * slope[own].sum(axis=0) / (curvature[own].sum(axis=0) + 5)
+            assert tree["value"][leaf] == pytest.approx(step, abs=2e-5)
+        margins += tree["value"][leaves]
+
+
+def test_fits_that_share_passes_and_one_copy_of_the_rows_equal_separate_fits(data, monkeypatch):
     monkeypatch.setattr(binning, "FAN_IN", 2)
-    monkeypatch.setattr(boosting, "SINGLE_PRECISION_ROWS", 0)
     short, long = BoostingSettings(3, 2, max_leaves=4), BoostingSettings(4, 3, max_leaves=7)
     together, alone = [Fit(short, 0), Fit(long, 1)], Fit(long, 1)
     boost(data, together)
     boost(data, [alone])
-    assert together[1].trees["value"] == pytest.approx(alone.trees["value"], abs=1e-6)
+    assert (together[1].trees == alone.trees).all()
     assert (together[1].outcomes == alone.outcomes).all()
     assert (alone.outcomes.sum(axis=1) == np.bincount(LABELS[1::3])).all()
 
@@ -140,7 +153,7 @@ def test_boosting_survives_the_loss_of_its_cache(data, monkeypatch):
     assert (disturbed.trees == undisturbed.trees).all()
 
 
-def test_held_out_rows_never_train_and_a_fit_can_go_on(spark, data):
+def test_held_out_rows_never_train(spark, data):
     spoiled = np.where(np.arange(N_ROWS) % 3 == 1, 0, LABELS)
     settings = BoostingSettings(4, 3)
     honest, blind = Fit(settings, 1), Fit(settings, 1)
@@ -148,11 +161,6 @@ def test_held_out_rows_never_train_and_a_fit_can_go_on(spark, data):
     boost(BinnedRows(as_rows(spark, INPUTS, spoiled), INPUTS.shape[1], 42), [blind])
     assert honest.trees["value"] == pytest.approx(blind.trees["value"], abs=1e-6)
 
-    so_far, honest.settings = honest.trees.copy(), replace(settings, n_rounds=7)
-    boost(data, [honest])
-    assert (honest.trees[:4] == so_far).all()
-    assert honest.trees["value"][4:].any(axis=(1, 2)).tolist() == [True] * 3
-
 
 def test_forest_nodes_hold_the_best_split_of_their_bootstrap_rows(data):
     settings = ForestSettings(n_trees=4, max_depth=7, min_leaf_rows=5)
@@ -186,12 +194,21 @@ def test_forest_nodes_hold_the_best_split_of_their_bootstrap_rows(data):
         check(nodes, 0, block.bins[:, copies > 0], weights[copies > 0], 0)
 
 
-def test_a_forest_grown_and_applied_in_instalments_is_the_same(data, rows, monkeypatch):
+def test_a_forest_grown_in_instalments_and_read_from_files_is_the_same(data, rows, monkeypatch):
     settings = ForestSettings(n_trees=3, max_depth=4)
     whole = probabilities(fit_forest(data, settings), rows)
     monkeypatch.setattr(forest, "SHUFFLE_ROWS", 2 * N_ROWS)
-    monkeypatch.setattr(ensemble, "INSTALMENT_BYTES", 1)
-    assert probabilities(fit_forest(data, settings), rows) == pytest.approx(whole)
+    monkeypatch.setattr(ensemble, "BROADCAST_MODEL_BYTES", 1)
+    model, stored = fit_forest(data, settings), stage(rows)
+    assert probabilities(model, stored) == pytest.approx(whole)
+    assert model.add_probabilities(stored).inputFiles() == stored.inputFiles()
+
+
+def test_bundles_hold_all_bins_in_fewer_bytes():
+    sizes = [256, 1, 2, 2, 3, 32, 7, 5, 2]
+    bins = np.random.default_rng(3).integers(sizes, size=(500, len(sizes))).T.astype(np.uint8)
+    bundles = binning.Bundles([[0.0] * (size - 1) for size in sizes], 256)
+    assert len(bundles.pack(bins)) == 3 and (bundles.unpack(bundles.pack(bins)) == bins).all()
 
 
 @pytest.mark.parametrize(
@@ -207,7 +224,8 @@ def test_trees_learn_an_interaction(spark, data, fit, settings):
     assert importances[3] == 0 and importances[4] < min(importances[:3])
 
 
-def test_bins_hold_equal_shares_of_a_continuous_input(spark):
+@pytest.mark.parametrize("max_bins", [32, 128])
+def test_bins_hold_equal_shares_of_a_continuous_input(spark, max_bins):
     values = np.random.default_rng(2).lognormal(size=(640, 1))
-    [edges] = BinnedRows(as_rows(spark, values, LABELS), 1, 42).edges
-    assert np.bincount(np.searchsorted(edges, values[:, 0])).tolist() == [20] * 32
+    [edges] = BinnedRows(as_rows(spark, values, LABELS), 1, 42, max_bins).edges
+    assert np.bincount(np.searchsorted(edges, values[:, 0])).tolist() == [640 // max_bins] * max_bins
