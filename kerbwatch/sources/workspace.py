@@ -3,6 +3,9 @@
 Nothing is overwritten. Each write goes to a new numbered subfolder of its output and is marked
 complete last, and readers see complete versions only. A job that is stopped therefore leaves the
 previous output readable, and a job may safely read the table that it replaces.
+
+A table that grows by appending lists its *parts* in its newest version: the version folders that
+hold its rows, each with its size and its range of keys.
 """
 
 import uuid
@@ -10,10 +13,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbwatch.operators.joins import shuffled
 from kerbwatch.session import materialize, scratch_folder
 from kerbwatch.sources import files
 from kerbwatch.sources.readers import HEADED_CSV
@@ -22,6 +28,10 @@ COMPLETE = "_COMPLETE"
 MANIFEST = "_table.json"
 FORMATS = ("parquet", "csv")
 
+# An append also merges the parts of fewer rows than this, once there are this many of them.
+SMALL_PART_ROWS = 1_000_000
+MAX_SMALL_PARTS = 16
+
 # Standard CSV that keeps white space, line breaks, empty text and microseconds.
 CSV_DIALECT = HEADED_CSV | {
     "lineSep": "\n",
@@ -35,6 +45,20 @@ class MissingOutput(FileNotFoundError):
     """A job needs something that no earlier job has published."""
 
 
+class Part(NamedTuple):
+    """A version folder of a growing table, its rows, and the extremes of their first key column."""
+
+    name: str
+    rows: int
+    low: int | str | None
+    high: int | str | None
+
+
+def version_name(folder: str) -> str:
+    """What tells a version folder from all others, wherever the workspace is moved."""
+    return folder.rpartition("/")[2]
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition("/v")[2].partition("_")[0])
 
@@ -60,6 +84,10 @@ class Output:
             return folder
         raise MissingOutput(f"Nothing has been published at {self.path}.")
 
+    def manifest(self) -> dict:
+        """What the newest version says about itself."""
+        return files.read_json(self.spark, f"{self.latest()}/{MANIFEST}")
+
     @contextmanager
     def new_version(self, version: int | None = None) -> Iterator[str]:
         """A fresh, time-stamped folder that becomes visible when the block ends without error."""
@@ -70,8 +98,8 @@ class Output:
         yield folder
         files.touch(self.spark, f"{folder}/{COMPLETE}")
 
-    def publish(self, df: DataFrame, form: str = "parquet", version: int | None = None) -> DataFrame:
-        """Write ``df`` as a new version and return the written rows.
+    def publish(self, df: DataFrame, form: str = "parquet", version: int | None = None, **notes) -> DataFrame:
+        """Write ``df`` as a new version, with any ``notes`` in its manifest, and return the written rows.
 
         A ``version`` that is already complete is kept, which makes replaying a batch harmless.
         """
@@ -82,7 +110,7 @@ class Output:
             with self.new_version(version) as folder:
                 options = CSV_DIALECT if form == "csv" else {}
                 df.write.format(form).options(**options).save(folder)
-                manifest = {"format": form, "schema": df.schema.jsonValue()}
+                manifest = {"format": form, "schema": df.schema.jsonValue(), **notes}
                 files.write_json(self.spark, f"{folder}/{MANIFEST}", manifest)
         return self._load([folder])
 
@@ -94,20 +122,47 @@ class Output:
         return self.publish(report, "csv")
 
     def append_new(self, df: DataFrame, key: list[str]) -> DataFrame:
-        """Add the rows whose ``key`` no earlier version holds, and return the whole table."""
-        if self.exists():
-            df = materialize(df.join(self.read_all(), key, "left_anti").select(df.columns))
-        if not (self.exists() and df.isEmpty()):
-            self.publish(df)
+        """Add the rows whose ``key`` the table lacks, and return the whole table.
+
+        The first key column must hold numbers or text, and no null. Only the parts whose range of it
+        meets that of the new rows are read.
+        """
+        new, parts = materialize(df), self._parts()
+        rows, low, high = new.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+        if near := [part for part in parts if rows and part.rows and part.low <= high and low <= part.high]:
+            known = self._load_parts(near).where(F.col(key[0]).between(low, high)).select(key)
+            new = materialize(new.join(shuffled(known), key, "left_anti").select(df.columns))
+            rows, low, high = new.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+        if rows or not parts:
+            self.publish(new, extent=(rows, low, high), other_parts=parts)
+        if sum(part.rows < SMALL_PART_ROWS for part in parts) >= MAX_SMALL_PARTS:
+            self.compact()
         return self.read_all()
 
+    def compact(self) -> None:
+        """Rewrite the small parts of a growing table as one; their old folders are no longer read."""
+        parts = [part for part in self._parts() if part.rows]
+        if small := [part for part in parts if part.rows < SMALL_PART_ROWS]:
+            _, rows, lows, highs = zip(*small)
+            others = [part for part in parts if part not in small]
+            self.publish(self._load_parts(small), extent=(sum(rows), min(lows), max(highs)), other_parts=others)
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The newest version, with the declared ``schema`` or else the one it was written with."""
         return self._load([self.latest()], schema)
 
     def read_all(self) -> DataFrame:
-        """All versions together, for tables that grow by appending."""
-        return self._load(list(self._complete()) or [self.latest()])
+        """All rows of a table that grows by appending."""
+        return self._load_parts(self._parts()) if self.exists() else self.read()
+
+    def _parts(self) -> list[Part]:
+        for folder in self._complete():
+            manifest = files.read_json(self.spark, f"{folder}/{MANIFEST}")
+            return [Part(version_name(folder), *manifest["extent"]), *map(Part._make, manifest["other_parts"])]
+        return []
+
+    def _load_parts(self, parts: list[Part]) -> DataFrame:
+        return self._load([f"{self.path}/{part.name}" for part in parts])
 
     def _complete(self, pattern: str = "v*") -> Iterator[str]:
         """Folders of complete versions, newest first, each checked only when it is asked for."""

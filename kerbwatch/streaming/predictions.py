@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbwatch.operators import prediction_log
 from kerbwatch.operators.evaluation import MODEL
+from kerbwatch.session import small_table
 from kerbwatch.sources.schemas import LONG, MOMENT, PREDICTION_LOG, record
 from kerbwatch.sources.workspace import Workspace
 from kerbwatch.streaming.batches import DailyLog, add_to_totals, start
@@ -38,8 +39,11 @@ def watch_alerts(
 
 
 def alert_state(workspace: Workspace) -> DataFrame:
-    """Each model's alerts and number of predictions, as of the last batch."""
-    return workspace[f"{ALERTS}/state"].read()
+    """Each model's alerts and number of predictions, as of the last batch; empty before the first."""
+    if (state := workspace[f"{ALERTS}/state"]).exists():
+        return state.read()
+    nothing = prediction_log.recent_entries(small_table(workspace.spark, [], PREDICTION_LOG))
+    return prediction_log.current_alerts(nothing).withColumn("total_predictions", F.lit(0).cast("bigint"))
 
 
 def watch_class_share(
@@ -58,5 +62,8 @@ def watch_class_share(
 
 
 def class_share(workspace: Workspace) -> DataFrame:
-    """Class mix, fatal alert and accuracy per model and day, as of the last batch."""
-    return prediction_log.daily_shares(workspace[f"{CLASS_SHARE}/days"].read())
+    """Class mix, fatal alert and accuracy per model and day, as of the last batch; empty before the first."""
+    if (days := workspace[f"{CLASS_SHARE}/days"]).exists():
+        return prediction_log.daily_shares(days.read())
+    nothing = small_table(workspace.spark, [], PREDICTION_LOG)
+    return prediction_log.daily_shares(prediction_log.daily_counts(nothing))

@@ -1,7 +1,7 @@
 """Keep monthly totals per police force current while collisions are amended or reported late.
 
-The large table of collisions is never rewritten. The amendments that took effect are appended to
-a table of changes, and each of them takes the record that it replaces out of the totals.
+The current records are stored in buckets by key, and a batch reads and rewrites only the buckets that
+it touches. Each amendment that takes effect takes the record that it replaces out of the totals.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from kerbwatch.operators import amendments
 from kerbwatch.operators.cleaning import clean
 from kerbwatch.operators.rates import measures
 from kerbwatch.session import materialize
+from kerbwatch.sources.keyed import KeyedTable
 from kerbwatch.sources.schemas import KEY
 from kerbwatch.sources.workspace import Workspace
 from kerbwatch.streaming.batches import add_to_totals, start
@@ -30,27 +31,30 @@ def force_month_totals(collisions: DataFrame) -> DataFrame:
     return months.groupBy(*GROUP).agg(*measures(*AMOUNTS))
 
 
+def _records(workspace: Workspace) -> KeyedTable:
+    return KeyedTable(workspace[f"{TOTALS}/records"], KEY)
+
+
 def watch_totals(
     workspace: Workspace, collisions: DataFrame, updates: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Start from the totals of ``collisions`` and follow a stream of ``updates`` to them."""
-    totals, changes = workspace[f"{TOTALS}/totals"], workspace[f"{TOTALS}/changes"]
-    totals.publish(force_month_totals(collisions), version=0)
-    originals = amendments.with_provenance(collisions).select(*COUNTED_COLUMNS, *amendments.PROVENANCE)
+    """Follow a stream of ``updates``; ``collisions`` is read only when the stream first starts."""
+    totals, records = workspace[f"{TOTALS}/totals"], _records(workspace)
+    if not records.exists():
+        records.create(amendments.with_provenance(collisions), collisions.count())
+    if not totals.exists():
+        totals.publish(force_month_totals(records.read()), version=0)
 
     def on_batch(rows: DataFrame, batch: int) -> None:
         workspace[f"{TOTALS}/ignored"].append_new(amendments.rejected_updates(rows), ["update_id"])
         winners = materialize(amendments.winning_updates(rows))
-        history = originals
-        if changes.exists():
-            history = history.unionByName(changes.read_all().select(history.columns))
-        held = materialize(amendments.latest_per_key(amendments.rows_with_keys_of(history, winners)))
-        applied = materialize(amendments.effective_changes(held, winners))
-        replaced = force_month_totals(held.join(applied, KEY, "left_semi"))
+        near = records.read_near(winners)
+        applied = materialize(amendments.effective_changes(near, winners))
+        replaced = force_month_totals(amendments.rows_with_keys_of(near, applied))
         taken_out = replaced.withColumns({name: -F.col(name) for name in AMOUNTS})
         # Totals first: once the changes are stored, a repeated batch no longer sees them as new.
         add_to_totals(totals, force_month_totals(applied).unionByName(taken_out), GROUP, batch)
-        changes.publish(applied, version=batch)
+        records.replace(applied)
 
     return start(updates, workspace, TOTALS, on_batch, interval)
 
@@ -60,9 +64,6 @@ def current_totals(workspace: Workspace) -> DataFrame:
     return workspace[f"{TOTALS}/totals"].read()
 
 
-def current_records(workspace: Workspace, collisions: DataFrame) -> DataFrame:
-    """The ``collisions`` that the stream started from, with all stored changes applied."""
-    changes = workspace[f"{TOTALS}/changes"]
-    if not changes.exists():
-        return amendments.with_provenance(collisions)
-    return amendments.upsert(collisions, amendments.latest_per_key(changes.read_all()))
+def current_records(workspace: Workspace) -> DataFrame:
+    """Every collision's current record, as of the last batch."""
+    return _records(workspace).read()

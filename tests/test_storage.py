@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbwatch.session import scratch_folder, shared_folder
 from kerbwatch.settings import Settings, load_settings
+from kerbwatch.sources import workspace as storage
+from kerbwatch.sources.keyed import KeyedTable
 from kerbwatch.sources.readers import read_csv, read_table
 from kerbwatch.sources.workspace import MissingOutput, Workspace
+from kerbwatch.staging import Staging, stage
 from tests.support import assert_same_rows, column
 
 
@@ -48,6 +51,35 @@ def test_replays_and_repeated_appends_double_nothing(spark, workspace):
     assert sorted(column(workspace["log"].append_new(spark.range(1, 5), ["id"]), "id")) == [*range(5)]
 
 
+def test_an_append_reads_only_parts_in_its_range_and_compaction_keeps_every_row(spark, workspace, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_SMALL_PARTS", 3)
+    monkeypatch.setattr(storage, "SMALL_PART_ROWS", 50)
+    log, joined = workspace["log"], []
+    monkeypatch.setattr(storage, "shuffled", lambda known: joined.append(known.inputFiles()) or known)
+    for first, end in ((0, 100), (100, 110), (110, 120), (115, 130), (130, 140)):
+        whole = log.append_new(spark.range(first, end, 1, 1), ["id"])
+    assert list(map(len, joined)) == [1] and sorted(column(whole, "id")) == [*range(140)]
+    assert len({Path(file).parent for file in whole.inputFiles()}) == 2
+
+
+def test_a_change_of_one_key_reads_and_rewrites_only_its_bucket(spark, workspace):
+    table, change = KeyedTable(workspace["table"], "id"), spark.range(7, 8).withColumn("value", F.lit("new"))
+    table.create(spark.range(200).withColumn("value", F.lit("old")), expected_rows=200)
+    before, near = set(table.read().inputFiles()), set(table.read_near(change).inputFiles())
+    table.replace(change)
+    assert len(near) == 1 < len(before) and before - set(table.read().inputFiles()) == near
+    assert sorted(table.read().collect()) == [(key, "new" if key == 7 else "old") for key in range(200)]
+
+
+def test_staged_tables_prune_columns_and_temporary_ones_are_removed(spark, capsys):
+    stage(spark.range(3).selectExpr("id", "-id AS other")).select("other").explain("formatted")
+    assert "ReadSchema: struct<other:bigint>" in capsys.readouterr().out
+    with Staging(spark) as staging:
+        temporary = staging.temporary(spark.range(3))
+        result = staging.result(temporary)
+    assert result.count() == 3 and not Path(temporary.inputFiles()[0].removeprefix("file:")).exists()
+
+
 def test_an_empty_report_is_written_only_over_an_earlier_one(spark, workspace):
     report = workspace["report"]
     report.publish_report(spark.range(0))

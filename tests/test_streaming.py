@@ -66,13 +66,13 @@ def test_class_share(workspace, awkward_folder, feed):
     assert_same_rows(predictions.class_share(workspace), expected)
 
 
-@pytest.mark.parametrize("crash_at", [6, 7])
+@pytest.mark.parametrize("crash_at", [7, 8])
 def test_collision_totals(spark, workspace, awkward_folder, feed, crash_at):
     collisions = read_table(spark, awkward_folder, "collisions")
     feed("collision_updates", lambda stream: totals.watch_totals(workspace, collisions, stream), crash_at)
     expected = run_sql(streams_sql.STREAM_COLLISION_TOTALS, awkward_folder)
     assert_same_rows(totals.current_totals(workspace), expected)
-    records = totals.current_records(workspace, collisions).drop("amended_at")
+    records = totals.current_records(workspace).drop("amended_at")
     assert_same_rows(records, run_sql(COLLISION_UPDATE_MERGE, awkward_folder))
     ignored = keyed(workspace[f"{totals.TOTALS}/ignored"].read_all(), "update_id")
     updates = read_rows(awkward_folder, "collision_updates")
@@ -91,6 +91,16 @@ def test_request_scoring(spark, scoring_workspace, awkward_folder, feed):
     assert_same_rows(refusals.select("request_id", "received_at", "errors"), rejected.drop("body"))
 
 
+def test_an_inbox_without_files_gives_empty_results(spark, workspace, awkward_folder, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for watch, read, sql in (
+        (predictions.watch_alerts, predictions.alert_state, streams_sql.STREAM_PREDICTION_ALERTS),
+        (predictions.watch_class_share, predictions.class_share, streams_sql.STREAM_CLASS_SHARE),
+    ):
+        watch(workspace, read_stream(spark, str(tmp_path / "inbox"), "prediction_log")).awaitTermination()
+        assert read(workspace).isEmpty() and set(read(workspace).columns) == set(run_sql(sql, awkward_folder)[0])
+
+
 def test_files_of_a_crashed_append_are_not_adopted(spark, workspace):
     log = DailyLog(workspace, "log", record(id=LONG, at=MOMENT), "id", "at")
     rows = spark.createDataFrame([(1, NOON), (2, NOON)], log.schema)
