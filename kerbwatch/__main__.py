@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.operators.cleaning import CodeList
 from kerbwatch.plans import (
     all_phases,
     amendments,
@@ -18,6 +17,7 @@ from kerbwatch.plans import (
     matrix,
     monitoring,
     outputs,
+    release,
     scoring,
     training,
 )
@@ -46,6 +46,11 @@ class Jobs:
         files = self.settings.matrix
         return read_csv(self.spark, getattr(files, name), name, files.multiline)
 
+    def _amendments(self, path: str) -> tuple:
+        updates = read_parquet(self.spark, path, "collision_updates")
+        codes = matrix.read_code_list(self.spark, self.settings.matrix)
+        return updates, self._raw("vehicles"), self._raw("casualties"), codes
+
     def run_all(self) -> None:
         """Run the three phases, going on from where a stopped run left off."""
         all_phases.run_all_phases(self.spark, self.settings).show(truncate=False)
@@ -78,10 +83,20 @@ class Jobs:
 
     def refresh_matrix(self, path: str) -> None:
         """Bring the stored matrix up to date with amendments."""
-        updates = read_parquet(self.spark, path, "collision_updates")
-        children = self._raw("vehicles"), self._raw("casualties")
-        codes = CodeList(self._raw("code_labels"))
-        amendments.refresh_matrix(self._workspace, updates, *children, codes, self.settings.matrix)
+        amendments.refresh_matrix(self._workspace, *self._amendments(path), self.settings.matrix)
+
+    def refresh_hotspots(self, path: str) -> None:
+        """Bring the stored matrix and its hotspots up to date with amendments."""
+        amendments.refresh_hotspots(self._workspace, *self._amendments(path), self.settings).show()
+
+    def score_collisions(self, model: str) -> None:
+        """Score every collision of the stored matrix with the saved model of this name."""
+        scoring.score_collisions(self._workspace, outputs.stored_matrix(self._workspace), model)
+
+    def check_release(self) -> None:
+        """Test a model trained on the stored matrix's earlier years on its newest year."""
+        stored, settings = self._workspace.first_of(outputs.MATRIX).read(), self.settings
+        release.check_release(self._workspace, stored, settings.release, settings.training).show(truncate=False)
 
     def score_requests(self, path: str) -> None:
         """Answer single and batch requests with the saved model."""
@@ -135,8 +150,8 @@ def _parser() -> argparse.ArgumentParser:
         if callable(job) and not name.startswith("_"):
             command = commands.add_parser(name.replace("_", "-"), help=job.__doc__)
             command.set_defaults(job=job, inputs=[])
-            if "path" in job.__annotations__:
-                command.add_argument("inputs", nargs=1, metavar="PATH")
+            for parameter in job.__annotations__.keys() - {"return"}:
+                command.add_argument("inputs", nargs=1, metavar=parameter.upper())
     return parser
 
 

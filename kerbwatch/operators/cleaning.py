@@ -118,19 +118,26 @@ def parse_dates(df: DataFrame, date_format: str = DATE_FORMAT) -> DataFrame:
 
 
 class CodeList:
-    """The labels of coded columns, from a table of ``field_name``, ``code`` and ``label``."""
+    """The labels of coded columns, from a table of ``field_name``, ``code`` and ``label``.
 
-    def __init__(self, code_labels: DataFrame):
-        self._table = code_labels.select("field_name", "code", "label").dropna()
-        head = self._table.take(INLINE_CODES + 1)
-        self._inline = head if len(head) <= INLINE_CODES else None
+    Without a table, each code is its own label.
+    """
+
+    def __init__(self, code_labels: DataFrame | None):
+        self._table = self._inline = None
+        if code_labels is not None:
+            self._table = code_labels.select("field_name", "code", "label").dropna()
+            head = self._table.take(INLINE_CODES + 1)
+            self._inline = head if len(head) <= INLINE_CODES else None
 
     def add_labels(self, df: DataFrame, columns: Collection[str] = CODED_COLUMNS) -> DataFrame:
         """Add ``X_label`` for each coded column ``X``; null and unlisted codes are 'Unknown'."""
         labels = {}
         for name in [name for name in columns if name in df.columns]:
             target = name + LABEL_SUFFIX
-            if self._inline is None:
+            if self._table is None:
+                label = F.col(name).cast("string")
+            elif self._inline is None:
                 entries = self._table.where(F.col("field_name") == name).drop("field_name")
                 df = look_up(df, entries.toDF(name, target), [name]).select(*df.columns, target)
                 label = F.col(target)

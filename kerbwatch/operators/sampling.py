@@ -30,11 +30,15 @@ def shuffle_key(seed: int, purpose: str, key: str = KEY) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
 
 
-def labelled(collisions: DataFrame) -> DataFrame:
-    """The collisions of known severity, with the ``label`` 0-2 that models learn."""
+def severity_label() -> Column:
+    """The label 0-2 that models learn; null unless the severity is on the scale."""
     severity = F.col("collision_severity")
-    known = collisions.where(severity.isin(*SEVERITY_CODES))
-    return known.withColumn("label", (severity - 1).cast("int"))
+    return F.when(severity.isin(*SEVERITY_CODES), severity - 1).cast("int")
+
+
+def labelled(collisions: DataFrame) -> DataFrame:
+    """The collisions of known severity, with their ``label``."""
+    return collisions.where(F.col("collision_severity").isin(*SEVERITY_CODES)).withColumn("label", severity_label())
 
 
 def sample_rows(df: DataFrame, size: int, seed: int = SEED, key: str = KEY) -> DataFrame:

@@ -13,6 +13,7 @@ from kerbwatch.session import in_parallel, materialize
 from kerbwatch.sources.csv_lines import LINE_ID, RECORD_KINDS, is_ok, parse_lines
 from kerbwatch.sources.schemas import KEY
 from kerbwatch.sources.workspace import Workspace
+from kerbwatch.staging import stage
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def ingest_lines(workspace: Workspace, lines: DataFrame, record_kind: str) -> Da
 
     Returns every data line with its status and, if that is 'ok', its fields.
     """
-    table, parsed = RECORD_KINDS[record_kind], materialize(parse_lines(lines, record_kind))
+    table, parsed = RECORD_KINDS[record_kind], stage(parse_lines(lines, record_kind))
     steps = [
         lambda: parsed.agg(F.count_if(is_ok()), F.count_if(~is_ok())).first(),
         lambda: workspace[f"ingested/{table}"].publish(_records(parsed)),
@@ -79,7 +80,7 @@ def admit_deliveries(workspace: Workspace, lines: DataFrame) -> DataFrame:
     Records keep their delivery and line number, so loading a delivery again adds nothing.
     """
     spark = workspace.spark
-    parses = [partial(materialize, parse_lines(lines, kind)) for kind in RECORD_KINDS]
+    parses = [partial(stage, parse_lines(lines, kind)) for kind in RECORD_KINDS]
     parsed = dict(zip(RECORD_KINDS, in_parallel(spark, parses)))
     verdicts = materialize(judge_deliveries(lines, parsed))
 

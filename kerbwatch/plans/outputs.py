@@ -1,9 +1,13 @@
 """Names of the workspace outputs that one job publishes and another reads."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from kerbwatch.sources.schemas import DOUBLE, INT, LONG, TEXT, record
-from kerbwatch.sources.workspace import Workspace
+from kerbwatch.sources.workspace import MissingOutput, Workspace, version_name
+
+log = logging.getLogger(__name__)
 
 MATRIX = "feature_matrix"
 HOTSPOT_MATRIX = "hotspot_matrix"
@@ -41,6 +45,18 @@ CLUSTER_STATISTICS_SCHEMA = record(
 )
 
 
+def hotspot_matrix(workspace: Workspace) -> DataFrame:
+    """The matrix with hotspot columns, unless the matrix has been published anew since they were found."""
+    hotspots, base = workspace[HOTSPOT_MATRIX], workspace[MATRIX]
+    if base.exists() and hotspots.manifest().get("source") != version_name(base.latest()):
+        log.warning("The hotspots belong to an older feature matrix and are not used; find them again.")
+        raise MissingOutput(f"{hotspots.path} is older than {base.path}.")
+    return hotspots.read()
+
+
 def stored_matrix(workspace: Workspace) -> DataFrame:
-    """The matrix with hotspot columns if it has been published, else the one without."""
-    return workspace.first_of(HOTSPOT_MATRIX, MATRIX).read()
+    """The newest matrix, with hotspot columns if those have been published for this very version."""
+    try:
+        return hotspot_matrix(workspace)
+    except MissingOutput:
+        return workspace.first_of(MATRIX).read()

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.operators import clustering, hotspots
 from kerbwatch.operators.clustering import CLUSTER
+from kerbwatch.operators.facets import LABEL_FACETS, Selection
 from kerbwatch.operators.neighbours import add_neighbour_counts
-from kerbwatch.plans.dashboard import hotspot_page
+from kerbwatch.plans.amendments import refresh_hotspots
+from kerbwatch.plans.dashboard import collision_map, hotspot_page
 from kerbwatch.plans.hotspots import analyse_hotspots
 from kerbwatch.plans.outputs import FORCE_HOTSPOTS, HOURLY_HOTSPOTS, MATRIX, TOP_HOTSPOTS
 from kerbwatch.queries.common import (
@@ -13,10 +15,13 @@ from kerbwatch.queries.common import (
     WHEN,
     WHERE,
     cleaned_collisions,
+    code_list,
     featured_collisions,
     workspace_with_matrix,
 )
+from kerbwatch.queries.reports import SEVERE_ON_MAIN_ROADS
 from kerbwatch.settings import HotspotSettings
+from kerbwatch.sources.readers import read_records, read_table
 from kerbwatch.sources.schemas import KEY
 from kerbwatch.sources.workspace import Workspace
 
@@ -124,3 +129,22 @@ def dashboard_hotspot_page(spark: SparkSession, folder: str) -> DataFrame:
     workspace[MATRIX].publish(featured_collisions(spark, folder, *DESCRIBED, *WHEN))
     analyse_hotspots(workspace, SETTINGS)
     return hotspot_page(workspace)
+
+
+def dashboard_collision_map(
+    spark: SparkSession, folder: str, selection: Selection = SEVERE_ON_MAIN_ROADS
+) -> DataFrame:
+    """The hotspot page's map: up to 5,000 of the selected collisions, from a stored hotspot matrix."""
+    workspace = Workspace.scratch(spark)
+    collisions = featured_collisions(spark, folder, *DESCRIBED, *WHEN, "first_road_class")
+    workspace[MATRIX].publish(code_list(spark, folder).add_labels(collisions, LABEL_FACETS))
+    analyse_hotspots(workspace, SETTINGS)
+    return collision_map(workspace, selection)
+
+
+def hotspot_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored hotspots up to date with the amendments; where each old one's collisions went."""
+    workspace, records = workspace_with_matrix(spark, folder), read_records(spark, folder)
+    analyse_hotspots(workspace, SETTINGS)
+    updates, codes = read_table(spark, folder, "collision_updates"), code_list(spark, folder)
+    return refresh_hotspots(workspace, updates, records.vehicles, records.casualties, codes)

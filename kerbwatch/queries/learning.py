@@ -7,24 +7,21 @@ from kerbwatch.models.inputs import fit_inputs
 from kerbwatch.operators import sampling
 from kerbwatch.operators.cleaning import clean
 from kerbwatch.operators.features import feature_matrix
-from kerbwatch.plans import exploration, scoring
+from kerbwatch.plans import dashboard, exploration, scoring
+from kerbwatch.plans.amendments import refresh_matrix
 from kerbwatch.plans.hotspots import analyse_hotspots
-from kerbwatch.plans.outputs import FEATURE_IMPORTANCE
+from kerbwatch.plans.outputs import FEATURE_IMPORTANCE, MATRIX
+from kerbwatch.plans.release import check_release
 from kerbwatch.plans.training import train_model, train_models, try_to_record, tune_boosting
 from kerbwatch.queries.common import cleaned_collisions, workspace_with_matrix
-from kerbwatch.session import materialize
-from kerbwatch.settings import SearchSettings, TrainingSettings
+from kerbwatch.settings import TrainingSettings
 from kerbwatch.sources.readers import read_records, read_table
 from kerbwatch.sources.schemas import KEY
 from kerbwatch.sources.workspace import Workspace
+from kerbwatch.staging import stage
 
 DEFAULTS = TrainingSettings()
 
-# The exploratory report needs a comparison to show, not a search or a cross-validation.
-BASELINES_ONLY = TrainingSettings(
-    models=("logistic", "forest"), folds=0, search=SearchSettings(n_trials=0)
-)
-
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.labelled(cleaned_collisions(spark, folder)).select(KEY, "label")
@@ -62,8 +59,8 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_input_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled collision with the encoded, imputed inputs that the models see."""
-    rows = materialize(sampling.labelled(_matrix(spark, folder)))
-    return rows.select(KEY, "label", *fit_inputs(rows).encoded())
+    rows = stage(sampling.labelled(_matrix(spark, folder)))
+    return fit_inputs(rows).encode(rows, KEY, "label")
 
 
 def _predictions(spark: SparkSession, folder: str, family: str, settings: TrainingSettings) -> DataFrame:
@@ -150,8 +147,36 @@ def scenario_what_if(
     return scoring.score_scenarios(workspace_with_model(spark, folder, settings), scenarios)
 
 
+def collision_scoring_run(
+    spark: SparkSession, folder: str, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
+    """Save a boosted model, take in the amendments, and score every collision with the reloaded model."""
+    workspace, records = Workspace.scratch(spark), read_records(spark, folder)
+    examples = training.prepare_examples(workspace[MATRIX].publish(_matrix(spark, folder)), settings)
+    training.fit_model("boosted", examples.training, settings).save(workspace)
+    updates = read_table(spark, folder, "collision_updates")
+    refreshed = refresh_matrix(workspace, updates, records.vehicles, records.casualties, codes=None)
+    return scoring.score_collisions(workspace, refreshed, "boosted")
+
+
+def release_model_check(
+    spark: SparkSession, folder: str, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
+    """Whether a model trained on earlier years still holds on the newest, in quality and input drift."""
+    return check_release(Workspace.scratch(spark), stage(_matrix(spark, folder)), training=settings)
+
+
+def dashboard_model_page(
+    spark: SparkSession, folder: str, settings: TrainingSettings = DEFAULTS
+) -> DataFrame:
+    """Store the results of the training phase, and show its model comparison and top inputs from them."""
+    workspace = workspace_with_matrix(spark, folder)
+    train_models(workspace, settings)
+    return dashboard.model_panels(workspace)
+
+
 def exploration_report_run(
-    spark: SparkSession, folder: str, settings: TrainingSettings = BASELINES_ONLY
+    spark: SparkSession, folder: str, settings: TrainingSettings = DEFAULTS
 ) -> DataFrame:
     """Store the results of the three phases, publish the exploratory report, return its figures."""
     workspace = workspace_with_matrix(spark, folder)

@@ -1,6 +1,7 @@
 """The batch jobs end to end: what they publish, and how they fail, resume and rerun."""
 
 import logging
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -185,6 +186,7 @@ def test_later_phases_need_a_matrix_but_the_dashboard_only_says_so(workspace, ca
         with pytest.raises(MissingOutput, match="feature_matrix"):
             phase(workspace)
     assert dashboard.hotspot_page(workspace).isEmpty() and dashboard.model_page(workspace) == {}
+    assert dashboard.collision_map(workspace).isEmpty() and dashboard.model_panels(workspace).isEmpty()
     assert "no hotspot results" in caplog.text
 
 
@@ -217,6 +219,35 @@ def test_a_refreshed_matrix_equals_one_built_anew(spark, awkward_folder):
     assert_same_rows(twice, once)
 
 
+def test_after_a_refresh_no_reader_gets_the_older_hotspot_matrix(spark, caplog):
+    folder = data_folder("sf0.001")
+    workspace, records = workspace_with_matrix(spark, folder), read_records(spark, folder)
+    news = read_table(spark, folder, "collision_updates"), *records[1:], code_list(spark, folder)
+    with pytest.raises(MissingOutput, match="hotspot_matrix"):
+        amendments.refresh_hotspots(workspace, *news)
+    before = keyed(analyse_hotspots(workspace), "collision_index")
+
+    refreshed = amendments.refresh_matrix(workspace, *news)
+    assert outputs.stored_matrix(workspace).count() == refreshed.count() > len(before)
+    overview = keyed(dashboard.overview_page(workspace), "panel", "bucket")
+    assert overview["total", "all"]["collision_count"] == refreshed.where("hour IS NOT NULL").count()
+    assert dashboard.hotspot_page(workspace).isEmpty() and "older feature matrix" in caplog.text
+
+    moves = keyed(amendments.refresh_hotspots(workspace, *news), "old_cluster", "new_cluster")
+    after, outside = keyed(outputs.stored_matrix(workspace), "collision_index"), {"hotspot_cluster": -1}
+    pairs = {key: (before.get(key, outside)["hotspot_cluster"], row["hotspot_cluster"]) for key, row in after.items()}
+    assert {pair: move["collision_count"] for pair, move in moves.items()} == Counter(pairs.values())
+    assert sum(move["inserted_count"] for move in moves.values()) == len(after) - len(before)
+    for key, pair in pairs.items():
+        assert moves[pair]["old_risk_tier"] == before.get(key, {}).get("cluster_risk_tier", "No_Cluster")
+        assert moves[pair]["new_risk_score"] == after[key]["cluster_risk_score"]
+
+
+def test_the_matrix_is_built_from_the_three_record_files_alone(workspace, tmp_path):
+    matrix = build_matrix(workspace, replace(csv_files(tmp_path, sound_tables()), code_labels=""))
+    assert all(row["collision_severity_label"] == str(row["collision_severity"]) for row in rows_of(matrix))
+
+
 def test_only_sound_deliveries_are_admitted_and_only_once(spark, workspace, awkward_folder):
     lines = read_table(spark, awkward_folder, "delivery_lines")
     deliveries.admit_deliveries(workspace, lines.where("delivery_id < 9"))

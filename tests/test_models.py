@@ -1,19 +1,20 @@
 """Model inputs, held-out quality, storage and scoring."""
 
 import math
+import random
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbwatch.models import training
-from kerbwatch.models.inputs import OUTCOMES, fit_inputs
+from kerbwatch.models import binning, training, tuning
+from kerbwatch.models.inputs import OUTCOMES, InputSpec, fit_inputs
 from kerbwatch.models.severity import load_model
 from kerbwatch.plans import scoring
 from kerbwatch.plans.training import train_model
 from kerbwatch.queries import features, learning
-from kerbwatch.settings import BoostingSettings, ForestSettings, TrainingSettings
+from kerbwatch.settings import BoostingSettings, ForestSettings, SearchSettings, TrainingSettings
 from kerbwatch.sources.readers import read_table
 from kerbwatch.sources.schemas import PREDICTION_LOG
 from kerbwatch.sources.workspace import MissingOutput
@@ -34,6 +35,18 @@ from tests.test_parsing import calls, judged
 CHANCES = ("p_fatal", "p_serious", "p_slight")
 NAMES = ("Fatal", "Serious", "Slight")
 
+SEARCH_RANGES = {
+    "n_rounds": (100, 600),
+    "max_depth": (3, 12),
+    "learning_rate": (0.01, 0.3),
+    "row_fraction": (0.5, 1),
+    "input_fraction": (0.5, 1),
+    "l1_penalty": (0.001, 10),
+    "l2_penalty": (0.001, 10),
+    "min_leaf_rows": (5, 100),
+    "max_leaves": (15, 127),
+}
+
 
 @pytest.fixture(scope="module")
 def examples(spark):
@@ -55,7 +68,7 @@ def test_inputs_are_selected_encoded_and_imputed(spark):
     }
     rows = spark.createDataFrame(list(zip(*columns.values())), list(columns))
     inputs = fit_inputs(rows)
-    assert rows.select(inputs.encoded()).toArrow().to_pydict() == {
+    assert inputs.encode(rows).toArrow().to_pydict() == {
         "season": [2, 3, 0, 1, 0],
         "speed_limit": [20, 45, 30, 70, 60],
         "latitude": [51, 50, 51, 52, 51],
@@ -65,6 +78,47 @@ def test_inputs_are_selected_encoded_and_imputed(spark):
     assert column(inputs.assemble(request), "inputs") == [[0, 40, 53, 0]]
 
 
+def test_a_text_column_of_a_thousand_values_is_encoded_and_saved(spark, tmp_path):
+    rows = spark.range(1002).selectExpr("id", "if(id < 1001, format_string('street %04d', id), NULL) AS street")
+    fit_inputs(rows.where("id <> 1000")).save(spark, str(tmp_path))
+    encoded = InputSpec.load(spark, str(tmp_path)).encode(rows)
+    assert column(encoded.orderBy("id"), "street") == [*range(1000), 1000, 1000]
+
+
+def test_the_boosted_model_is_the_same_on_one_two_and_four_shards(examples, monkeypatch):
+    models = []
+    for shards in (1, 2, 4):
+        monkeypatch.setattr(binning.BinnedRows, "shards", lambda *_, shards=shards: shards)
+        settings = TrainingSettings(boosted=BoostingSettings(n_rounds=15))
+        models.append(sorted(training.fit_model("boosted", examples.training, settings).classifier.trees.collect()))
+    assert models[0] == models[1] == models[2]
+
+
+def test_a_saved_model_scores_a_matrix_as_it_did_its_training_rows(spark, scoring_workspace, small_model):
+    matrix = matrix_of(spark, data_folder("sf0.001"))
+    before = small_model.predict(training.prepare_examples(matrix).rows).drop("split_name")
+    scored = scoring.score_collisions(scoring_workspace, matrix, "boosted")
+    assert_same_rows(scored.where("label IS NOT NULL").select(before.columns), before)
+    assert column(scoring_workspace["reports/collision_scoring/metrics"].read(), "n_labelled") == [before.count()]
+
+    odd = spark.createDataFrame(
+        [("a", 7, None, math.inf, "Monsoon"), ("b", None, None, None, None)],
+        "collision_index string, collision_severity int, speed_limit int, latitude double, season string",
+    )
+    one, other = rows_of(scoring.score_collisions(scoring_workspace, odd).drop("collision_index"))
+    assert one == other and (one["label"], one["imputed_inputs"]) == (None, 2)
+
+
+def test_the_search_draws_from_all_nine_ranges():
+    generator = random.Random(1)
+    drawn = [tuning.draw_settings(generator, SearchSettings(), BoostingSettings()) for _ in range(5000)]
+    for name, (low, high) in SEARCH_RANGES.items():
+        values = [getattr(settings, name) for settings in drawn]
+        assert low <= min(values) < low * 1.02 and high / 1.02 < max(values) <= high
+        middle = math.sqrt(low * high) if name.endswith(("rate", "penalty")) else (low + high) / 2
+        assert np.median(values) == pytest.approx(middle, rel=0.15)
+
+
 def test_the_input_matrix_is_complete_and_free_of_outcomes(spark, awkward_folder):
     matrix = learning.model_input_matrix(spark, awkward_folder).toPandas().set_index("collision_index")
     known = [row for row in read_rows(awkward_folder, "collisions") if row["collision_severity"]]
@@ -140,11 +194,18 @@ def test_search_reports_every_trial_and_refits_the_best(spark):
     settings = replace(SMALL_MODELS, inputs_from_training_rows=True)
     trials = learning.boosting_parameter_search(spark, data_folder("sf0.001"), settings).toPandas()
     assert sorted(trials.trial) == [0, 1, 2, 3] and trials.learning_rate.is_unique
-    assert set(trials.n_rounds) <= {3, 6} and trials.l1_penalty.between(0.001, 10).all()
+    assert trials.n_rounds.between(3, 6).all() and trials.l1_penalty.between(0.001, 10).all()
     assert list(trials.cv_f1_macro[trials.is_best]) == [trials.cv_f1_macro.max()]
     assert list(trials.test_f1_macro.notna()) == list(trials.is_best)
 
 
+def test_full_size_trials_stay_in_range_and_reach_a_macro_f1_of_a_third(spark):
+    settings = TrainingSettings(search=SearchSettings(n_trials=2, rounds=(100, 120)))
+    trials = learning.boosting_parameter_search(spark, data_folder("sf0.01"), settings).toPandas()
+    assert all(trials[name].between(*ends).all() for name, ends in SEARCH_RANGES.items())
+    assert trials.cv_f1_macro.max() >= 0.33 and trials.test_f1_macro.max() >= 0.33
+
+
 @pytest.mark.parametrize("job", [scoring.score_requests, scoring.score_batches, scoring.score_scenarios])
 def test_scoring_without_a_model_fails_clearly(spark, workspace, job):
     with pytest.raises(MissingOutput, match="models/boosted or models/forest or models/logistic"):
