@@ -110,7 +110,7 @@ def _label_sites(sites: DataFrame, n_sites: int, min_rows: int) -> DataFrame:
             StructType([*sites.select(*CARRIED).schema, *found]),
         )
     )
-    seams = local.where("shared").selectExpr("cell AS source", "root AS target")
+    seams = materialize(local.where("shared").selectExpr("cell AS source", "root AS target").distinct())
     merged = connected_components(seams).toDF("root", "component")
     keyed = local.where("is_core").groupBy("root").agg(F.min("first_key").alias("key"))
     roots = keyed.join(shuffled(merged), "root", "left")

@@ -16,9 +16,9 @@ from kerbwatch.spatial.sites import AXIS_BITS, region_of_cell
 
 ship_with_tasks(__name__)
 
-# Regions are cubes of 2^10 cells a side at first, and 2^4 times wider at each further pass.
-FIRST_REGION_BITS = 10
-REGION_GROWTH_BITS = 4
+# Regions are cubes of 2^7 cells a side at first, and 2^3 times wider at each further pass.
+FIRST_REGION_BITS = 7
+REGION_GROWTH_BITS = 3
 # When this few edges remain, one more pass joins them all.
 LAST_PASS_EDGES = 200_000
 

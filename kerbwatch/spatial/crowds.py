@@ -29,6 +29,8 @@ JOIN_CELLS = 8
 BLOCK_SITES = 512
 MAX_CUTS = 6
 PIECES = MAX_CUTS**3
+# Pairs of crowded blocks that one task splits.
+TASK_PAIRS = 1000
 
 CONTACT = record(site=LONG, weight=LONG, marked=LONG, nearest=LONG, distance=DOUBLE)
 
@@ -142,8 +144,8 @@ def _cut(rows: DataFrame) -> DataFrame:
 
 def _split(pairs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Replace the crowded blocks of each pair by their pieces."""
-    # Few bytes go in and much work comes out, so the number of tasks must not follow the bytes.
-    tasks = 2 * pairs.sparkSession.sparkContext.defaultParallelism
+    # Few bytes go in and much work comes out, so the number of tasks follows the pairs, not the bytes.
+    tasks = max(2 * pairs.sparkSession.sparkContext.defaultParallelism, pairs.count() // TASK_PAIRS)
     for side, other in ("ab", "ba"):
         children = pieces.selectExpr(f"block DIV {PIECES} AS parent", "struct(*) AS piece")
         # A block that stays whole may face all of a crowd, so its pairs get scattered, unmatched keys.
