@@ -4,15 +4,18 @@ This is the alternating star algorithm of Kiveris et al., "Connected Components
 Beyond" (2014). Edges never multiply, and a chain of n nodes takes about log n steps.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbwatch.llm.corpus import materialize_narrow
 from kerbwatch.operators.joins import look_up
 from kerbwatch.session import materialize
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("parent").alias("least")))
+    return edges.groupBy("node").agg(F.min("parent").alias("least"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,18 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
     edges = materialize(links.select(*ends).where("node <> parent"))
+    store = partial(materialize_narrow, most_rows=edges.count())
+    edges = store(edges)
     while True:
-        least = _least_parents(edges)
-        # Small stars: a node and all its parents point to the least of those parents.
+        # Large stars: every edge moves up to the least parent of its parent.
+        raised = look_up(edges, store(_least_parents(edges)).withColumnRenamed("node", "parent"), ["parent"])
+        edges = store(raised.selectExpr("node", "coalesce(least, parent) AS parent", "least IS NOT NULL AS moved"))
+        least = store(_least_parents(edges))
         joined = look_up(edges, least, ["node"])
-        grandparents = least.selectExpr("node AS parent", "least AS grandparent")
-        unsettled = look_up(joined, grandparents, ["parent"]).where("parent <> least OR grandparent IS NOT NULL")
-        if unsettled.isEmpty():
+        if joined.where("moved OR parent <> least").isEmpty():
             return least.withColumnRenamed("least", "component")
-        edges = materialize(
-            joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
-        )
-        # Large stars: every edge moves up to the least parent of its parent.
-        grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-        raised = look_up(edges, grandparents, ["parent"])
-        edges = materialize(raised.selectExpr("node", "coalesce(least, parent) AS parent"))
+        # Small stars: a node and all its parents point to the least of those parents.
+        edges = store(joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct())

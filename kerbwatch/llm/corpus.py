@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators.ordering import first_per_group
+from kerbwatch.session import materialize
+
+# Narrow rows that are worth a task, and the fewest tasks that a table of them gets.
+TASK_ROWS = 100_000
+LEAST_TASKS = 4
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
@@ -34,6 +39,11 @@ def fair_share(spark: SparkSession, total: int, least: int, most: int) -> int:
     return min(most, max(least, total // int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def materialize_narrow(df: DataFrame, most_rows: int) -> DataFrame:
+    """Store a table of a few short columns in no more partitions than its number of rows is worth."""
+    return materialize(df.coalesce(max(LEAST_TASKS, most_rows // TASK_ROWS)))
+
+
 def part_of(key: str, parts: str) -> Column:
     """Deal rows evenly to as many parts as the column ``parts`` says."""
     return F.pmod(F.xxhash64(key), F.col(parts)).cast("int")
