@@ -3,29 +3,30 @@
 Sketches are joined on equal blocks within size bands (see :mod:`kerbwatch.llm.parity_sketch`). The
 documents that share a block are never paired up row by row, for a group of near copies would give
 a square number of rows. Instead each document follows the *leader* of its most crowded block, and
-followers form *cells* of bounded size. Two cells that share a block make a *tile*, which one task
-filters by Hamming distance, verifies on the words, and reduces to a spanning forest.
+followers form a *cell*. Of two cells that share a block, the heavier is the *host* of the other. A
+*tile* sets a bounded part of a host against a bounded *bench* of all its guests; one task filters
+it by Hamming distance, verifies on the words, and reduces the links to a spanning forest.
 
-A leader with more followers than fit a cell gets a linear pass first. Cells whose documents it
+A leader with more followers than fit one part gets a linear pass first. Cells whose documents it
 shows to be connected need no tiles with each other.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.components import connected_components
-from kerbwatch.llm.corpus import every_part, fair_share, part_of, texts_of
+from kerbwatch.llm.corpus import every_part, fair_share, materialize_narrow, part_of, texts_of
 from kerbwatch.llm.parity_sketch import LINK_SCHEMA, SKETCH_SCHEMA, ParitySketcher
 from kerbwatch.operators.joins import look_up, shuffled
 from kerbwatch.operators.ordering import top_per_group
-from kerbwatch.session import materialize
 from kerbwatch.staging import Staging
 
-# A cell holds a task's fair share of the text, kept within these bounds. A document counts for
-# some bytes more than its text, so that a cell of short ones is bounded too.
-CELL_BYTES = (2**18, 2**22)
+# A part of a cell holds a task's fair share of the text, kept within these bounds. A document counts
+# for some bytes more than its text, so that a part of short ones is bounded too.
+CELL_BYTES = (2**20, 2**22)
 DOCUMENT_BYTES = 256
 
 # Followers that join every part of a large group in its linear pass, and so tie the parts together.
@@ -60,16 +61,28 @@ def _link_tiles(seats: DataFrame, sketcher: ParitySketcher) -> DataFrame:
     return tiles.sortWithinPartitions("tile", "side", "label").mapInArrow(sketcher.link_tiles, LINK_SCHEMA)
 
 
-def _parts_by(members: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    return members.groupBy(*keys).agg(F.ceil(F.sum("weight") / limit).alias("parts"))
+class _Sizing(NamedTuple):
+    """How many documents may have a partner, and the weight that a part or a bench may have."""
+
+    n_members: int
+    part_weight: int
+
+    def parts_for(self, weight: Column) -> Column:
+        """The number of parts that this much weight needs."""
+        return F.greatest(F.ceil(weight / self.part_weight), F.lit(1))
+
+    def weigh(self, members: DataFrame, *keys: str) -> DataFrame:
+        """The stored ``load`` of each group, and its number of ``parts``."""
+        loads = members.groupBy(*keys).agg(F.sum("weight").alias("load"))
+        return materialize_narrow(loads.withColumn("parts", self.parts_for(F.col("load"))), self.n_members)
 
 
 def _settle_large_groups(
-    members: DataFrame, limit: int, sketcher: ParitySketcher, staging: Staging
+    members: DataFrame, sizing: _Sizing, sketcher: ParitySketcher, staging: Staging
 ) -> DataFrame:
-    """Add a ``label`` that only connected documents share, again as ``settled`` if they fill a cell."""
+    """Add a ``label`` that only connected documents share, again as ``settled`` if they fill a part."""
     unlabelled = members.withColumn("label", F.col("doc_id"))
-    large = materialize(_parts_by(members, ["leader"], limit).where("parts > 1"))
+    large = sizing.weigh(members, "leader").where("parts > 1")
     if large.isEmpty():
         return unlabelled.withColumn("settled", F.lit(None).cast("long"))
     followers = look_up(unlabelled.drop("blocks"), large, ["leader"]).where("parts > 1")
@@ -82,36 +95,40 @@ def _settle_large_groups(
     labelled = staging.temporary(
         look_up(members, components, ["doc_id"]).withColumn("label", F.coalesce("component", "doc_id"))
     )
-    full = _parts_by(labelled, ["leader", "label"], limit).where("parts > 1")
-    settled = materialize(full.selectExpr("leader", "label", "label AS settled"))
+    full = sizing.weigh(labelled, "leader", "label").where("parts > 1")
+    settled = full.selectExpr("leader", "label", "label AS settled")
     return look_up(labelled, settled, ["leader", "label"])
 
 
-def _seat_in_tiles(members: DataFrame, limit: int) -> DataFrame:
-    """Repeat each member for every ``tile`` that its cell takes part in, with its ``side`` there."""
+def _seat_in_tiles(members: DataFrame, sizing: _Sizing) -> DataFrame:
+    """Repeat each member for every ``tile`` that it takes part in: on ``side`` 0 as a host, 1 as a guest."""
     members = members.withColumn("cell", F.struct("leader", "settled"))
-    parts = materialize(_parts_by(members, ["leader", "settled"], limit))
-    parts = parts.select(F.struct("leader", "settled").alias("cell"), "parts")
-    members = look_up(members, parts, ["cell"])
-    held = members.select("cell", "parts", F.explode("blocks").alias("block")).distinct()
-    others = held.selectExpr("block", "cell AS other_cell", "parts AS other_parts")
-    tiles = (
-        held.join(shuffled(others), "block")
-        .where("cell <= other_cell AND (cell.settled = other_cell.settled) IS NOT TRUE")
-        .drop("block")
-        .distinct()
-        .withColumn("part", every_part("parts"))
-        .withColumn("other_part", every_part("other_parts"))
-        .where("cell < other_cell OR part <= other_part")
-        .withColumn("tile", F.xxhash64("cell", "part", "other_cell", "other_part"))
+    held = members.select("cell", F.explode("blocks").alias("block")).distinct()
+    held = look_up(held, sizing.weigh(members, "cell"), ["cell"])
+    hosts = held.selectExpr("block", "cell AS host", "load AS host_load", "parts")
+    visits = materialize_narrow(
+        held.drop("parts")
+        .join(shuffled(hosts), "block")
+        .where("(load < host_load OR load = host_load AND cell <= host)")
+        .where("(cell.settled = host.settled) IS NOT TRUE")
+        .select("host", "parts", "cell", "load")
+        .distinct(),
+        sizing.n_members,
+    )
+    # A host of several parts is also its own guest, so that its parts meet each other.
+    is_guest = F.expr("cell <> host OR parts > 1")
+    benches = sizing.parts_for(F.sum(F.when(is_guest, F.col("load")))).alias("benches")
+    plans = materialize_narrow(visits.groupBy("host", "parts").agg(benches), sizing.n_members)
+    as_guest = look_up(visits.where(is_guest), plans.drop("parts"), ["host"])
+    roles = plans.selectExpr("host AS cell", "host", "0 AS side", "parts AS n_own", "benches AS n_facing").union(
+        as_guest.selectExpr("cell", "host", "1", "benches", "parts")
     )
-    sides = tiles.selectExpr(
-        "tile",
-        "posexplode(array_distinct(array(struct(cell, part), struct(other_cell AS cell, other_part AS part))))"
-        " AS (side, seat)",
+    return (
+        members.join(shuffled(roles), "cell")
+        .withColumn("own", part_of("doc_id", "n_own"))
+        .withColumn("facing", every_part("n_facing"))
+        .withColumn("tile", F.expr("if(side = 0, xxhash64(host, own, facing), xxhash64(host, facing, own))"))
     )
-    seats = materialize(sides.select("tile", "side", "seat.*"))
-    return members.withColumn("part", part_of("doc_id", "parts")).join(shuffled(seats), ["cell", "part"])
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -133,9 +150,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
         sketches = staging.temporary(texts.mapInArrow(sketcher.list_sketches, SKETCH_SCHEMA))
         candidates = texts.join(shuffled(_shared_blocks(sketches, staging)), "doc_id")
         members = staging.temporary(candidates.withColumn("weight", F.octet_length("text") + DOCUMENT_BYTES))
-        limit = fair_share(docs.sparkSession, members.agg(F.sum("weight")).first()[0] or 0, *CELL_BYTES)
-        members = _settle_large_groups(members, limit, sketcher, staging)
-        links = _link_tiles(_seat_in_tiles(members, limit), sketcher).union(members.select("doc_id", "label"))
+        n_members, weight = members.selectExpr("count(*)", "ifnull(sum(weight), 0)").first()
+        sizing = _Sizing(n_members, fair_share(docs.sparkSession, weight, *CELL_BYTES))
+        members = _settle_large_groups(members, sizing, sketcher, staging)
+        links = _link_tiles(_seat_in_tiles(members, sizing), sketcher).union(members.select("doc_id", "label"))
         components = connected_components(links).withColumnRenamed("node", "doc_id")
         sizes = sketches.select("doc_id", "n_shingles").distinct()
         return staging.result(

@@ -2,8 +2,12 @@
 
 Every shingle flips one bit of its document's sketch. Shared shingles cancel out when two sketches
 are XORed, so their Hamming distance is at most the symmetric difference of the sets. Sets that are
-similar enough differ in at most d shingles, so their sketches differ in at most d of their 64-bit
-blocks: among any d + 1 blocks, one is equal.
+similar enough differ in at most d shingles, so their sketches differ in at most d of their blocks:
+among any d + 1 blocks, one is equal.
+
+A block holds only a few shingles, so it must be very wide if strangers are not to share it by
+chance. It has a bit for every hash value, and is never stored: the join uses the XOR of the
+positions of its set bits, and distances are taken after folding it to 64 bits, which can only lower them.
 """
 
 import math
@@ -62,14 +66,16 @@ class ParitySketcher:
             bands.append(size_band(bands[-1] + 1))
         return bands
 
-    def sketch(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        """The blocks of a set of hashed shingles, as many as its band takes."""
+    def _xor_by_block(self, shingles: np.ndarray, band: int, values: np.ndarray) -> np.ndarray:
         n_blocks = math.ceil(self.allowed_difference(2 * band) * (1 + SPARE_SHARE)) + 1 + SPARE_BLOCKS
         blocks = np.zeros(n_blocks, np.uint64)
-        places = ((shingles >> 32) * n_blocks >> 32).view(np.int64)
-        np.bitwise_xor.at(blocks, places, np.uint64(1) << (shingles & 63))
+        np.bitwise_xor.at(blocks, ((shingles >> 32) * n_blocks >> 32).view(np.int64), values)
         return blocks
 
+    def sketch(self, shingles: np.ndarray, band: int) -> np.ndarray:
+        """The folded blocks of a set of hashed shingles, as many as its band takes."""
+        return self._xor_by_block(shingles, band, np.uint64(1) << (shingles & 63))
+
     def hashed_shingles(self, texts: pa.Array, hashes: PrefixHashes) -> Iterator[np.ndarray]:
         """The distinct 64-bit hashes of each text's shingles."""
         words = spaced_words(texts)
@@ -92,7 +98,7 @@ class ParitySketcher:
         """How many more blocks the set may leave out after its empty ones, and the keys of the rest."""
         if not (size := len(shingles)):
             return 0, shingles
-        blocks = self.sketch(shingles, band)
+        blocks = self._xor_by_block(shingles, band, shingles)
         spare = len(blocks) - 1 - self.allowed_difference(size + min(band, self.largest_partner(size)))
         if band not in tags:
             tags[band] = scramble(np.arange(len(blocks), dtype=np.uint64) + np.uint64(band << 32))
