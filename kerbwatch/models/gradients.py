@@ -61,33 +61,34 @@ class Step(NamedTuple):
 
 
 class Candidates:
-    """All splits that the bins allow, as an ``inputs`` and a ``thresholds`` array, in that order.
+    """All splits that the bins allow, as an ``inputs`` and a ``thresholds`` array.
 
     A last, unusable candidate sends every row left, and so carries the totals.
     """
 
     def __init__(self, edges: list[list[float]]):
         self.bundles = Bundles(edges, BUNDLE_BINS)
-        pairs = [(place, cut) for place, cuts in enumerate(edges) for cut in range(len(cuts))]
-        self.inputs, self.thresholds = np.array([*pairs, (0, 0)]).T
-        self._tables = []
+        self._goes_left, pairs = [], []
         for members in self.bundles.members:
-            own = np.flatnonzero(np.isin(self.inputs[:-1], list(members)))
-            goes_left = [members[place] <= cut for place, cut in zip(self.inputs[own], self.thresholds[own])]
-            self._tables.append((own, np.array(goes_left, float)))
-
-    def left_sums(self, joint: np.ndarray, slots: np.ndarray, n_slots: int, amounts: np.ndarray) -> np.ndarray:
-        """Sums by complex amount, candidate and slot over the rows that the candidate sends left."""
-        sums = np.zeros((len(amounts), len(self.inputs), n_slots), complex)
-        for line, (own, goes_left) in zip(joint, self._tables):
-            cells = line * np.intp(n_slots) + slots
-            by_bin = np.zeros((len(amounts), goes_left.shape[1], n_slots), complex)
-            for totals, amount in zip(by_bin, amounts):
-                np.add.at(totals.ravel(), cells, amount)
-            sums[:, own] = (goes_left @ by_bin.view(float)).view(complex)
-        for totals, amount in zip(sums, amounts):
-            np.add.at(totals[-1], slots, amount)
-        return sums
+            own = [(place, cut) for place in members for cut in range(len(edges[place]))]
+            self._goes_left.append(np.array([members[place] <= cut for place, cut in own], float))
+            pairs += own
+        self.inputs, self.thresholds = np.array([*pairs, (0, 0)]).T
+
+    def sum_left(self, joint: np.ndarray, slots: np.ndarray, amounts: np.ndarray, out: np.ndarray) -> None:
+        """Fill ``out``, by complex amount, candidate and slot, with the sums over the rows sent left."""
+        n_slots, first, cells = out.shape[-1], 0, np.empty_like(slots)
+        histogram = np.empty((256, n_slots), complex)
+        for line, goes_left in zip((*joint, 0), (*self._goes_left, np.ones((1, 1)))):
+            cells[:] = line
+            cells *= n_slots
+            cells += slots
+            by_bin = histogram[: goes_left.shape[1]]
+            for amount, sums in zip(amounts, out):
+                by_bin.fill(0)
+                np.add.at(by_bin.ravel(), cells, amount)
+                np.matmul(goes_left, by_bin.view(float), out=sums[first : first + len(goes_left)].view(float))
+            first += len(goes_left)
 
 
 def _route(trees: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -116,6 +117,12 @@ def _rounded(values: np.ndarray, unit: float) -> np.ndarray:
     return np.rint(values / unit) * unit
 
 
+def _parts(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple[np.ndarray, np.ndarray]:
+    """Views of a pass's sums: by leaf of the oldest tree, and by candidate and slot."""
+    by_leaf, by_slot = np.split(sums, [2 * N_CLASSES * step.settings["max_leaves"]])
+    return by_leaf.reshape(2 * N_CLASSES, -1), by_slot.view(complex).reshape(2, len(candidates.inputs), -1)
+
+
 def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Candidates) -> np.ndarray:
     """One block's part of the sums that :func:`decide` needs, as a flat array."""
     margins = (margins + margins_of(step.finished, block.bins)).astype(float)
@@ -128,7 +135,6 @@ def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Can
     uniforms = block.uniforms(np.array([tree.salt for tree in step.open_rounds]))
     sampled = (uniforms <= int(step.settings["row_fraction"] * (2**32 - 1))) & (block.folds != step.held_out)
     n_leaves, oldest = step.settings["max_leaves"], leaves[0].astype(np.intp)
-    by_leaf = [np.bincount(oldest, amount * sampled[0], n_leaves) for amount in (*slope, *curvature)]
 
     rows, slots, n_slots = [], [], 0
     for tree, own_leaves, own_sample in zip(step.open_rounds, leaves, sampled):
@@ -142,7 +148,11 @@ def gradient_sums(block: Block, margins: np.ndarray, step: Step, candidates: Can
     # A row's slopes add up to 0, so the last is not summed. A complex number carries two amounts.
     amounts = np.array([slope[0] + 1j * slope[1], curvature.sum(axis=0) + 1j]).take(rows, axis=1)
     joint = candidates.bundles.pack(block.bins).T.copy().take(rows, axis=0).T
-    return np.concatenate([*by_leaf, candidates.left_sums(joint, slots, n_slots, amounts).view(float)], None)
+    sums = np.empty(2 * N_CLASSES * n_leaves + 4 * len(candidates.inputs) * n_slots)
+    by_leaf, by_slot = _parts(sums, step, candidates)
+    by_leaf[:] = [np.bincount(oldest, amount * sampled[0], n_leaves) for amount in (*slope, *curvature)]
+    candidates.sum_left(joint, slots, amounts, by_slot)
+    return sums
 
 
 def _shrunk(slope: np.ndarray, step: Step) -> np.ndarray:
@@ -154,7 +164,7 @@ def _stiffened(curvature: np.ndarray, step: Step) -> np.ndarray:
 
 
 def _best_splits(sums: np.ndarray, allowed: np.ndarray, step: Step, candidates: Candidates) -> np.ndarray:
-    """Each slot's best allowed split, from its :meth:`Candidates.left_sums`; ties go to the first."""
+    """Each slot's best allowed split, from its :meth:`Candidates.sum_left`; ties go to the first."""
 
     def merit(side: np.ndarray) -> np.ndarray:
         first, second, curvature, _ = side
@@ -203,9 +213,8 @@ def _grown(tree: Sapling, found: np.ndarray, max_depth: int) -> Sapling:
 def decide(sums: np.ndarray, step: Step, candidates: Candidates) -> tuple[np.ndarray | None, list[Sapling]]:
     """From the sums over all rows: the oldest tree if it was fully grown, and the rounds still open."""
     n_leaves, oldest = step.settings["max_leaves"], step.open_rounds[0]
-    by_leaf, by_slot = np.split(sums, [2 * N_CLASSES * n_leaves])
+    by_leaf, by_slot = _parts(sums, step, candidates)
     counts = [len(tree.wanted) for tree in step.open_rounds]
-    by_slot = by_slot.view(complex).reshape(2, len(candidates.inputs), sum(counts))
     allowed = np.array([tree.allowed_inputs for tree in step.open_rounds]).T[candidates.inputs]
     allowed, found = allowed.repeat(counts, axis=1), np.zeros(sum(counts), SPLIT)
     for first in range(0, len(found), WEIGHED_SLOTS):
