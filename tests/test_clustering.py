@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbwatch.operators import clustering
 from kerbwatch.operators.clustering import add_clusters
 from kerbwatch.operators.neighbours import add_neighbour_counts
 from kerbwatch.settings import HotspotSettings
@@ -132,7 +133,12 @@ def test_poles_and_the_date_line_are_ordinary_places(spark):
     check_neighbours(spark, np.vstack(groups))
 
 
-def test_a_long_chain_is_one_cluster(spark, monkeypatch, as_if_large):
+def test_a_long_chain_is_one_cluster_stitched_by_distinct_seams(spark, monkeypatch, as_if_large):
+    def stitch(seams):
+        assert seams.count() == seams.distinct().count() > 0
+        return components.connected_components(seams)
+
+    monkeypatch.setattr(clustering, "connected_components", stitch)
     monkeypatch.setattr(components, "LAST_PASS_EDGES", 0)
     monkeypatch.setattr(components, "FIRST_REGION_BITS", 5)
     road = np.column_stack([np.linspace(50, 54, 3000), np.linspace(-1.5, 1, 3000)])
