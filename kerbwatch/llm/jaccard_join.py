@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm.components import connected_components
 from kerbwatch.llm.corpus import every_part, fair_share, materialize_narrow, part_of, texts_of
-from kerbwatch.llm.parity_sketch import LINK_SCHEMA, SKETCH_SCHEMA, ParitySketcher
+from kerbwatch.llm.parity_sketch import BAND_MASK, LINK_SCHEMA, SKETCH_SCHEMA, ParitySketcher
 from kerbwatch.operators.joins import look_up, shuffled
 from kerbwatch.operators.ordering import top_per_group
 from kerbwatch.staging import Staging
@@ -39,15 +39,18 @@ def _shared_blocks(sketches: DataFrame, staging: Staging) -> DataFrame:
     A sketch leaves out as many of its most frequent blocks as it has to spare. All sketches rank
     blocks alike, so two that are close enough still both keep the rarest block that they share.
     """
-    postings = sketches.select("doc_id", "band", "spare", F.explode("blocks").alias("block"))
+    postings = sketches.select("doc_id", F.explode("blocks").alias("block"))
     counts = postings.groupBy("block").agg(F.count("*").alias("holders"), F.min("doc_id").alias("leader"))
     shared = staging.temporary(counts.where("holders > 1"))
-    crowded_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "block")
+    entry = F.struct(F.col("blocks")[0].bitwiseAND(BAND_MASK), "spare")
+    spares = sketches.where("n_shingles > 0").groupBy("doc_id").agg(F.map_from_entries(F.collect_list(entry)))
+    band = F.col("block").bitwiseAND(BAND_MASK)
+    crowded_first = Window.partitionBy("doc_id", band).orderBy(F.desc("holders"), "block")
     return staging.temporary(
         postings.join(shuffled(shared), "block")
-        .repartition("doc_id")
+        .join(shuffled(spares.toDF("doc_id", "spares")), "doc_id")
         .withColumn("rank", F.row_number().over(crowded_first))
-        .where("rank > spare")
+        .where(F.col("rank") > F.col("spares")[band])
         .groupBy("doc_id")
         .agg(
             F.min_by("leader", F.struct(-F.col("holders"), "leader")).alias("leader"),

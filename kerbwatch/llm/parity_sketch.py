@@ -31,7 +31,10 @@ ship_with_tasks(__name__)
 SPARE_SHARE = 0.25
 SPARE_BLOCKS = 4
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, band long, spare long, blocks array<long>"
+# The lowest bits of a block's key tell its band.
+BAND_MASK = 63
+
+SKETCH_SCHEMA = "doc_id long, n_shingles long, spare long, blocks array<long>"
 LINK_SCHEMA = "doc_id long, other_id long"
 
 
@@ -105,7 +108,7 @@ class ParitySketcher:
         left_out = np.flatnonzero(blocks == 0)[:spare]
         kept = np.ones(len(blocks), bool)
         kept[left_out] = False
-        return spare - len(left_out), (blocks ^ tags[band])[kept]
+        return spare - len(left_out), ((blocks ^ tags[band]) | BAND_MASK)[kept] - (band * band).bit_length()
 
     def list_sketches(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """For each document and each of its bands, its blocks tagged with band and position."""
@@ -113,13 +116,13 @@ class ParitySketcher:
         for batch in text_slices(batches):
             sets = zip(batch["doc_id"].to_pylist(), self.hashed_shingles(batch["text"], hashes))
             rows = [
-                (doc_id, len(shingles), band, *self._join_keys(shingles, band, tags))
+                (doc_id, len(shingles), *self._join_keys(shingles, band, tags))
                 for doc_id, shingles in sets
                 for band in self.bands(len(shingles))
             ]
             *numbers, keys = map(list, zip(*rows))
             blocks = list_array(np.concatenate(keys).view(np.int64), offsets_of(list(map(len, keys))))
-            yield pa.record_batch([*numbers, blocks], ["doc_id", "n_shingles", "band", "spare", "blocks"])
+            yield pa.record_batch([*numbers, blocks], ["doc_id", "n_shingles", "spare", "blocks"])
 
     def _connect(self, sets: list[np.ndarray], texts: pa.Array, labels: np.ndarray, n_probes: int) -> None:
         """Give linked documents their least label. Only pairs with one of the first ``n_probes`` count.
