@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.batches import text_slices
+from kerbwatch.llm.corpus import materialize_narrow
 from kerbwatch.llm.subwords import SubwordSettings
-from kerbwatch.operators.joins import shuffled
+from kerbwatch.operators.joins import look_up, shuffled
 from kerbwatch.operators.ordering import top_per_group
 from kerbwatch.session import broadcast_with_code, ship_with_tasks, small_table
 from kerbwatch.staging import Staging
@@ -37,12 +38,14 @@ def balanced_sample(texts: DataFrame, labels: DataFrame, settings: SubwordSettin
     """
     agreed = labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("greatest"))
     sizes = texts.select("doc_id", F.octet_length("text").alias("size"))
-    order = [F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id"]
+    draw, most = F.xxhash64("doc_id", F.lit(settings.seed)), settings.sample_documents
     with Staging(texts.sparkSession) as staging:
         pool = staging.temporary(sizes.join(shuffled(agreed.where("label = greatest")), "doc_id"))
-        drawn = top_per_group(pool, ["label"], order, settings.sample_documents, "turn")
-        counted = drawn.join(shuffled(pool.groupBy("label").agg(F.count("*").alias("class_size"))), "label")
-        offers = counted.orderBy("turn", "label").limit(settings.sample_documents).collect()
+        classes = materialize_narrow(pool.groupBy("label").agg(F.count("*").alias("class_size")), most)
+        # Only the lowest draws of a class can get a turn, so no task has to rank a whole class.
+        low = look_up(pool, classes, ["label"]).where((draw / 2.0**64 + 0.5) * F.col("class_size") <= 1.1 * most + 100)
+        drawn = top_per_group(low, ["label"], [draw, "doc_id"], most, "turn")
+        offers = drawn.orderBy("turn", "label").limit(most).collect()
     chosen, room = [], settings.sample_bytes
     for offer in offers:
         if offer.size <= room:
