@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from kerbwatch.llm.batches import Batches, list_array, owners_of, run_offsets, text_slices, whole_groups
 from kerbwatch.llm.context_mixing import Mixer, PriceList, bits_of, events_of, pack_counts
 from kerbwatch.llm.corpus import texts_of
-from kerbwatch.llm.hashing import PrefixHashes
 from kerbwatch.llm.words import spaced_words
 from kerbwatch.operators.joins import shuffled
 from kerbwatch.session import broadcast_with_code, ship_with_tasks
@@ -38,7 +37,7 @@ HELD_EVENTS = 2**21
 SHARD_EVENTS = 2**18
 
 # Only so many of the most frequent words, of so many bytes, are broadcast. The rest are joined.
-COMMON_WORDS = 2**18
+COMMON_WORDS = 400_000
 COMMON_WORD_BYTES = 64
 SLICE_BYTES = 3 * 2**20
 
@@ -59,10 +58,10 @@ def _added(events: np.ndarray, counts: np.ndarray, blocks: list[np.ndarray]) ->
 
 
 def _count_events(batches: Batches) -> Iterator[pa.RecordBatch]:
-    hashes, events, counts = PrefixHashes(), np.empty(0, np.uint64), np.empty(0, np.int64)
+    events, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     waiting, n_waiting = [], 0
     for batch in text_slices(batches):
-        for block, _ in events_of(spaced_words(batch["text"]), hashes):
+        for block, _ in events_of(spaced_words(batch["text"])):
             waiting.append(block)
             n_waiting += len(block)
             if n_waiting >= SORT_EVENTS:
@@ -138,14 +137,24 @@ def _fit_mixer(events: DataFrame, n_events: int, table: Broadcast) -> Mixer:
     return mixer
 
 
+def _common_words(vocabulary: DataFrame) -> pa.Table:
+    """The short words of the highest frequency classes that together stay within ``COMMON_WORDS``."""
+    short = vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+    rarity, room, rarest = -F.floor(F.log(1.2, "n")), COMMON_WORDS, -np.inf
+    for own_rarity, size in sorted(short.groupBy(rarity).count().collect()):
+        if (room := room - size) >= 0:
+            rarest = own_rarity
+    return short.where(rarity <= rarest).toArrow()
+
+
 def _score_texts(
     table: Broadcast, prices: Broadcast, common: Broadcast, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    hashes, logs = PrefixHashes(), np.append(np.log10(common.value["n"].to_numpy() + 1), 0)
+    logs = np.append(np.log10(common.value["n"].to_numpy() + 1), 0)
     for batch in text_slices(batches, SLICE_BYTES):
         words = spaced_words(batch["text"])
         bits, n_bytes = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
-        for events, offsets in events_of(words, hashes):
+        for events, offsets in events_of(words):
             present = np.flatnonzero(np.diff(offsets))
             bits[present] += np.add.reduceat(prices.value.of(events, table.value).astype(float), offsets[present])
             n_bytes += np.diff(offsets)
@@ -186,8 +195,7 @@ class LanguageModel:
         ignored. An empty table gives an empty result.
         """
         spark, knows_end = docs.sparkSession, int(self.n_documents > 0)
-        short = self.vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-        common = spark.sparkContext.broadcast(short.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow())
+        common = spark.sparkContext.broadcast(_common_words(self.vocabulary))
         prices = broadcast_with_code(spark, PriceList(self.mixer))
         train_tokens = self.n_words + self.n_documents
         denominator = np.log10(train_tokens + self.n_distinct_words + knows_end + 1)

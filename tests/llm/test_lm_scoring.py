@@ -11,7 +11,6 @@ import pytest
 
 from kerbwatch.llm import context_mixing, lm_scoring, queries
 from kerbwatch.llm.context_mixing import END, HISTORY, events_of
-from kerbwatch.llm.hashing import PrefixHashes
 from kerbwatch.llm.lm_scoring import fit_language_model
 from kerbwatch.llm.words import spaced_words
 from tests.llm.support import documents, prose, words_of
@@ -32,7 +31,7 @@ def assert_unigram_scores(found, training, texts):
 
 def events_by_text(texts):
     found = [[] for _ in texts]
-    for events, offsets in events_of(spaced_words(pa.array(texts)), PrefixHashes()):
+    for events, offsets in events_of(spaced_words(pa.array(texts))):
         for own, start, end in zip(found, offsets, offsets[1:]):
             own += events[start:end].tolist()
     return found
@@ -49,7 +48,7 @@ def test_events_spell_the_text_whatever_the_blocks_and_neighbours(monkeypatch):
 
 
 def test_model_is_a_distribution_that_knows_word_order_and_scores_odd_rows(spark, monkeypatch):
-    for name, value in {"COMMON_WORDS": 5, "SORT_EVENTS": 99, "HELD_EVENTS": 99, "SHARD_EVENTS": 3000}.items():
+    for name, value in {"COMMON_WORDS": 50, "SORT_EVENTS": 99, "HELD_EVENTS": 99, "SHARD_EVENTS": 3000}.items():
         monkeypatch.setattr(lm_scoring, name, value)
     generator = random.Random(2)
     phrase = prose(generator, 30)
