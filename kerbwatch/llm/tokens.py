@@ -1,16 +1,18 @@
 """Tokenise documents and cut them into pieces that fit a training sequence."""
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import batched, chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from kerbwatch.llm.batches import (
     Batches,
@@ -18,6 +20,7 @@ from kerbwatch.llm.batches import (
     byte_view,
     offsets_of,
     owners_of,
+    portions,
     ranges,
     text_slices,
 )
@@ -30,13 +33,21 @@ ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 # How many words a worker remembers the ids of, and the most bytes that one may have.
-CACHED_WORDS = 650_000
+CACHED_WORDS = 400_000
 CACHED_WORD_BYTES = 64
 SLICE_BYTES = 3 * 2**20
+CALL_BYTES = 2**14
 
 # The first UTF-8 bytes of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# How byte-level BPE splits text, and the bytes that its vocabulary spells as themselves.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE_BYTES = frozenset((*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)))
+
+# UTF-8 bytes below this spell Latin characters, which all versions of Unicode class alike.
+LATIN_BYTES = 0xC9
+
 
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -47,7 +58,8 @@ class WordwiseTokenizer:
     """Gives exactly the ids of a ``tokenizers`` definition, but encodes each distinct word only once.
 
     Byte-level BPE never merges across the start of white space, or across the space before a word,
-    so texts can be cut there. Other kinds of tokenizer get whole texts.
+    so texts can be cut there. New Latin words go through ``tiktoken`` with the same merges, which is
+    several times faster. Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -68,7 +80,9 @@ class WordwiseTokenizer:
         """Which bytes surely begin neither white space nor a special token; None if cutting is unsafe."""
         splitter, specials = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        if not plain or splitter.add_prefix_space or self._tokenizer.normalizer is not None:
+        if not (plain and isinstance(self._tokenizer.model, models.BPE)):
+            return None
+        if splitter.add_prefix_space or self._tokenizer.normalizer is not None:
             return None
         if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in specials):
             return None
@@ -84,6 +98,22 @@ class WordwiseTokenizer:
         sizes |= {number: len(token.content.encode()) for number, token in specials.items()}
         return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
+    @cached_property
+    def _quick_encoding(self) -> tiktoken.Encoding | None:
+        """The same BPE in ``tiktoken``, which needs ids in the order of the merges; else None."""
+        model, stand_ins = json.loads(self.definition)["model"], count(256)
+        if not np.all(np.diff([model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]) > 0):
+            return None
+        spelled = {byte if byte in PRINTABLE_BYTES else next(stand_ins): byte for byte in range(256)}
+        specials = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        plain = {token: number for token, number in model["vocab"].items() if token not in specials}
+        ranks = {token.translate(spelled).encode("latin-1"): number for token, number in plain.items()}
+        return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+
+    def _encode_quickly(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._quick_encoding.encode_to_numpy(text, allowed_special="all") for text in strings.to_pylist()]
+        return np.concatenate(encoded, dtype=ID_TYPE), offsets_of(list(map(len, encoded)))
+
     def _encode_each(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
@@ -98,21 +128,26 @@ class WordwiseTokenizer:
         cuts[gaps[after_word | before_word]] = True
         return cuts
 
-    def _encode_words(self, words: pa.Array) -> list[bytes]:
+    def _encode_words(self, words: pa.Array, encode: Callable) -> list[bytes]:
         """Each word's packed ids. Words that cannot merge go to the tokenizer as one string, which is faster."""
         data, offsets = byte_view(words)
-        ids, _ = self._encode_each(binary_array(data, offsets[~self._cuts(data)[offsets]]).view(pa.string()))
+        ids, _ = encode(binary_array(data, offsets[~self._cuts(data)[offsets]]).view(pa.string()))
         edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets) * ID_TYPE.itemsize
         return binary_array(ids.view(np.uint8), edges).to_numpy(zero_copy_only=False).tolist()
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         spellings = words.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, spellings))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], 1000):
-            for place, ids in zip(places, self._encode_words(words.take(np.array(places)))):
-                found[place] = ids
-                if len(self._known) < CACHED_WORDS and len(spellings[place]) <= CACHED_WORD_BYTES:
-                    self._known[spellings[place]] = ids
+        data, offsets = byte_view(words)
+        is_new, is_short = np.array([ids is None for ids in found], bool), np.diff(offsets) <= CACHED_WORD_BYTES
+        is_quick = is_short & (np.maximum.reduceat(data, offsets[:-1]) < LATIN_BYTES) & bool(self._quick_encoding)
+        for encode, suited in ((self._encode_quickly, is_quick), (self._encode_each, ~is_quick)):
+            new = np.flatnonzero(is_new & suited)
+            for first, end in portions(offsets_of(np.diff(offsets)[new]), CALL_BYTES):
+                for place, ids in zip(new[first:end].tolist(), self._encode_words(words.take(new[first:end]), encode)):
+                    found[place] = ids
+        worth_keeping = np.flatnonzero(is_new & is_short)[: CACHED_WORDS - len(self._known)].tolist()
+        self._known.update((spellings[place], found[place]) for place in worth_keeping)
         return pa.array(found, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
