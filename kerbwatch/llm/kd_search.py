@@ -19,8 +19,8 @@ from kerbwatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LEAF_POINTS = 64
-# Added to squared distances, so that rounding never hides an exact copy.
+LEAF_POINTS = 256
+# Allowed for in distances and cosines, so that rounding never hides an exact copy or a tie.
 SLACK = 1e-12
 
 
@@ -44,6 +44,10 @@ class Points(NamedTuple):
     norms: np.ndarray
     projections: np.ndarray
 
+    def take(self, places: np.ndarray) -> "Points":
+        """The points at these places."""
+        return self._make(part[places] for part in self)
+
 
 def read_points(batch: pa.RecordBatch, directions: np.ndarray) -> Points:
     """Unpack ``vec_id`` and ``embedding``, padding short vectors with zeros."""
@@ -98,6 +102,14 @@ def reach(cosines: np.ndarray, quantile: float) -> np.ndarray:
     return quantile * (2 - 2 * cosines + SLACK)
 
 
+def _promising(points: Points, queries: Points, to_beat: np.ndarray, quantile: float) -> np.ndarray:
+    """Queries by the points of a leaf: whether the test admits the point and its cosine bears that out."""
+    own, asked = points.projections, queries.projections
+    projected = (asked * asked).sum(axis=1)[:, None] + (own * own).sum(axis=1) - 2 * asked @ own.T
+    verified = queries.vectors @ (points.vectors.T / points.norms) >= ((to_beat - SLACK) * queries.norms)[:, None]
+    return (projected <= reach(to_beat, quantile)[:, None]) & verified
+
+
 def search(
     points: Points, tree: KdTree, queries: Points, floors: np.ndarray, k: int, quantile: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -109,20 +121,24 @@ def search(
     scores, ids = np.full((len(floors), k), -np.inf), np.zeros((len(floors), k), np.int64)
     gaps, active = tree.gaps(queries.projections), np.arange(len(floors))
     for leaves in gaps.argsort(axis=1, kind="stable").T:
-        limits = reach(np.maximum(scores[:, -1], floors), quantile)
+        to_beat = np.maximum(scores[:, -1], floors)
+        limits = reach(to_beat, quantile)
         if not len(active := active[gaps[active, leaves[active]] <= limits[active]]):
             break
         members = tree.members[leaves[active]]
-        shifts = points.projections.take(members, axis=0) - queries.projections[active, None]
-        near = np.einsum("qpm,qpm->qp", shifts, shifts) <= limits[active, None]
-        near &= (members >= 0) & (points.ids[members] != queries.ids[active, None])
+        near = (members >= 0) & (points.ids[members] != queries.ids[active, None])
+        for leaf in np.unique(leaves[active]):
+            here = np.flatnonzero(leaves[active] == leaf)
+            own, asking = points.take(tree.members[leaf]), active[here]
+            near[here] &= _promising(own, queries.take(asking), to_beat[asking], quantile)
+        # A matrix product may round equal vectors differently, so the few that pass are scored one by one.
         askers, others = active[near.nonzero()[0]], members[near]
         products = points.vectors.take(others, axis=0)
         products *= queries.vectors.take(askers, axis=0)
         verified = np.full(members.shape, -np.inf)
         verified[near] = products.sum(axis=1) / (points.norms[others] * queries.norms[askers])
 
-        improves = verified.max(axis=1) >= scores[active, -1]
+        improves = near.any(axis=1)
         changed = active[improves]
         all_scores = np.hstack((scores[changed], verified[improves]))
         all_ids = np.hstack((ids[changed], points.ids[members[improves]]))

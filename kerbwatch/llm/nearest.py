@@ -27,7 +27,9 @@ ship_with_tasks(__name__)
 
 # A cell holds a task's fair share of all components, kept within these bounds.
 CELL_COMPONENTS = (2**16, 2**21)
-QUERY_BLOCK = 128
+# Sampled rows that it takes to shape a cell, and queries that walk a tree together.
+CELL_SAMPLES = 64
+QUERY_BLOCK = 256
 
 SEAT = ("cell", "part", "is_query")
 MATCH_SCHEMA = "query_id long, vec_id long, score double"
@@ -103,7 +105,7 @@ def _fit_top(points: DataFrame, directions: np.ndarray, n_cells: float, settings
     sample = points.join(F.broadcast(drawn), "vec_id").mapInArrow(project, "vec_id long, projection array<double>")
     flat = sample.toArrow().sort_by("vec_id")["projection"].combine_chunks().flatten().to_numpy()
     projections = flat.reshape(-1, settings.projections)
-    return KdTree(projections, min(n_cells, len(projections) / LEAF_POINTS))
+    return KdTree(projections, min(n_cells, len(projections) / CELL_SAMPLES))
 
 
 def nearest_neighbours(
