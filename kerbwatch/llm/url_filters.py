@@ -75,9 +75,8 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         classes = classes.union(classes.select("component", "component").distinct())
         linked = declared.select(F.explode(F.array("url", "target")).alias("url")).select(*_place("url"))
         rulings = _deciding_rules(crawled.select(linked.columns).union(linked), rules)
-        known = staging.temporary(
-            rulings.join(shuffled(classes), "address", "full").withColumn("alias_class", F.coalesce("component", "address"))
-        )
+        known = rulings.join(shuffled(classes), "address", "full")
+        known = staging.temporary(known.withColumn("alias_class", F.coalesce("component", "address")))
 
         # With both sides stored, Spark splits the partitions that a large class or a common address swells.
         blocked = staging.temporary(
