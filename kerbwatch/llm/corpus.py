@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatch.operators.joins import broadcast_if_small, fits_broadcast
 from kerbwatch.operators.ordering import first_per_group
 from kerbwatch.session import materialize
 
@@ -29,6 +30,27 @@ def texts_of(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     return one_row_per_id(narrow, key).withColumn("text", F.coalesce("text", F.lit("")))
 
 
+def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of :func:`one_row_per_id` whose ``doc_id`` the stored table ``listed`` lacks.
+
+    No text is shuffled if the listed ids are measured to fit a broadcast.
+    """
+    rows, ids = one_row_per_id(docs), broadcast_if_small(listed.select("doc_id"))
+    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def set_aside_unlisted(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have to be joined with the stored table ``listed``, and those that can skip the shuffle.
+
+    Rows are set aside only if the listed ids are measured to fit a broadcast; otherwise all are joined.
+    """
+    ids = listed.select("doc_id")
+    if not fits_broadcast(ids):
+        return rows, rows.where(F.lit(False))
+    ids, same_id = F.broadcast(ids), rows["doc_id"] == ids["doc_id"]
+    return rows.join(ids, same_id, "left_semi"), rows.join(ids, same_id, "left_anti")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one of several folds, by the CRC-32 of its id written as text."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.batches import Batches, list_array, text_slices
-from kerbwatch.llm.corpus import one_row_per_id, texts_of
+from kerbwatch.llm.corpus import texts_of, without_documents
 from kerbwatch.llm.hashing import PrefixHashes, scramble
 from kerbwatch.llm.tiling import Tile, greedy_tiles
 from kerbwatch.llm.words import bare_words
@@ -175,5 +175,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The documents in which :func:`find_leaks` finds nothing, one row per id, with all their columns."""
-    leaks = find_leaks(docs, benchmark, matching).select("doc_id")
-    return one_row_per_id(docs).join(shuffled(leaks), "doc_id", "left_anti")
+    return without_documents(docs, find_leaks(docs, benchmark, matching))
