@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.batches import Batches, text_slices
-from kerbwatch.llm.corpus import one_row_per_id, texts_of
+from kerbwatch.llm.corpus import one_row_per_id, set_aside_unlisted, texts_of
 from kerbwatch.llm.hashing import BASE
 from kerbwatch.llm.spans import cut_spans
-from kerbwatch.operators.joins import shuffled
+from kerbwatch.operators.joins import broadcast_if_small, shuffled
 from kerbwatch.session import ship_with_tasks
 from kerbwatch.staging import Staging
 
@@ -80,14 +80,16 @@ class Chunking:
                 yield pa.record_batch(list(map(list, zip(*rows))), ["doc_id", "start", "end", "content"])
 
 
-def _repeated_chunks(texts: DataFrame, chunking: Chunking, staging: Staging) -> DataFrame:
+def _repeated_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """The stored ``doc_id``, ``start`` and ``end`` of every chunk whose bytes occur earlier."""
     place = ["doc_id", "start"]
     chunks = texts.mapInArrow(chunking.list_chunks, CHUNK_SCHEMA).withColumn("digest", F.xxhash64("content"))
-    # With both sides stored, Spark splits the join's partitions that a frequent chunk swells.
-    recurring = staging.temporary(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    suspects = staging.temporary(chunks.join(shuffled(recurring), "digest", "left_semi"))
-    firsts = suspects.groupBy("digest", "content").agg(F.min(F.struct(*place)).alias("first"))
-    return suspects.select(*place, "end").join(shuffled(firsts.select("first.*")), place, "left_anti")
+    with Staging(texts.sparkSession) as staging:
+        # Against a stored table, Spark splits the join's partitions that a frequent chunk swells.
+        recurring = staging.temporary(chunks.groupBy("digest").count().where("count > 1").select("digest"))
+        suspects = staging.temporary(chunks.join(broadcast_if_small(recurring), "digest", "left_semi"))
+        firsts = suspects.groupBy("digest", "content").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+        return staging.result(suspects.select(*place, "end").join(shuffled(firsts), place, "left_anti"))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -102,9 +104,10 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     empty result.
     """
     texts = texts_of(docs)
-    with Staging(docs.sparkSession) as staging:
-        cut = cut_spans(texts, staging.result(_repeated_chunks(texts, chunking, staging)))
-    return cut.select("doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "removed")
+    spans = _repeated_chunks(texts, chunking)
+    concerned, intact = set_aside_unlisted(texts, spans)
+    cut = cut_spans(concerned, spans).selectExpr("doc_id", "string(kept) AS text", "n_bytes", "removed")
+    return cut.union(intact.select("doc_id", "text", F.octet_length("text"), F.array()))
 
 
 def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -113,10 +116,15 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Documents that this leaves blank are dropped; those that were null or blank before stay as they are.
     """
     rows = one_row_per_id(docs)
-    texts = texts_of(rows)
-    with Staging(docs.sparkSession) as staging:
-        cut = cut_spans(texts, _repeated_chunks(texts, chunking, staging), "inner")
-        changed = staging.result(cut.select("doc_id", F.col("kept").cast("string")))
-    boxed = rows.select("doc_id", F.struct("*").alias("row")).join(shuffled(changed), "doc_id", "left")
-    edited = F.col("row").withField("text", F.coalesce("kept", "row.text")).alias("row")
-    return boxed.where(F.isnull("kept") | F.col("kept").rlike(r"\S")).select(edited).select("row.*")
+    spans = _repeated_chunks(texts_of(rows), chunking)
+    concerned, intact = set_aside_unlisted(rows, spans)
+    # The other columns travel with the text, so that one shuffle is enough.
+    boxed = concerned.select(
+        F.col("doc_id").cast("long"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        F.isnotnull("text").alias("has_text"),
+        F.struct("*").withField("text", F.lit("")).alias("row"),
+    )
+    kept = F.when(F.col("has_text"), F.col("kept").cast("string"))
+    cut = cut_spans(boxed, spans).where((F.size("removed") == 0) | kept.rlike(r"\S"))
+    return cut.select(F.col("row").withField("text", kept).alias("row")).select("row.*").union(intact)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbwatch.llm.batches import (
     Batches,
@@ -22,7 +23,7 @@ from kerbwatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CUT_SCHEMA = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+CUT_SCHEMA = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -50,7 +51,7 @@ def _cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in batch.column_names if name not in ("text", "spans")},
                 "n_bytes": np.diff(offsets),
                 "removed": list_array(removed, span_offsets),
                 "kept": binary_array(kept, offsets - offsets_of(ends - starts)[span_offsets]),
@@ -65,10 +66,11 @@ def with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return texts.join(shuffled(gathered), "doc_id", how)
 
 
-def cut_spans(texts: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
+def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Remove the non-empty byte ranges ``(doc_id, start, end)``, which may overlap, from their texts.
 
     Returns for every text its ``n_bytes``, the maximal ``removed`` ranges in order and the ``kept`` bytes.
-    With ``how`` 'inner', texts that lose nothing are left out.
+    They take the place of ``text``, after the other columns.
     """
-    return with_spans(texts, spans.select("doc_id", "start", "end"), how).mapInArrow(_cut, CUT_SCHEMA)
+    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(CUT_SCHEMA)])
+    return with_spans(texts, spans.select("doc_id", "start", "end"), "left").mapInArrow(_cut, schema)

@@ -45,6 +45,7 @@ def test_chunks_cover_the_text_within_their_sizes_and_resist_shifts(chunking):
         assert set(alone[4:-2]) <= {content for *_, content in chunking.chunks(shifted)}
 
 
+@pytest.mark.usefixtures("either_join")
 def test_only_first_occurrences_stay(spark):
     generator = random.Random(2)
     block, long = lines(generator, 30), lines(generator, 40_000)
@@ -57,6 +58,7 @@ def test_only_first_occurrences_stay(spark):
     assert sum(text.count(block.splitlines()[15]) for text in found.values()) == 1
 
 
+@pytest.mark.usefixtures("either_join")
 def test_whole_rows_keep_their_columns_and_emptied_ones_go(spark):
     docs = documents(spark, [(1, "a\nb"), (2, "a\nb"), (3, None), (4, ""), (4, "")])
     kept = without_repeated_chunks(docs)
@@ -64,6 +66,18 @@ def test_whole_rows_keep_their_columns_and_emptied_ones_go(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.usefixtures("either_join")
+def test_shortened_rows_keep_the_order_and_values_of_their_other_columns(spark):
+    generator = random.Random(3)
+    block = lines(generator, 30)
+    texts = {doc_id: lines(generator, 5) + block for doc_id in range(3)}
+    others = "array(doc_id, NULL) AS kept", "timestamp'2024-03-01 12:00' AS has_text"
+    docs = documents(spark, texts.items()).selectExpr(*others, "text", "doc_id")
+    kept, expected = without_repeated_chunks(docs), brute_force(texts)
+    assert kept.dtypes == docs.dtypes and expected[1] != texts[1]
+    assert keyed(kept, "doc_id") == {n: row | {"text": expected[n]} for n, row in keyed(docs, "doc_id").items()}
+
+
 def test_query_reports_what_is_left(spark):
     folder = data_folder("sf0.01")
     found = keyed(queries.line_dedup(spark, folder), "doc_id")
