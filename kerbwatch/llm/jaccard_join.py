@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.components import connected_components
-from kerbwatch.llm.corpus import every_part, fair_share, materialize_narrow, part_of, texts_of
+from kerbwatch.llm.corpus import every_part, fair_share, materialize_narrow, part_of, set_aside_unlisted, texts_of
 from kerbwatch.llm.parity_sketch import BAND_MASK, LINK_SCHEMA, SKETCH_SCHEMA, ParitySketcher
 from kerbwatch.operators.joins import look_up, shuffled
 from kerbwatch.operators.ordering import top_per_group
@@ -151,7 +151,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     sketcher = ParitySketcher(shingle_words, Fraction(threshold).limit_denominator(10**6))
     with Staging(docs.sparkSession) as staging:
         sketches = staging.temporary(texts.mapInArrow(sketcher.list_sketches, SKETCH_SCHEMA))
-        candidates = texts.join(shuffled(_shared_blocks(sketches, staging)), "doc_id")
+        shared = _shared_blocks(sketches, staging)
+        sharing, _ = set_aside_unlisted(texts, shared)
+        candidates = sharing.join(shuffled(shared), "doc_id")
         members = staging.temporary(candidates.withColumn("weight", F.octet_length("text") + DOCUMENT_BYTES))
         n_members, weight = members.selectExpr("count(*)", "ifnull(sum(weight), 0)").first()
         sizing = _Sizing(n_members, fair_share(docs.sparkSession, weight, *CELL_BYTES))
