@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.llm.corpus import one_row_per_id
+from kerbwatch.llm.corpus import without_documents
 from kerbwatch.llm.decontamination import decontaminate
 from kerbwatch.llm.jaccard_join import near_duplicate_groups
 from kerbwatch.llm.line_dedup import without_repeated_chunks
@@ -20,7 +20,6 @@ from kerbwatch.llm.packing import assemble_sequences, pack_pieces
 from kerbwatch.llm.queries import END_ID, SEQUENCE_TOKENS, read_table
 from kerbwatch.llm.tokens import cut_pieces
 from kerbwatch.llm.toxicity import fit_toxicity_scorer
-from kerbwatch.operators.joins import shuffled
 from kerbwatch.session import build_session
 from kerbwatch.staging import Staging
 
@@ -40,8 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group linked by five-word shingles at a similarity of 0.8 or more."""
     groups = near_duplicate_groups(docs, shingle_words=5, threshold=0.8)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return one_row_per_id(docs).join(shuffled(copies), "doc_id", "left_anti")
+    return without_documents(docs, groups.where("doc_id <> component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
