@@ -2,11 +2,14 @@
 
 A rolling hash runs over the hashes of a document's lines, and a chunk ends wherever it is lower
 than at the lines around. Boundaries thus depend on nearby lines only, so a shared block is cut in
-the same places whatever comes before it. The lines at the edges of a block may fall into chunks
-with their differing neighbours, and then stay.
+the same places whatever comes before it. Short blocks and the edges of long ones fall into chunks
+with their differing neighbours. They are found by comparing every *run* of ``min_lines`` consecutive
+lines that no repeated chunk holds, so the result does not depend on where the boundaries fall.
 """
 
 import zlib
+from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -25,7 +28,19 @@ from kerbwatch.staging import Staging
 
 ship_with_tasks(__name__)
 
-CHUNK_SCHEMA = "doc_id long, start long, end long, content binary"
+BLOCK_COLUMNS = ["doc_id", "start", "end", "content", "origin", "chunk", "is_chunk"]
+BLOCK_SCHEMA = "doc_id long, start long, end long, content binary, origin long, chunk long, is_chunk boolean"
+
+
+def _filled_lines(text: bytes) -> tuple[list[int], list[int]]:
+    """Where the lines that are not blank start, followed by the text's length, and where they end."""
+    starts, ends, place = [], [], 0
+    for line in text.split(b"\n"):
+        if line and not line.isspace():
+            starts.append(place)
+            ends.append(place + len(line))
+        place += len(line) + 1
+    return [*starts, len(text)], ends
 
 
 @dataclass(frozen=True)
@@ -59,44 +74,70 @@ class Chunking:
 
     def chunks(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
         """Each chunk's byte range, and its content without the line feed and blank lines at its end."""
-        starts, ends, hashes, place = [], [], [], 0
-        for line in text.split(b"\n"):
-            if line and not line.isspace():
-                starts.append(place)
-                ends.append(place + len(line))
-                hashes.append(zlib.crc32(line))
-            place += len(line) + 1
-        starts.append(len(text))
-        if len(hashes) >= self.min_lines:
+        starts, ends = _filled_lines(text)
+        if len(ends) >= self.min_lines:
+            hashes = [zlib.crc32(text[start:end]) for start, end in zip(starts, ends)]
             for first, end in pairwise(self.boundaries(hashes)):
                 yield starts[first], starts[end], text[starts[first] : ends[end - 1]]
 
-    def list_chunks(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The chunks of all documents of a task."""
+    def runs(self, text: bytes) -> Iterator[tuple[int, int, bytes, int]]:
+        """The byte range and content of every run of ``min_lines`` lines, as for chunks, and its *origin*.
+
+        That is the start of the leftmost equal run that overlaps it, which is usually the run itself.
+        """
+        starts, ends = _filled_lines(text)
+        recent = deque(maxlen=self.min_lines)
+        for first, last in enumerate(range(self.min_lines - 1, len(ends))):
+            recent.append(content := text[starts[first] : ends[last]])
+            yield starts[first], starts[last + 1], content, starts[first + 1 - len(recent) + recent.index(content)]
+
+    def blocks(self, text: bytes) -> Iterator[tuple[int, int, bytes, int, int, bool]]:
+        """Chunks and runs as in ``BLOCK_COLUMNS``; ``chunk`` is the start of the one that holds them, or -1."""
+        edges = []
+        for start, end, content in self.chunks(text):
+            edges.append(start)
+            yield start, end, content, start, start, True
+        edges.append(len(text))
+        for start, end, content, origin in self.runs(text):
+            after = bisect_right(edges, start)
+            yield start, end, content, origin, edges[after - 1] if end <= edges[after] else -1, False
+
+    def list_blocks(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """The chunks and runs of all documents of a task."""
         for batch in text_slices(batches):
             texts = zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.large_binary()).to_pylist())
-            rows = [(doc_id, *chunk) for doc_id, text in texts for chunk in self.chunks(text)]
+            rows = [(doc_id, *block) for doc_id, text in texts for block in self.blocks(text)]
             if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), ["doc_id", "start", "end", "content"])
+                yield pa.record_batch(list(map(list, zip(*rows))), BLOCK_COLUMNS)
+
+
+def _later_copies(blocks: DataFrame) -> DataFrame:
+    """The ``doc_id``, ``start`` and ``end`` of the blocks that lie wholly after one with the same bytes."""
+    place = ["doc_id", "origin"]
+    firsts = blocks.groupBy("digest", "content").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+    return blocks.join(shuffled(firsts), place, "left_anti").select("doc_id", "start", "end")
 
 
-def _repeated_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The stored ``doc_id``, ``start`` and ``end`` of every chunk whose bytes occur earlier."""
-    place = ["doc_id", "start"]
-    chunks = texts.mapInArrow(chunking.list_chunks, CHUNK_SCHEMA).withColumn("digest", F.xxhash64("content"))
+def _repeated_blocks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """The stored ranges ``doc_id``, ``start`` and ``end`` that cover every block whose bytes occur earlier."""
+    blocks = texts.mapInArrow(chunking.list_blocks, BLOCK_SCHEMA).withColumn("digest", F.xxhash64("content"))
+    key = ["digest", "is_chunk"]
     with Staging(texts.sparkSession) as staging:
-        # Against a stored table, Spark splits the join's partitions that a frequent chunk swells.
-        recurring = staging.temporary(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-        suspects = staging.temporary(chunks.join(broadcast_if_small(recurring), "digest", "left_semi"))
-        firsts = suspects.groupBy("digest", "content").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
-        return staging.result(suspects.select(*place, "end").join(shuffled(firsts), place, "left_anti"))
+        # Against a stored table, Spark splits the join's partitions that a frequent block swells.
+        recurring = staging.temporary(blocks.groupBy(key).count().where("count > 1").select(key))
+        suspects = staging.temporary(blocks.join(broadcast_if_small(recurring), key, "left_semi"))
+        chunks = staging.temporary(_later_copies(suspects.where("is_chunk")))
+        gone = broadcast_if_small(chunks.select("doc_id", F.col("start").alias("chunk")))
+        runs = suspects.where("NOT is_chunk").join(gone, ["doc_id", "chunk"], "left_anti")
+        return staging.result(chunks.union(_later_copies(runs)))
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Keep only the first occurrence of each multi-line chunk: smallest ``doc_id``, then leftmost.
+    """Remove every block of ``min_lines`` or more lines that occurs earlier: smaller ``doc_id``, or further left.
 
-    Digests pick out the chunks that may repeat, and their bytes decide. A chunk goes together with
-    the line feed that ends it; a document of a single line has no chunk and never changes.
+    Digests pick out the blocks that may repeat, and their bytes decide. A copy counts only if it begins
+    after the first occurrence has ended. A block goes together with the line feed that ends it; a
+    document of a single line has no block and never changes.
 
     Returns for each document ``doc_id``, the remaining ``text``, ``n_bytes`` before and the
     ``removed`` byte ranges. A null text is empty, rows without an id are left out, rows that share an
@@ -104,7 +145,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     empty result.
     """
     texts = texts_of(docs)
-    spans = _repeated_chunks(texts, chunking)
+    spans = _repeated_blocks(texts, chunking)
     concerned, intact = set_aside_unlisted(texts, spans)
     cut = cut_spans(concerned, spans).selectExpr("doc_id", "string(kept) AS text", "n_bytes", "removed")
     return cut.union(intact.select("doc_id", "text", F.octet_length("text"), F.array()))
@@ -116,7 +157,7 @@ def without_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Documents that this leaves blank are dropped; those that were null or blank before stay as they are.
     """
     rows = one_row_per_id(docs)
-    spans = _repeated_chunks(texts_of(rows), chunking)
+    spans = _repeated_blocks(texts_of(rows), chunking)
     concerned, intact = set_aside_unlisted(rows, spans)
     # The other columns travel with the text, so that one shuffle is enough.
     boxed = concerned.select(

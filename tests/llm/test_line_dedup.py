@@ -1,6 +1,7 @@
-"""Content-defined chunks, and their removal against a set of all chunks seen."""
+"""Content-defined chunks, and the removal of repeated blocks against a set of all runs of lines seen."""
 
 import random
+import re
 
 import pytest
 
@@ -14,16 +15,16 @@ def lines(generator, count):
     return "".join(prose(generator, 4) + "\n" for _ in range(count))
 
 
-def brute_force(texts):
-    seen, kept = set(), {}
+def brute_force(texts, min_lines=2):
+    first_ends, kept = {}, {}
     for doc_id in sorted(texts):
-        data, parts, place = (texts[doc_id] or "").encode(), [], 0
-        for start, end, content in Chunking().chunks(data):
-            if content in seen:
-                parts.append(data[place:start])
-                place = end
-            seen.add(content)
-        kept[doc_id] = b"".join([*parts, data[place:]]).decode()
+        data = (texts[doc_id] or "").encode()
+        filled = [line for line in re.finditer(b"[^\n]+", data) if line[0].strip()]
+        starts, gone = [*(line.start() for line in filled), len(data)], bytearray(len(data))
+        for start, last, end in zip(starts, filled[min_lines - 1 :], starts[min_lines:]):
+            if first_ends.setdefault(data[start : last.end()], (doc_id, end)) <= (doc_id, start):
+                gone[start:end] = b"\1" * (end - start)
+        kept[doc_id] = bytes(byte for byte, flag in zip(data, gone) if not flag).decode()
     return kept
 
 
@@ -58,6 +59,21 @@ def test_only_first_occurrences_stay(spark):
     assert sum(text.count(block.splitlines()[15]) for text in found.values()) == 1
 
 
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, min_lines=4, max_lines=8)])
+def test_short_blocks_between_differing_lines_go_whole(spark, chunking):
+    generator = random.Random(4)
+    texts, expected = ["echo\n" * 9], ["echo\n" * chunking.min_lines]
+    for size in (1, 2, 3, 4, 5, 6, 30):
+        block = lines(generator, size)
+        for copy in range(8):
+            before, after = lines(generator, 1 + copy % 4), lines(generator, 1 + copy % 3)
+            texts.append(before + block + after)
+            expected.append(before + after if copy and size >= chunking.min_lines else texts[-1])
+    docs = documents(spark, enumerate(texts))
+    for operator in (remove_repeated_chunks, without_repeated_chunks):
+        assert texts_by_id(operator(docs, chunking)) == dict(enumerate(expected))
+
+
 @pytest.mark.usefixtures("either_join")
 def test_whole_rows_keep_their_columns_and_emptied_ones_go(spark):
     docs = documents(spark, [(1, "a\nb"), (2, "a\nb"), (3, None), (4, ""), (4, "")])
