@@ -1,24 +1,26 @@
 """Logistic context mixing after Mahoney's PAQ compressors, vectorised over bytes.
 
-A byte is predicted bit by bit. Five predictors look up how often each bit followed their hashed
+A byte is predicted bit by bit. Five predictors look up how often each bit followed their
 context: the last 1, 2, 3 or 4 bytes, or the word so far. A mixer adds up their log-odds with weights
 chosen, or *gated*, by how much evidence the two longest contexts have. An adaptive probability map
 then refines the result by what followed such predictions before.
 
 All that the prediction of a byte depends on fits one 64-bit *event*: the four bytes before it, the
 byte itself, and 24 bits of a hash of the word so far. Equal events are counted and priced once.
+
+Counts are kept by whole context, so they grow with the text. Only the beginnings of words that agree
+both in their last four bytes and in their hash are taken for one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
 
-from kerbwatch.llm.batches import byte_view, list_array
-from kerbwatch.llm.hashing import BASE, BLOCK, scramble
+from kerbwatch.llm.batches import byte_view, list_array, run_offsets
+from kerbwatch.llm.hashing import BASE, BLOCK
 from kerbwatch.llm.words import Words
 from kerbwatch.session import ship_with_tasks
 
@@ -43,9 +45,7 @@ STEP_EVENTS = 1024
 MAX_LOGIT = 12
 MAP_INERTIA = 200.0
 
-# Counts are stored as 16-bit logarithms in these steps, which keeps those below 1000 exact.
-COUNT_STEPS = 1900
-PRICE_CACHE_BITS = 22
+SLOTS_PER_PRICE = 2
 
 
 def events_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -72,28 +72,77 @@ def events_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield events, offsets.clip(first, end) - first - np.searchsorted(skipped, offsets)
 
 
+def _keys_of(events: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray | bool]]:
+    """For each predictor, the events as context and then byte, and whether that context is *short*.
+
+    A short context has at most two bytes, so the alphabet bounds their number.
+    """
+    history, byte = events & (2 ** (8 * HISTORY) - 1), events >> 8 * HISTORY & 255
+    for order in ORDERS:
+        yield history >> 8 * (HISTORY - order) << 8 | byte, order <= 2
+    word, is_short = events >> TEXT_BITS << 8 * HISTORY | history, np.zeros(len(events), bool)
+    for length in reversed(range(HISTORY)):
+        shift = 8 * (HISTORY - 1 - length)
+        before = history >> shift & 255
+        is_gap = (before == ord(" ")) | (before == END)
+        word = np.where(is_gap, (history >> shift | END) << shift, word)
+        is_short |= is_gap & (length <= 2)
+    yield word << 8 | byte, is_short
+
+
+ShortCounts = list[tuple[np.ndarray, np.ndarray]]
+
+
+def short_counts(events: np.ndarray, counts: np.ndarray) -> ShortCounts:
+    """For each predictor, the distinct keys of its short contexts and their counts."""
+    tables = []
+    for keys, is_short in _keys_of(events):
+        own = np.broadcast_to(is_short, keys.shape)
+        distinct, places = np.unique(keys[own], return_inverse=True)
+        tables.append((distinct, np.bincount(places, counts[own], len(distinct))))
+    return tables
+
+
 class Bits(NamedTuple):
-    """The eight bits of each event: their ``values``, the ``prefixes`` of their byte, and table slots."""
+    """The eight bits of each event: their ``values`` and the ``prefixes`` of their byte.
+
+    ``same`` and ``other`` are predictors by bits: how often this value and its opposite followed there.
+    """
 
     values: np.ndarray
     prefixes: np.ndarray
-    slots: np.ndarray
+    same: np.ndarray
+    other: np.ndarray
 
 
-def bits_of(events: np.ndarray, n_slots: int) -> Bits:
-    """Unfold events; ``slots`` is predictors by bits, in a table whose size is a power of two."""
-    history = events & (2 ** (8 * HISTORY) - 1)
-    contexts = np.stack([*(history >> 8 * (HISTORY - order) for order in ORDERS), events >> TEXT_BITS])
-    contexts = scramble(contexts << 3 | np.arange(N_PREDICTORS, dtype=np.uint64)[:, None])
-    marked = ((events >> 8 * HISTORY) & 255 | 256).astype(np.int64)[:, None]
-    prefixes, values = marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
-    slots = (contexts.view(np.int64)[:, :, None] + prefixes) & (n_slots - 1)
-    return Bits(values.ravel(), prefixes.ravel(), slots.reshape(N_PREDICTORS, -1))
+class ContextCounts:
+    """What followed the contexts of some events, which must include all that share a long context with them.
 
+    An event adds ``byte_counts`` to its long contexts of fixed length and ``word_counts`` to its word's.
+    """
 
-def pack_counts(counts: np.ndarray) -> np.ndarray:
-    """Counts in the form in which the table stores them."""
-    return np.rint(np.minimum(np.log1p(counts) * COUNT_STEPS, 2**16 - 1)).astype(np.uint16)
+    def __init__(self, events: np.ndarray, byte_counts: np.ndarray, word_counts: np.ndarray, short: ShortCounts):
+        self._events, self._tables = events, []
+        amounts = [byte_counts] * len(ORDERS) + [word_counts]
+        for (keys, is_short), counts, (short_keys, short_sums) in zip(_keys_of(events), amounts, short):
+            distinct, places = np.unique(np.concatenate((keys, short_keys)), return_inverse=True)
+            sums = np.bincount(places, np.concatenate((np.where(is_short, 0, counts), short_sums)))
+            running = np.concatenate(([0], sums.cumsum()))
+            # How often the context went on with the first 0 to 8 bits of the key's byte.
+            totals = np.empty((9, len(distinct)))
+            for known in range(9):
+                runs = run_offsets(distinct >> 8 - known)
+                totals[known] = np.diff(running[runs]).repeat(np.diff(runs))
+            self._tables.append((totals.T.copy(), places))
+
+    def bits_of(self, rows: np.ndarray) -> Bits:
+        """Unfold the events with these numbers."""
+        marked = ((self._events[rows] >> 8 * HISTORY) & 255 | 256).astype(np.int64)[:, None]
+        prefixes, values = marked >> np.arange(8, 0, -1), marked >> np.arange(7, -1, -1) & 1
+        totals = np.stack([own.take(places[rows], axis=0) for own, places in self._tables])
+        sides = totals[..., 1:], totals[..., :-1] - totals[..., 1:]
+        same, other = (side.astype(np.float32).reshape(N_PREDICTORS, -1) for side in sides)
+        return Bits(values.ravel(), prefixes.ravel(), same, other)
 
 
 def _squash(logits: np.ndarray) -> np.ndarray:
@@ -109,13 +158,11 @@ class Mixer:
     )
     knots: np.ndarray = field(default_factory=lambda: np.zeros((2, 256 * (2 * MAX_LOGIT + 2))))
 
-    def _mix(self, bits: Bits, table: np.ndarray, own_count: int) -> tuple[np.ndarray, ...]:
+    def _mix(self, bits: Bits, own_count: int) -> tuple[np.ndarray, ...]:
         """The predictors' log-odds, the gates and the mixed log-odds, without each bit's ``own_count``."""
-        plus_one = np.rint(np.exp(table.take(bits.slots, axis=0) * np.float32(1 / COUNT_STEPS)))
-        own_ones = own_count * bits.values.astype(np.float32)
-        zeros, ones = plus_one[..., 0] - (1 + own_count - own_ones), plus_one[..., 1] - (1 + own_ones)
-        opinions = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
-        levels = np.minimum((np.frexp(zeros[-2:] + ones[-2:])[1] + 1) // 2, EVIDENCE_LEVELS - 1)
+        same, signs = bits.same - own_count, (2 * bits.values - 1).astype(np.float32)
+        opinions = signs * np.log((same + PRIOR_COUNT) / (bits.other + PRIOR_COUNT))
+        levels = np.minimum((np.frexp(same[-2:] + bits.other[-2:])[1] + 1) // 2, EVIDENCE_LEVELS - 1)
         gates = levels[0] * EVIDENCE_LEVELS + levels[1]
         logits = (self.weights.take(gates, axis=1) * opinions).sum(axis=0)
         return opinions, gates, logits.clip(-MAX_LOGIT, MAX_LOGIT)
@@ -126,16 +173,16 @@ class Mixer:
         knot = bits.prefixes * (2 * MAX_LOGIT + 2) + below.astype(np.int64) + MAX_LOGIT
         return [(knot, 1 - (logits - below)), (knot + 1, logits - below)]
 
-    def learn(self, events: np.ndarray, counts: np.ndarray, table: np.ndarray) -> None:
-        """Go through counted events in order, predicting and then adapting weights and map.
+    def learn(self, rows: np.ndarray, counts: np.ndarray, table: ContextCounts) -> None:
+        """Go through counted events of the table in the order of ``rows``, predicting and then adapting weights and map.
 
         The table includes these events, so each is predicted with itself left out, as a new one would be.
         """
         squares = np.ones(self.weights.shape)
-        for first in range(0, len(events), STEP_EVENTS):
-            bits = bits_of(events[first : first + STEP_EVENTS], len(table))
+        for first in range(0, len(rows), STEP_EVENTS):
+            bits = table.bits_of(rows[first : first + STEP_EVENTS])
             times = counts[first : first + STEP_EVENTS].repeat(8)
-            opinions, gates, logits = self._mix(bits, table, own_count=1)
+            opinions, gates, logits = self._mix(bits, own_count=1)
             errors = (bits.values - _squash(logits)) * times
             slopes = np.stack([np.bincount(gates, errors * own, squares.shape[1]) for own in opinions])
             squares += slopes**2
@@ -144,10 +191,10 @@ class Mixer:
                 np.add.at(self.knots[0], knot, share * times)
                 np.add.at(self.knots[1], knot, share * times * bits.values)
 
-    def prices(self, events: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """The number of bits that it takes to code each event's byte."""
-        bits = bits_of(events, len(table))
-        logits = self._mix(bits, table, own_count=0)[2]
+    def prices(self, rows: np.ndarray, table: ContextCounts) -> np.ndarray:
+        """The number of bits that it takes to code the byte of each of these events of the table."""
+        bits = table.bits_of(rows)
+        logits = self._mix(bits, own_count=0)[2]
         mixed = _squash(logits.astype(float))
         seen, ones = sum(self.knots.take(k, axis=1) * share for k, share in self._knots_around(bits, logits))
         chance = (mixed + (ones + MAP_INERTIA * mixed) / (seen + MAP_INERTIA)) / 2
@@ -155,26 +202,28 @@ class Mixer:
 
 
 class PriceList:
-    """A trained model that remembers the prices of recent events, in a cache of fixed size."""
-
-    def __init__(self, mixer: Mixer):
-        self._mixer = mixer
-
-    @cached_property
-    def _cache(self) -> np.ndarray:
-        cache = np.zeros(2**PRICE_CACHE_BITS, [("event", np.uint64), ("price", np.float32)])
-        # Event 0 belongs in slot 0 and event 1 does not, so every slot starts as a miss.
-        cache["event"][0] = 1
-        return cache
-
-    def of(self, events: np.ndarray, table: np.ndarray) -> np.ndarray:
-        """:meth:`Mixer.prices` in single precision; the table must be the same in every call."""
-        slots = (events * np.uint64(BASE) >> (64 - PRICE_CACHE_BITS)).view(np.int64)
-        entries = self._cache.take(slots)
-        if len(misses := np.flatnonzero(entries["event"] != events)):
-            new, places = np.unique(events[misses], return_inverse=True)
-            steps = np.array_split(new, len(new) // STEP_EVENTS + 1)
-            prices = np.concatenate([self._mixer.prices(some, table) for some in steps])[places]
-            self._cache["event"][slots[misses]] = events[misses]
-            self._cache["price"][slots[misses]] = entries["price"][misses] = prices
+    """The prices of some events. The first to claim a hashed slot gets it; the others are found by search."""
+
+    def __init__(self, events: np.ndarray, prices: np.ndarray):
+        self._bits = (SLOTS_PER_PRICE * len(events) + 2).bit_length()
+        self._entries = np.zeros(2**self._bits, [("event", np.uint64), ("price", np.float32)])
+        self._entries["price"] = np.nan
+        slots, firsts = np.unique(self._slots(events), return_index=True)
+        self._entries["event"][slots], self._entries["price"][slots] = events[firsts], prices[firsts]
+        others = np.delete(np.arange(len(events)), firsts)
+        others = others[events[others].argsort()]
+        self._other_events, self._other_prices = events[others], prices[others]
+
+    def _slots(self, events: np.ndarray) -> np.ndarray:
+        return (events * np.uint64(BASE) >> (64 - self._bits)).view(np.int64)
+
+    def of(self, events: np.ndarray) -> np.ndarray:
+        """The price of each event, or NaN if it is not listed."""
+        entries = self._entries.take(self._slots(events))
+        misses = np.flatnonzero(entries["event"] != events)
+        entries["price"][misses] = np.nan
+        if len(self._other_events):
+            places = np.searchsorted(self._other_events[:-1], events[misses])
+            found = self._other_events[places] == events[misses]
+            entries["price"][misses[found]] = self._other_prices[places[found]]
         return entries["price"]

@@ -1,14 +1,17 @@
 """Score documents with a context-mixing language model learned from the whole corpus.
 
-Spark counts the events of all training text (:mod:`kerbwatch.llm.context_mixing`) and sums their
-bits into the predictors' hashed table. The events are then dealt into shuffled shards, a mixer
-learns each shard online, and the mixers are averaged. A smoothed word-unigram model is learned
+Spark counts the events of all training text (:mod:`kerbwatch.llm.context_mixing`) into a stored table.
+The counts of short contexts are broadcast. For the others, events are dealt into shards by their
+*tail*, the three bytes before them, so that each shard holds all that followed its long contexts. A
+mixer learns each shard online, and the mixers are averaged. Events are priced in such shards too: the
+prices of frequent ones are broadcast and the rest are joined. A smoothed word-unigram model is learned
 alongside, as a yardstick.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,32 +21,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.batches import Batches, list_array, owners_of, run_offsets, text_slices, whole_groups
-from kerbwatch.llm.context_mixing import Mixer, PriceList, bits_of, events_of, pack_counts
-from kerbwatch.llm.corpus import texts_of
+from kerbwatch.llm.context_mixing import (
+    END,
+    STEP_EVENTS,
+    TEXT_BITS,
+    ContextCounts,
+    Mixer,
+    PriceList,
+    ShortCounts,
+    events_of,
+    short_counts,
+)
+from kerbwatch.llm.corpus import every_part, texts_of
+from kerbwatch.llm.hashing import scramble
 from kerbwatch.llm.words import spaced_words
-from kerbwatch.operators.joins import shuffled
+from kerbwatch.operators.joins import broadcast_if_small, shuffled
 from kerbwatch.session import broadcast_with_code, ship_with_tasks
 from kerbwatch.staging import Staging
 
 ship_with_tasks(__name__)
 
-# The table grows by this many slots per distinct event, and is summed in stripes of this many slots.
-SLOTS_PER_EVENT = 16
-STRIPE_SLOTS = 2**14
+# The bits of an event that hold its tail.
+TAIL_MASK = 0xFFFFFF00
 
-# Events that a task sorts at once, distinct ones that it holds at most, and those that one mixer learns.
+# Events that a task sorts at once, distinct ones that it holds at most, and those of an average shard.
 SORT_EVENTS = 2**21
 HELD_EVENTS = 2**21
 SHARD_EVENTS = 2**18
 
-# Only so many of the most frequent words, of so many bytes, are broadcast. The rest are joined.
+# Only so many of the most frequent events, and words of so many bytes, are broadcast. The rest are joined.
+COMMON_EVENTS = 1_000_000
 COMMON_WORDS = 400_000
 COMMON_WORD_BYTES = 64
 SLICE_BYTES = 3 * 2**20
 
 SCORE_SCHEMA = (
     "doc_id long, n_tokens long, n_bytes long, bits double, n_common long, common_logs double,"
-    " rare_words array<string>"
+    " rare_words array<string>, rare_events array<long>"
 )
 
 
@@ -78,86 +92,108 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(spaced_words(batch["text"]).values.value_counts().flatten(), ["word", "n"])
 
 
-def _count_bits(n_slots: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One task's part of the table, as the used cells of each stripe and their counts."""
-    table = np.zeros(2 * n_slots, np.float32)
-    for batch in batches:
-        bits = bits_of(batch["event"].to_numpy().view(np.uint64), n_slots)
-        times = batch["n"].to_numpy().astype(np.float32).repeat(8)
-        for slots in bits.slots:
-            np.add.at(table, 2 * slots + bits.values, times)
-    for number, stripe in enumerate(table.reshape(-1, 2 * STRIPE_SLOTS)):
-        if len(cells := np.flatnonzero(stripe).astype(np.uint16)):
-            yield pa.record_batch({"stripe": [number], "cells": [cells.tobytes()], "n": [stripe[cells].tobytes()]})
+def _fit_short(events: DataFrame) -> ShortCounts:
+    """Count by byte, the two bytes before it, and whether a word begins with those."""
+    gap = F.expr(f"if(shiftright(event, 8) & 255 IN (32, {END}), {END << 8}, 0)")
+    reduced = F.col("event").bitwiseAND(0xFFFFFF0000).bitwiseOR(gap)
+    distinct, counts = events.groupBy(reduced).sum("n").toArrow().columns
+    return short_counts(distinct.to_numpy().view(np.uint64), counts.to_numpy())
+
 
+def _in_shards(rows: DataFrame, staging: Staging) -> DataFrame:
+    """Sort rows of ``event``, ``n`` and ``wanted`` into shards that hold all counts of their long contexts.
 
-def _sum_stripes(batches: Batches) -> Iterator[pa.RecordBatch]:
-    sums = {}
-    for batch in batches:
-        for number, cells, counts in zip(batch["stripe"].to_pylist(), batch["cells"], batch["n"]):
-            stripe = sums.setdefault(number, np.zeros(2 * STRIPE_SLOTS, np.float32))
-            stripe[np.frombuffer(cells.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.float32)
-    for number, stripe in sums.items():
-        yield pa.record_batch({"stripe": [number], "packed": [pack_counts(stripe).tobytes()]})
+    A tail with too many events is dealt over several shards by word context. Each of these gets the tail's
+    counts by five bytes, at most 65,536 rows, in which ``n_by_bytes`` stands in for that of the events.
+    """
+    n_shards = rows.count() // SHARD_EVENTS + 1
+    rows = rows.withColumn("tail", F.col("event").bitwiseAND(TAIL_MASK))
+    sizes = rows.groupBy("tail").agg(F.ceil(F.count("*") / SHARD_EVENTS).alias("parts"))
+    large = broadcast_if_small(staging.temporary(sizes.where("parts > 1")))
+    own = rows.join(large, "tail", "left").selectExpr(
+        "tail",
+        f"shiftrightunsigned(event, {TEXT_BITS}) % ifnull(parts, 1) AS part",
+        "event",
+        "n",
+        "if(parts IS NULL, n, 0) AS n_by_bytes",
+        "wanted",
+    )
+    shared = (
+        rows.join(large, "tail")
+        .groupBy("tail", "parts", F.col("event").bitwiseAND(2**TEXT_BITS - 1).alias("event"))
+        .agg(F.sum("n").alias("total"))
+        .select("tail", every_part("parts"), "event", F.lit(0), "total", F.lit(False))
+    )
+    shard = F.expr(f"pmod(hash(tail) + part, {n_shards}) AS shard")
+    dealt = own.union(shared).select(shard, "event", "n", "n_by_bytes", "wanted")
+    return dealt.repartition("shard").sortWithinPartitions("shard")
 
 
-def _learn_shards(table: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Each shard's weights and then the counts of its map, as sparse cells of one vector."""
+def _shard_tables(short: Broadcast, batches: Batches) -> Iterator[tuple[pa.RecordBatch, ContextCounts]]:
     for batch in whole_groups(batches, ["shard"]):
-        events, counts = batch["event"].to_numpy().view(np.uint64), batch["n"].to_numpy()
-        shards = run_offsets(batch["shard"].to_numpy())
-        for own in map(slice, shards[:-1], shards[1:]):
-            mixer = Mixer()
-            mixer.learn(events[own], counts[own], table.value)
-            vector = np.concatenate((mixer.weights, mixer.knots), axis=None)
+        for first, end in pairwise(run_offsets(batch["shard"].to_numpy())):
+            shard = batch.slice(first, end - first)
+            events, by_bytes, by_word = (shard[name].to_numpy() for name in ("event", "n_by_bytes", "n"))
+            yield shard, ContextCounts(events.view(np.uint64), by_bytes, by_word, short.value)
+
+
+def _learn_shards(short: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each shard's weights, the counts of its map and a one that counts it, as sparse cells of one vector."""
+    for shard, table in _shard_tables(short, batches):
+        events, counts = shard["event"].to_numpy().view(np.uint64), shard["n"].to_numpy()
+        if len(rows := np.flatnonzero(counts)):
+            mixer, rows = Mixer(), rows[scramble(events[rows]).argsort()]
+            mixer.learn(rows, counts[rows], table)
+            vector = np.concatenate((mixer.weights, mixer.knots, [1]), axis=None)
             yield pa.record_batch({"cell": np.flatnonzero(vector), "amount": vector[vector != 0]})
 
 
-def _fit_table(events: DataFrame, n_slots: int) -> np.ndarray:
-    parts = events.mapInArrow(partial(_count_bits, n_slots), "stripe long, cells binary, n binary")
-    stripes = parts.repartition("stripe").mapInArrow(_sum_stripes, "stripe long, packed binary").toArrow()
-    table = np.zeros((n_slots // STRIPE_SLOTS, 2 * STRIPE_SLOTS), np.uint16)
-    for number, packed in zip(stripes["stripe"].to_pylist(), stripes["packed"]):
-        table[number] = np.frombuffer(packed.as_buffer(), np.uint16)
-    return table.reshape(n_slots, 2)
+def _price_shards(short: Broadcast, mixer: Mixer, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for shard, table in _shard_tables(short, batches):
+        if len(rows := np.flatnonzero(shard["wanted"].to_numpy(zero_copy_only=False))):
+            steps = np.array_split(rows, len(rows) // STEP_EVENTS + 1)
+            prices = np.concatenate([mixer.prices(some, table) for some in steps])
+            yield pa.record_batch({"event": shard["event"].take(rows), "price": prices.astype(np.float32)})
 
 
-def _fit_mixer(events: DataFrame, n_events: int, table: Broadcast) -> Mixer:
-    mixer, n_shards = Mixer(), -(-n_events // SHARD_EVENTS)
-    if not n_shards:
-        return mixer
-    draw = F.xxhash64("event")
-    shards = events.withColumn("shard", F.pmod(draw, F.lit(n_shards))).repartition("shard")
-    learned = shards.sortWithinPartitions("shard", draw).mapInArrow(
-        partial(_learn_shards, table), "cell long, amount double"
-    )
+def _fit_mixer(shards: DataFrame, short: Broadcast) -> Mixer:
+    mixer, learned = Mixer(), shards.mapInArrow(partial(_learn_shards, short), "cell long, amount double")
     cells, amounts = learned.groupBy("cell").sum("amount").toArrow().columns
-    vector = np.bincount(cells.to_numpy(), amounts.to_numpy(), mixer.weights.size + mixer.knots.size)
-    mixer.weights.flat, mixer.knots.flat = vector[: mixer.weights.size] / n_shards, vector[mixer.weights.size :]
+    vector = np.bincount(cells.to_numpy(), amounts.to_numpy(), mixer.weights.size + mixer.knots.size + 1)
+    if n_shards := vector[-1]:
+        mixer.weights.flat, mixer.knots.flat = vector[: mixer.weights.size] / n_shards, vector[mixer.weights.size : -1]
     return mixer
 
 
-def _common_words(vocabulary: DataFrame) -> pa.Table:
-    """The short words of the highest frequency classes that together stay within ``COMMON_WORDS``."""
-    short = vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-    rarity, room, rarest = -F.floor(F.log(1.2, "n")), COMMON_WORDS, -np.inf
-    for own_rarity, size in sorted(short.groupBy(rarity).count().collect()):
+def _most_frequent(counted: DataFrame, room: int) -> DataFrame:
+    """The rows of the highest classes of frequency ``n`` that together stay within ``room``."""
+    rarity, rarest = -F.floor(F.log(1.2, "n")), -np.inf
+    for own_rarity, size in sorted(counted.groupBy(rarity).count().collect()):
         if (room := room - size) >= 0:
             rarest = own_rarity
-    return short.where(rarity <= rarest).toArrow()
+    return counted.where(rarity <= rarest)
+
+
+def _common_words(vocabulary: DataFrame) -> pa.Table:
+    return _most_frequent(vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES), COMMON_WORDS).toArrow()
 
 
-def _score_texts(
-    table: Broadcast, prices: Broadcast, common: Broadcast, batches: Batches
-) -> Iterator[pa.RecordBatch]:
+def _score_texts(prices: Broadcast, common: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
     logs = np.append(np.log10(common.value["n"].to_numpy() + 1), 0)
     for batch in text_slices(batches, SLICE_BYTES):
         words = spaced_words(batch["text"])
         bits, n_bytes = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
+        rare_events, rare_owners = [], []
         for events, offsets in events_of(words):
+            listed = prices.value.of(events).astype(float)
+            unlisted = np.flatnonzero(np.isnan(listed))
+            rare_events.append(events[unlisted].view(np.int64))
+            rare_owners.append(np.searchsorted(offsets, unlisted, "right") - 1)
+            listed[unlisted] = 0
             present = np.flatnonzero(np.diff(offsets))
-            bits[present] += np.add.reduceat(prices.value.of(events, table.value).astype(float), offsets[present])
+            bits[present] += np.add.reduceat(listed, offsets[present])
             n_bytes += np.diff(offsets)
+        event_offsets = np.searchsorted(np.concatenate(rare_owners), np.arange(len(batch) + 1))
         places = pc.index_in(words.values, common.value["word"]).fill_null(-1).to_numpy()
         rare = np.flatnonzero(places < 0)
         rare_offsets = np.searchsorted(rare, words.offsets)
@@ -170,21 +206,36 @@ def _score_texts(
                 "n_common": np.diff(words.offsets - rare_offsets),
                 "common_logs": np.bincount(owners_of(words.offsets), logs[places], len(batch)).astype(float),
                 "rare_words": list_array(words.values.take(rare), rare_offsets),
+                "rare_events": list_array(np.concatenate(rare_events), event_offsets),
             }
         )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The predictors' ``table`` and their ``mixer``; the stored ``vocabulary`` and its totals."""
+    """The stored ``events``, the counts of ``short`` contexts and the ``mixer``; the ``vocabulary`` and its totals."""
 
-    table: Broadcast
+    events: DataFrame
+    short: Broadcast
     mixer: Mixer
     vocabulary: DataFrame
     n_documents: int
     n_words: int
     n_distinct_words: int
 
+    def prices(self, events: DataFrame, staging: Staging) -> DataFrame:
+        """The ``price`` in bits of each distinct ``event`` of a stored table, to be read while ``staging`` is open."""
+        rows = self.events.withColumn("wanted", F.lit(False)).union(events.select("event", F.lit(0), F.lit(True)))
+        price_shards = partial(_price_shards, self.short, self.mixer)
+        return _in_shards(rows, staging).mapInArrow(price_shards, "event long, price float")
+
+    def _common_prices(self) -> PriceList:
+        with Staging(self.events.sparkSession) as staging:
+            common = staging.temporary(_most_frequent(self.events, COMMON_EVENTS))
+            priced = self.prices(common, staging).toArrow().join(common.toArrow(), "event")
+        priced = priced.sort_by([("n", "descending")])
+        return PriceList(priced["event"].to_numpy().view(np.uint64), priced["price"].to_numpy())
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each document's tokens: its words, with A-Z in lower case, and then one end.
 
@@ -196,12 +247,15 @@ class LanguageModel:
         """
         spark, knows_end = docs.sparkSession, int(self.n_documents > 0)
         common = spark.sparkContext.broadcast(_common_words(self.vocabulary))
-        prices = broadcast_with_code(spark, PriceList(self.mixer))
+        prices = broadcast_with_code(spark, self._common_prices())
         train_tokens = self.n_words + self.n_documents
         denominator = np.log10(train_tokens + self.n_distinct_words + knows_end + 1)
         with Staging(spark) as staging:
-            scored = staging.temporary(
-                texts_of(docs).mapInArrow(partial(_score_texts, self.table, prices, common), SCORE_SCHEMA)
+            scored = staging.temporary(texts_of(docs).mapInArrow(partial(_score_texts, prices, common), SCORE_SCHEMA))
+            unlisted = scored.select("doc_id", F.explode("rare_events").alias("event"))
+            priced = staging.temporary(self.prices(staging.temporary(unlisted.select("event").distinct()), staging))
+            rare_bits = staging.temporary(
+                unlisted.join(shuffled(priced), "event").groupBy("doc_id").agg(F.sum("price").alias("rare_bits"))
             )
             rare = (
                 scored.select("doc_id", F.explode("rare_words").alias("word"))
@@ -210,32 +264,32 @@ class LanguageModel:
                 .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
             )
             logs = F.expr("common_logs + ifnull(rare_logs, 0)") + float(np.log10(self.n_documents + 1))
+            bits = F.expr("bits + ifnull(rare_bits, 0)")
+            joined = scored.join(shuffled(rare), "doc_id", "left").join(shuffled(rare_bits), "doc_id", "left")
             return staging.result(
-                scored.join(shuffled(rare), "doc_id", "left").select(
+                joined.select(
                     "doc_id",
                     "n_tokens",
                     (F.expr("n_common + ifnull(n_rare, 0)") + knows_end).alias("n_known"),
                     F.lit(train_tokens).cast("long").alias("train_tokens"),
                     (logs - F.col("n_tokens") * float(denominator)).alias("base_score"),
-                    F.expr("-bits * log10(2)").alias("score"),
-                    F.expr("bits / n_bytes").alias("bits_per_byte"),
+                    (-bits * F.log10(F.lit(2))).alias("score"),
+                    (bits / F.col("n_bytes")).alias("bits_per_byte"),
                 )
             )
 
 
-def fit_language_model(docs: DataFrame, max_table_bits: int = 23) -> LanguageModel:
+def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Learn from every token of every document, with the conventions of :meth:`LanguageModel.score`.
 
-    The hashed table grows with the corpus up to ``2 ** max_table_bits`` slots of four bytes, which
-    bounds its broadcast; beyond that, contexts share slots. Without documents every bit costs one.
+    The counts grow with the corpus and stay partitioned. Without documents every bit costs one.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     total = F.sum("n").alias("n")
     with Staging(spark) as staging:
-        events = staging.temporary(texts.mapInArrow(_count_events, "event long, n long").groupBy("event").agg(total))
-        n_events = events.count()
-        n_slots = max(STRIPE_SLOTS, 2 ** min(max_table_bits, (SLOTS_PER_EVENT * n_events).bit_length()))
-        table = spark.sparkContext.broadcast(_fit_table(events, n_slots))
-        mixer = _fit_mixer(events, n_events, table)
+        events = staging.result(texts.mapInArrow(_count_events, "event long, n long").groupBy("event").agg(total))
+        short = spark.sparkContext.broadcast(_fit_short(events))
+        mixer = _fit_mixer(_in_shards(events.withColumn("wanted", F.lit(False)), staging), short)
         words = staging.result(texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(total))
-    return LanguageModel(table, mixer, words, texts.count(), *words.selectExpr("ifnull(sum(n), 0)", "count(*)").first())
+    totals = words.selectExpr("ifnull(sum(n), 0)", "count(*)").first()
+    return LanguageModel(events, short, mixer, words, texts.count(), *totals)

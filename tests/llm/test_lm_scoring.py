@@ -4,15 +4,18 @@ import math
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from kerbwatch.llm import context_mixing, lm_scoring, queries
-from kerbwatch.llm.context_mixing import END, HISTORY, events_of
+from kerbwatch.llm.context_mixing import END, HISTORY, ORDERS, Bits, events_of
 from kerbwatch.llm.lm_scoring import fit_language_model
 from kerbwatch.llm.words import spaced_words
+from kerbwatch.session import small_table
+from kerbwatch.staging import Staging
 from tests.llm.support import documents, prose, words_of
 from tests.support import assert_same_rows, data_folder, keyed, read_rows
 
@@ -37,6 +40,40 @@ def events_by_text(texts):
     return found
 
 
+def prices_of(model, events):
+    signed = events.view(np.int64).tolist()
+    distinct = small_table(model.events.sparkSession, zip(set(signed)), "event long")
+    with Staging(distinct.sparkSession) as staging:
+        prices = dict(model.prices(distinct, staging).collect())
+    return np.array([prices[event] for event in signed])
+
+
+def spelled_bits(text):
+    data = bytes([END] * HISTORY) + " ".join(words_of(text)).encode() + bytes([END])
+    for place in range(HISTORY, len(data)):
+        contexts = [*(data[place - order : place] for order in ORDERS), data[HISTORY:place].split(b" ")[-1]]
+        for shift in reversed(range(8)):
+            yield list(enumerate(contexts)), (data[place] | 256) >> shift + 1, data[place] >> shift & 1
+
+
+def test_scores_rest_on_the_exact_counts_of_each_context(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SHARD_EVENTS", 150)
+    monkeypatch.setattr(lm_scoring, "COMMON_EVENTS", 400)
+    generator = random.Random(3)
+    texts = [prose(generator, 8) + " " + prose(generator, 8).replace(" ", "ing ") for _ in range(70)] + ["\0a a 漢"]
+    training = texts[:60]
+    model = fit_language_model(documents(spark, enumerate(training)))
+    found = keyed(model.score(documents(spark, enumerate(texts))), "doc_id")
+    seen = Counter((c, prefix, bit) for text in training for own, prefix, bit in spelled_bits(text) for c in own)
+    for doc_id, text in enumerate(texts):
+        bits = list(spelled_bits(text))
+        sides = [[[seen[c, prefix, bit ^ flip] for c in own] for own, prefix, bit in bits] for flip in (0, 1)]
+        _, prefixes, values = zip(*bits)
+        exact = Bits(np.array(values), np.array(prefixes), *(np.array(side, np.float32).T for side in sides))
+        prices = model.mixer.prices(None, SimpleNamespace(bits_of=lambda _, exact=exact: exact))
+        assert found[doc_id]["bits_per_byte"] == pytest.approx(prices.mean())
+
+
 def test_events_spell_the_text_whatever_the_blocks_and_neighbours(monkeypatch):
     texts = ["", " The  é\tend\n", "x" * 70, "", prose(random.Random(1), 30)]
     alone = [events_by_text([text])[0] for text in texts]
@@ -62,11 +99,11 @@ def test_model_is_a_distribution_that_knows_word_order_and_scores_odd_rows(spark
 
     for doc_id in (2, 5):
         [events] = np.array(events_by_text([texts[doc_id]]), np.uint64)
-        prices = model.mixer.prices(events, model.table.value)
+        prices = prices_of(model, events)
         assert found[doc_id]["score"] == pytest.approx(-prices.sum() * math.log10(2))
         assert found[doc_id]["bits_per_byte"] == pytest.approx(prices.mean())
         every_byte = events[-2] ^ np.arange(256, dtype=np.uint64) << 8 * HISTORY
-        assert (2 ** -model.mixer.prices(every_byte, model.table.value)).sum() == pytest.approx(1)
+        assert (2 ** -prices_of(model, every_byte)).sum() == pytest.approx(1)
 
 
 def test_without_training_text_every_bit_costs_one(spark):
