@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow.compute as pc
 
 from kerbwatch.llm.batches import byte_view, list_array, run_offsets
-from kerbwatch.llm.hashing import BASE, BLOCK
+from kerbwatch.llm.hashing import BASE, BLOCK, PrefixHashes
 from kerbwatch.llm.words import Words
 from kerbwatch.session import ship_with_tasks
 
@@ -30,8 +30,8 @@ ORDERS = (1, 2, 3, 4)
 HISTORY = max(ORDERS)
 TEXT_BITS = 8 * (HISTORY + 1)
 N_PREDICTORS = len(ORDERS) + 1
-# The word context tells the beginnings of words apart up to this length; longer ones share one context.
-WORD_BYTES = 8
+# The word context is the word so far, or this many of its last bytes.
+WORD_BYTES = 24
 
 # Marks the end of a text and fills the context at its start; it never occurs in UTF-8.
 END = 0xFF
@@ -56,19 +56,17 @@ def events_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     joined = pc.binary_join(list_array(words.values.cast("binary"), words.offsets), b" ")
     data, offsets = byte_view(pc.binary_join_element_wise(bytes([END] * HISTORY), joined, bytes([END]), b""))
     padding = (offsets[:-1, None] + np.arange(HISTORY)).ravel()
+    hashes = PrefixHashes()
     for first in range(HISTORY, len(data), BLOCK):
-        origin, end = max(0, first - WORD_BYTES - 1), min(first + BLOCK, len(data))
-        block = np.append(data[origin:end], np.zeros(WORD_BYTES + 8, np.uint8))
-        is_gap = (block == ord(" ")) | (block == END)
-        contexts, places = np.zeros(len(block), np.uint64), np.flatnonzero(is_gap) + 1
-        beginnings = np.full(len(places), BASE, np.uint64)
-        for _ in range(WORD_BYTES + 1):
-            contexts[places] = beginnings >> TEXT_BITS << TEXT_BITS
-            going_on = np.flatnonzero(~is_gap[places])
-            places, beginnings = places[going_on] + 1, ((beginnings + block[places]) * np.uint64(BASE))[going_on]
-        recent = np.ndarray(end - first, "<u8", block, first - origin - HISTORY, (1,)) & (2**TEXT_BITS - 1)
+        origin, end = max(0, first - WORD_BYTES), min(first + BLOCK, len(data))
+        block = np.append(data[origin:end], np.zeros(8, np.uint8))
+        places = np.arange(len(block))
+        word_starts = np.maximum.accumulate((places + 1) * ((block == ord(" ")) | (block == END)))
+        own = places[first - origin : end - origin]
+        word = hashes.load(block).between(np.maximum(word_starts[own[0] - 1 : own[-1]], own - WORD_BYTES), own)
+        recent = np.ndarray(len(own), "<u8", block, own[0] - HISTORY, (1,))
         skipped = padding[np.searchsorted(padding, first) : np.searchsorted(padding, end)]
-        events = np.delete(recent | contexts[first - origin : end - origin], skipped - first)
+        events = np.delete((recent & (2**TEXT_BITS - 1)) | (word >> TEXT_BITS << TEXT_BITS), skipped - first)
         yield events, offsets.clip(first, end) - first - np.searchsorted(skipped, offsets)
 
 
@@ -174,7 +172,7 @@ class Mixer:
         return [(knot, 1 - (logits - below)), (knot + 1, logits - below)]
 
     def learn(self, rows: np.ndarray, counts: np.ndarray, table: ContextCounts) -> None:
-        """Go through counted events of the table in the order of ``rows``, predicting and then adapting weights and map.
+        """Go through these counted events of the table in order, predicting and then adapting weights and map.
 
         The table includes these events, so each is predicted with itself left out, as a new one would be.
         """

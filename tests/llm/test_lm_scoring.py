@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from kerbwatch.llm import context_mixing, lm_scoring, queries
-from kerbwatch.llm.context_mixing import END, HISTORY, ORDERS, Bits, events_of
+from kerbwatch.llm.context_mixing import END, HISTORY, ORDERS, TEXT_BITS, Bits, events_of
 from kerbwatch.llm.lm_scoring import fit_language_model
 from kerbwatch.llm.words import spaced_words
 from kerbwatch.session import small_table
@@ -84,6 +84,13 @@ def test_events_spell_the_text_whatever_the_blocks_and_neighbours(monkeypatch):
         assert events_by_text(texts) == alone
 
 
+def test_word_contexts_cover_the_last_24_bytes_of_words_of_any_length():
+    for stem in ("", "y" * 40):
+        for length in range(24):
+            one, other = events_by_text([stem + letter + "x" * length for letter in "ab"])
+            assert one[-1] >> TEXT_BITS != other[-1] >> TEXT_BITS, (stem, length)
+
+
 def test_model_is_a_distribution_that_knows_word_order_and_scores_odd_rows(spark, monkeypatch):
     for name, value in {"COMMON_WORDS": 50, "SORT_EVENTS": 99, "HELD_EVENTS": 99, "SHARD_EVENTS": 3000}.items():
         monkeypatch.setattr(lm_scoring, name, value)
