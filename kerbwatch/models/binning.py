@@ -32,12 +32,12 @@ JOINT_BIN_ROWS = 200
 
 # Rows that are worth a task of their own, and the most that one task should scan.
 MIN_TASK_ROWS = 10_000
-MAX_TASK_ROWS = 250_000
+MAX_TASK_ROWS = 1_000_000
 
 # Partial sums that one reducer, or the application itself, adds up.
 FAN_IN = 16
 
-BLOCK_SCHEMA = "bins binary, labels binary, folds binary, draws binary"
+BLOCK_SCHEMA = "bins binary, labels binary, folds binary, draws binary, shard int"
 
 
 class Block(NamedTuple):
@@ -149,6 +149,11 @@ def _bin_edges(rows: DataFrame, n_inputs: int, max_bins: int) -> list[list[float
     return edges
 
 
+def _binned(batch: pa.RecordBatch, edges: list[list[float]]) -> Block:
+    labels, folds = (batch[name].to_numpy().astype(np.uint8) for name in ("label", "fold"))
+    return Block(bin_inputs(batch[INPUTS], edges), labels, folds, batch["draw"].to_numpy().astype(np.uint32))
+
+
 def _unpacked(row) -> Block:
     bins, labels, folds = (np.frombuffer(part, np.uint8) for part in row[:3])
     return Block(bins.reshape(-1, len(labels)), labels, folds, np.frombuffer(row[3], np.uint32))
@@ -178,27 +183,30 @@ class BinnedRows:
         self._counts = rows.groupBy("fold", "label").count().collect()
         self.size = sum(count for _, _, count in self._counts)
         self.edges = edges = _bin_edges(rows, n_inputs, max_bins)
+        shards = self.shards()
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                parts = {
-                    "bins": bin_inputs(batch[INPUTS], edges),
-                    "labels": batch["label"].to_numpy().astype(np.uint8),
-                    "folds": batch["fold"].to_numpy().astype(np.uint8),
-                    "draws": batch["draw"].to_numpy().astype(np.uint32),
-                }
-                yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
-
+            for block in merged_blocks(_binned(batch, edges) for batch in batches):
+                targets = block.draws % shards
+                order = targets.argsort(kind="stable")
+                present, starts = np.unique(targets[order], return_index=True)
+                pieces = [block.take(own) for own in np.split(order, starts[1:])]
+                parts = {name: [part.tobytes() for part in own] for name, own in zip(Block._fields, zip(*pieces))}
+                yield pa.record_batch(parts | {"shard": present.astype(np.int32)})
+
+        # Rows are binned before they are spread, so that the shuffle moves a byte per input and not eight.
         drawn = rows.select(INPUTS, "label", "fold", shuffle_key(seed, "trees").alias("draw"))
-        spread = drawn.repartition(self.shards(), "draw").sortWithinPartitions("draw")
-        stored = materialize(spread.mapInArrow(pack, BLOCK_SCHEMA))
+        stored = materialize(drawn.mapInArrow(pack, BLOCK_SCHEMA).repartitionById(shards, "shard"))
         self.blocks: RDD = stored.rdd.map(_unpacked).mapPartitions(merged_blocks)
 
     def shards(self, tasks_each: int = 1) -> int:
         """Into how many parts to cut the rows when ``tasks_each`` tasks work on every part."""
-        cores = max(1, self.spark.sparkContext.defaultParallelism // tasks_each)
-        worthwhile = min(cores, math.ceil(self.size / MIN_TASK_ROWS))
-        return max(1, worthwhile, math.ceil(self.size / MAX_TASK_ROWS))
+        cores = self.spark.sparkContext.defaultParallelism
+        worthwhile = min(cores // tasks_each, math.ceil(self.size / MIN_TASK_ROWS))
+        # A multiple of this leaves no core idle while the last tasks of a pass run.
+        even = cores // math.gcd(cores, tasks_each)
+        step = even if self.size >= even * BLOCK_ROWS else 1
+        return max(1, worthwhile, step * math.ceil(self.size / MAX_TASK_ROWS / step))
 
     def class_weights(self, held_out: int = NO_FOLD) -> np.ndarray:
         """Weights that balance the classes of the rows outside one fold and average 1 there."""
