@@ -1,11 +1,13 @@
 """What the tree learners send between tasks. All rows are made up for the tests."""
 
 import re
+from functools import partial
 
 import numpy as np
 
-from kerbwatch.models import binning
+from kerbwatch.models import binning, boosting
 from kerbwatch.session import materialize
+from kerbwatch.settings import BoostingSettings
 from tests.test_tree_learners import INPUTS, LABELS, N_ROWS, as_rows
 
 
@@ -20,3 +22,17 @@ def test_rows_are_binned_before_they_are_spread(spark, monkeypatch, capsys):
     assert len(blocks) == 4 and min(len(block.labels) for block in blocks) > N_ROWS // 5
     stored = np.hstack([np.vstack([block.bins, block.labels]) for block in blocks])
     assert sorted(stored.T.tolist()) == sorted(np.column_stack([INPUTS, LABELS]).tolist())
+
+
+def test_a_group_of_fits_is_sent_only_its_own_trees(spark, monkeypatch):
+    sent = []
+
+    def recorded(function, *arguments, **options):
+        sent.extend(list(argument) for argument in arguments if isinstance(argument, dict))
+        return partial(function, *arguments, **options)
+
+    monkeypatch.setattr(boosting, "GROUP_FITS", 1)
+    monkeypatch.setattr(boosting, "partial", recorded)
+    data = binning.BinnedRows(as_rows(spark, INPUTS, LABELS), INPUTS.shape[1], seed=42)
+    boosting.boost(data, [boosting.Fit(BoostingSettings(2, 2), fold) for fold in range(2)])
+    assert sent == [[0], [1]]
