@@ -50,7 +50,7 @@ def _count_with_crowds(sites: Sites) -> DataFrame:
         F.sum("b.weight").alias("weight"), F.sum("b.marked").alias("marked")
     )
     marked = blocks.mark_heavy(sites.table)
-    counts = search_tiles(marked.where("NOT heavy"), sites.count, REACH, _count_in_tiles, COUNT_SCHEMA)
+    counts = search_tiles(marked.where("NOT heavy"), sites, REACH, _count_in_tiles, COUNT_SCHEMA)
     for part in (
         marked.where("heavy").select("site", *POINT),
         opened,
@@ -73,7 +73,7 @@ def add_neighbour_counts(collisions: DataFrame, radius_km: float) -> DataFrame:
     if sites.has_crowds:
         counts = _count_with_crowds(sites)
     else:
-        counts = search_tiles(sites.table, sites.count, REACH, _count_in_tiles, COUNT_SCHEMA)
+        counts = search_tiles(sites.table, sites, REACH, _count_in_tiles, COUNT_SCHEMA)
     per_point = counts.select(
         *POINT,
         F.col("weight").alias("neighbours"),
