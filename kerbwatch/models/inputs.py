@@ -136,14 +136,19 @@ def _ranked_texts(rows: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def candidate_inputs(rows: DataFrame, *kept: str) -> DataFrame:
+    """The columns that a model may see, and the ``kept`` ones."""
+    barred = {*IDENTIFIERS, *OUTCOMES}.difference(kept)
+    return rows.drop(*(c for c in rows.columns if c in barred or c.endswith(LABEL_SUFFIX)))
+
+
 def fit_inputs(rows: DataFrame) -> InputSpec:
     """Select features from labelled rows of the matrix and learn their medians and categories.
 
     Left out are identifiers, outcomes, text labels, columns that are over 60% null, and source
     columns that hold a single value.
     """
-    barred = {*IDENTIFIERS, *OUTCOMES}
-    usable = rows.drop(*(c for c in rows.columns if c in barred or c.endswith(LABEL_SUFFIX)))
+    usable = candidate_inputs(rows)
     texts = [name for name, kind in usable.dtypes if kind == "string"]
     numbers = null_infinities(usable.select(*map(quoted, numeric_columns(usable))))
     n_rows, statistics, ranked = in_parallel(

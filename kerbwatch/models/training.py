@@ -10,7 +10,7 @@ from kerbwatch.functions.numbers import percent, round_half_even
 from kerbwatch.models.binning import BinnedRows
 from kerbwatch.models.boosting import Fit, boost, fit_boosted, held_out_outcomes
 from kerbwatch.models.forest import fit_forest
-from kerbwatch.models.inputs import INPUTS, InputSpec, fit_inputs
+from kerbwatch.models.inputs import INPUTS, InputSpec, candidate_inputs, fit_inputs
 from kerbwatch.models.logistic import fit_logistic
 from kerbwatch.models.severity import FAMILIES, SeverityModel
 from kerbwatch.operators.evaluation import MODEL, outcome_counts, overall_metrics
@@ -57,7 +57,8 @@ class Examples:
 
 def prepare_examples(matrix: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Examples:
     """Split the labelled rows of a feature matrix and encode their inputs."""
-    rows = stage(add_split(labelled(matrix), settings.test_share, settings.seed))
+    usable = candidate_inputs(labelled(matrix), KEY, "label")
+    rows = stage(add_split(usable, settings.test_share, settings.seed))
     seen = rows.where("split_name = 'train'") if settings.inputs_from_training_rows else rows
     inputs = fit_inputs(seen)
     return Examples(materialize(inputs.assemble(rows).select(KEY, "label", "split_name", INPUTS)), inputs)

@@ -2,7 +2,9 @@
 
 import pytest
 
+from kerbwatch.models import training
 from kerbwatch.session import METHOD_LIMIT
+from kerbwatch.staging import stage
 from tests.support import matrix_of
 
 
@@ -14,3 +16,17 @@ def test_a_foreign_session_gets_the_method_limit_unless_it_has_its_own(spark, aw
         session.conf.set(METHOD_LIMIT, chosen)
     matrix_of(session, awkward_folder)
     assert session.conf.get(METHOD_LIMIT) == expected
+
+
+def test_columns_that_no_model_sees_are_not_staged(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(training, "stage", lambda df: staged.append(df.columns) or stage(df))
+    matrix = spark.range(30).selectExpr(
+        "string(id) AS collision_index",
+        "int(id % 3 + 1) AS collision_severity",
+        "id AS speed_limit",
+        "'12:00' AS time",
+        "'Dry' AS road_type_label",
+    )
+    assert training.prepare_examples(matrix).inputs.features == ["speed_limit"]
+    assert staged == [["collision_index", "speed_limit", "label", "split_name"]]
