@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from kerbwatch.functions.numbers import literal, percent
+from kerbwatch.functions.numbers import literal, percent, total
 from kerbwatch.operators.cleaning import (
     floating_columns,
     null_missing_codes,
@@ -74,11 +74,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     def profile(kind: str, columns: list[str]) -> DataFrame:
         number = (F.lit(None) if kind == "string" else F.col("value")).cast("double")
-        stats = melt(df, columns, kind).groupBy("place").agg(
-            *_presence(),
-            F.count_distinct("value").alias("n_unique"),
-            F.avg(number).alias("mean"),
-            F.stddev_samp(number).alias("std"),
+        # Cells are only counted; all else is worked out once for each distinct value.
+        counts, n = melt(df, columns, kind).groupBy("place", "value").count(), F.col("count")
+        n_values = total(F.when(F.isnotnull("value"), n))
+        means = counts.groupBy("place").agg(F.try_divide(F.sum(n * number), n_values).alias("mean"))
+        off_mean = number - F.col("mean")
+        squares = F.when(F.count("value") > 1, F.sum(n * off_mean * off_mean)).otherwise(F.max(number - number))
+        stats = counts.join(F.broadcast(means), "place").groupBy("place").agg(
+            n_values.alias("non_null"),
+            (F.sum(n) - n_values).alias("null_count"),
+            F.count("value").alias("n_unique"),
+            F.max("mean").alias("mean"),
+            F.sqrt(F.try_divide(squares, n_values - 1)).alias("std"),
             F.min(number).alias("min_value"),
             F.max(number).alias("max_value"),
         )
