@@ -55,5 +55,7 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
     # A node that has different roots in two regions links those roots.
     links = roots.where("root <> component").selectExpr("component AS source", "root AS target")
     merged = connected_components(links.distinct(), level + 1).toDF("component", "merged")
-    labels = roots.where("root = component").join(shuffled(merged), "component", "left")
+    # A node may also have the same root in two regions.
+    once = roots.where("root = component").select("node", "component").distinct()
+    labels = once.join(shuffled(merged), "component", "left")
     return labels.select("node", F.coalesce("merged", "component").alias("component"))
