@@ -40,3 +40,24 @@ def test_trees_that_share_a_sweep_get_their_own_sums(n_rows, n_sweeps):
     for slot, rows in enumerate(members):
         assert (sums[..., slot] == amounts[:, rows] @ goes_left[:, rows].T).all()
     assert len(list(gradients._sweeps(slots, counts))) == n_sweeps
+
+
+@pytest.mark.parametrize("needed_share", [1, 0.6])
+@pytest.mark.parametrize("scale", [1, 2**28])
+def test_the_rows_of_the_largest_leaf_are_counted_without_being_summed(needed_share, scale):
+    rng, block, candidates = np.random.default_rng(1), random_block(30_000), gradients.Candidates(EDGES)
+    counts, needed = [3, 4, 30, 2], rng.random(30_000) < needed_share
+    slots = [(rng.integers(4 * count, size=30_000).clip(0, count) * needed).astype(np.uint8) for count in counts]
+    amounts = (rng.integers(-99, 99, (2, 60_000)) * scale * gradients.GRADIENT_UNIT).view(complex)
+    amounts[1].imag = 1
+    sums = np.zeros((2, len(candidates.inputs), sum(counts)), complex)
+    gradients.Scan(*binning.pack_block(block), candidates).sum_left(slots, counts, amounts, sums)
+
+    goes_left = block.bins[candidates.inputs] <= candidates.thresholds[:, None]
+    goes_left[-1] = True
+    members = [own == slot + 1 for own, count in zip(slots, counts) for slot in range(count)]
+    for slot, rows in enumerate(members):
+        assert (sums[..., slot] == amounts[:, rows] @ goes_left[:, rows].T).all()
+    _, *later = gradients._sweeps(slots, counts)
+    assert len(later) == 2 and all(len(sweep[1]) < needed.sum() / 2 for sweep in later)
+    assert gradients._narrowed(amounts[1])[0].dtype == (np.int64 if scale == 1 else complex)
