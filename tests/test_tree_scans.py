@@ -61,3 +61,22 @@ def test_the_rows_of_the_largest_leaf_are_counted_without_being_summed(needed_sh
     _, *later = gradients._sweeps(slots, counts)
     assert len(later) == 2 and all(len(sweep[1]) < needed.sum() / 2 for sweep in later)
     assert gradients._narrowed(amounts[1])[0].dtype == (np.int64 if scale == 1 else complex)
+
+
+@pytest.mark.parametrize("n_leaves", [2, 31, 256])
+def test_trees_that_share_their_cuts_reach_the_leaves_of_a_walk(n_leaves, monkeypatch):
+    monkeypatch.setattr(gradients, "ROUTED_ROWS", 100)
+    monkeypatch.setattr(binning, "KEPT_CUTS", 20)
+    rng, bins, trees = np.random.default_rng(2), random_block(333).bins, np.zeros((30, n_leaves), gradients.LEAF)
+    trees["input"], trees["value"] = rng.integers(len(SIZES), size=trees.shape), rng.integers(9, size=(*trees.shape, 3))
+    trees["threshold"] = rng.integers(np.take(SIZES, trees["input"]))
+    expected = np.zeros((333, 3))
+    for tree, n_made in zip(trees, np.linspace(1, n_leaves, 30).astype(int)):
+        leaves = np.zeros(333, int)
+        for new in range(1, n_made):
+            tree["source"][new], tree["gain"][new] = rng.integers(new), 1
+            leaves[(leaves == tree["source"][new]) & (bins[tree["input"][new]] > tree["threshold"][new])] = new
+        expected += tree["value"][leaves]
+    assert (gradients.margins_of(trees, bins) == expected.T).all()
+    sets = binning.RowSets(bins)
+    assert sets.above(3, 100) is sets.above(3, 100)
