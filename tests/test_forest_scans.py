@@ -35,3 +35,23 @@ def test_a_bootstrap_finds_the_drawn_rows_of_the_examined_nodes_alone():
     assert (copies == forest.COPY_LIMITS.searchsorted(BLOCK.uniforms(salt))).all()
     for slot, node in enumerate(examined):
         assert list(found.get(slot, [])) == list(np.flatnonzero((stops == node) & (copies > 0)))
+
+
+def test_splits_are_sought_only_among_the_bins_that_hold_rows(monkeypatch):
+    weighed, best_splits = [], forest._best_splits
+
+    def recorded(*arguments):
+        weighed.append(arguments[-3][-1])
+        return best_splits(*arguments)
+
+    monkeypatch.setattr(forest, "_best_splits", recorded)
+    nodes = grown_tree()
+    assert weighed and all(rows.min() > 0 for rows in weighed)
+    stops = np.bincount([walk(nodes, row) for row in BLOCK.bins.T], minlength=len(nodes))
+    assert (stops == nodes["rows"] * (nodes["left"] == 0)).all()
+
+
+def test_a_node_without_drawn_rows_is_not_split():
+    rules = forest._Rules(9, 1, len(SIZES), 256, np.ones(3), 42)
+    nothing = forest._filled(np.zeros((4, 1, 2, 256), np.int64))
+    assert not any(map(len, forest._best_splits(*nothing, rules.candidates(1), rules)))
