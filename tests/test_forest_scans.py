@@ -55,3 +55,16 @@ def test_a_node_without_drawn_rows_is_not_split():
     rules = forest._Rules(9, 1, len(SIZES), 256, np.ones(3), 42)
     nothing = forest._filled(np.zeros((4, 1, 2, 256), np.int64))
     assert not any(map(len, forest._best_splits(*nothing, rules.candidates(1), rules)))
+
+
+def test_trees_with_hundreds_of_examined_nodes_share_the_cuts_of_a_block():
+    block, rules = random_block(5001), forest._Rules(20, 2, len(SIZES), 256, np.ones(3), 42)
+    sample, sets = forest._Sample(block.bins.T, block.labels, block.folds + 1), forest.RowSets(block.bins)
+    for tree in range(2):
+        nodes = forest._grow_branch(np.zeros(1, forest.NODE), sample, rules, (tree, 0))
+        stops, examined = np.array([walk(nodes, row) for row in block.bins.T]), np.flatnonzero(nodes["left"] == 0)
+        copies, found = forest._bootstrap(block, np.uint32(2 * tree + 1), nodes, examined, sets)
+        assert len(examined) > 256
+        for slot, node in enumerate(examined):
+            assert list(found.get(slot, [])) == list(np.flatnonzero((stops == node) & (copies > 0)))
+    assert forest._bootstrap(block, np.uint32(1), nodes, examined[:0], sets)[1] == {}
