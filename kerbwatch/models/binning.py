@@ -92,8 +92,12 @@ def odd_salts(seed: int, count: int) -> np.ndarray:
 def bin_inputs(inputs: pa.Array, edges: list[list[float]]) -> np.ndarray:
     """Bin numbers, inputs by rows; a value equal to an edge goes to the lower bin."""
     values = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), len(edges))
-    bins = [np.searchsorted(cuts, column) for cuts, column in zip(edges, values.T)]
-    return np.array(bins, dtype=np.uint8)
+    bins = np.empty(values.T.shape, np.uint8)
+    for cuts, column, own in zip(edges, values.T, bins):
+        # With so few edges, comparing with them all is faster than a search.
+        not_above = column.copy() <= np.array(cuts, float)[:, None]
+        own[:] = len(cuts) - not_above.view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return bins
 
 
 class Bundles:
