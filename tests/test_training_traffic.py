@@ -36,3 +36,15 @@ def test_a_group_of_fits_is_sent_only_its_own_trees(spark, monkeypatch):
     data = binning.BinnedRows(as_rows(spark, INPUTS, LABELS), INPUTS.shape[1], seed=42)
     boosting.boost(data, [boosting.Fit(BoostingSettings(2, 2), fold) for fold in range(2)])
     assert sent == [[0], [1]]
+
+
+def test_finished_trees_do_not_travel_with_later_tasks(spark):
+    def task_bytes() -> int:
+        return len(spark._jvm.org.apache.spark.util.Utils.serialize(rows._tasks._jrdd.rdd()))
+
+    data = binning.BinnedRows(as_rows(spark, INPUTS, LABELS), INPUTS.shape[1], seed=42)
+    rows, trees = boosting._Rows(data, [boosting.Fit(BoostingSettings())]), np.zeros((100, 127), boosting.LEAF)
+    before = task_bytes()
+    rows.add_to_margins([trees], durable=False)
+    assert task_bytes() - before < trees.nbytes / 10
+    rows.release()
