@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.compute as pc
 
-from kerbwatch.llm.batches import byte_view, list_array, run_offsets
+from kerbwatch.llm.batches import byte_view, list_array, ranges, run_offsets
 from kerbwatch.llm.hashing import BASE, BLOCK, PrefixHashes
 from kerbwatch.llm.words import Words
 from kerbwatch.session import ship_with_tasks
@@ -48,6 +48,18 @@ MAP_INERTIA = 200.0
 SLOTS_PER_PRICE = 2
 
 
+def _word_hashes(block: np.ndarray, hashes: PrefixHashes) -> np.ndarray:
+    """For each byte, the hash of its word context. All but the late bytes of long words share their word's start."""
+    starts = np.append(0, np.flatnonzero((block == ord(" ")) | (block == END)) + 1)
+    sizes, sums = np.diff(starts, append=len(block)), hashes.load(block).sums
+    found = sums[:-1] - sums[starts].repeat(sizes)
+    found *= hashes.inverses[starts].repeat(sizes)
+    long = np.flatnonzero(sizes > WORD_BYTES)
+    cut_starts = ranges(starts[long], sizes[long] - WORD_BYTES)
+    found[cut_starts + WORD_BYTES] = hashes.between(cut_starts, cut_starts + WORD_BYTES)
+    return found
+
+
 def events_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Block by block, the events of texts written as their words with single spaces and then ``END``.
 
@@ -60,13 +72,11 @@ def events_of(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for first in range(HISTORY, len(data), BLOCK):
         origin, end = max(0, first - WORD_BYTES), min(first + BLOCK, len(data))
         block = np.append(data[origin:end], np.zeros(8, np.uint8))
-        places = np.arange(len(block))
-        word_starts = np.maximum.accumulate((places + 1) * ((block == ord(" ")) | (block == END)))
-        own = places[first - origin : end - origin]
-        word = hashes.load(block).between(np.maximum(word_starts[own[0] - 1 : own[-1]], own - WORD_BYTES), own)
-        recent = np.ndarray(len(own), "<u8", block, own[0] - HISTORY, (1,))
+        events = _word_hashes(block, hashes)[first - origin : end - origin]
+        events &= 2**64 - 2**TEXT_BITS
+        events |= np.ndarray(len(events), "<u8", block, first - origin - HISTORY, (1,)) & (2**TEXT_BITS - 1)
         skipped = padding[np.searchsorted(padding, first) : np.searchsorted(padding, end)]
-        events = np.delete((recent & (2**TEXT_BITS - 1)) | (word >> TEXT_BITS << TEXT_BITS), skipped - first)
+        events = np.delete(events, skipped - first)
         yield events, offsets.clip(first, end) - first - np.searchsorted(skipped, offsets)
 
 
@@ -200,28 +210,26 @@ class Mixer:
 
 
 class PriceList:
-    """The prices of some events. The first to claim a hashed slot gets it; the others are found by search."""
+    """The prices of some events. Those that share a hashed slot form a chain, so frequent ones should come first."""
 
     def __init__(self, events: np.ndarray, prices: np.ndarray):
-        self._bits = (SLOTS_PER_PRICE * len(events) + 2).bit_length()
-        self._entries = np.zeros(2**self._bits, [("event", np.uint64), ("price", np.float32)])
-        self._entries["price"] = np.nan
-        slots, firsts = np.unique(self._slots(events), return_index=True)
-        self._entries["event"][slots], self._entries["price"][slots] = events[firsts], prices[firsts]
-        others = np.delete(np.arange(len(events)), firsts)
-        others = others[events[others].argsort()]
-        self._other_events, self._other_prices = events[others], prices[others]
+        self._bits, self._end = (SLOTS_PER_PRICE * len(events) + 2).bit_length(), len(events)
+        # Every chain ends in one more entry, which has no price.
+        self._events, self._prices = np.append(events, np.uint64(0)), np.append(prices, np.nan).astype(np.float32)
+        self._firsts, self._nexts = (np.full(size, self._end, np.int32) for size in (2**self._bits, self._end + 1))
+        order = self._slots(events).argsort(kind="stable")
+        slots = self._slots(events[order])
+        heads, links = run_offsets(slots)[:-1], np.flatnonzero(slots[1:] == slots[:-1])
+        self._firsts[slots[heads]], self._nexts[order[links]] = order[heads], order[links + 1]
 
     def _slots(self, events: np.ndarray) -> np.ndarray:
         return (events * np.uint64(BASE) >> (64 - self._bits)).view(np.int64)
 
     def of(self, events: np.ndarray) -> np.ndarray:
         """The price of each event, or NaN if it is not listed."""
-        entries = self._entries.take(self._slots(events))
-        misses = np.flatnonzero(entries["event"] != events)
-        entries["price"][misses] = np.nan
-        if len(self._other_events):
-            places = np.searchsorted(self._other_events[:-1], events[misses])
-            found = self._other_events[places] == events[misses]
-            entries["price"][misses[found]] = self._other_prices[places[found]]
-        return entries["price"]
+        places = self._firsts.take(self._slots(events), mode="wrap").astype(np.intp)
+        misses = np.flatnonzero(self._events.take(places, mode="wrap") != events)
+        while misses.size:
+            places[misses] = tried = self._nexts[places[misses]]
+            misses = misses.compress((self._events[tried] != events[misses]) & (tried != self._end))
+        return self._prices.take(places, mode="wrap")

@@ -3,9 +3,9 @@
 Spark counts the events of all training text (:mod:`kerbwatch.llm.context_mixing`) into a stored table.
 The counts of short contexts are broadcast. For the others, events are dealt into shards by their
 *tail*, the three bytes before them, so that each shard holds all that followed its long contexts. A
-mixer learns each shard online, and the mixers are averaged. Events are priced in such shards too: the
-prices of frequent ones are broadcast and the rest are joined. A smoothed word-unigram model is learned
-alongside, as a yardstick.
+mixer learns each shard online, and the mixers are averaged. Events are priced in such shards too: first
+all known ones, of which the frequent are broadcast and the rest joined, and then those that training never
+saw. A smoothed word-unigram model is learned alongside, as a yardstick.
 """
 
 from collections.abc import Iterator
@@ -60,30 +60,40 @@ SCORE_SCHEMA = (
     " rare_words array<string>, rare_events array<long>"
 )
 
+Tally = tuple[np.ndarray, np.ndarray]
 
-def _added(events: np.ndarray, counts: np.ndarray, blocks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct events and their counts, with some blocks of single events counted in."""
-    fresh = np.sort(np.concatenate([events[:0], *blocks]))
-    runs = run_offsets(fresh)
-    events, counts = np.concatenate((events, fresh[runs[:-1]])), np.concatenate((counts, np.diff(runs)))
+
+def _tally(blocks: list[np.ndarray]) -> Tally:
+    """The sorted distinct events of some blocks, and their counts."""
+    events = np.concatenate([np.empty(0, np.uint64), *blocks])
+    events.sort()
+    runs = run_offsets(events)
+    return events[runs[:-1]], np.diff(runs)
+
+
+def _merged(tallies: list[Tally]) -> Tally:
+    events, counts = map(np.concatenate, zip(*tallies))
     order = events.argsort(kind="stable")
-    starts = run_offsets(events[order])[:-1]
-    return events[order[starts]], np.add.reduceat(counts[order], starts)
+    events = events.take(order, mode="wrap")
+    counts = counts.take(order, mode="wrap")
+    lasts = run_offsets(events)[1:] - 1
+    return events[lasts], np.diff(counts.cumsum(out=counts)[lasts], prepend=0)
 
 
 def _count_events(batches: Batches) -> Iterator[pa.RecordBatch]:
-    events, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    waiting, n_waiting = [], 0
+    held, fresh, waiting = _tally([]), [], []
     for batch in text_slices(batches):
         for block, _ in events_of(spaced_words(batch["text"])):
             waiting.append(block)
-            n_waiting += len(block)
-            if n_waiting >= SORT_EVENTS:
-                (events, counts), waiting, n_waiting = _added(events, counts, waiting), [], 0
-            if len(events) >= HELD_EVENTS:
-                yield pa.record_batch({"event": events.view(np.int64), "n": counts})
-                events, counts = events[:0], counts[:0]
-    events, counts = _added(events, counts, waiting)
+            if sum(map(len, waiting)) >= SORT_EVENTS:
+                fresh, waiting = [*fresh, _tally(waiting)], []
+            # A merge goes through all that is held, so it waits until there is much to add.
+            if sum(len(events) for events, _ in fresh) >= HELD_EVENTS // 2:
+                held, fresh = _merged([held, *fresh]), []
+            if len(held[0]) >= HELD_EVENTS:
+                yield pa.record_batch({"event": held[0].view(np.int64), "n": held[1]})
+                held = _tally([])
+    events, counts = _merged([held, *fresh, _tally(waiting)])
     yield pa.record_batch({"event": events.view(np.int64), "n": counts})
 
 
@@ -153,7 +163,7 @@ def _price_shards(short: Broadcast, mixer: Mixer, batches: Batches) -> Iterator[
         if len(rows := np.flatnonzero(shard["wanted"].to_numpy(zero_copy_only=False))):
             steps = np.array_split(rows, len(rows) // STEP_EVENTS + 1)
             prices = np.concatenate([mixer.prices(some, table) for some in steps])
-            yield pa.record_batch({"event": shard["event"].take(rows), "price": prices.astype(np.float32)})
+            yield shard.select(["event", "n"]).take(rows).append_column("price", pa.array(prices.astype(np.float32)))
 
 
 def _fit_mixer(shards: DataFrame, short: Broadcast) -> Mixer:
@@ -174,10 +184,26 @@ def _most_frequent(counted: DataFrame, room: int) -> DataFrame:
     return counted.where(rarity <= rarest)
 
 
+def _common_prices(known: DataFrame) -> PriceList:
+    priced = _most_frequent(known, COMMON_EVENTS).toArrow().sort_by([("n", "descending")])
+    return PriceList(priced["event"].to_numpy().view(np.uint64), priced["price"].to_numpy())
+
+
 def _common_words(vocabulary: DataFrame) -> pa.Table:
     return _most_frequent(vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES), COMMON_WORDS).toArrow()
 
 
+def _places_among(words: pa.Array, listed: pa.ChunkedArray) -> np.ndarray:
+    """Each word's place among the distinct ``listed`` ones, or -1.
+
+    The listed words are looked up among the far fewer that occur here, as a table of them all is slow to build.
+    """
+    coded = words.dictionary_encode()
+    places = np.full(len(coded.dictionary) + 1, -1, np.int32)
+    places[pc.index_in(listed, coded.dictionary).fill_null(-1).to_numpy()] = np.arange(len(listed))
+    return places.take(coded.indices.to_numpy(), mode="wrap")
+
+
 def _score_texts(prices: Broadcast, common: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
     logs = np.append(np.log10(common.value["n"].to_numpy() + 1), 0)
     for batch in text_slices(batches, SLICE_BYTES):
@@ -194,7 +220,7 @@ def _score_texts(prices: Broadcast, common: Broadcast, batches: Batches) -> Iter
             bits[present] += np.add.reduceat(listed, offsets[present])
             n_bytes += np.diff(offsets)
         event_offsets = np.searchsorted(np.concatenate(rare_owners), np.arange(len(batch) + 1))
-        places = pc.index_in(words.values, common.value["word"]).fill_null(-1).to_numpy()
+        places = _places_among(words.values, common.value["word"])
         rare = np.flatnonzero(places < 0)
         rare_offsets = np.searchsorted(rare, words.offsets)
         yield pa.record_batch(
@@ -226,15 +252,24 @@ class LanguageModel:
     def prices(self, events: DataFrame, staging: Staging) -> DataFrame:
         """The ``price`` in bits of each distinct ``event`` of a stored table, to be read while ``staging`` is open."""
         rows = self.events.withColumn("wanted", F.lit(False)).union(events.select("event", F.lit(0), F.lit(True)))
-        price_shards = partial(_price_shards, self.short, self.mixer)
-        return _in_shards(rows, staging).mapInArrow(price_shards, "event long, price float")
+        return self._price_wanted(rows, staging).drop("n")
 
-    def _common_prices(self) -> PriceList:
-        with Staging(self.events.sparkSession) as staging:
-            common = staging.temporary(_most_frequent(self.events, COMMON_EVENTS))
-            priced = self.prices(common, staging).toArrow().join(common.toArrow(), "event")
-        priced = priced.sort_by([("n", "descending")])
-        return PriceList(priced["event"].to_numpy().view(np.uint64), priced["price"].to_numpy())
+    def _price_wanted(self, rows: DataFrame, staging: Staging) -> DataFrame:
+        price_shards = partial(_price_shards, self.short, self.mixer)
+        return _in_shards(rows, staging).mapInArrow(price_shards, "event long, n long, price float")
+
+    def _rare_bits(self, scored: DataFrame, known: DataFrame, staging: Staging) -> DataFrame:
+        """The summed prices of each document's ``rare_events``. Only those that are not ``known`` are priced anew."""
+        unlisted = scored.select("doc_id", F.explode("rare_events").alias("event"))
+        looked_up = staging.temporary(
+            unlisted.join(shuffled(known), "event", "left")
+            .groupBy("doc_id", F.when(F.isnull("price"), F.col("event")).alias("event"))
+            .agg(F.sum("price").alias("bits"), F.count("*").alias("times"))
+        )
+        unseen = staging.temporary(looked_up.select("event").dropna().distinct())
+        priced = looked_up.join(shuffled(staging.temporary(self.prices(unseen, staging))), "event")
+        parts = looked_up.select("doc_id", "bits").dropna().union(priced.selectExpr("doc_id", "times * double(price)"))
+        return staging.temporary(parts.groupBy("doc_id").agg(F.sum("bits").alias("rare_bits")))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score each document's tokens: its words, with A-Z in lower case, and then one end.
@@ -247,16 +282,13 @@ class LanguageModel:
         """
         spark, knows_end = docs.sparkSession, int(self.n_documents > 0)
         common = spark.sparkContext.broadcast(_common_words(self.vocabulary))
-        prices = broadcast_with_code(spark, self._common_prices())
         train_tokens = self.n_words + self.n_documents
         denominator = np.log10(train_tokens + self.n_distinct_words + knows_end + 1)
         with Staging(spark) as staging:
+            known = staging.temporary(self._price_wanted(self.events.withColumn("wanted", F.lit(True)), staging))
+            prices = broadcast_with_code(spark, _common_prices(known))
             scored = staging.temporary(texts_of(docs).mapInArrow(partial(_score_texts, prices, common), SCORE_SCHEMA))
-            unlisted = scored.select("doc_id", F.explode("rare_events").alias("event"))
-            priced = staging.temporary(self.prices(staging.temporary(unlisted.select("event").distinct()), staging))
-            rare_bits = staging.temporary(
-                unlisted.join(shuffled(priced), "event").groupBy("doc_id").agg(F.sum("price").alias("rare_bits"))
-            )
+            rare_bits = self._rare_bits(scored, known, staging)
             rare = (
                 scored.select("doc_id", F.explode("rare_words").alias("word"))
                 .join(shuffled(self.vocabulary), "word")

@@ -130,3 +130,26 @@ def test_query_learns_from_six_sevenths_and_beats_a_compressor_on_the_rest(spark
     bits = -sum(found[doc_id]["score"] for doc_id in held_out) / math.log10(2)
     stream = " ".join(word for doc_id in held_out for word in words_of(texts[doc_id]))
     assert bits < 0.85 * 8 * len(zlib.compress(stream.encode(), 9))
+
+
+def test_only_events_that_training_never_saw_are_priced_anew(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "COMMON_EVENTS", 0)
+    texts, asked, prices = ["one two three", "two ten ten ten"], [], lm_scoring.LanguageModel.prices
+
+    def recorded(model, events, staging):
+        asked.extend(row.event % 2**64 for row in events.collect())
+        return prices(model, events, staging)
+
+    monkeypatch.setattr(lm_scoring.LanguageModel, "prices", recorded)
+    model = fit_language_model(documents(spark, [(0, texts[0])]))
+    found = keyed(model.score(documents(spark, enumerate(texts))), "doc_id")
+    seen, other = events_by_text(texts)
+    assert sorted(asked) == sorted({*other} - {*seen})
+    assert found[1]["bits_per_byte"] == pytest.approx(prices_of(model, np.array(other, np.uint64)).mean())
+
+
+def test_a_price_list_finds_every_event_of_a_crowded_slot(monkeypatch):
+    monkeypatch.setattr(context_mixing, "SLOTS_PER_PRICE", 0)
+    events = np.arange(200, dtype=np.uint64)
+    found = context_mixing.PriceList(events[1::2], events[1::2].astype(np.float32)).of(events)
+    assert (found[1::2] == events[1::2]).all() and np.isnan(found[::2]).all()
