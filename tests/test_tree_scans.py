@@ -80,3 +80,28 @@ def test_trees_that_share_their_cuts_reach_the_leaves_of_a_walk(n_leaves, monkey
     assert (gradients.margins_of(trees, bins) == expected.T).all()
     sets = binning.RowSets(bins)
     assert sets.above(3, 100) is sets.above(3, 100)
+
+
+def test_digit_sets_make_the_cuts_of_the_bins():
+    bins = random_block(333).bins
+    digits, plain = binning.DigitSets(bins), binning.RowSets(bins)
+    for place, threshold in np.ndindex(len(SIZES), 256):
+        assert (digits.above(place, threshold) == plain.above(place, threshold)).all()
+
+
+@pytest.mark.parametrize("needed_share", [0, 0.8])
+def test_rows_on_which_trees_agree_are_summed_once_for_all_of_them(needed_share):
+    rng, block, candidates = np.random.default_rng(3), random_block(40_000), gradients.Candidates(EDGES)
+    counts, common, needed = [20] * 5, rng.integers(1, 21, 40_000), rng.random(40_000) < needed_share
+    slots = [np.where(rng.random(40_000) < 0.05, rng.integers(21, size=40_000), common) * needed for _ in counts]
+    amounts = (rng.integers(-(2**20), 2**20, (2, 80_000)) * gradients.GRADIENT_UNIT).view(complex)
+    amounts[1].imag = 1
+    sums = np.zeros((2, len(candidates.inputs), sum(counts)), complex)
+    gradients.Scan(*binning.pack_block(block), candidates).sum_left(slots, counts, amounts, sums)
+
+    goes_left = block.bins[candidates.inputs] <= candidates.thresholds[:, None]
+    goes_left[-1] = True
+    for slot, rows in enumerate(own == slot + 1 for own in slots for slot in range(20)):
+        assert (sums[..., slot] == amounts[:, rows] @ goes_left[:, rows].T).all()
+    summed, *_ = gradients._cohorts(list(gradients._sweeps(slots, counts)), 40_000)
+    assert len(summed) <= 2 * needed.sum()
