@@ -105,3 +105,20 @@ def test_rows_on_which_trees_agree_are_summed_once_for_all_of_them(needed_share)
         assert (sums[..., slot] == amounts[:, rows] @ goes_left[:, rows].T).all()
     summed, *_ = gradients._cohorts(list(gradients._sweeps(slots, counts)), 40_000)
     assert len(summed) <= 2 * needed.sum()
+
+
+@pytest.mark.parametrize("fold", [0, 1, 2])
+def test_a_scan_drops_a_held_out_fold_and_gives_the_same_sums(fold):
+    block, candidates = random_block(1003), gradients.Candidates(EDGES)
+    assert gradients.Scan(*binning.pack_block(block), candidates).without_fold(fold)[1] == slice(0, 0)
+    whole = gradients.Scan(*binning.pack_block(block.take(block.folds.argsort())), candidates)
+    training, gap = whole.without_fold(fold)
+    assert (training.packed.folds == fold).sum() <= 14
+
+    splits = np.zeros(4, gradients.SPLIT)
+    splits["input"][1], splits["threshold"][1], splits["gain"][1] = 3, 100, 1
+    trees = [gradients.Sapling(splits, wanted, None, np.uint32(7)) for wanted in ({}, {2: 0, 3: 1})]
+    step = gradients.Step([], trees, np.ones(3), fold, {"max_leaves": 4, "row_fraction": 0.8})
+    margins = np.random.default_rng(4).random((3, 1003), np.float32)
+    sums = gradients.gradient_sums(training, np.delete(margins, gap, axis=1), step, candidates)
+    assert sums.any() and (sums == gradients.gradient_sums(whole, margins, step, candidates)).all()
