@@ -48,3 +48,21 @@ def test_finished_trees_do_not_travel_with_later_tasks(spark):
     rows.add_to_margins([trees], durable=False)
     assert task_bytes() - before < trees.nbytes / 10
     rows.release()
+
+
+def test_many_fits_keep_all_cores_busy_without_shuffling_their_sums(spark, monkeypatch):
+    shard_counts = set()
+
+    def recorded(parts, n_keys, shards, decide):
+        shard_counts.add((parts.getNumPartitions(), shards))
+        return binning.sum_and_decide(parts, n_keys, shards, decide)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", N_ROWS // 12)
+    data = binning.BinnedRows(as_rows(spark, INPUTS, LABELS), INPUTS.shape[1], seed=42)
+    alone, *together = [boosting.Fit(BoostingSettings(2, 2), number % 3) for number in range(91)]
+    boosting.boost(data, [alone])
+    monkeypatch.setattr(boosting, "sum_and_decide", recorded)
+    boosting.boost(data, together)
+    assert shard_counts == {(12, 1)}
+    assert (together[-1].trees == alone.trees).all() and (together[-1].outcomes == alone.outcomes).all()
